@@ -30,15 +30,16 @@ def vibration_outliers(logs: DataFrame) -> DataFrame:
     """
     sensor = ["sensor_code"]
     readings = materialize(_values(logs, "vibration").distinct())
-    counts = readings.groupBy(*sensor, F.col("vibration").alias("value")).agg(F.count("*").alias("weight"))
-    medians = exact_percentiles(counts, sensor, {"median": 50}).where(F.col("n") >= OUTLIER_MIN_READINGS)
-    medians = materialize(medians.select(*sensor, F.col("median").cast("decimal(11,4)")))
-
-    distances = look_up(counts, medians, sensor).withColumn("value", F.abs(F.col("value") - F.col("median")))
-    usual = exact_percentiles(distances, [*sensor, "median"], {"deviation": 50}).where(F.col("deviation") > 0)
+    medians = (
+        exact_percentiles(readings.withColumn("value", F.col("vibration")), sensor, {"median": 50})
+        .where(F.col("n") >= OUTLIER_MIN_READINGS)
+        .select(*sensor, F.col("median").cast("decimal(11,4)"))
+    )
+    distances = look_up(readings, materialize(medians), sensor).withColumn("value", F.abs(F.col("vibration") - F.col("median")))
+    deviations = exact_percentiles(distances, sensor, {"deviation": 50}).where(F.col("deviation") > 0)
     return (
-        look_up(readings, usual, sensor)
-        .where(F.abs(F.col("vibration") - F.col("median")) > OUTLIER_DEVIATIONS * F.col("deviation"))
+        look_up(distances, materialize(deviations), sensor)
+        .where(F.col("value") > OUTLIER_DEVIATIONS * F.col("deviation"))
         .select(
             *readings.columns,
             F.col("median").cast("double").alias("median_vibration"),
@@ -49,25 +50,28 @@ def vibration_outliers(logs: DataFrame) -> DataFrame:
 
 def temperature_spikes(logs: DataFrame) -> DataFrame:
     """Temperatures over 40 degrees above the mean of at least three readings in the preceding 24 hours."""
-    readings = _values(logs, "temperature").distinct()
+    moment = ["sensor_code", "log_datetime"]
+    # Whole thousandths of a degree compare exactly, and add up much faster than wide decimals.
+    values = _values(logs, "temperature").withColumn("thousandths", (F.col("temperature") * 1000).cast("bigint"))
     moments = (
-        readings.groupBy("sensor_code", "log_datetime")
-        .agg(F.count("*").alias("readings"), F.sum("temperature").alias("total"), F.max("temperature").alias("hottest"))
+        values.select(*moment, "thousandths")
+        .distinct()
+        .groupBy(moment)
+        .agg(F.count("*").alias("readings"), F.sum("thousandths").alias("total"), F.max("thousandths").alias("hottest"))
         .withColumn("at", log_micros())
     )
     sums = {"baseline_readings": "readings", "baseline_total": "total"}
     count, total = F.col("baseline_readings"), F.col("baseline_total")
 
-    def is_spike(temperature: str) -> Column:
-        return (F.col(temperature) - SPIKE_DEGREES) * count > total
+    def is_spike(thousandths: str) -> Column:
+        return (count >= SPIKE_MIN_READINGS) & ((F.col(thousandths) - 1000 * SPIKE_DEGREES) * count > total)
 
-    spiking = with_trailing_sums(moments, "sensor_code", SPIKE_BASELINE, sums).where(
-        (count >= SPIKE_MIN_READINGS) & is_spike("hottest")
-    )
+    spiking = materialize(with_trailing_sums(moments, "sensor_code", SPIKE_BASELINE, sums).where(is_spike("hottest")))
     return (
-        readings.join(spiking, ["sensor_code", "log_datetime"])
-        .where(is_spike("temperature"))
-        .select(*readings.columns, count, (total.cast("double") / count).alias("baseline_mean"))
+        look_up(values, spiking, moment)
+        .where(is_spike("thousandths"))
+        .select(*moment, "temperature", count, (total / count / 1000).alias("baseline_mean"))
+        .distinct()
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, log_micros
 from faultline.functions.readings import MEASURES, gold_measures, is_failure, is_placed, measure, timed
-from faultline.operators.joins import look_up
 from faultline.operators.percentiles import exact_percentiles
 from faultline.tables import Table
 
@@ -30,31 +29,22 @@ SENSOR_DAYS = Table(
 
 def asset_statistics(fact: DataFrame) -> DataFrame:
     """Level, spread and exact percentiles of each asset's measurements, in failures and in other lines."""
-    group = ["asset_id", "is_failure", "measure_name"]
-    counts = (
+    values = (
         fact.withColumn("is_failure", is_failure())
         .unpivot(["asset_id", "is_failure"], list(MEASURES), "measure_name", "value")
         .where(F.isnotnull("asset_id") & F.isnotnull("value"))
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("weight"))
     )
-    percentiles = exact_percentiles(counts, group, {"median": 50, "p95": 95})
-    # Sums around the median keep a small spread from being lost beside a high level.
-    offset, n = (F.col("value") - F.col("median")).cast("double"), F.col("n")
-    total, squares = F.sum(F.col("weight") * offset), F.sum(F.col("weight") * offset * offset)
+    moments = [
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg(F.col("value").cast("double")).alias("mean_value"),
+        F.stddev("value").alias("stddev_value"),
+    ]
+    percents = {"median_value": 50, "p95_value": 95}
     return (
-        look_up(counts, percentiles, group)
-        .groupBy(*group, "n", "median", "p95")
-        .agg(
-            n.alias("readings"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            (F.col("median") + total / n).alias("mean_value"),
-            F.sqrt(F.try_divide(squares - total * total / n, n - 1)).alias("stddev_value"),
-            F.col("median").cast("double").alias("median_value"),
-            F.col("p95").cast("double").alias("p95_value"),
-        )
-        .drop("n", "median", "p95")
+        exact_percentiles(values, ["asset_id", "is_failure", "measure_name"], percents, moments)
+        .withColumnRenamed("n", "readings")
+        .withColumns({name: F.col(name).cast("double") for name in percents})
     )
 
 

@@ -1,57 +1,89 @@
-"""Exact percentiles of groups that are too large for one task's memory."""
+"""Exact percentiles per group, also of groups that are too large for one task's memory."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.operators.joins import look_up
 from faultline.operators.ordering import sum_before
+from faultline.sources.scratch import materialize
 
-# A block holds the values of a range this wide: with three decimals, some 16,000 different ones.
+# The most values that are ever sorted in one array.
+SMALL_GROUP = 100_000
+# A large group is cut into value ranges this wide: at three decimals, 16,000 different values each.
 BLOCK_WIDTH = 16
 
 
-def exact_percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """One row per group, with its number of values ``n`` and a decimal column for each named percent.
+def exact_percentiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    aggregates: Sequence[Column] = (),
+    small_group: int = SMALL_GROUP,
+) -> DataFrame:
+    """One row per group: its size ``n``, any further ``aggregates``, and a decimal for each named percent.
 
-    ``counts`` says how often (``weight``) a ``value``, a decimal of up to four places, occurs in a group;
-    nothing in it may be null. The percentile p is interpolated linearly at position ``p / 100 * (n - 1)`` of
-    the sorted values.
+    ``value`` is a decimal of up to four places; neither it nor the keys may be null. The percentile p is
+    interpolated linearly at position ``p / 100 * (n - 1)`` of the sorted values.
 
-    Spark's own ``percentile`` gathers all values of a group in one buffer. Here the sizes of value ranges
-    show which ranges hold the wanted positions, and only those ranges are sorted.
+    Spark's own ``percentile`` gathers all values of a group in one buffer. Here the groups are measured
+    first, and only the small ones are treated that way.
     """
-    block_keys = [*keys, "block"]
-    values = counts.withColumn("block", F.floor(F.col("value").cast("double") / BLOCK_WIDTH))
-    group = Window.partitionBy(*keys)
+    keys = list(keys)
+    groups = materialize(values.groupBy(keys).agg(F.count("*").alias("n"), *aggregates))
+    large = groups.where(F.col("n") > small_group).select(*keys, "n")
+    if large.isEmpty():
+        return groups.join(_of_small_groups(values, keys, percents), keys)
+
+    marked = look_up(values, materialize(large), keys, "left")
+    of_small = _of_small_groups(marked.where(F.isnull("n")), keys, percents)
+    of_large = _of_large_groups(marked.where(F.isnotnull("n")), keys, percents)
+    return groups.join(of_small.unionByName(of_large), keys)
+
+
+def _of_small_groups(values: DataFrame, keys: list[str], percents: Mapping[str, int]) -> DataFrame:
+    def percentile(percent: int) -> Column:
+        parts = (F.get("sorted", position.cast("int")) * share for position, share in _neighbours(F.size("sorted"), percent))
+        return _from_hundredths(sum(map(F.zeroifnull, parts)))
+
+    # Shuffling first spares a partial aggregation that could not make the rows any fewer.
+    arrays = values.repartition(*keys).groupBy(keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+    return arrays.select(*keys, *(percentile(percent).alias(name) for name, percent in percents.items()))
+
+
+def _of_large_groups(values: DataFrame, keys: list[str], percents: Mapping[str, int]) -> DataFrame:
+    """Count equal values, find from the blocks' sizes which hold the wanted positions, and sort only those."""
+
+    def share(percent: int) -> Column:
+        """The hundredths of the percentile that come from the ``count`` values from position ``first`` on."""
+        first, last = F.col("first"), F.col("first") + F.col("count") - 1
+        parts = (F.when(position.between(first, last), part).otherwise(0) for position, part in _neighbours(F.col("n"), percent))
+        return sum(parts).cast("tinyint")
+
+    block_keys, group = [*keys, "block"], Window.partitionBy(keys)
+    counts = values.groupBy(*keys, "value").count().withColumn("block", F.floor(F.col("value").cast("double") / BLOCK_WIDTH))
     wanted_blocks = (
-        values.groupBy(*block_keys)
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns({"first": sum_before("weight", group.orderBy("block")), "n": F.sum("weight").over(group)})
-        .where(sum(map(_share, percents.values())) > 0)
-        .drop("weight")
+        counts.groupBy(block_keys)
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"first": sum_before("count", group.orderBy("block")), "n": F.sum("count").over(group)})
+        .where(F.array_max(F.array(*map(share, percents.values()))) > 0)
+        .drop("count")
     )
-    within_block = Window.partitionBy(*block_keys).orderBy("value")
     return (
-        values.join(wanted_blocks, block_keys)
-        .withColumn("first", F.col("first") + sum_before("weight", within_block))
-        .select(*keys, "n", "value", *(_share(percent).alias(name) for name, percent in percents.items()))
-        .where(sum(map(F.col, percents)) > 0)
-        .groupBy(*keys, "n")
-        .agg(*(_blend(F.col(name)).alias(name) for name in percents))
+        counts.join(wanted_blocks, block_keys)
+        .withColumn("first", F.col("first") + sum_before("count", Window.partitionBy(block_keys).orderBy("value")))
+        .groupBy(keys)
+        .agg(*(_from_hundredths(F.sum(F.col("value") * share(percent))).alias(name) for name, percent in percents.items()))
     )
 
 
-def _blend(share: Column) -> Column:
-    return (F.sum(F.col("value") * share.cast("tinyint")) / 100).cast("decimal(16,6)")
+def _neighbours(size: Column, percent: int) -> list[tuple[Column, Column]]:
+    """The two positions between which a percentile lies, each with its weight in hundredths."""
+    hundredths = (size.cast("bigint") - 1) * percent
+    lower, upper_weight = F.call_function("div", hundredths, F.lit(100)), hundredths % 100
+    return [(lower, (100 - upper_weight).cast("tinyint")), (lower + 1, upper_weight.cast("tinyint"))]
 
 
-def _share(percent: int) -> Column:
-    """How many hundredths of the percentile come from the ``weight`` values from position ``first`` on."""
-    hundredths = (F.col("n") - 1) * percent
-    lower = F.call_function("div", hundredths, F.lit(100))
-    upper_share = hundredths % 100
-    first, last = F.col("first"), F.col("first") + F.col("weight") - 1
-    from_lower = F.when(lower.between(first, last), 100 - upper_share).otherwise(0)
-    from_upper = F.when((lower + 1).between(first, last), upper_share).otherwise(0)
-    return from_lower + from_upper
+def _from_hundredths(total: Column) -> Column:
+    return (total / 100).cast("decimal(16,6)")

@@ -22,7 +22,8 @@ def with_nearest(
     whole seconds, so a week of the busiest sensor has at most 604,800 moments.
     """
     earlier, later = earlier or {}, later or {}
-    rows = moments.withColumns({**earlier, **later, "stretch": period_of(F.col("at"), stretch)})
+    # A stretch that cannot be null gets no null check on one side of the join, so both sides share a shuffle.
+    rows = moments.withColumns({**earlier, **later, "stretch": F.zeroifnull(period_of(F.col("at"), stretch))})
 
     def nearest(group: WindowSpec, order: str) -> dict[str, Column]:
         back = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

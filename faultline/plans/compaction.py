@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faultline.plans.gold import build_fact
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.warehouse import Change, Partition, Warehouse
-from faultline.tables import GOLD_FACT
+from faultline.tables import GOLD_FACT, SILVER_LOGS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 LINES_PER_TASK = 5_000_000
@@ -19,7 +19,8 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame, relation: DataFram
     """
     landed = lines.withColumn("landing_date", F.col("landed_at").cast("date"))
     tasks = dict(landed.groupBy("landing_date").agg(F.ceil(F.count("*") / LINES_PER_TASK)).collect())
-    fact = build_fact(parse_log_lines(landed), relation, "landing_date", "file_name", "line_no")
+    origin = ["landing_date", "file_name", "line_no"]
+    fact = build_fact(parse_log_lines(landed, [*SILVER_LOGS.columns, *origin]), relation, *origin)
     dealt = _deal_out(fact, F.col("landing_date"), tasks, F.xxhash64("file_name", "line_no"))
     warehouse.append(GOLD_FACT, dealt, arranged=True)
 

@@ -53,7 +53,7 @@ def refresh_summary(warehouse: Warehouse, lines: DataFrame, relation: DataFrame)
 def summarise_lines(lines: DataFrame, relation: DataFrame) -> DataFrame:
     """The rows of :data:`ASSET_DAYS` for archived log lines."""
     sensor_days = (
-        parse_log_lines(lines)
+        parse_log_lines(lines, ["sensor_code", "log_type", "temperature", "log_datetime", "landed_at"])
         .groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date"))
         .agg(
             F.count("*").alias("logs"),

@@ -4,8 +4,6 @@ They rehearse a load on archived deliveries without touching production tables.
 same jobs on locations of your choice.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,9 +122,9 @@ def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the daily asset summary as the log files land, each time showing it all files so far."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    waves = archive.in_landing_waves(data.log_lines, SUMMARY_REFRESHES)
-    for landed in range(1, SUMMARY_REFRESHES + 1):
-        daily_summary.refresh_summary(warehouse, reduce(DataFrame.union, waves[:landed]), data.relation)
+    lines = archive.with_landing_wave(data.log_lines, SUMMARY_REFRESHES)
+    for wave in range(SUMMARY_REFRESHES):
+        daily_summary.refresh_summary(warehouse, lines.where(F.col("wave") <= wave), data.relation)
     return warehouse.read(daily_summary.ASSET_DAYS)
 
 

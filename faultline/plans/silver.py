@@ -1,6 +1,7 @@
 """The silver layer: raw files as typed tables. Bad values become null; no row is merged or filtered out."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ logger = logging.getLogger(__name__)
 REFUSED_RELATION_FILES = Table("quality.refused_relation_files", {"file_path": "string", "header": "string"})
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """One row per non-blank ``raw_line``, with the silver log columns.
+def parse_log_lines(lines: DataFrame, columns: Iterable[str] = tuple(SILVER_LOGS.columns)) -> DataFrame:
+    """One row per non-blank ``raw_line``, by default with the silver log columns.
 
-    The line's own columns stay, next to its ``field_count`` and its untyped pieces, for the jobs that trace
-    a value back to its text. Spark computes only the columns that a job goes on to use.
+    Jobs that trace a value back to its text can also ask for the line's own columns, its ``field_count``
+    and its untyped pieces (see :func:`faultline.functions.log_text.text_pieces`).
     """
     fields = F.col("fields")
-    return (
+    parsed = (
         lines.where(log_text.has_content(F.col("raw_line")))
         .withColumn("fields", log_text.split_line(F.col("raw_line")))
         .withColumns({"field_count": F.size(fields), **log_text.text_pieces(fields)})
@@ -34,8 +35,10 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
                 "log_datetime": log_text.to_log_time(F.col("date_text")),
             }
         )
-        .drop("fields")
     )
+    # The optimizer would copy the parsing into every later filter and join condition, and run each copy.
+    # It cannot see through a generator, so each line is parsed once.
+    return parsed.select(F.inline(F.array(F.struct(*columns))))
 
 
 def parse_register_lines(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
     delivery = Window.partitionBy("landing_date")
     share = F.sum(dated_logs).over(delivery.orderBy("delay_days")) / F.sum(dated_logs).over(delivery)
     return (
-        parse_log_lines(lines)
+        parse_log_lines(lines, ["landed_at", "log_type", "log_datetime"])
         .groupBy(landing_date.alias("landing_date"), delay_days.alias("delay_days"))
         .agg(F.count("*").alias("logs"), F.count_if(is_failure()).alias("failures"))
         .withColumn("cumulative_share", share)
@@ -45,7 +45,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
         )
     )
     contents = (
-        parse_log_lines(lines)
+        parse_log_lines(lines, ["file_name", "sensor_code", "log_type", "log_datetime"])
         .groupBy("file_name")
         .agg(
             F.count("*").alias("parsed_rows"),

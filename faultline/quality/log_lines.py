@@ -16,27 +16,23 @@ QUARANTINE = Table(
     {"file_name": "string", "line_no": "bigint", "raw_line": "string", "reason": "string"},
 )
 
+_MEASURE_TEXTS = [f"{name}_text" for name in MEASURES]
+
 
 def extracted_fields(lines: DataFrame) -> DataFrame:
     """Each line's pieces before typing, with the two labels that silver drops. A reported 'err' is null."""
-    error = F.lit(log_text.REPORTED_ERROR)
-    return parse_log_lines(lines).select(
-        "file_name",
-        "line_no",
-        "date_text",
-        "log_type",
-        "sensor_digits",
-        "temperature_label",
-        F.nullif("temperature_text", error).alias("temperature_value"),
-        "vibration_label",
-        F.nullif("vibration_text", error).alias("vibration_value"),
+    pieces = ["date_text", "log_type", "sensor_digits", "temperature_label", "temperature_text", "vibration_label", "vibration_text"]
+    return (
+        parse_log_lines(lines, ["file_name", "line_no", *pieces])
+        .withColumns({f"{name}_text": F.when(~_reported_error(name), F.col(f"{name}_text")) for name in MEASURES})
+        .withColumnsRenamed({f"{name}_text": f"{name}_value" for name in MEASURES})
     )
 
 
 def date_spellings(lines: DataFrame) -> DataFrame:
     """Every date spelling with its number of lines and its standard form, null if it cannot be read."""
     date_text = F.col("date_text")
-    spellings = parse_log_lines(lines).groupBy(F.coalesce(date_text, F.lit("")).alias("date_text")).count()
+    spellings = parse_log_lines(lines, ["date_text"]).groupBy(F.coalesce(date_text, F.lit("")).alias("date_text")).count()
     return spellings.select(
         date_text,
         date_text.rlike(log_text.SLASH_DATE).alias("has_slash_date"),
@@ -47,7 +43,8 @@ def date_spellings(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace :data:`SOUND_LOGS` and :data:`QUARANTINE`; every non-blank line ends up in exactly one."""
-    judged = parse_log_lines(lines).withColumn("reason", _first_defect())
+    columns = [*SILVER_LOGS.columns, *_MEASURE_TEXTS, "field_count", "file_name", "line_no", "raw_line"]
+    judged = parse_log_lines(lines, columns).withColumn("reason", _first_defect())
     warehouse.replace(SOUND_LOGS, judged.where(F.isnull("reason")))
     warehouse.replace(QUARANTINE, judged.where(F.isnotnull("reason")))
 
@@ -56,7 +53,7 @@ def sensor_err_rates(lines: DataFrame) -> DataFrame:
     """How often each sensor reports 'err', which in silver looks the same as a damaged line."""
     temperature_err, vibration_err = (_reported_error(name) for name in MEASURES)
     return (
-        parse_log_lines(lines)
+        parse_log_lines(lines, ["sensor_code", *_MEASURE_TEXTS])
         .where(F.isnotnull("sensor_code"))
         .groupBy("sensor_code")
         .agg(

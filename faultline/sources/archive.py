@@ -7,19 +7,19 @@ Executors write the text. As always in Spark, a restored file is a folder of par
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.joins import look_up
 from faultline.operators.ordering import with_position
 from faultline.sources.scratch import materialize
 
 LINES_PER_PIECE = 1_000_000
 
 
-def in_landing_waves(lines: DataFrame, waves: int) -> list[DataFrame]:
-    """Divide archived lines into waves of whole files, in the order in which the files landed."""
+def with_landing_wave(lines: DataFrame, waves: int) -> DataFrame:
+    """Divide archived files, whole and in the order in which they landed, into waves numbered from 0."""
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     ordered = with_position(files, [], F.col("landed_at").cast("date"), ["landed_at", "file_name"])
     wave = F.floor(F.col("position") * waves / F.col("group_size"))
-    schedule = materialize(ordered.select("file_name", wave.alias("wave")))
-    return [lines.join(schedule.where(F.col("wave") == no), "file_name", "left_semi") for no in range(waves)]
+    return look_up(lines, materialize(ordered.select("file_name", wave.alias("wave"))), ["file_name"])
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:

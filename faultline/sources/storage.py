@@ -29,7 +29,7 @@ class Storage:
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a new name that is not in use yet."""
+        """Give a file or folder a new name that is not in use yet."""
         self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

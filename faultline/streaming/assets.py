@@ -71,7 +71,7 @@ def keep_hourly_failures(lines: DataFrame, warehouse: Warehouse, relation: DataF
         )
         fold_into(warehouse, HOURLY_FAILURES, new_counts, add_up, batch_name)
 
-    failure_logs = parse_log_lines(lines).where(is_failure() & is_placed()).select(*SILVER_LOGS.columns, "landed_at")
+    failure_logs = parse_log_lines(lines, [*SILVER_LOGS.columns, "landed_at"]).where(is_failure() & is_placed())
     return each_batch(failure_logs, warehouse, [HOURLY_FAILURES, LATE_FAILURES], update)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from faultline.sources import archive, raw_files
 from faultline.sources.dataset import Dataset
 from faultline.sources.scratch import scratch_folder
+from faultline.sources.storage import Storage
 from faultline.streaming.batches import drain
 
 WAVES = 3
@@ -23,26 +24,31 @@ Job = Callable[[DataFrame], DataStreamWriter]
 def replay_log_files(data: Dataset, job: Job, waves: int = WAVES) -> None:
     """Deliver the archived files as text, in landing order. The job sees the ``raw_line`` of log files."""
     inbox = scratch_folder(data.spark, "inbox")
-    for wave in archive.in_landing_waves(data.read("log_lines"), waves):
-        archive.restore_files(wave, inbox)
+    lines = archive.with_landing_wave(data.read("log_lines"), waves)
+    for wave in range(waves):
+        archive.restore_files(lines.where(F.col("wave") == wave), inbox)
         drain(job(raw_files.watch_log_lines(data.spark, inbox)))
 
 
 def replay_log_lines(data: Dataset, job: Job, waves: int = WAVES) -> None:
     """Deliver the archived lines of log files, with all their columns, in landing order."""
-    _replay_rows(archive.in_landing_waves(data.log_lines, waves), job)
+    _replay_rows(archive.with_landing_wave(data.log_lines, waves), job, waves)
 
 
 def replay_silver_logs(data: Dataset, job: Job, waves: int = WAVES) -> None:
     """Deliver the silver logs in the order in which they stand in their files."""
-    position = F.col("_metadata.row_index")
-    longest_file = (data.logs.select(position).agg(F.max("row_index")).first()[0] or 0) + 1
-    _replay_rows([data.logs.where(F.floor(position * waves / longest_file) == no) for no in range(waves)], job)
+    logs = data.logs.select("*", "_metadata.row_index")
+    longest_file = logs.agg(F.max("row_index") + 1).scalar()
+    _replay_rows(logs.withColumn("wave", F.floor(F.col("row_index") * waves / longest_file)).drop("row_index"), job, waves)
 
 
-def _replay_rows(waves: list[DataFrame], job: Job) -> None:
-    spark = waves[0].sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for wave in waves:
-        wave.write.mode("append").parquet(inbox)
-        drain(job(spark.readStream.schema(wave.schema).parquet(inbox)))
+def _replay_rows(rows: DataFrame, job: Job, waves: int) -> None:
+    spark = rows.sparkSession
+    waiting, inbox = scratch_folder(spark, "waves"), scratch_folder(spark, "inbox")
+    rows.write.partitionBy("wave").parquet(waiting)
+
+    storage = Storage(spark, inbox)
+    for name in (f"wave={wave}" for wave in range(waves)):
+        if storage.exists(f"{waiting}/{name}"):
+            storage.rename(f"{waiting}/{name}", f"{inbox}/{name}")
+        drain(job(spark.readStream.schema(rows.drop("wave").schema).parquet(f"{inbox}/*")))
