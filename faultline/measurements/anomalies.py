@@ -35,7 +35,8 @@ def vibration_outliers(logs: DataFrame) -> DataFrame:
         .where(F.col("n") >= OUTLIER_MIN_READINGS)
         .select(*sensor, F.col("median").cast("decimal(11,4)"))
     )
-    distances = look_up(readings, materialize(medians), sensor).withColumn("value", F.abs(F.col("vibration") - F.col("median")))
+    distance = F.abs(F.col("vibration") - F.col("median"))
+    distances = look_up(readings, materialize(medians), sensor).withColumn("value", distance)
     deviations = exact_percentiles(distances, sensor, {"deviation": 50}).where(F.col("deviation") > 0)
     return (
         look_up(distances, materialize(deviations), sensor)
@@ -113,8 +114,9 @@ def _runs_within_stretches(logs: DataFrame, stretch: int) -> DataFrame:
         .withColumn("stretch", period_of(log_micros(), stretch))
     )
     in_order = Window.partitionBy("sensor_code", "stretch").orderBy("log_datetime", "temperature")
+    neighbours = {"before": F.lag("temperature").over(in_order), "after": F.lead("temperature").over(in_order)}
     return (
-        outer_readings.withColumns({"before": F.lag("temperature").over(in_order), "after": F.lead("temperature").over(in_order)})
+        outer_readings.withColumns(neighbours)
         .withColumn("piece_no", F.count_if(F.col("before") != F.col("temperature")).over(in_order))
         .groupBy("sensor_code", "stretch", "piece_no", "temperature")
         .agg(

@@ -55,7 +55,7 @@ def group_forecast(logs: DataFrame, relation: DataFrame, assets: DataFrame, span
     horizon_start = span.start_of_last(HORIZON_DAYS)
     day = F.col("log_date")
     entries = assets.groupBy("asset_id", "group_name").agg(F.count("*").alias("entries"))
-    failing_days = (
+    failing_days = materialize(
         asset_failures_per(F.col("log_datetime").cast("date"), "log_date", logs.where(is_failure()), relation)
         .join(entries, "asset_id")
         .groupBy("group_name", "log_date")
@@ -82,21 +82,22 @@ def group_forecast(logs: DataFrame, relation: DataFrame, assets: DataFrame, span
     )
 
 
-def _asset_calendar(logs: DataFrame, relation: DataFrame, known_before: datetime.date, last: datetime.date) -> DataFrame:
+def _asset_calendar(
+    logs: DataFrame, relation: DataFrame, known_before: datetime.date, last: datetime.date
+) -> DataFrame:
     """Failures and warnings on every day since an asset's first fact, for the assets known before a date."""
     sensor_days = (
         logs.where(is_placed())
         .groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date"))
         .agg(F.count_if(is_failure()).alias("failures"), F.count_if(is_warning()).alias("warnings"))
     )
-    active_days = (
+    active_days = materialize(
         attach_assets(sensor_days, relation)
         .groupBy("asset_id", "log_date")
         .agg(F.sum("failures").alias("failures"), F.sum("warnings").alias("warnings"))
     )
-    active_days = materialize(active_days)
-    known = active_days.where(F.col("log_date") < known_before)
-    return _fill_calendar(active_days, known.groupBy("asset_id").agg(F.min("log_date").alias("first_day")), "asset_id", last)
+    starts = active_days.groupBy("asset_id").agg(F.min("log_date").alias("first_day"))
+    return _fill_calendar(active_days, starts.where(F.col("first_day") < known_before), "asset_id", last)
 
 
 def _fill_calendar(counts: DataFrame, starts: DataFrame, key: str, last: datetime.date) -> DataFrame:

@@ -22,9 +22,8 @@ def fit_logistic(cases: DataFrame, features: Sequence[Column]) -> Column:
         return F.lit((hits + 1) / (trials + 2))
 
     regression = GeneralizedLinearRegression(family="binomial", weightCol="trials", regParam=1 / trials, tol=1e-3)
-    model = regression.fit(
-        training.select(array_to_vector("x").alias("features"), (F.col("hits") / F.col("trials")).alias("label"), "trials")
-    )
+    label = (F.col("hits") / F.col("trials")).alias("label")
+    model = regression.fit(training.select(array_to_vector("x").alias("features"), label, "trials"))
     log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))
 

@@ -71,10 +71,8 @@ def _k_means(points: DataFrame) -> _Grouping:
 
 def _temperature_quarters(points: DataFrame) -> _Grouping:
     ordered = with_position(points, [], F.floor(F.col("mean_temperature") * 100), ["mean_temperature", "sensor_code"])
-    sensors = F.col("group_size")
-    first_positions = (
-        quarter * F.floor(sensors / PROFILES) + F.least(sensors % PROFILES, F.lit(quarter)) for quarter in range(1, PROFILES)
-    )
+    size, remainder = F.floor(F.col("group_size") / PROFILES), F.col("group_size") % PROFILES
+    first_positions = (quarter * size + F.least(remainder, F.lit(quarter)) for quarter in range(1, PROFILES))
     return _measure(ordered, sum((F.col("position") >= first).cast("int") for first in first_positions))
 
 

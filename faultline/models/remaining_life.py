@@ -67,7 +67,9 @@ def remaining_life(
     rate = (F.col("incidents") + F.col("group_rate") * GROUP_PRIOR_DAYS) / (F.col("observed_days") + GROUP_PRIOR_DAYS)
     incidents_left = F.greatest(F.col("group_rate") * interval_days - F.col("incidents"), F.lit(0.0))
     remaining = F.least("days_by_incidents", "days_by_drift")
-    factor = F.when(remaining.isNull(), "unknown").when(remaining == F.col("days_by_drift"), "drift").otherwise("incidents")
+    factor = (
+        F.when(remaining.isNull(), "unknown").when(remaining == F.col("days_by_drift"), "drift").otherwise("incidents")
+    )
     return (
         look_up(records, groups, ["group"])
         .withColumns({"incidents_per_day": rate, "days_by_incidents": F.try_divide(incidents_left, rate)})

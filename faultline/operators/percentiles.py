@@ -44,7 +44,8 @@ def exact_percentiles(
 
 def _of_small_groups(values: DataFrame, keys: list[str], percents: Mapping[str, int]) -> DataFrame:
     def percentile(percent: int) -> Column:
-        parts = (F.get("sorted", position.cast("int")) * share for position, share in _neighbours(F.size("sorted"), percent))
+        neighbours = _neighbours(F.size("sorted"), percent)
+        parts = (F.get("sorted", position.cast("int")) * weight for position, weight in neighbours)
         return _from_hundredths(sum(map(F.zeroifnull, parts)))
 
     # Shuffling first spares a partial aggregation that could not make the rows any fewer.
@@ -58,11 +59,16 @@ def _of_large_groups(values: DataFrame, keys: list[str], percents: Mapping[str,
     def share(percent: int) -> Column:
         """The hundredths of the percentile that come from the ``count`` values from position ``first`` on."""
         first, last = F.col("first"), F.col("first") + F.col("count") - 1
-        parts = (F.when(position.between(first, last), part).otherwise(0) for position, part in _neighbours(F.col("n"), percent))
+        neighbours = _neighbours(F.col("n"), percent)
+        parts = (F.when(position.between(first, last), weight).otherwise(0) for position, weight in neighbours)
         return sum(parts).cast("tinyint")
 
+    def percentile(percent: int) -> Column:
+        return _from_hundredths(F.sum(F.col("value") * share(percent)))
+
     block_keys, group = [*keys, "block"], Window.partitionBy(keys)
-    counts = values.groupBy(*keys, "value").count().withColumn("block", F.floor(F.col("value").cast("double") / BLOCK_WIDTH))
+    block = F.floor(F.col("value").cast("double") / BLOCK_WIDTH)
+    counts = values.groupBy(*keys, "value").count().withColumn("block", block)
     wanted_blocks = (
         counts.groupBy(block_keys)
         .agg(F.sum("count").alias("count"))
@@ -74,7 +80,7 @@ def _of_large_groups(values: DataFrame, keys: list[str], percents: Mapping[str,
         counts.join(wanted_blocks, block_keys)
         .withColumn("first", F.col("first") + sum_before("count", Window.partitionBy(block_keys).orderBy("value")))
         .groupBy(keys)
-        .agg(*(_from_hundredths(F.sum(F.col("value") * share(percent))).alias(name) for name, percent in percents.items()))
+        .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))
     )
 
 

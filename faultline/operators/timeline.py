@@ -22,52 +22,54 @@ def with_nearest(
     whole seconds, so a week of the busiest sensor has at most 604,800 moments.
     """
     earlier, later = earlier or {}, later or {}
+    values = {**earlier, **later}
     # A stretch that cannot be null gets no null check on one side of the join, so both sides share a shuffle.
-    rows = moments.withColumns({**earlier, **later, "stretch": F.zeroifnull(period_of(F.col("at"), stretch))})
+    rows = moments.withColumn("stretch", F.zeroifnull(period_of(F.col("at"), stretch)))
 
-    def nearest(group: WindowSpec, order: str) -> dict[str, Column]:
-        back = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ahead = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-        frames = dict.fromkeys(earlier, back) | dict.fromkeys(later, ahead)
-        return {name: F.last(name, ignorenulls=True).over(frame) for name, frame in frames.items()}
+    def nearest(in_order: WindowSpec) -> dict[str, Column]:
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        back = {name: F.last(name, ignorenulls=True).over(before) for name in earlier}
+        return back | {name: F.expr(f"lead({name}) IGNORE NULLS").over(in_order) for name in later}
 
     outermost = dict.fromkeys(earlier, F.max_by) | dict.fromkeys(later, F.min_by)
-    edges = rows.groupBy(key, "stretch").agg(
-        *(pick(name, F.when(F.isnotnull(name), F.col("at"))).alias(name) for name, pick in outermost.items())
+    edges = (
+        rows.withColumns(values)
+        .groupBy(key, "stretch")
+        .agg(*(pick(name, F.when(F.isnotnull(name), F.col("at"))).alias(name) for name, pick in outermost.items()))
     )
-    across = nearest(Window.partitionBy(key), "stretch")
+    across = nearest(Window.partitionBy(key).orderBy("stretch"))
     outside = edges.select(key, "stretch", *(value.alias(f"{name}_outside") for name, value in across.items()))
     return (
-        rows.withColumns(nearest(Window.partitionBy(key, "stretch"), "at"))
+        rows.repartition(key, "stretch")
+        .withColumns(values)
+        .withColumns(nearest(Window.partitionBy(key, "stretch").orderBy("at")))
         .join(outside, [key, "stretch"])
         .select(*moments.columns, *(F.coalesce(name, f"{name}_outside").alias(name) for name in across))
     )
 
 
-def with_trailing_sums(moments: DataFrame, key: str, length: int, sums: Mapping[str, str]) -> DataFrame:
+def with_trailing_sums(
+    moments: DataFrame, key: str, length: int, sums: Mapping[str, str], stretch: int = WEEK
+) -> DataFrame:
     """Add, under each name, the sum of a column from ``length`` before the row up to but without the row.
 
-    ``moments`` has one row per key and time ``at``. A sliding frame would add up its whole content again
-    for every row. Instead the timeline is cut into periods of ``length``: a period starts with the total
-    of the one before, and then each moment enters the sum and its predecessors leave it, in one pass.
+    ``moments`` has one row per key and time ``at``. Each stretch of a timeline gets a copy of the moments
+    just before it. A sliding frame would add up its whole content again for every row, so the sum is taken
+    as the difference of two running totals.
     """
-    rows = moments.withColumn("leaves", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "period": period_of(F.col("at"), length) + F.col("leaves").cast("int"),
-            "offset": F.pmod(F.col("at"), F.lit(length)),
-        }
-    )
-    in_order = Window.partitionBy(key, "period").orderBy("offset", "leaves")
-    whole_period = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("at")
+    own_stretch = period_of(at, stretch)
+    in_order = Window.partitionBy(key, "stretch").orderBy(at)
 
-    def trailing(value: Column) -> Column:
-        carried_in = F.sum(F.when(F.col("leaves"), value)).over(whole_period)
-        moved = F.sum(F.when(F.col("leaves"), -value).otherwise(value)).over(so_far)
-        return F.coalesce(carried_in, F.lit(0)) + F.coalesce(moved, F.lit(0))
+    def total_until(column: str, offset: int) -> Column:
+        return F.coalesce(F.sum(column).over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    summed = rows.withColumns({name: trailing(F.col(column)) for name, column in sums.items()})
-    return summed.where(~F.col("leaves")).select(*moments.columns, *sums)
+    return (
+        moments.withColumn("stretch", F.explode(F.sequence(own_stretch, period_of(at + length, stretch))))
+        .withColumns({name: total_until(column, -1) - total_until(column, -length - 1) for name, column in sums.items()})
+        .where(F.col("stretch") == own_stretch)
+        .drop("stretch")
+    )
 
 
 def with_run_start(spans: DataFrame, key: str, max_gap: int) -> DataFrame:

@@ -32,11 +32,11 @@ def files_per_day(fact: DataFrame) -> DataFrame:
 
 
 def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the days that have more files than their size calls for, into files of about the target size."""
+    """Rewrite each day that has twice the files its size calls for, into files of about the target size."""
 
     def plan() -> Change:
         days = files_per_day(warehouse.read(GOLD_FACT)).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-        files = dict(days.where(F.col("files") > F.col("needed")).select("log_date", "needed").collect())
+        files = dict(days.where(F.col("files") >= 2 * F.col("needed")).select("log_date", "needed").collect())
         row_identity = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         dealt = _deal_out(warehouse.read(GOLD_FACT, files), F.col("log_date"), files, row_identity)
         return Change(dealt, files, arranged=True)

@@ -3,13 +3,11 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
-
 from faultline.plans import gold, silver
+from faultline.session import side_by_side
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION, Table
 
@@ -34,6 +32,11 @@ def sensor_loads(logs: str, relation: str) -> Loads:
     }
 
 
+def all_loads(logs: str, relation: str, register: str) -> Loads:
+    """The loads of both runs, which fill all five tables."""
+    return {**sensor_loads(logs, relation), **equipment_loads(register)}
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One run, known by its ``run_id``, usually the date.
@@ -55,10 +58,7 @@ class DailyRun:
 
         for layer in LAYERS:
             due = [table for table in loads if table.layer == layer and self.finished_attempt(table) is None]
-            with ThreadPoolExecutor() as pool:
-                outcomes = [pool.submit(self._in_job_group(self._load), table, loads[table], attempt) for table in due]
-            for outcome in outcomes:
-                outcome.result()
+            side_by_side(self.warehouse.spark, *(partial(self._load, table, loads[table], attempt) for table in due))
 
     def finished_attempt(self, table: Table) -> int | None:
         """The attempt, counted from 1, in which this run loaded the table; None if it has not yet."""
@@ -77,10 +77,6 @@ class DailyRun:
                 time.sleep(self.retry_delay_seconds)
         self.warehouse.storage.write_note(self._record(table), {"attempt": attempt})
 
-    def _in_job_group(self, work: Callable) -> Callable:
-        """Let a thread's jobs share the caller's job group, so that cancelling the run reaches them."""
-        return inheritable_thread_target(self.warehouse.spark)(work)
-
     def _record(self, table: Table) -> str:
         return f"{self._folder}/finished/{table.name}.json"
 

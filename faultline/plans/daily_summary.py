@@ -34,7 +34,7 @@ def refresh_summary(warehouse: Warehouse, lines: DataFrame, relation: DataFrame)
     """Add the landed files that the summary lacks; late lines correct the earlier days they belong to.
 
     A refresh first records its files under its number and then applies them under that number, which the
-    warehouse does only once. So if it stops in between, the next refresh begins by completing it.
+    warehouse does only once. So wherever it stops, the next refresh begins by applying what was recorded.
     """
     warehouse.ensure(SUMMARY_FILES)
     warehouse.ensure(ASSET_DAYS)
@@ -46,7 +46,7 @@ def refresh_summary(warehouse: Warehouse, lines: DataFrame, relation: DataFrame)
     new_files = lines.select("file_name").distinct().join(recorded, "file_name", "left_anti")
     claim = materialize(new_files.withColumn("refresh_no", F.lit(previous + 1)))
     if not claim.isEmpty():
-        warehouse.change(SUMMARY_FILES, lambda: Change(claim, [previous + 1]))
+        warehouse.append(SUMMARY_FILES, claim, arranged=True)
         _apply(warehouse, lines, relation, previous + 1)
 
 

@@ -42,7 +42,7 @@ def reload_days(warehouse: Warehouse, logs: DataFrame, new_logs: DataFrame, rela
     new_fact = materialize(build_fact(new_logs, relation))
     days = partitions_of(new_fact, GOLD_FACT)
     old_fact = build_fact(logs, relation).where(is_among(F.col("log_date"), days))
-    warehouse.change(GOLD_FACT, lambda: Change(old_fact.unionByName(new_fact), days))
+    warehouse.replace_partitions(GOLD_FACT, old_fact.unionByName(new_fact))
     return new_fact.groupBy("log_date").agg(F.count("*").alias("new_rows"))
 
 

@@ -4,12 +4,15 @@ They rehearse a load on archived deliveries without touching production tables.
 same jobs on locations of your choice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure
 from faultline.plans import assignments, compaction, daily, daily_summary, gold, incremental, registers, silver
 from faultline.reports import answers
+from faultline.session import side_by_side
 from faultline.sources import archive
 from faultline.sources.dataset import Dataset
 from faultline.sources.scratch import materialize, scratch_folder
@@ -85,14 +88,15 @@ def daily_equipment_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_sensor_failures_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the daily sensor loads, and return the new fact."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    _run(warehouse, daily.sensor_loads(restore_logs(data), restore_relation(data)))
+    logs, relation = side_by_side(spark, partial(restore_logs, data), partial(restore_relation, data))
+    _run(warehouse, daily.sensor_loads(logs, relation))
     return warehouse.read(GOLD_FACT)
 
 
 def raw_files_to_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all five tables from raw files, and answer the four failure questions from the gold ones."""
     warehouse = Warehouse.scratch(spark)
-    _run(warehouse, all_loads(Dataset(spark, sf_dir)))
+    _run(warehouse, restored_loads(Dataset(spark, sf_dir)))
     counts = materialize(answers.failures_in_fact(warehouse.read(GOLD_FACT)))
     return answers.all_answers(counts, warehouse.read(GOLD_ASSETS))
 
@@ -166,10 +170,10 @@ def fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.select("log_date", "fact_rows", "sensors", "temperature_sum", "files_before", "files_after")
 
 
-def all_loads(data: Dataset) -> daily.Loads:
+def restored_loads(data: Dataset) -> daily.Loads:
     """The loads of both daily runs, on the restored deliveries of a data folder."""
-    sensor_loads = daily.sensor_loads(restore_logs(data), restore_relation(data))
-    return {**daily.equipment_loads(restore_register(data)), **sensor_loads}
+    restores = (partial(restore, data) for restore in (restore_logs, restore_relation, restore_register))
+    return daily.all_loads(*side_by_side(data.spark, *restores))
 
 
 def _run(warehouse: Warehouse, loads: daily.Loads) -> None:

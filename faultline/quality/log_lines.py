@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultline.functions import log_text
 from faultline.functions.readings import MEASURES
 from faultline.plans.silver import parse_log_lines
+from faultline.session import side_by_side
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_LOGS, Table
 
@@ -21,9 +22,9 @@ _MEASURE_TEXTS = [f"{name}_text" for name in MEASURES]
 
 def extracted_fields(lines: DataFrame) -> DataFrame:
     """Each line's pieces before typing, with the two labels that silver drops. A reported 'err' is null."""
-    pieces = ["date_text", "log_type", "sensor_digits", "temperature_label", "temperature_text", "vibration_label", "vibration_text"]
+    measure_pieces = [f"{name}_{piece}" for name in MEASURES for piece in ("label", "text")]
     return (
-        parse_log_lines(lines, ["file_name", "line_no", *pieces])
+        parse_log_lines(lines, ["file_name", "line_no", "date_text", "log_type", "sensor_digits", *measure_pieces])
         .withColumns({f"{name}_text": F.when(~_reported_error(name), F.col(f"{name}_text")) for name in MEASURES})
         .withColumnsRenamed({f"{name}_text": f"{name}_value" for name in MEASURES})
     )
@@ -32,7 +33,7 @@ def extracted_fields(lines: DataFrame) -> DataFrame:
 def date_spellings(lines: DataFrame) -> DataFrame:
     """Every date spelling with its number of lines and its standard form, null if it cannot be read."""
     date_text = F.col("date_text")
-    spellings = parse_log_lines(lines, ["date_text"]).groupBy(F.coalesce(date_text, F.lit("")).alias("date_text")).count()
+    spellings = parse_log_lines(lines, ["date_text"]).fillna("").groupBy(date_text).count()
     return spellings.select(
         date_text,
         date_text.rlike(log_text.SLASH_DATE).alias("has_slash_date"),
@@ -45,8 +46,11 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace :data:`SOUND_LOGS` and :data:`QUARANTINE`; every non-blank line ends up in exactly one."""
     columns = [*SILVER_LOGS.columns, *_MEASURE_TEXTS, "field_count", "file_name", "line_no", "raw_line"]
     judged = parse_log_lines(lines, columns).withColumn("reason", _first_defect())
-    warehouse.replace(SOUND_LOGS, judged.where(F.isnull("reason")))
-    warehouse.replace(QUARANTINE, judged.where(F.isnotnull("reason")))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(SOUND_LOGS, judged.where(F.isnull("reason"))),
+        lambda: warehouse.replace(QUARANTINE, judged.where(F.isnotnull("reason"))),
+    )
 
 
 def sensor_err_rates(lines: DataFrame) -> DataFrame:

@@ -52,11 +52,8 @@ def fit_weibull(spells: DataFrame) -> DataFrame:
     theirs together by Newton's method, with one aggregation over the spells per step.
     """
     # The name travels in a struct so that the null group joins like any other.
-    lengths = materialize(
-        spells.where(F.col("length") > 0).select(
-            F.struct("group_name").alias("group"), F.log(F.col("length") / HOUR).alias("ln_hours"), "spells", "completed"
-        )
-    )
+    group, ln_hours = F.struct("group_name").alias("group"), F.log(F.col("length") / HOUR).alias("ln_hours")
+    lengths = materialize(spells.where(F.col("length") > 0).select(group, ln_hours, "spells", "completed"))
     fits = materialize(_first_guess(lengths))
     for _ in range(MAX_FIT_PASSES):
         fits = materialize(_newton_step(lengths, fits))

@@ -1,11 +1,20 @@
-"""The session of the command line. Library functions work in the caller's session and never reconfigure it."""
+"""The Spark session. Library functions work in the caller's session and never reconfigure it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Joins and partitioned writes count on adaptive execution to split a hot sensor or day.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -16,3 +25,14 @@ SETTINGS = {
 def build_session(app_name: str = "faultline", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once and return their results. An error is raised when all have ended.
+
+    Their Spark jobs stay in the caller's job group, so cancelling the caller reaches them.
+    """
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

@@ -1,19 +1,42 @@
-"""Restore archived deliveries (file_name, line_no, raw_line) as text files, so that loads can replay them.
+"""The archive of raw deliveries: text files as rows (file_name, line_no, raw_line), and rows as files again.
 
-Executors write the text. As always in Spark, a restored file is a folder of parts: ``gw0.log`` becomes
-``file=gw0.log/part-*``. It keeps its ending, and the readers take it just as they take a plain file.
+Archived lines know where they came from, which the quality checks need, and restoring them lets a load be
+replayed. Executors write the text, so a restored file is, as always in Spark, a folder of parts. The readers
+take such a folder just as they take a plain file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.clock import from_micros
 from faultline.operators.joins import look_up
 from faultline.operators.ordering import with_position
+from faultline.sources.raw_files import file_name_of, read_lines
 from faultline.sources.scratch import materialize
 
 LINES_PER_PIECE = 1_000_000
 
 
+def archive_files(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of text files with their ``file_name``, ``line_no`` and ``landed_at``, the file's time in UTC.
+
+    Lines are numbered within each input split, so a large file is never gathered in one task.
+    """
+    lines = read_lines(spark, location).select(
+        "raw_line",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.unix_micros("_metadata.file_modification_time").alias("landed"),
+        F.monotonically_increasing_id().alias("reading_order"),
+    )
+    return with_position(lines, ["file_path"], F.col("file_block_start"), ["reading_order"]).select(
+        file_name_of(F.col("file_path")).alias("file_name"),
+        (F.col("position") + 1).alias("line_no"),
+        "raw_line",
+        from_micros(F.col("landed")).alias("landed_at"),
+    )
+
+
 def with_landing_wave(lines: DataFrame, waves: int) -> DataFrame:
     """Divide archived files, whole and in the order in which they landed, into waves numbered from 0."""
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
@@ -22,14 +45,19 @@ def with_landing_wave(lines: DataFrame, waves: int) -> DataFrame:
     return look_up(lines, materialize(ordered.select("file_name", wave.alias("wave"))), ["file_name"])
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Add the archived files to a folder, lines unchanged, and return the folder."""
-    _write(lines.hint("rebalance", "file_name"), folder, ["file"])
+def restore_files(lines: DataFrame, folder: str, subfolders: tuple[str, ...] = ()) -> str:
+    """Write archived lines, unchanged, into a new folder and return it. ``subfolders`` are columns to split by.
+
+    Logs and JSON lines are read line by line, and chosen only by the ending of their file. So they are not
+    gathered by file again: all lines of ``*.log`` files go to ``ending=.log``, without a shuffle.
+    """
+    ending = F.url_encode(F.regexp_extract("file_name", r"\.[^.]*\z", 0)).alias("ending")
+    lines.select(*subfolders, ending, "raw_line").write.partitionBy(*subfolders, "ending").text(folder)
     return folder
 
 
 def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Add archived CSV files to a folder, in line order, and return the folder.
+    """Write archived CSV files, each in line order, into a new folder and return it.
 
     A long file is cut into pieces, so that no task writes all of it; each opens with the file's header.
     """
@@ -40,17 +68,14 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
         .join(lines.where(F.col("line_no") == 1), "file_name", "left")
         .fillna({"line_no": 1, "raw_line": ""})
     )
-    headed = pieces.where(F.col("line_no") > 1).unionByName(headers)
-    _write(headed.repartition("file_name", "piece"), folder, ["file", "piece"])
-    return folder
-
-
-def _write(lines: DataFrame, folder: str, folder_columns: list[str]) -> None:
     (
-        lines.withColumn("file", F.url_encode("file_name"))
-        .sortWithinPartitions(*folder_columns, "line_no")
-        .select(*folder_columns, "raw_line")
-        .write.mode("append")
-        .partitionBy(*folder_columns)
+        pieces.where(F.col("line_no") > 1)
+        .unionByName(headers)
+        .repartition("file_name", "piece")
+        .withColumn("file", F.url_encode("file_name"))
+        .sortWithinPartitions("file", "piece", "line_no")
+        .select("file", "piece", "raw_line")
+        .write.partitionBy("file", "piece")
         .text(folder)
     )
+    return folder

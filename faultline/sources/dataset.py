@@ -1,19 +1,23 @@
-"""A data folder: stored silver tables and archived raw deliveries, one ``NAME.parquet`` each."""
+"""A data folder: stored silver tables and archived raw deliveries, one ``NAME.parquet`` each.
+
+The root of a warehouse is a data folder too. Its own silver tables are then read.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.sources.raw_files import LOG_ENDING
+from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
+SILVER_INPUTS = {"sensor_logs": SILVER_LOGS, "equipment_sensors": SILVER_RELATION, "equipments": SILVER_EQUIPMENTS}
+
 _ARCHIVED_LINES = "file_name string, line_no bigint, raw_line string"
 
-INPUT_SCHEMAS = {
-    "sensor_logs": SILVER_LOGS.ddl,
-    "equipment_sensors": SILVER_RELATION.ddl,
-    "equipments": SILVER_EQUIPMENTS.ddl,
+INPUT_SCHEMAS = {name: table.ddl for name, table in SILVER_INPUTS.items()} | {
     "relation_snapshots": f"snapshot_date date, {SILVER_RELATION.ddl}",
     "log_lines": f"{_ARCHIVED_LINES}, landed_at timestamp_ntz",
     "relation_csv_lines": _ARCHIVED_LINES,
@@ -31,10 +35,14 @@ class Dataset:
 
     def path(self, name: str) -> str:
         """Where a table of :data:`INPUT_SCHEMAS` is stored."""
+        if name in SILVER_INPUTS and self._warehouse:
+            return self._warehouse.path(SILVER_INPUTS[name])
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table of :data:`INPUT_SCHEMAS`."""
+        if name in SILVER_INPUTS and self._warehouse:
+            return self._warehouse.read(SILVER_INPUTS[name])
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     @property
@@ -54,10 +62,10 @@ class Dataset:
 
     @property
     def log_lines(self) -> DataFrame:
-        """The archived lines of delivered log files."""
-        return of_log_files(self.read("log_lines"))
-
+        """The archived lines of delivered log files, without leftovers such as unfinished ``.log.tmp`` transfers."""
+        return self.read("log_lines").where(F.col("file_name").endswith(LOG_ENDING))
 
-def of_log_files(lines: DataFrame) -> DataFrame:
-    """Leave out the archived lines of leftovers, such as unfinished ``.log.tmp`` transfers."""
-    return lines.where(F.col("file_name").endswith(LOG_ENDING))
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.storage.exists(f"{warehouse.root}/{SILVER_LOGS.layer}") else None

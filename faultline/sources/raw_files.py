@@ -1,6 +1,6 @@
 """Readers of the files that gateways and plant systems deliver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.sources.storage import Storage
@@ -14,6 +14,7 @@ RELATION_FIELDS = "equipment_id string, sensor_id string"
 RELATION_DIALECT = {"escape": '"'}
 
 _LINE = "raw_line string"
+_FOREVER = "36500d"
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -31,8 +32,11 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's ``*.log`` files as a stream."""
-    return spark.readStream.schema(_LINE).text(f"{folder}/*{LOG_ENDING}")
+    """The lines of a folder's ``*.log`` files as a stream.
+
+    By default Spark ignores a new file that is a week older than the newest one, as a re-sent file may be.
+    """
+    return spark.readStream.schema(_LINE).option("maxFileAge", _FOREVER).text(f"{folder}/*{LOG_ENDING}")
 
 
 def read_first_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -55,4 +59,9 @@ def read_relation_fields(spark: SparkSession, location: str) -> DataFrame:
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """One row per file: its ``file_name`` and its whole text as ``raw_json``."""
     files = spark.read.text(location, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("raw_json"))
+    return files.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("raw_json"))
+
+
+def file_name_of(file_path: Column) -> Column:
+    """The plain name at the end of a path, which Spark reports in URI notation."""
+    return F.url_decode(F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.sources.storage import Storage
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them.
@@ -21,8 +28,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that no other run uses. Results are read from it lazily, so it is not removed."""
-    return f"{shared_folder(spark)}/faultline/{purpose}-{uuid.uuid4().hex}"
+    """The path of a folder that no other run uses.
+
+    Results are read from it lazily, so it stays, unless it is taken inside a :func:`scratch_scope`.
+    """
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/faultline"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block once it has succeeded. Write its results out inside the block."""
+    parent = f"{shared_folder(spark)}/faultline"
+    with Storage(spark, parent).staging_folder(parent) as folder:
+        outer_scope = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer_scope)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

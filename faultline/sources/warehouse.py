@@ -23,6 +23,10 @@ class UnfinishedTable(RuntimeError):
     """The table was never written, or its last write has not come to an end."""
 
 
+class StreamOwnedTable(RuntimeError):
+    """Spark lists the files of a stream's table in a log of its own, so only that stream may add to it."""
+
+
 @dataclass(frozen=True)
 class Change:
     """The new content of the listed partitions, or of a whole unpartitioned table.
@@ -65,8 +69,8 @@ class Warehouse:
 
     def is_finished(self, table: Table) -> bool:
         """Whether Spark has committed the table, as a batch or as a stream, and no change is under way."""
-        marks = (f"{self.path(table)}/{name}" for name in ("_SUCCESS", "_spark_metadata"))
-        return any(map(self.storage.exists, marks)) and not self.storage.exists(self._pending(table))
+        committed = self.storage.exists(f"{self.path(table)}/_SUCCESS") or self._is_stream_sink(table)
+        return committed and not self.storage.exists(self._pending(table))
 
     def has_files(self, table: Table) -> bool:
         """Whether the table's folder holds anything but bookkeeping."""
@@ -95,9 +99,17 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows as new files. A stop may leave only some of them, so the job must be safe to repeat."""
-        self.recover(table)
+        self._open_for_update(table)
         _writer(table, rows, arranged).mode("append").parquet(self.path(table))
 
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall into, by rows that do not come from the table.
+
+        Other partitions keep their files. After a stop, the same call puts everything right.
+        """
+        self._open_for_update(table)
+        _overwrite_partitions(_writer(table, rows, arranged=False), self.path(table))
+
     def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds every row of a stream to the table exactly once, across restarts."""
         writer = _spread(table, table.conform(rows)).writeStream.format("parquet")
@@ -122,7 +134,7 @@ class Warehouse:
         the change is certain: if this process stops, the table's next writer completes it. A change with
         a ``change_id`` happens only once, however often it is asked for.
         """
-        self.recover(table)
+        self._open_for_update(table)
         if change_id is not None and self.storage.exists(self._applied(table, change_id)):
             return
         change = plan()
@@ -146,13 +158,20 @@ class Warehouse:
         if note is None:
             return
         staged = self.spark.read.schema(table.ddl).parquet(f"{self._journal(table)}/staged/{note['stage_name']}")
-        writer = _writer(table, staged, arranged=True).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
+        _overwrite_partitions(_writer(table, staged, arranged=True), self.path(table))
         for folder in note["emptied"]:
             nothing = staged.drop(table.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
         self.storage.rename(self._pending(table), self._applied(table, note["change_id"]))
 
+    def _open_for_update(self, table: Table) -> None:
+        if self._is_stream_sink(table):
+            raise StreamOwnedTable(f"{table.name} is fed by a stream; readers would not see a batch update")
+        self.recover(table)
+
+    def _is_stream_sink(self, table: Table) -> bool:
+        return self.storage.exists(f"{self.path(table)}/_spark_metadata")
+
     def _journal(self, table: Table) -> str:
         return f"{self.root}/_changes/{table.name}"
 
@@ -174,5 +193,9 @@ def _writer(table: Table, rows: DataFrame, arranged: bool) -> DataFrameWriter:
     return writer.partitionBy(table.partition_by) if table.partition_by else writer
 
 
+def _overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
 def _partition_folder(table: Table, value: Partition) -> str:
     return f"{table.partition_by}={_NULL_PARTITION if value is None else value}"

@@ -9,6 +9,7 @@ from faultline.functions.readings import is_failure, is_placed
 from faultline.plans.gold import attach_assets, build_fact
 from faultline.plans.silver import parse_log_lines
 from faultline.reliability.incidents import INCIDENT_GAP, chain_spans, failure_spans
+from faultline.session import side_by_side
 from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Change, Warehouse, partitions_of
 from faultline.streaming.batches import each_batch, fold_into
@@ -22,7 +23,13 @@ BURST_FAILURES = 10
 
 HOURLY_FAILURES = Table(
     "live.hourly_failures",
-    {"asset_id": "bigint", "hour_start": "timestamp_ntz", "failures": "bigint", "late_failures": "bigint", "week": "date"},
+    {
+        "asset_id": "bigint",
+        "hour_start": "timestamp_ntz",
+        "failures": "bigint",
+        "late_failures": "bigint",
+        "week": "date",
+    },
     partition_by="week",
 )
 
@@ -34,7 +41,13 @@ LATE_FAILURES = Table(
 
 WINDOW_FAILURES = Table(
     "state.window_failures",
-    {"asset_id": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "failures": "bigint", "week": "date"},
+    {
+        "asset_id": "bigint",
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "failures": "bigint",
+        "week": "date",
+    },
     partition_by="week",
 )
 
@@ -42,7 +55,13 @@ BURST_ALERTS = Table("live.burst_alerts", WINDOW_FAILURES.columns, partition_by=
 
 INCIDENTS = Table(
     "live.incidents",
-    {"asset_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "failures": "bigint", "week": "date"},
+    {
+        "asset_id": "bigint",
+        "started_at": "timestamp_ntz",
+        "ended_at": "timestamp_ntz",
+        "failures": "bigint",
+        "week": "date",
+    },
     partition_by="week",
 )
 
@@ -63,13 +82,16 @@ def keep_hourly_failures(lines: DataFrame, warehouse: Warehouse, relation: DataF
     def update(batch: DataFrame, batch_name: str) -> None:
         failures = materialize(build_fact(batch, relation.dropna(), "landed_at"))
         late = failures.where(is_late).withColumn("batch_name", F.lit(batch_name))
-        warehouse.change(LATE_FAILURES, lambda: Change(late, [batch_name]), batch_name)
         new_counts = (
             failures.groupBy("asset_id", hour_start.alias("hour_start"))
             .agg(F.count_if(~is_late).alias("failures"), F.count_if(is_late).alias("late_failures"))
             .withColumn("week", week_start(F.col("hour_start")))
         )
-        fold_into(warehouse, HOURLY_FAILURES, new_counts, add_up, batch_name)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(LATE_FAILURES, late),
+            lambda: fold_into(warehouse, HOURLY_FAILURES, new_counts, add_up, batch_name),
+        )
 
     failure_logs = parse_log_lines(lines, [*SILVER_LOGS.columns, "landed_at"]).where(is_failure() & is_placed())
     return each_batch(failure_logs, warehouse, [HOURLY_FAILURES, LATE_FAILURES], update)
@@ -95,7 +117,7 @@ def keep_burst_alerts(logs: DataFrame, warehouse: Warehouse, relation: DataFrame
         )
         weeks = fold_into(warehouse, WINDOW_FAILURES, add_up(per_fact), add_up, batch_name)
         bursts = warehouse.read(WINDOW_FAILURES, weeks).where(F.col("failures") >= BURST_FAILURES)
-        warehouse.change(BURST_ALERTS, lambda: Change(bursts, partitions_of(bursts, BURST_ALERTS)), batch_name)
+        warehouse.replace_partitions(BURST_ALERTS, bursts)
 
     return each_batch(logs.where(is_failure()), warehouse, [BURST_ALERTS, WINDOW_FAILURES], update)
 

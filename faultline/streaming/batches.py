@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.sources.scratch import materialize
+from faultline.sources.scratch import materialize, scratch_scope
 from faultline.sources.warehouse import Change, Partition, Warehouse, partitions_of
 from faultline.tables import Table
 
@@ -20,12 +20,16 @@ def each_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``update`` with each batch and its name. The first table names the checkpoint.
 
-    After a stop, Spark offers the last batch again under the same name.
+    After a stop, Spark offers the last batch again under the same name. A batch leaves no scratch files.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            update(batch, f"batch-{batch_id}")
+
     for table in tables:
         warehouse.ensure(table)
-    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: update(batch, f"batch-{batch_id}"))
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(tables[0]))
+    return rows.writeStream.foreachBatch(process).option("checkpointLocation", warehouse.stream_checkpoint(tables[0]))
 
 
 def fold_into(

@@ -22,7 +22,13 @@ ALARM_MOMENTS = Table(
 
 ESCALATIONS = Table(
     "live.warning_escalations",
-    {"sensor_code": "bigint", "warned_at": "timestamp_ntz", "failed_at": "timestamp_ntz", "lead_seconds": "bigint", "week": "date"},
+    {
+        "sensor_code": "bigint",
+        "warned_at": "timestamp_ntz",
+        "failed_at": "timestamp_ntz",
+        "lead_seconds": "bigint",
+        "week": "date",
+    },
     partition_by="week",
 )
 
@@ -64,7 +70,8 @@ def match_warnings(moments: DataFrame) -> DataFrame:
     failures = moments.where(F.col("failures") > 0).select(
         "sensor_code", at, F.explode(F.array(half_hour - 1, half_hour)).alias("half_hour"), at.alias("failure_at")
     )
-    ahead = Window.partitionBy("sensor_code", "half_hour").orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy("sensor_code", "half_hour").orderBy(at.desc())
+    ahead = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     return (
         warnings.unionByName(failures, allowMissingColumns=True)
         .withColumn("failed", F.min("failure_at").over(ahead))

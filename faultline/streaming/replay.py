@@ -6,13 +6,13 @@ what is new, and stops.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.sources import archive, raw_files
 from faultline.sources.dataset import Dataset
-from faultline.sources.scratch import scratch_folder
+from faultline.sources.scratch import scratch_folder, scratch_scope
 from faultline.sources.storage import Storage
 from faultline.streaming.batches import drain
 
@@ -23,32 +23,41 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 def replay_log_files(data: Dataset, job: Job, waves: int = WAVES) -> None:
     """Deliver the archived files as text, in landing order. The job sees the ``raw_line`` of log files."""
-    inbox = scratch_folder(data.spark, "inbox")
-    lines = archive.with_landing_wave(data.read("log_lines"), waves)
-    for wave in range(waves):
-        archive.restore_files(lines.where(F.col("wave") == wave), inbox)
-        drain(job(raw_files.watch_log_lines(data.spark, inbox)))
+    spark = data.spark
+    with scratch_scope(spark):
+        lines = archive.with_landing_wave(data.read("log_lines"), waves)
+        waiting = archive.restore_files(lines, scratch_folder(spark, "waves"), subfolders=("wave",))
+        _deliver(spark, waiting, waves, lambda inbox: job(raw_files.watch_log_lines(spark, inbox)))
 
 
 def replay_log_lines(data: Dataset, job: Job, waves: int = WAVES) -> None:
-    """Deliver the archived lines of log files, with all their columns, in landing order."""
-    _replay_rows(archive.with_landing_wave(data.log_lines, waves), job, waves)
+    """Deliver the archived lines of log files in landing order. The job sees ``raw_line`` and ``landed_at``."""
+    with scratch_scope(data.spark):
+        lines = archive.with_landing_wave(data.log_lines, waves)
+        _replay_rows(lines.select("raw_line", "landed_at", "wave"), job, waves)
 
 
 def replay_silver_logs(data: Dataset, job: Job, waves: int = WAVES) -> None:
     """Deliver the silver logs in the order in which they stand in their files."""
     logs = data.logs.select("*", "_metadata.row_index")
     longest_file = logs.agg(F.max("row_index") + 1).scalar()
-    _replay_rows(logs.withColumn("wave", F.floor(F.col("row_index") * waves / longest_file)).drop("row_index"), job, waves)
+    wave = F.floor(F.col("row_index") * waves / longest_file)
+    with scratch_scope(data.spark):
+        _replay_rows(logs.withColumn("wave", wave).drop("row_index"), job, waves)
 
 
 def _replay_rows(rows: DataFrame, job: Job, waves: int) -> None:
-    spark = rows.sparkSession
-    waiting, inbox = scratch_folder(spark, "waves"), scratch_folder(spark, "inbox")
+    spark, schema = rows.sparkSession, rows.drop("wave").schema
+    waiting = scratch_folder(spark, "waves")
     rows.write.partitionBy("wave").parquet(waiting)
+    _deliver(spark, waiting, waves, lambda inbox: job(spark.readStream.schema(schema).parquet(inbox)))
 
+
+def _deliver(spark: SparkSession, waiting: str, waves: int, start: Callable[[str], DataStreamWriter]) -> None:
+    """Move the waiting waves into a new watched folder one by one, and drain the job after each."""
+    inbox = scratch_folder(spark, "inbox")
     storage = Storage(spark, inbox)
     for name in (f"wave={wave}" for wave in range(waves)):
         if storage.exists(f"{waiting}/{name}"):
             storage.rename(f"{waiting}/{name}", f"{inbox}/{name}")
-        drain(job(spark.readStream.schema(rows.drop("wave").schema).parquet(f"{inbox}/*")))
+        drain(start(f"{inbox}/*"))

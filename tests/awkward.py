@@ -64,7 +64,8 @@ def _logs(rng: random.Random) -> list[tuple]:
     frozen = [(20, "INFO", rng.choice([5.0] * 20 + [4.0, 6.0, None]), None, _time(rng)) for _ in range(120)]
     constant = [(21, "INFO", 0.1, 0.1, at(days=day)) for day in range(0, 33)]
     undated = [(*row[:4], None) for row in logs[:30]]
-    before_1970 = [(99, kind, 1.0, None, datetime.datetime(1969, 12, 31, 23, 59, 50 + n)) for n, kind in enumerate(["WARNING", "ERROR"])]
+    eve = datetime.datetime(1969, 12, 31, 23, 59, 50)
+    before_1970 = [(99, "WARNING", 1.0, None, eve), (99, "ERROR", 1.0, None, eve.replace(second=51))]
     already_sent = [(1, "ERROR", 20.5, -3.0, at(hours=1, minutes=2, seconds=3)), (1, "ERROR", math.nan, -0.0, START)]
     logs += frozen + constant + undated + before_1970 + already_sent + logs[:100] + [(None,) * 5] * 2
     rng.shuffle(logs)
@@ -132,5 +133,6 @@ def _register_files(rng: random.Random) -> list[tuple]:
 
 def _array_files(rng: random.Random) -> list[tuple]:
     whole = json.dumps(_entries(rng))
-    documents = [whole, json.dumps(_entries(rng), indent=2), whole[:-9], whole + "]", "[]", "", '{"name": "x"}', "[{}, 1]"]
+    broken = [whole[:-9], whole + "]", "[]", "", '{"name": "x"}', "[{}, 1]"]
+    documents = [whole, json.dumps(_entries(rng), indent=2), *broken]
     return [(f"register_{no}.json", document) for no, document in enumerate(documents)]

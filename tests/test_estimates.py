@@ -23,8 +23,8 @@ def test_failing_sensors_are_within_five_percent(spark, data):
         FROM (SELECT sensor_code, unnest(['day', 'week', 'all']) AS kind,
                      unnest([d, date_trunc('week', d)::DATE, (SELECT min(d) FROM failed)]) AS period FROM failed)
         GROUP BY ALL"""
-    estimated = rows_of(queries.approx_failing_sensors(spark, data))
-    for (*period, sensors), (*true_period, true_sensors) in zip(estimated, rows_of(run_duckdb(data, exact)), strict=True):
+    estimated, counted = rows_of(queries.approx_failing_sensors(spark, data)), rows_of(run_duckdb(data, exact))
+    for (*period, sensors), (*true_period, true_sensors) in zip(estimated, counted, strict=True):
         assert period == true_period
         assert abs(sensors - true_sensors) <= max(2, 0.05 * true_sensors)
 
