@@ -10,6 +10,9 @@ WARNING = "WARNING"
 MEASURES = ("temperature", "vibration")
 MEASURE_TYPE = "decimal(10,3)"
 
+# The least magnitude that no longer fits MEASURE_TYPE once it is rounded.
+_OVERSIZED = 9_999_999.9995
+
 
 def is_failure() -> Column:
     """Whether the row is a failure; false, not null, for a row without a type."""
@@ -26,19 +29,38 @@ def is_placed() -> Column:
     return F.col("sensor_code").isNotNull() & F.col("log_datetime").isNotNull()
 
 
-def measure(name: str) -> Column:
-    """A silver measurement at the gold precision, rounded half away from zero.
+def log_date() -> Column:
+    """The calendar date of the row's ``log_datetime``."""
+    return F.col("log_datetime").cast("date")
+
+
+def thousandths(name: str) -> Column:
+    """A silver measurement in whole thousandths, rounded half away from zero; null if NaN, infinite or oversized.
 
-    NaN, infinite and oversized values become null.
+    A cast to decimal gives the same digits, but prints every value as text first. Comparing with the double
+    that is nearest to the halfway point decides ties such as 1.0005 just as their printed form would.
     """
-    return F.col(name).try_cast(MEASURE_TYPE)
+    size = f"abs({name})"
+    below = f"floor({size} * 1000)"
+    nearest = f"{below} + int({size} >= ({below} + 0.5D) / 1000)"
+    return F.expr(f"CASE WHEN {size} < {_OVERSIZED}D THEN ({nearest}) * int(signum({name})) END")
+
+
+def from_thousandths(amount: Column) -> Column:
+    """Whole thousandths as a gold measurement."""
+    return (amount.cast("decimal(10,0)") * F.expr("0.001")).cast(MEASURE_TYPE)
+
+
+def measure(name: str) -> Column:
+    """A silver measurement as the gold tables store it: a decimal of three places."""
+    return from_thousandths(thousandths(name))
+
+
+def rounded(name: str) -> Column:
+    """The same value as :func:`measure`, as a double for statistics."""
+    return thousandths(name) / 1000
 
 
 def gold_measures() -> dict[str, Column]:
     """Both measurements at the gold precision, for ``withColumns``."""
     return {name: measure(name) for name in MEASURES}
-
-
-def timed(value: Column) -> Column:
-    """A non-null value with its log time. The maximum of these is the latest value, the greatest on ties."""
-    return F.when(value.isNotNull(), F.struct(F.col("log_datetime").alias("at"), value.alias("value")))

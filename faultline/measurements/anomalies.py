@@ -1,21 +1,18 @@
-"""Readings that do not fit their own sensor: outliers, spikes and frozen values.
+"""Readings that do not fit their own sensor's recent past: spikes and frozen values.
 
-A reading is a distinct sensor, time and non-null value of any log type, so repeated logs do not matter.
+A reading is a distinct sensor, time and non-null temperature of any log type, so repeated logs do not matter.
+The jobs work in whole thousandths of a degree, which add up and compare exactly.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, WEEK, log_micros, period_of
-from faultline.functions.readings import is_placed, measure
+from faultline.functions.readings import from_thousandths, is_placed, thousandths
 from faultline.operators.joins import look_up
-from faultline.operators.percentiles import exact_percentiles
 from faultline.operators.timeline import with_trailing_sums
 from faultline.sources.scratch import materialize
 
-OUTLIER_DEVIATIONS = 6
-OUTLIER_MIN_READINGS = 10
-
 SPIKE_BASELINE = DAY
 SPIKE_DEGREES = 40
 SPIKE_MIN_READINGS = 3
@@ -23,55 +20,27 @@ SPIKE_MIN_READINGS = 3
 STUCK_MIN_READINGS = 5
 
 
-def vibration_outliers(logs: DataFrame) -> DataFrame:
-    """Vibrations more than six median deviations from their sensor's median; both medians are exact.
-
-    Sensors with under ten readings or a median deviation of 0 have no usual range, and no outliers.
-    """
-    sensor = ["sensor_code"]
-    readings = materialize(_values(logs, "vibration").distinct())
-    medians = (
-        exact_percentiles(readings.withColumn("value", F.col("vibration")), sensor, {"median": 50})
-        .where(F.col("n") >= OUTLIER_MIN_READINGS)
-        .select(*sensor, F.col("median").cast("decimal(11,4)"))
-    )
-    distance = F.abs(F.col("vibration") - F.col("median"))
-    distances = look_up(readings, materialize(medians), sensor).withColumn("value", distance)
-    deviations = exact_percentiles(distances, sensor, {"deviation": 50}).where(F.col("deviation") > 0)
-    return (
-        look_up(distances, materialize(deviations), sensor)
-        .where(F.col("value") > OUTLIER_DEVIATIONS * F.col("deviation"))
-        .select(
-            *readings.columns,
-            F.col("median").cast("double").alias("median_vibration"),
-            F.col("deviation").cast("double").alias("median_deviation"),
-        )
-    )
-
-
 def temperature_spikes(logs: DataFrame) -> DataFrame:
     """Temperatures over 40 degrees above the mean of at least three readings in the preceding 24 hours."""
     moment = ["sensor_code", "log_datetime"]
-    # Whole thousandths of a degree compare exactly, and add up much faster than wide decimals.
-    values = _values(logs, "temperature").withColumn("thousandths", (F.col("temperature") * 1000).cast("bigint"))
+    values = _temperatures(logs)
     moments = (
-        values.select(*moment, "thousandths")
-        .distinct()
+        values.distinct()
         .groupBy(moment)
-        .agg(F.count("*").alias("readings"), F.sum("thousandths").alias("total"), F.max("thousandths").alias("hottest"))
+        .agg(F.count("*").alias("readings"), F.sum("temperature").alias("total"), F.max("temperature").alias("hottest"))
         .withColumn("at", log_micros())
     )
     sums = {"baseline_readings": "readings", "baseline_total": "total"}
     count, total = F.col("baseline_readings"), F.col("baseline_total")
 
-    def is_spike(thousandths: str) -> Column:
-        return (count >= SPIKE_MIN_READINGS) & ((F.col(thousandths) - 1000 * SPIKE_DEGREES) * count > total)
+    def is_spike(temperature: str) -> Column:
+        return (count >= SPIKE_MIN_READINGS) & ((F.col(temperature) - 1000 * SPIKE_DEGREES) * count > total)
 
     spiking = materialize(with_trailing_sums(moments, "sensor_code", SPIKE_BASELINE, sums).where(is_spike("hottest")))
     return (
         look_up(values, spiking, moment)
-        .where(is_spike("thousandths"))
-        .select(*moment, "temperature", count, (total / count / 1000).alias("baseline_mean"))
+        .where(is_spike("temperature"))
+        .select(*moment, _in_degrees(), count, (total / count / 1000).alias("baseline_mean"))
         .distinct()
     )
 
@@ -100,14 +69,14 @@ def stuck_runs(logs: DataFrame, stretch: int = WEEK) -> DataFrame:
             F.sum("readings").alias("readings"),
         )
         .where(F.col("readings") >= STUCK_MIN_READINGS)
-        .select("sensor_code", "started_at", "ended_at", "temperature", "readings")
+        .select("sensor_code", "started_at", "ended_at", _in_degrees(), "readings")
     )
 
 
 def _runs_within_stretches(logs: DataFrame, stretch: int) -> DataFrame:
     # Of the readings of one moment, only the lowest can continue a run and only the highest can begin one.
     outer_readings = (
-        _values(logs, "temperature")
+        _temperatures(logs)
         .groupBy("sensor_code", "log_datetime")
         .agg(F.array_distinct(F.array(F.min("temperature"), F.max("temperature"))).alias("outer"))
         .select("sensor_code", "log_datetime", F.explode("outer").alias("temperature"))
@@ -129,6 +98,10 @@ def _runs_within_stretches(logs: DataFrame, stretch: int) -> DataFrame:
     )
 
 
-def _values(logs: DataFrame, name: str) -> DataFrame:
-    placed = logs.where(is_placed()).select("sensor_code", "log_datetime", measure(name).alias(name))
-    return placed.where(F.isnotnull(name))
+def _temperatures(logs: DataFrame) -> DataFrame:
+    temperature = thousandths("temperature").alias("temperature")
+    return logs.where(is_placed()).select("sensor_code", "log_datetime", temperature).where(F.isnotnull("temperature"))
+
+
+def _in_degrees() -> Column:
+    return from_thousandths(F.col("temperature")).alias("temperature")

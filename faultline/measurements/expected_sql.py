@@ -84,3 +84,16 @@ STUCK_SENSORS = f"""
                     - row_number() OVER (PARTITION BY sensor_code, temperature ORDER BY log_datetime) AS run
           FROM {_TEMPERATURES})
     GROUP BY sensor_code, temperature, run HAVING count(*) >= 5"""
+
+SENSOR_LEVEL_SHIFTS = f"""
+    WITH normal AS (
+        SELECT sensor_code, log_datetime::DATE AS d, temperature AS t
+        FROM {PLACED_LOGS} WHERE temperature IS NOT NULL AND log_type IS DISTINCT FROM 'ERROR')
+    SELECT sensor_code, shifted_on, count(*) FILTER (d < shifted_on) AS readings_before,
+           count(*) FILTER (d >= shifted_on) AS readings_after,
+           avg(t) FILTER (d < shifted_on) AS temperature_before, avg(t) FILTER (d >= shifted_on) AS temperature_after,
+           1 - (readings_before * var_pop(t) FILTER (d < shifted_on)
+                + readings_after * var_pop(t) FILTER (d >= shifted_on)) / nullif(count(*) * var_pop(t), 0) AS explained
+    FROM (SELECT DISTINCT sensor_code, d AS shifted_on FROM normal) JOIN normal USING (sensor_code)
+    GROUP BY 1, 2 HAVING least(readings_before, readings_after) >= 10 AND explained >= 0.4
+    QUALIFY row_number() OVER (PARTITION BY sensor_code ORDER BY explained DESC, shifted_on) = 1"""

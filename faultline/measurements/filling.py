@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import from_micros, log_micros
-from faultline.functions.readings import MEASURES, is_placed, measure
+from faultline.functions.readings import MEASURES, is_placed, rounded
 from faultline.operators.timeline import with_nearest
 
 
@@ -17,7 +17,7 @@ def fill_missing_values(logs: DataFrame) -> DataFrame:
     moments = (
         logs.where(is_placed())
         .groupBy("sensor_code", log_micros().alias("at"))
-        .agg(*(F.avg(measure(name).cast("double")).alias(name) for name in MEASURES))
+        .agg(*(F.avg(rounded(name)).alias(name) for name in MEASURES))
     )
     return (
         with_nearest(moments, "sensor_code", earlier=_known_values("previous"), later=_known_values("next"))

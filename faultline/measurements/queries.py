@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.measurements import anomalies, filling, summaries
-from faultline.plans.gold import build_fact
+from faultline.measurements import anomalies, filling, outliers, shifts, summaries
 from faultline.sources.dataset import Dataset
 from faultline.sources.warehouse import Warehouse
 
@@ -11,7 +10,7 @@ from faultline.sources.warehouse import Warehouse
 def asset_measurement_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each asset's temperature and vibration in failure lines beside those in other lines."""
     data = Dataset(spark, sf_dir)
-    return summaries.asset_statistics(build_fact(data.logs, data.relation))
+    return summaries.asset_statistics(data.logs, data.relation)
 
 
 def failure_rate_by_band(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +28,11 @@ def sensor_temperature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.temperature_drift(Dataset(spark, sf_dir).logs).drop("mean_day")
 
 
+def sensor_level_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sensors whose normal temperature moved to a new level, and the day on which it did."""
+    return shifts.level_shifts(Dataset(spark, sf_dir).logs)
+
+
 def err_value_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates for missing measurements, from the same sensor's neighbouring readings."""
     return filling.fill_missing_values(Dataset(spark, sf_dir).logs)
@@ -36,7 +40,7 @@ def err_value_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sensor_vibration_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vibration readings far from their own sensor's usual level."""
-    return anomalies.vibration_outliers(Dataset(spark, sf_dir).logs)
+    return outliers.vibration_outliers(Dataset(spark, sf_dir).logs)
 
 
 def temperature_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:

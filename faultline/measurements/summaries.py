@@ -4,10 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, log_micros
-from faultline.functions.readings import MEASURES, gold_measures, is_failure, is_placed, measure, timed
-from faultline.operators.percentiles import exact_percentiles
+from faultline.functions.readings import (
+    MEASURES,
+    from_thousandths,
+    is_failure,
+    is_placed,
+    log_date,
+    rounded,
+    thousandths,
+)
+from faultline.operators.percentiles import SMALL_GROUP, percentiles_by_blocks, split_by_size
+from faultline.sources.scratch import materialize
 from faultline.tables import Table
 
+PERCENTILES = {"median_value": 50, "p95_value": 95}
 BAND_WIDTHS = {"temperature": 25, "vibration": 100}
 MIN_DRIFT_READINGS = 10
 
@@ -27,30 +37,45 @@ SENSOR_DAYS = Table(
 )
 
 
-def asset_statistics(fact: DataFrame) -> DataFrame:
+def asset_statistics(logs: DataFrame, relation: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Level, spread and exact percentiles of each asset's measurements, in failures and in other lines."""
-    values = (
-        fact.withColumn("is_failure", is_failure())
-        .unpivot(["asset_id", "is_failure"], list(MEASURES), "measure_name", "value")
-        .where(F.isnotnull("asset_id") & F.isnotnull("value"))
-    )
-    moments = [
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg(F.col("value").cast("double")).alias("mean_value"),
-        F.stddev("value").alias("stddev_value"),
+    keys = ["asset_id", "is_failure", "measure_name"]
+    figures = [
+        F.count("*").alias("readings"),
+        from_thousandths(F.min("value")).alias("min_value"),
+        from_thousandths(F.max("value")).alias("max_value"),
+        (F.avg("value") / 1000).alias("mean_value"),
+        (F.stddev("value") / 1000).alias("stddev_value"),
     ]
-    percents = {"median_value": 50, "p95_value": 95}
-    return (
-        exact_percentiles(values, ["asset_id", "is_failure", "measure_name"], percents, moments)
-        .withColumnRenamed("n", "readings")
-        .withColumns({name: F.col(name).cast("double") for name in percents})
+
+    def values_of(facts: DataFrame) -> DataFrame:
+        return facts.unpivot(keys[:2], list(MEASURES), "measure_name", "value").where(F.isnotnull("value"))
+
+    readings = logs.select(
+        "sensor_code", is_failure().alias("is_failure"), *(thousandths(name).alias(name) for name in MEASURES)
+    )
+    sensors = relation.dropna().select(F.col("sensor_id").alias("sensor_code"), F.col("equipment_id").alias("asset_id"))
+    per_sensor = logs.groupBy("sensor_code").count().join(sensors, "sensor_code")
+    sizes = per_sensor.groupBy("asset_id").agg(F.sum("count").alias("count"))
+    of_ordinary_assets, of_busy_assets = split_by_size(sensors, sizes, small_group)
+
+    percentiles = F.percentile("value", [percent / 100 for percent in PERCENTILES.values()])
+    statistics = (
+        values_of(readings.join(of_ordinary_assets, "sensor_code"))
+        .repartition(*keys)
+        .groupBy(keys)
+        .agg(*figures, *(percentiles[place].alias(name) for place, name in enumerate(PERCENTILES)))
     )
+    if of_busy_assets is not None:
+        values = values_of(materialize(readings.join(of_busy_assets, "sensor_code").drop("sensor_code")))
+        by_blocks = percentiles_by_blocks(values.groupBy(*keys, "value").count(), keys, PERCENTILES).drop("n")
+        statistics = statistics.unionByName(values.groupBy(keys).agg(*figures).join(by_blocks, keys))
+    return statistics.withColumns({name: F.col(name) / 1000 for name in PERCENTILES})
 
 
 def failure_rate_by_band(logs: DataFrame) -> DataFrame:
     """The share of failures for each band of temperature and vibration. Null is a band of its own."""
-    bands = [_band_start(measure(name), width).alias(f"{name}_from") for name, width in BAND_WIDTHS.items()]
+    bands = [_band_start(rounded(name), width).alias(f"{name}_from") for name, width in BAND_WIDTHS.items()]
     return (
         logs.groupBy(*bands)
         .agg(F.count("*").alias("logs"), F.count_if(is_failure()).alias("failures"))
@@ -60,18 +85,19 @@ def failure_rate_by_band(logs: DataFrame) -> DataFrame:
 
 def sensor_days(logs: DataFrame) -> DataFrame:
     """The rows of :data:`SENSOR_DAYS`, for dashboards that should not scan the logs."""
-    temperature, vibration = F.col("temperature"), F.col("vibration").cast("double")
+    temperature, vibration = F.col("temperature"), F.col("vibration")
+    latest = F.max(F.when(temperature.isNotNull(), F.struct("log_datetime", temperature)))["temperature"]
     return (
         logs.where(is_placed())
-        .withColumns(gold_measures())
-        .groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date"))
+        .withColumns({"temperature": thousandths("temperature"), "vibration": rounded("vibration")})
+        .groupBy("sensor_code", log_date().alias("log_date"))
         .agg(
             F.count("*").alias("logs"),
             F.count_if(is_failure()).alias("failures"),
-            F.min(temperature).alias("min_temperature"),
-            F.max(temperature).alias("max_temperature"),
-            F.avg(temperature.cast("double")).alias("mean_temperature"),
-            F.max(timed(temperature))["value"].alias("last_temperature"),
+            from_thousandths(F.min(temperature)).alias("min_temperature"),
+            from_thousandths(F.max(temperature)).alias("max_temperature"),
+            (F.avg(temperature) / 1000).alias("mean_temperature"),
+            from_thousandths(latest).alias("last_temperature"),
             F.sqrt(F.avg(vibration * vibration)).alias("vibration_rms"),
         )
     )
@@ -88,7 +114,7 @@ def temperature_drift(logs: DataFrame) -> DataFrame:
     covariance = F.covar_pop(temperature, day)
     return (
         logs.where(is_placed() & ~is_failure())
-        .withColumns({"temperature": measure("temperature").cast("double"), "day": log_micros() / DAY})
+        .withColumns({"temperature": rounded("temperature"), "day": log_micros() / DAY})
         .where(temperature.isNotNull())
         .groupBy("sensor_code")
         .agg(
@@ -107,4 +133,4 @@ def temperature_drift(logs: DataFrame) -> DataFrame:
 
 
 def _band_start(value: Column, width: int) -> Column:
-    return F.floor(value.cast("double") / width) * width
+    return F.floor(value / width) * width

@@ -1,4 +1,4 @@
-"""What the closed-form model must return, stated in the plainest DuckDB SQL. The tests compare the two."""
+"""What the closed-form models must return, stated in the plainest DuckDB SQL. The tests compare the two."""
 
 from faultline.measurements.expected_sql import PLACED_LOGS
 
@@ -20,3 +20,15 @@ SENSOR_ANOMALY_SCORES = f"""
            sqrt((vv * (temperature - mt) ** 2 - 2 * tv * (temperature - mt) * (vibration - mv)
                  + tt * (vibration - mv) ** 2) / (tt * vv - tv * tv)) AS anomaly_score
     FROM readings JOIN models USING (sensor_code) WHERE is_test"""
+
+ALARM_LIMIT_BACKTEST = f"""
+    WITH readings AS {READINGS},
+    limits AS (
+        SELECT sensor_code, unnest([1, 2, 3, 4, 5, 6]) AS deviations, avg(temperature) AS m, stddev(temperature) AS s
+        FROM readings WHERE NOT is_test AND NOT is_failure GROUP BY sensor_code
+        HAVING count(*) >= 10 AND count(DISTINCT temperature) > 1)
+    SELECT deviations, count(*) AS readings, count(*) FILTER (is_failure) AS failures,
+           count(*) FILTER (temperature > m + deviations * s) AS alarms,
+           count(*) FILTER (temperature > m + deviations * s AND is_failure) AS true_alarms,
+           true_alarms / nullif(alarms, 0) AS "precision", true_alarms / nullif(failures, 0) AS recall
+    FROM readings JOIN limits USING (sensor_code) WHERE is_test GROUP BY deviations"""

@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import is_failure, is_placed, is_warning
+from faultline.functions.readings import is_failure, is_placed, is_warning, log_date
 from faultline.models.logistic import fit_logistic, log_odds_of
+from faultline.operators.calendar import fill_calendar
 from faultline.operators.log_span import LogSpan
 from faultline.plans.gold import attach_assets
 from faultline.reports.trends import asset_failures_per
@@ -56,14 +57,14 @@ def group_forecast(logs: DataFrame, relation: DataFrame, assets: DataFrame, span
     day = F.col("log_date")
     entries = assets.groupBy("asset_id", "group_name").agg(F.count("*").alias("entries"))
     failing_days = materialize(
-        asset_failures_per(F.col("log_datetime").cast("date"), "log_date", logs.where(is_failure()), relation)
+        asset_failures_per(log_date(), "log_date", logs.where(is_failure()), relation)
         .join(entries, "asset_id")
         .groupBy("group_name", "log_date")
         .agg(F.sum(F.col("failures") * F.col("entries")).alias("failures"))
     )
     first_day = F.greatest(F.min(day), F.lit(horizon_start - datetime.timedelta(days=LEVEL_DAYS)))
     groups = failing_days.where(day < horizon_start).groupBy("group_name").agg(first_day.alias("first_day"))
-    days = _fill_calendar(failing_days, groups, "group_name", span.last)
+    days = fill_calendar(failing_days, groups, "group_name", span.last)
 
     group = Window.partitionBy("group_name")
     observed = F.when(day < horizon_start, F.log1p("failures"))
@@ -88,7 +89,7 @@ def _asset_calendar(
     """Failures and warnings on every day since an asset's first fact, for the assets known before a date."""
     sensor_days = (
         logs.where(is_placed())
-        .groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date"))
+        .groupBy("sensor_code", log_date().alias("log_date"))
         .agg(F.count_if(is_failure()).alias("failures"), F.count_if(is_warning()).alias("warnings"))
     )
     active_days = materialize(
@@ -97,23 +98,7 @@ def _asset_calendar(
         .agg(F.sum("failures").alias("failures"), F.sum("warnings").alias("warnings"))
     )
     starts = active_days.groupBy("asset_id").agg(F.min("log_date").alias("first_day"))
-    return _fill_calendar(active_days, starts.where(F.col("first_day") < known_before), "asset_id", last)
-
-
-def _fill_calendar(counts: DataFrame, starts: DataFrame, key: str, last: datetime.date) -> DataFrame:
-    """The daily counts of each key in ``starts`` from its ``first_day`` to ``last``, with zeros in the gaps."""
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "first_day")))
-    calendar = starts.withColumn("offset", offsets).select(
-        key, F.date_add("first_day", "offset").alias("log_date"), F.lit(True).alias("wanted")
-    )
-    amounts = [name for name in counts.columns if name not in (key, "log_date")]
-    return (
-        calendar.unionByName(counts, allowMissingColumns=True)
-        .groupBy(key, "log_date")
-        .agg(F.bool_or("wanted").alias("wanted"), *(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
-        .where("wanted")
-        .drop("wanted")
-    )
+    return fill_calendar(active_days, starts.where(F.col("first_day") < known_before), "asset_id", last)
 
 
 def _with_history(days: DataFrame) -> DataFrame:

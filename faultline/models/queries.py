@@ -23,6 +23,12 @@ def sensor_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return readings.anomaly_scores(readings.distinct_readings(logs), _test_start(logs))
 
 
+def alarm_limit_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many failures and false alarms each candidate temperature limit would have given in the last two weeks."""
+    logs = Dataset(spark, sf_dir).logs
+    return readings.backtest_alarm_limits(readings.distinct_readings(logs), _test_start(logs))
+
+
 def failure_reading_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much the readings of the last two weeks look like failures, however they were logged."""
     logs = Dataset(spark, sf_dir).logs

@@ -1,7 +1,7 @@
 """Models of single readings: is it a failure, how unusual is it, and what vibration goes with it?
 
 Each takes the readings and the first date of the test period. It learns from the readings before that date
-only, and returns the ones from that date on with its verdict.
+only, and gives its verdict on the ones from that date on.
 """
 
 import datetime
@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import MEASURES, gold_measures, is_failure, is_placed
+from faultline.functions.readings import MEASURES, gold_measures, is_failure, is_placed, log_date
 from faultline.models.logistic import fit_logistic, log_odds_of
 from faultline.operators.joins import look_up
 from faultline.sources.scratch import materialize
@@ -18,6 +18,7 @@ TEST_DAYS = 14
 
 MIN_NORMAL_READINGS = 10
 MAX_CORRELATION = 0.999
+ALARM_DEVIATIONS = (1, 2, 3, 4, 5, 6)
 
 # Where the classifier's response may bend, in spreads from a sensor's normal level. It is flat beyond them.
 KNOTS = (-4, 0, 1, 2, 3, 4, 6, 10, 20)
@@ -66,6 +67,36 @@ def anomaly_scores(readings: DataFrame, test_start: datetime.date) -> DataFrame:
     return look_up(test, models, _SENSOR).select(*_READING, "training_readings", distance.alias("anomaly_score"))
 
 
+def backtest_alarm_limits(readings: DataFrame, test_start: datetime.date) -> DataFrame:
+    """What an alarm at so many ``deviations`` above each sensor's normal temperature would have caught.
+
+    ``precision`` is the share of alarms that were failures, and ``recall`` the share of failures that raised
+    one. Only sensors with ten normal training readings that are not all equal have a limit.
+    """
+    training, test = _split(readings, test_start)
+    temperature, failed = F.col("temperature").cast("double"), F.col("is_failure")
+    normal_ranges = (
+        training.where(~failed)
+        .groupBy("sensor_code")
+        .agg(F.count("*").alias("n"), F.avg(temperature).alias("mean"), F.stddev(temperature).alias("spread"))
+        .where((F.col("n") >= MIN_NORMAL_READINGS) & (F.col("spread") > 0))
+    )
+    # A reading is reduced to the highest limit that it exceeds before it is tried against each of them.
+    exceeded = F.ceil(_clamp(F.try_divide(temperature - F.col("mean"), "spread"), 0, max(ALARM_DEVIATIONS) + 1)) - 1
+    alarm = F.col("exceeded") >= F.col("deviations")
+    counted = {"readings": F.lit(True), "failures": failed, "alarms": alarm, "true_alarms": alarm & failed}
+    return (
+        look_up(test, normal_ranges, _SENSOR)
+        .groupBy(exceeded.alias("exceeded"), failed)
+        .count()
+        .withColumn("deviations", F.explode(F.lit(list(ALARM_DEVIATIONS))))
+        .groupBy("deviations")
+        .agg(*(F.sum(F.col("count") * among.cast("int")).alias(name) for name, among in counted.items()))
+        .withColumn("precision", F.try_divide("true_alarms", "alarms"))
+        .withColumn("recall", F.try_divide("true_alarms", "failures"))
+    )
+
+
 def failure_probabilities(readings: DataFrame, test_start: datetime.date) -> DataFrame:
     """How likely each reading is a failure, judged by its measurements and its sensor's past alone.
 
@@ -148,7 +179,7 @@ def vibration_estimates(readings: DataFrame, test_start: datetime.date) -> DataF
 
 
 def _split(readings: DataFrame, test_start: datetime.date) -> tuple[DataFrame, DataFrame]:
-    is_test = F.col("log_datetime").cast("date") >= test_start
+    is_test = log_date() >= test_start
     return readings.where(~is_test), readings.where(is_test)
 
 

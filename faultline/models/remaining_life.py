@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, log_micros
-from faultline.functions.readings import is_failure, is_placed, measure
+from faultline.functions.readings import is_failure, is_placed, rounded
 from faultline.measurements.summaries import temperature_drift
 from faultline.operators.joins import look_up
 from faultline.plans.gold import attach_assets
@@ -97,7 +97,7 @@ def _sensor_histories(logs: DataFrame) -> DataFrame:
         .agg(
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
-            F.avg(F.when(is_failure(), measure("temperature").cast("double"))).alias("failure_temperature"),
+            F.avg(F.when(is_failure(), rounded("temperature"))).alias("failure_temperature"),
         )
         .join(temperature_drift(logs), "sensor_code", "left")
     )

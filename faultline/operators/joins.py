@@ -1,4 +1,4 @@
-"""Joining many rows per key to a summary of that key."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,13 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
         how,
     )
     return joined.withColumns({key: F.coalesce(twin, key) for key, twin in twins.items()}).drop(*twins.values())
+
+
+def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct candidate that equals no seen row; null equals null, and NaN equals NaN.
+
+    ``EXCEPT`` is an anti join that sends all copies of a row to one task, followed by a second shuffle. This is
+    a single aggregation, which merges the copies before its only shuffle.
+    """
+    both = candidates.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    return both.groupBy(candidates.columns).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).drop("seen")

@@ -1,95 +1,62 @@
-"""Exact percentiles per group, also of groups that are too large for one task's memory."""
+"""Exact percentiles per group, also of groups that are too large for one task's memory.
+
+Spark's own ``percentile`` gathers all values of a group in one buffer. So jobs measure their groups first and
+set the large ones apart with :func:`split_by_size`. The small ones take Spark's way, in a single shuffle; the
+large ones take :func:`percentiles_by_blocks`.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.operators.joins import look_up
 from faultline.operators.ordering import sum_before
 from faultline.sources.scratch import materialize
 
-# The most values that are ever sorted in one array.
+# The most values that ever meet in one buffer.
 SMALL_GROUP = 100_000
-# A large group is cut into value ranges this wide: at three decimals, 16,000 different values each.
-BLOCK_WIDTH = 16
-
+# A large group is cut into ranges of this many different values.
+BLOCK_WIDTH = 16_384
 
-def exact_percentiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    percents: Mapping[str, int],
-    aggregates: Sequence[Column] = (),
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
-    """One row per group: its size ``n``, any further ``aggregates``, and a decimal for each named percent.
 
-    ``value`` is a decimal of up to four places; neither it nor the keys may be null. The percentile p is
-    interpolated linearly at position ``p / 100 * (n - 1)`` of the sorted values.
-
-    Spark's own ``percentile`` gathers all values of a group in one buffer. Here the groups are measured
-    first, and only the small ones are treated that way.
-    """
-    keys = list(keys)
-    groups = materialize(values.groupBy(keys).agg(F.count("*").alias("n"), *aggregates))
-    large = groups.where(F.col("n") > small_group).select(*keys, "n")
+def split_by_size(
+    rows: DataFrame, sizes: DataFrame, small_group: int = SMALL_GROUP
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the small groups, and of the large ones if there are any. ``sizes`` has each key's ``count``."""
+    large = materialize(sizes.where(F.col("count") > small_group).drop("count"))
     if large.isEmpty():
-        return groups.join(_of_small_groups(values, keys, percents), keys)
-
-    marked = look_up(values, materialize(large), keys, "left")
-    of_small = _of_small_groups(marked.where(F.isnull("n")), keys, percents)
-    of_large = _of_large_groups(marked.where(F.isnotnull("n")), keys, percents)
-    return groups.join(of_small.unionByName(of_large), keys)
-
-
-def _of_small_groups(values: DataFrame, keys: list[str], percents: Mapping[str, int]) -> DataFrame:
-    def percentile(percent: int) -> Column:
-        neighbours = _neighbours(F.size("sorted"), percent)
-        parts = (F.get("sorted", position.cast("int")) * weight for position, weight in neighbours)
-        return _from_hundredths(sum(map(F.zeroifnull, parts)))
+        return rows, None
+    return rows.join(large, large.columns, "left_anti"), rows.join(large, large.columns, "left_semi")
 
-    # Shuffling first spares a partial aggregation that could not make the rows any fewer.
-    arrays = values.repartition(*keys).groupBy(keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-    return arrays.select(*keys, *(percentile(percent).alias(name) for name, percent in percents.items()))
 
+def percentiles_by_blocks(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """One row per group, with its size ``n`` and a double for each named percent.
 
-def _of_large_groups(values: DataFrame, keys: list[str], percents: Mapping[str, int]) -> DataFrame:
-    """Count equal values, find from the blocks' sizes which hold the wanted positions, and sort only those."""
-
-    def share(percent: int) -> Column:
-        """The hundredths of the percentile that come from the ``count`` values from position ``first`` on."""
-        first, last = F.col("first"), F.col("first") + F.col("count") - 1
-        neighbours = _neighbours(F.col("n"), percent)
-        parts = (F.when(position.between(first, last), weight).otherwise(0) for position, weight in neighbours)
-        return sum(parts).cast("tinyint")
+    ``counts`` has one row per group and whole number ``value``, with its ``count``; no key may be null. The
+    percentile p is interpolated linearly at position ``p / 100 * (n - 1)`` of the sorted values. The sizes of
+    the value ranges tell which of them hold those positions, and only these are sorted.
+    """
+    first, last = F.col("first"), F.col("first") + F.col("count") - 1
 
-    def percentile(percent: int) -> Column:
-        return _from_hundredths(F.sum(F.col("value") * share(percent)))
+    def weight(percent: int) -> Column:
+        """The hundredths of the percentile that come from the values at the positions ``first`` to ``last``."""
+        lower, upper_weight = F.expr(f"(n - 1) * {percent} DIV 100"), F.expr(f"(n - 1) * {percent} % 100")
+        of_lower = F.when(lower.between(first, last), 100 - upper_weight).otherwise(0)
+        return of_lower + F.when((lower + 1).between(first, last), upper_weight).otherwise(0)
 
-    block_keys, group = [*keys, "block"], Window.partitionBy(keys)
-    block = F.floor(F.col("value").cast("double") / BLOCK_WIDTH)
-    counts = values.groupBy(*keys, "value").count().withColumn("block", block)
+    weights = {name: weight(percent) for name, percent in percents.items()}
+    block_keys, group = [*keys, "block"], Window.partitionBy(*keys)
+    blocks = counts.withColumn("block", F.floor(F.col("value") / BLOCK_WIDTH))
     wanted_blocks = (
-        counts.groupBy(block_keys)
+        blocks.groupBy(block_keys)
         .agg(F.sum("count").alias("count"))
         .withColumns({"first": sum_before("count", group.orderBy("block")), "n": F.sum("count").over(group)})
-        .where(F.array_max(F.array(*map(share, percents.values()))) > 0)
+        .where(sum(weights.values()) > 0)
         .drop("count")
     )
     return (
-        counts.join(wanted_blocks, block_keys)
-        .withColumn("first", F.col("first") + sum_before("count", Window.partitionBy(block_keys).orderBy("value")))
-        .groupBy(keys)
-        .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))
+        blocks.join(wanted_blocks, block_keys)
+        .withColumn("first", first + sum_before("count", Window.partitionBy(block_keys).orderBy("value")))
+        .groupBy(*keys, "n")
+        .agg(*((F.sum(F.col("value") * share) / 100).alias(name) for name, share in weights.items()))
     )
-
-
-def _neighbours(size: Column, percent: int) -> list[tuple[Column, Column]]:
-    """The two positions between which a percentile lies, each with its weight in hundredths."""
-    hundredths = (size.cast("bigint") - 1) * percent
-    lower, upper_weight = F.call_function("div", hundredths, F.lit(100)), hundredths % 100
-    return [(lower, (100 - upper_weight).cast("tinyint")), (lower + 1, upper_weight.cast("tinyint"))]
-
-
-def _from_hundredths(total: Column) -> Column:
-    return (total / 100).cast("decimal(16,6)")

@@ -64,9 +64,10 @@ def with_trailing_sums(
     def total_until(column: str, offset: int) -> Column:
         return F.coalesce(F.sum(column).over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
+    trailing = {name: total_until(column, -1) - total_until(column, -length - 1) for name, column in sums.items()}
     return (
         moments.withColumn("stretch", F.explode(F.sequence(own_stretch, period_of(at + length, stretch))))
-        .withColumns({name: total_until(column, -1) - total_until(column, -length - 1) for name, column in sums.items()})
+        .withColumns(trailing)
         .where(F.col("stretch") == own_stretch)
         .drop("stretch")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import is_failure, is_placed
+from faultline.functions.readings import is_failure, is_placed, log_date
 from faultline.tables import Table
 
 ASSIGNMENT_HISTORY = Table(
@@ -59,7 +59,7 @@ def failures_by_past_assignment(logs: DataFrame, snapshots: DataFrame, relation:
     """
     daily = (
         logs.where(is_failure() & is_placed())
-        .groupBy(F.col("sensor_code").alias("sensor_id"), F.col("log_datetime").cast("date").alias("day"))
+        .groupBy(F.col("sensor_code").alias("sensor_id"), log_date().alias("day"))
         .agg(F.count("*").alias("failures"))
     )
     calendar = _snapshot_calendar(snapshots)

@@ -25,17 +25,17 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame, relation: DataFram
     warehouse.append(GOLD_FACT, dealt, arranged=True)
 
 
-def files_per_day(fact: DataFrame) -> DataFrame:
+def files_per_day(warehouse: Warehouse) -> DataFrame:
     """The number of ``files`` and their ``bytes`` for each ``log_date`` of the stored fact."""
-    files = fact.select("log_date", "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("log_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    files = warehouse.list_files(GOLD_FACT)
+    return files.groupBy("log_date").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each day that has twice the files its size calls for, into files of about the target size."""
 
     def plan() -> Change:
-        days = files_per_day(warehouse.read(GOLD_FACT)).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+        days = files_per_day(warehouse).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
         files = dict(days.where(F.col("files") >= 2 * F.col("needed")).select("log_date", "needed").collect())
         row_identity = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         dealt = _deal_out(warehouse.read(GOLD_FACT, files), F.col("log_date"), files, row_identity)

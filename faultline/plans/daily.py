@@ -1,5 +1,6 @@
 """The daily runs: silver loads before gold loads, with retries, resumable after a stop."""
 
+import datetime
 import logging
 import time
 from collections.abc import Callable, Mapping
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 Loads = Mapping[Table, Callable[[Warehouse], None]]
 
 LAYERS = ("silver", "gold")
+RETRIES = 2
+RETRY_DELAY_SECONDS = 120
 
 
 def equipment_loads(register: str) -> Loads:
@@ -37,6 +40,11 @@ def all_loads(logs: str, relation: str, register: str) -> Loads:
     return {**sensor_loads(logs, relation), **equipment_loads(register)}
 
 
+def new_run_id() -> str:
+    """An id that no earlier run has, and that sorts by the time at which it was taken."""
+    return f"{datetime.datetime.now(datetime.UTC):%Y%m%d-%H%M%S-%f}"
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One run, known by its ``run_id``, usually the date.
@@ -47,8 +55,8 @@ class DailyRun:
 
     warehouse: Warehouse
     run_id: str
-    retries: int = 2
-    retry_delay_seconds: float = 120
+    retries: int = RETRIES
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS
 
     def execute(self, loads: Loads) -> None:
         """Do the loads layer by layer, side by side within a layer. A load that keeps failing fails the run."""

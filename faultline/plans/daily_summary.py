@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import is_failure, measure
+from faultline.functions.clock import week_start
+from faultline.functions.readings import is_failure, log_date, measure
 from faultline.plans.gold import attach_assets
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.scratch import materialize
@@ -19,8 +20,9 @@ ASSET_DAYS = Table(
         "failures": "bigint",
         "max_temperature": "decimal(10,3)",
         "last_landed_at": "timestamp_ntz",
+        "week": "date",
     },
-    partition_by="log_date",
+    partition_by="week",
 )
 
 SUMMARY_FILES = Table(
@@ -54,7 +56,7 @@ def summarise_lines(lines: DataFrame, relation: DataFrame) -> DataFrame:
     """The rows of :data:`ASSET_DAYS` for archived log lines."""
     sensor_days = (
         parse_log_lines(lines, ["sensor_code", "log_type", "temperature", "log_datetime", "landed_at"])
-        .groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date"))
+        .groupBy("sensor_code", log_date().alias("log_date"))
         .agg(
             F.count("*").alias("logs"),
             F.count_if(is_failure()).alias("failures"),
@@ -71,8 +73,8 @@ def _apply(warehouse: Warehouse, lines: DataFrame, relation: DataFrame, refresh_
     def plan() -> Change:
         new_lines = lines.join(warehouse.read(SUMMARY_FILES, [refresh_no]), "file_name", "left_semi")
         added = materialize(summarise_lines(new_lines, relation))
-        days = partitions_of(added, ASSET_DAYS)
-        return Change(_combine(warehouse.read(ASSET_DAYS, days).unionByName(added)), days)
+        weeks = partitions_of(added, ASSET_DAYS)
+        return Change(_combine(warehouse.read(ASSET_DAYS, weeks).unionByName(added)), weeks)
 
     warehouse.change(ASSET_DAYS, plan, change_id=f"refresh-{refresh_no}")
 
@@ -83,4 +85,5 @@ def _combine(parts: DataFrame) -> DataFrame:
         F.sum("failures").alias("failures"),
         F.max("max_temperature").alias("max_temperature"),
         F.max("last_landed_at").alias("last_landed_at"),
+        week_start(F.col("log_date")).alias("week"),
     )

@@ -89,6 +89,17 @@ EQUIPMENT_ARRAY_TO_LINES = f"""
         FROM arrays WHERE list_bool_and([json_type(e) = 'OBJECT' FOR e IN entries]))
     SELECT file_name, element_no, {_ENTRY_COLUMNS} FROM elements"""
 
+CONSOLIDATED_REGISTER = f"""
+    SELECT equipment_id, name, group_name, count(*) OVER w AS versions, files AS agreeing_files,
+           CASE WHEN EXISTS (FROM equipments e WHERE e.equipment_id = v.equipment_id
+                             AND e.name IS NOT DISTINCT FROM v.name
+                             AND e.group_name IS NOT DISTINCT FROM v.group_name) THEN 'confirmed'
+                WHEN equipment_id IN (SELECT equipment_id FROM equipments) THEN 'differs' ELSE 'new' END AS status
+    FROM (SELECT equipment_id, name, group_name, count(DISTINCT file_name) AS files
+          FROM ({EQUIPMENT_ARRAY_TO_LINES}) WHERE equipment_id IS NOT NULL GROUP BY ALL) v
+    WINDOW w AS (PARTITION BY equipment_id)
+    QUALIFY row_number() OVER (w ORDER BY files DESC, name NULLS FIRST, group_name NULLS FIRST) = 1"""
+
 GOLD_DM_ASSETS = f"FROM {ASSETS}"
 
 GOLD_FACT_SENSOR_LOG = f"FROM {FACT}"
@@ -126,6 +137,11 @@ FACT_DAY_RELOAD = f"""
     FROM (FROM {FACT} UNION ALL BY NAME FROM {FACT_OF_LINES})
     GROUP BY log_date"""
 
+WAREHOUSE_CATCH_UP = f"""
+    SELECT log_date, count(*) AS fact_rows, count(*) FILTER (log_type = 'ERROR') AS failures,
+           count(DISTINCT sensor_id) AS sensors, sum(temperature)::DECIMAL(28, 3) AS temperature_sum
+    FROM {fact_of(f"({SILVER_LOG_MERGE})", "equipment_sensors")} GROUP BY log_date"""
+
 DAILY_SUMMARY_REFRESH = f"""
     SELECT asset_id, log_date, count(*) AS logs, count(*) FILTER (log_type = 'ERROR') AS failures,
            max(temperature) AS max_temperature, max(landed_at) AS last_landed_at

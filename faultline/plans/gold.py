@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import gold_measures
+from faultline.functions.readings import gold_measures, log_date
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
@@ -22,7 +22,7 @@ def build_fact(logs: DataFrame, relation: DataFrame, *carried: str) -> DataFrame
     renamed = logs.withColumnRenamed("sensor_code", "sensor_id")
     return (
         renamed.join(relation.withColumnRenamed("equipment_id", "asset_id"), "sensor_id")
-        .withColumns({**gold_measures(), "log_date": F.col("log_datetime").cast("date")})
+        .withColumns({**gold_measures(), "log_date": log_date()})
         .select(*GOLD_FACT.columns, *carried)
     )
 

@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.readings import log_date
+from faultline.operators.joins import unseen_rows
 from faultline.plans.gold import build_fact
 from faultline.sources.scratch import materialize
-from faultline.sources.warehouse import Change, Warehouse, is_among, partitions_of
-from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_LOGS, Table
+from faultline.sources.warehouse import Change, Partition, Warehouse, is_among, partitions_of
+from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_LOGS, SILVER_RELATION, Table
 
 LAST_ASSET_UPSERT = Table("quality.last_asset_upsert", GOLD_ASSETS.columns | {"merge_action": "string"})
 
 
 def merge_logs(warehouse: Warehouse, new_logs: DataFrame) -> DataFrame:
-    """Insert each distinct new log that the silver table lacks. Returns the table, with ``is_new``.
-
-    Stored files are never rewritten. Rows that a stopped merge has left behind count as stored, so
-    repeating it inserts exactly the rest.
-    """
+    """Insert each distinct new log that the silver table lacks. Returns the table, with ``is_new``."""
     stored = warehouse.read(SILVER_LOGS)
     stored_files = set(stored.inputFiles())
-    warehouse.append(SILVER_LOGS, unseen_logs(materialize(SILVER_LOGS.conform(new_logs).distinct()), stored))
+    insert_unseen_logs(warehouse, new_logs)
 
     new_files = set(warehouse.read(SILVER_LOGS).inputFiles()) - stored_files
     inserted = warehouse.read_files(SILVER_LOGS, new_files)
     return stored.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
 
 
-def unseen_logs(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates that equal no stored log. Only stored logs of the candidates' days are shuffled."""
-    log_date = F.col("log_datetime").cast("date")
-    days = partitions_of(candidates.withColumn("log_date", log_date), GOLD_FACT)
-    return candidates.subtract(stored.where(is_among(log_date, days)).distinct())
+def insert_unseen_logs(warehouse: Warehouse, new_logs: DataFrame) -> list[Partition]:
+    """Append the new logs that equal no stored one, each once. Returns the days of all new logs.
+
+    Only the stored logs of those days are shuffled, and no stored file is rewritten. Rows that a stopped merge
+    has left behind count as stored, so repeating it inserts exactly the rest.
+    """
+    candidates = materialize(SILVER_LOGS.conform(new_logs))
+    days = partitions_of(candidates.withColumn("log_date", log_date()), GOLD_FACT)
+    stored = warehouse.read(SILVER_LOGS).where(is_among(log_date(), days))
+    warehouse.append(SILVER_LOGS, unseen_rows(candidates, stored))
+    return days
 
 
 def reload_days(warehouse: Warehouse, logs: DataFrame, new_logs: DataFrame, relation: DataFrame) -> DataFrame:
@@ -46,6 +50,18 @@ def reload_days(warehouse: Warehouse, logs: DataFrame, new_logs: DataFrame, rela
     return new_fact.groupBy("log_date").agg(F.count("*").alias("new_rows"))
 
 
+def catch_up(warehouse: Warehouse, new_logs: DataFrame) -> None:
+    """The incremental daily load: merge new logs into silver, and rebuild their days of the fact from there.
+
+    The days come from the delivery, not from what the merge inserted, so a repeat completes a stopped run.
+    """
+    warehouse.ensure(SILVER_LOGS)
+    warehouse.ensure(GOLD_FACT)
+    days = insert_unseen_logs(warehouse, new_logs)
+    logs = warehouse.read(SILVER_LOGS).where(is_among(log_date(), days))
+    warehouse.replace_partitions(GOLD_FACT, build_fact(logs, warehouse.read(SILVER_RELATION)))
+
+
 def upsert_assets(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Upsert register entries into the stored dimension. Returns its rows, each with its ``merge_action``.
 

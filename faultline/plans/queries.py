@@ -65,6 +65,12 @@ def equipment_array_to_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silver.parse_register_lines(lines).select("file_name", "element_no", *SILVER_EQUIPMENTS.columns)
 
 
+def consolidated_register(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settle the overlapping site registers by majority, and compare the outcome with the stored register."""
+    data = Dataset(spark, sf_dir)
+    return registers.consolidate_registers(data.read("equipment_json_arrays"), data.equipments)
+
+
 def gold_dm_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the asset dimension, built from the silver register."""
     return Warehouse.scratch(spark).store(GOLD_ASSETS, gold.build_assets(Dataset(spark, sf_dir).equipments))
@@ -123,13 +129,22 @@ def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def warehouse_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring silver and the fact up to date with the new lines, skipping repeats, and report every day's totals."""
+    data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
+    fact = gold.build_fact(data.logs, data.relation)
+    warehouse.replace_all({SILVER_LOGS: data.logs, SILVER_RELATION: data.relation, GOLD_FACT: fact})
+    incremental.catch_up(warehouse, silver.parse_log_lines(data.log_lines))
+    return _day_totals(warehouse.read(GOLD_FACT))
+
+
 def daily_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the daily asset summary as the log files land, each time showing it all files so far."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     lines = archive.with_landing_wave(data.log_lines, SUMMARY_REFRESHES)
     for wave in range(SUMMARY_REFRESHES):
         daily_summary.refresh_summary(warehouse, lines.where(F.col("wave") <= wave), data.relation)
-    return warehouse.read(daily_summary.ASSET_DAYS)
+    return warehouse.read(daily_summary.ASSET_DAYS).drop("week")
 
 
 def dm_assets_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,12 +176,11 @@ def fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each day's deliveries to the fact, compact it, and report every day's totals and files."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     compaction.append_deliveries(warehouse, data.log_lines, data.relation)
-    before = materialize(compaction.files_per_day(warehouse.read(GOLD_FACT)))
+    before = materialize(compaction.files_per_day(warehouse))
     compaction.compact_fact(warehouse)
 
-    fact = warehouse.read(GOLD_FACT)
-    report = _join_days(_day_totals(fact), before.withColumnRenamed("files", "files_before"))
-    report = _join_days(report, compaction.files_per_day(fact).withColumnRenamed("files", "files_after"))
+    report = _join_days(_day_totals(warehouse.read(GOLD_FACT)), before.withColumnRenamed("files", "files_before"))
+    report = _join_days(report, compaction.files_per_day(warehouse).withColumnRenamed("files", "files_after"))
     return report.select("log_date", "fact_rows", "sensors", "temperature_sum", "files_before", "files_after")
 
 

@@ -1,4 +1,4 @@
-"""Convert equipment registers that arrive as JSON arrays into the JSON lines that the silver load reads."""
+"""The sites' equipment registers, which arrive as JSON arrays and overlap each other."""
 
 import logging
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions import json_text
+from faultline.plans.silver import parse_register_lines
 from faultline.sources.scratch import materialize
+from faultline.sources.storage import Storage
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import Table
 
@@ -16,11 +18,12 @@ REFUSED_REGISTERS = Table("quality.refused_registers", {"file_name": "string"})
 
 
 def convert_registers(warehouse: Warehouse, documents: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder by the objects of the documents (file_name, raw_json), one per line.
+    """Replace a folder by the objects of the documents (file_name, raw_json), as the JSON lines that silver reads.
 
     A document that is no well-formed array of objects gives nothing, not even its leading objects, and is
     listed in :data:`REFUSED_REGISTERS`. Returns each ``raw_line`` with its ``file_name`` and ``element_no``.
     """
+    Storage(warehouse.spark, folder).check_replaceable(folder)
     arrays = documents.select("file_name", json_text.array_objects(F.col("raw_json")).alias("objects"))
     elements = materialize(
         arrays.select(
@@ -35,3 +38,33 @@ def convert_registers(warehouse: Warehouse, documents: DataFrame, folder: str) -
     lines = elements.where(F.isnotnull("index"))
     lines.select("raw_line").write.mode("overwrite").text(folder)
     return lines.select("file_name", (F.col("index") + 1).alias("element_no"), "raw_line")
+
+
+def consolidate_registers(documents: DataFrame, equipments: DataFrame) -> DataFrame:
+    """One record per id in the documents: the name and group that most files give, the least on ties.
+
+    ``versions`` counts the different records of the id, and ``agreeing_files`` the files behind the chosen one.
+    ``status`` says whether the stored register lacks the id ('new'), has that record ('confirmed') or 'differs'.
+    """
+    record = ["equipment_id", "name", "group_name"]
+    lines = documents.select("file_name", F.explode(json_text.array_objects(F.col("raw_json"))).alias("raw_line"))
+    entries = parse_register_lines(lines.hint("rebalance")).select(*record, "file_name")
+    versions = (
+        entries.unionByName(equipments, allowMissingColumns=True)
+        .where(F.isnotnull("equipment_id"))
+        .distinct()
+        .groupBy(record)
+        .agg(F.count("file_name").alias("files"), F.bool_or(F.isnull("file_name")).alias("stored"))
+    )
+    status = F.when(F.col("best.stored"), "confirmed").when(F.col("known"), "differs").otherwise("new")
+    return (
+        versions.groupBy("equipment_id")
+        .agg(
+            F.min(F.struct(-F.col("files"), "name", "group_name", "stored")).alias("best"),
+            F.count_if(F.col("files") > 0).alias("versions"),
+            F.max("files").alias("agreeing_files"),
+            F.bool_or("stored").alias("known"),
+        )
+        .where(F.col("versions") > 0)
+        .select("equipment_id", "best.name", "best.group_name", "versions", "agreeing_files", status.alias("status"))
+    )

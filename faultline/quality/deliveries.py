@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import is_failure, is_placed
+from faultline.functions.readings import is_failure, is_placed, log_date
 from faultline.operators.joins import look_up
 from faultline.operators.ordering import with_position
 from faultline.plans.silver import parse_log_lines
@@ -23,7 +23,7 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 def late_arrival_profile(lines: DataFrame) -> DataFrame:
     """Per landing date, the lines by days of delay, and the share that reloading so many days would catch."""
     landing_date = F.col("landed_at").cast("date")
-    delay_days = F.datediff(landing_date, F.col("log_datetime").cast("date"))
+    delay_days = F.datediff(landing_date, log_date())
     dated_logs = F.when(F.isnotnull("delay_days"), F.col("logs"))
     delivery = Window.partitionBy("landing_date")
     share = F.sum(dated_logs).over(delivery.orderBy("delay_days")) / F.sum(dated_logs).over(delivery)

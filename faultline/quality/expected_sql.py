@@ -1,6 +1,6 @@
 """What the quality checks must return, stated in the plainest DuckDB SQL. The tests compare the two."""
 
-from faultline.plans.expected_sql import ASSETS, FACT, LOG_PIECES, PARSED_LOGS
+from faultline.plans.expected_sql import ASSETS, FACT, LOG_PIECES, PARSED_LOGS, fact_of
 from faultline.tables import WAREHOUSE_TABLES
 
 LOG_FIELD_EXTRACTION = f"""
@@ -113,3 +113,35 @@ WAREHOUSE_SCHEMA_AUDIT = " UNION ALL ".join(
     for table, source in zip(WAREHOUSE_TABLES, ("sensor_logs", "equipment_sensors", "equipments", ASSETS, FACT))
     for column, data_type in table.columns.items()
 )
+
+LOG_FORMAT_SHAPES = f"""
+    SELECT regexp_replace(raw_line, '[0-9]+', '9', 'g') AS shape, count(*) AS line_count,
+           count(DISTINCT file_name) AS files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM {LOG_PIECES} GROUP BY shape"""
+
+_DISTINCT_RELATION = "(SELECT DISTINCT * FROM equipment_sensors WHERE equipment_id IS NOT NULL)"
+
+LOG_VOLUME_DROPS = f"""
+    WITH days AS (
+        SELECT asset_id, log_date, count(*) AS n
+        FROM {fact_of("sensor_logs", _DISTINCT_RELATION)} WHERE log_date IS NOT NULL GROUP BY ALL),
+    calendar AS (
+        SELECT asset_id, unnest(generate_series(
+                   min(log_date), (SELECT max(log_datetime)::DATE FROM sensor_logs), INTERVAL 1 DAY))::DATE AS log_date
+        FROM days GROUP BY asset_id)
+    SELECT *, (median(logs) OVER w)::BIGINT AS usual_logs
+    FROM (SELECT asset_id, log_date, coalesce(n, 0) AS logs FROM calendar LEFT JOIN days USING (asset_id, log_date))
+    WINDOW w AS (PARTITION BY asset_id ORDER BY log_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER w = 7 AND usual_logs >= 10 AND 4 * logs < usual_logs"""
+
+_ASSET_FAILURES = "(SELECT asset_id, count(*) AS n FROM {} WHERE log_type = 'ERROR' GROUP BY asset_id)"
+
+FAILURE_COUNT_INFLATION = f"""
+    SELECT asset_id, reported.n AS reported_failures, different.n AS distinct_failures,
+           delivered.n - different.n AS from_repeated_logs, facts.n - delivered.n AS from_repeated_relation,
+           reported.n - facts.n AS from_repeated_register
+    FROM {_ASSET_FAILURES.format(f"{FACT} JOIN equipments ON asset_id = equipment_id")} reported
+    JOIN {_ASSET_FAILURES.format(FACT)} facts USING (asset_id)
+    JOIN {_ASSET_FAILURES.format(fact_of("sensor_logs", _DISTINCT_RELATION))} delivered USING (asset_id)
+    JOIN {_ASSET_FAILURES.format(fact_of("(SELECT DISTINCT * FROM sensor_logs)", _DISTINCT_RELATION))} different
+         USING (asset_id)"""

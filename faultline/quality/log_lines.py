@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faultline.functions import log_text
 from faultline.functions.readings import MEASURES
 from faultline.plans.silver import parse_log_lines
-from faultline.session import side_by_side
+from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_LOGS, Table
 
@@ -42,15 +42,32 @@ def date_spellings(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_shapes(lines: DataFrame) -> DataFrame:
+    """The forms that non-blank lines take once each run of digits is a 9, and when each was first and last seen.
+
+    A shape that is new and already frequent means that a gateway has changed its format.
+    """
+    return (
+        lines.where(log_text.has_content(F.col("raw_line")))
+        .groupBy(F.regexp_replace("raw_line", r"\d+", "9").alias("shape"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("file_name").alias("files"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+
+
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace :data:`SOUND_LOGS` and :data:`QUARANTINE`; every non-blank line ends up in exactly one."""
     columns = [*SILVER_LOGS.columns, *_MEASURE_TEXTS, "field_count", "file_name", "line_no", "raw_line"]
-    judged = parse_log_lines(lines, columns).withColumn("reason", _first_defect())
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(SOUND_LOGS, judged.where(F.isnull("reason"))),
-        lambda: warehouse.replace(QUARANTINE, judged.where(F.isnotnull("reason"))),
-    )
+    parsed = parse_log_lines(lines, columns).withColumn("reason", _first_defect())
+    # Parsing costs far more than storing its result, as long as only the bad lines keep their text.
+    evidence = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in QUARANTINE.columns)
+    judged = materialize(parsed.select(*SOUND_LOGS.columns, *evidence))
+    is_sound = F.isnull("reason")
+    warehouse.replace_all({SOUND_LOGS: judged.where(is_sound), QUARANTINE: judged.where(~is_sound)})
 
 
 def sensor_err_rates(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import is_failure
+from faultline.functions.readings import is_failure, log_date
 from faultline.operators.joins import look_up
+from faultline.plans.gold import attach_assets
+from faultline.quality.deliveries import distinct_logs
 
 
 def violations(relation: DataFrame, equipments: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def orphan_sensors(logs: DataFrame, relation: DataFrame, equipments: DataFrame)
 def reconcile_layers(logs: DataFrame, relation: DataFrame, equipments: DataFrame) -> DataFrame:
     """Each day's failures in silver, in the fact and in the answers, with what either join loses and adds."""
     sensor_days = (
-        logs.where(is_failure()).groupBy("sensor_code", F.col("log_datetime").cast("date").alias("log_date")).count()
+        logs.where(is_failure()).groupBy("sensor_code", log_date().alias("log_date")).count()
     )
     facts, registered_facts, answers = F.col("facts"), F.col("registered_facts"), F.col("answers")
     per_failure = {
@@ -74,6 +76,36 @@ def reconcile_layers(logs: DataFrame, relation: DataFrame, equipments: DataFrame
     )
 
 
+def count_inflation(logs: DataFrame, relation: DataFrame, equipments: DataFrame) -> DataFrame:
+    """Each registered asset's failures as the answers report them, and as they would be without any repeats.
+
+    The difference is put down, in this order, to repeated logs, repeated relation rows and repeated register
+    rows; the three parts and ``distinct_failures`` add up to ``reported_failures``.
+    """
+    per_sensor = (
+        distinct_logs(logs.where(is_failure()))
+        .groupBy("sensor_code")
+        .agg(F.count("*").alias("different"), F.sum("copies").alias("delivered"))
+    )
+    entries = equipments.groupBy(F.col("equipment_id").alias("asset_id")).agg(F.count("*").alias("entries"))
+    different, delivered, facts = F.col("different"), F.col("delivered"), F.col("facts")
+    return (
+        attach_assets(per_sensor, relation)
+        .withColumn("facts", delivered * F.col("listings"))
+        .groupBy("asset_id")
+        .agg(*(F.sum(name).alias(name) for name in ("different", "delivered", "facts")))
+        .join(entries, "asset_id")
+        .select(
+            "asset_id",
+            (facts * F.col("entries")).alias("reported_failures"),
+            different.alias("distinct_failures"),
+            (delivered - different).alias("from_repeated_logs"),
+            (facts - delivered).alias("from_repeated_relation"),
+            (facts * (F.col("entries") - 1)).alias("from_repeated_register"),
+        )
+    )
+
+
 def _with_fan_out(summaries: DataFrame, relation: DataFrame, equipments: DataFrame) -> DataFrame:
     """Add what one log of the sensor becomes: ``facts``, ``registered_facts`` and rows in the ``answers``."""
     entries = equipments.groupBy("equipment_id").agg(F.count("*").alias("entries"))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.operators.log_span import LogSpan
 from faultline.plans.gold import build_assets, build_fact
-from faultline.quality import deliveries, log_lines, master_data, schema_audit
+from faultline.quality import deliveries, log_lines, master_data, schema_audit, volumes
 from faultline.sources.dataset import Dataset
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
@@ -19,6 +20,11 @@ def log_date_standardisation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_lines.date_spellings(Dataset(spark, sf_dir).log_lines)
 
 
+def log_format_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forms that log lines take and when each appeared, to notice a gateway that changes its format."""
+    return log_lines.line_shapes(Dataset(spark, sf_dir).log_lines)
+
+
 def log_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store sound and bad lines apart, and return the bad ones with origin and reason."""
     warehouse = Warehouse.scratch(spark)
@@ -41,6 +47,12 @@ def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.late_arrival_profile(Dataset(spark, sf_dir).log_lines)
 
 
+def log_volume_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which an asset logged far less than usual, so that its failures may be undercounted."""
+    data = Dataset(spark, sf_dir)
+    return volumes.volume_drops(data.logs, data.relation, LogSpan.of(data.logs))
+
+
 def repeated_log_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the silver logs without repeats, noting how often each row was delivered."""
     rows = deliveries.distinct_logs(Dataset(spark, sf_dir).logs)
@@ -65,11 +77,16 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return master_data.reconcile_layers(data.logs, data.relation, data.equipments)
 
 
+def failure_count_inflation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each asset's failure count is owed to repeated logs, relation rows and register rows."""
+    data = Dataset(spark, sf_dir)
+    return master_data.count_inflation(data.logs, data.relation, data.equipments)
+
+
 def warehouse_schema_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the gold tables, then check and profile them together with the three silver ones."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    warehouse.replace(GOLD_ASSETS, build_assets(data.equipments))
-    warehouse.replace(GOLD_FACT, build_fact(data.logs, data.relation))
+    warehouse.replace_all({GOLD_ASSETS: build_assets(data.equipments), GOLD_FACT: build_fact(data.logs, data.relation)})
     locations = {
         SILVER_LOGS: data.path("sensor_logs"),
         SILVER_RELATION: data.path("equipment_sensors"),

@@ -35,20 +35,25 @@ def schema_problems(table: Table, rows: DataFrame) -> list[str]:
 
 
 def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
-    """Type, rows, nulls and exact distinct values of every column, in one pass over the table."""
-    profiles = [
-        F.struct(
+    """Type, rows, nulls and exact distinct values of every column.
+
+    Each column is scanned and counted on its own. That reads the same bytes of a columnar table as one pass
+    would, and spares the copy of every row per column that several distinct counts in one query need.
+    """
+    profiles = (
+        rows.groupBy(column)
+        .count()
+        .agg(
+            F.lit(table_name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull(column), F.col("count")))).alias("null_count"),
+            F.count(column).alias("distinct_count"),
         )
         for column, data_type in rows.dtypes
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(
-        F.lit(table_name).alias("table_name"), F.inline("profiles")
     )
+    return reduce(DataFrame.union, profiles)
 
 
 def _read_as_stored(spark: SparkSession, table: Table, location: str) -> DataFrame:

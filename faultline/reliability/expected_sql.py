@@ -114,3 +114,48 @@ COFAILURE_CLUSTERS = f"""
         SELECT b, origin FROM reached JOIN links ON a = sensor_id WHERE b > origin)
     SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
     FROM (SELECT sensor_id, min(origin) AS cluster_id FROM reached GROUP BY sensor_id)"""
+
+_OBSERVED_PERIODS = f"""(
+    SELECT asset_id, min(log_datetime) AS since, {_NOW} AS until
+    FROM {FACT} WHERE asset_id IS NOT NULL AND log_date IS NOT NULL GROUP BY asset_id)"""
+
+WEEKLY_ASSET_AVAILABILITY = f"""
+    WITH weeks AS (
+        SELECT *, monday + INTERVAL 7 DAY AS next_monday
+        FROM (SELECT *, unnest(generate_series(date_trunc('week', since), until, INTERVAL 7 DAY)) AS monday
+              FROM {_OBSERVED_PERIODS}))
+    SELECT w.asset_id, monday::DATE AS week_start, count(*) FILTER (started_at >= monday) AS incidents,
+           any_value(epoch(least(until, next_monday) - greatest(since, monday))) AS observed_seconds,
+           coalesce(sum(epoch(least(ended_at, next_monday) - greatest(started_at, monday)))
+                    FILTER (started_at IS NOT NULL), 0) AS down_seconds,
+           1 - down_seconds / nullif(observed_seconds, 0) AS availability
+    FROM weeks w LEFT JOIN ({FAILURE_INCIDENTS}) i
+         ON i.asset_id = w.asset_id AND started_at < next_monday AND ended_at >= monday
+    GROUP BY w.asset_id, monday"""
+
+ASSET_INCIDENT_TREND = f"""
+    SELECT asset_id, length / 86400 AS observed_days, count(*) AS incidents,
+           (avg(age) - length / 2) / (length / sqrt(12 * incidents)) AS laplace_score,
+           incidents / sum(ln(length / age)) AS growth_exponent,
+           CASE WHEN laplace_score > 1.96 THEN 'worsening' WHEN laplace_score < -1.96 THEN 'improving'
+                ELSE 'steady' END AS trend
+    FROM (SELECT asset_id, epoch(started_at - since) AS age, epoch(until - since) AS length
+          FROM ({FAILURE_INCIDENTS}) JOIN {_OBSERVED_PERIODS} USING (asset_id))
+    WHERE age > 0 GROUP BY asset_id, length HAVING incidents >= 5"""
+
+GROUP_WARNING_EFFECTIVENESS = f"""
+    WITH hours AS (
+        SELECT asset_id, unnest(generate_series(date_trunc('hour', since), until, INTERVAL 1 HOUR)) AS clock
+        FROM {_OBSERVED_PERIODS}),
+    warned AS (
+        SELECT DISTINCT asset_id, date_trunc('hour', log_datetime) AS clock FROM {FACT} WHERE log_type = 'WARNING'),
+    onsets AS (SELECT DISTINCT asset_id, date_trunc('hour', started_at) AS clock FROM ({FAILURE_INCIDENTS}))
+    SELECT group_name, count(*) AS observed_hours, count(w.clock) AS warned_hours, count(o.clock) AS incident_hours,
+           count(p.clock) AS foretold_hours, foretold_hours / nullif(warned_hours, 0) AS "precision",
+           foretold_hours / nullif(incident_hours, 0) AS recall,
+           "precision" / nullif(incident_hours / observed_hours, 0) AS lift
+    FROM hours h JOIN (SELECT DISTINCT asset_id, group_name FROM {ASSETS}) g ON g.asset_id = h.asset_id
+    LEFT JOIN warned w ON w.asset_id = h.asset_id AND w.clock = h.clock
+    LEFT JOIN onsets o ON o.asset_id = h.asset_id AND o.clock = h.clock
+    LEFT JOIN warned p ON p.asset_id = o.asset_id AND p.clock = o.clock - INTERVAL 1 HOUR
+    GROUP BY group_name"""

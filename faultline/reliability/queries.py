@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.plans.gold import build_assets
-from faultline.reliability import cofailure, incidents, lifetimes, origins, sensor_events
+from faultline.reliability import cofailure, incidents, lifetimes, origins, sensor_events, track_record
 from faultline.sources.dataset import Dataset
 
 
@@ -25,6 +25,24 @@ def pre_incident_conditions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incidents.pre_incident_conditions(data.logs, data.relation)
 
 
+def weekly_asset_availability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each week that an asset spent outside incidents."""
+    data = Dataset(spark, sf_dir)
+    return track_record.weekly_availability(data.logs, data.relation)
+
+
+def asset_incident_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which assets break down more and more often, and which less and less."""
+    data = Dataset(spark, sf_dir)
+    return track_record.incident_trend(data.logs, data.relation)
+
+
+def group_warning_effectiveness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per group, whether warnings foretell incidents well enough to act on them."""
+    data = Dataset(spark, sf_dir)
+    return track_record.warning_effectiveness(data.logs, data.relation, build_assets(data.equipments))
+
+
 def group_survival_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per group, the probability of running beyond so many hours after an incident without the next."""
     return lifetimes.survival_curves(_spells(Dataset(spark, sf_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import week_start
-from faultline.functions.readings import MEASURES, is_failure, is_placed
+from faultline.functions.readings import MEASURES, is_failure, is_placed, log_date
 from faultline.tables import Table
 
 FAILING_SENSOR_SKETCHES = Table(
@@ -29,7 +29,7 @@ def sketch_failing_sensors(logs: DataFrame) -> DataFrame:
     """The rows of :data:`FAILING_SENSOR_SKETCHES`: each day's failures, and a HyperLogLog of their sensors."""
     return (
         logs.where(is_failure() & is_placed())
-        .groupBy(F.col("log_datetime").cast("date").alias("log_date"))
+        .groupBy(log_date().alias("log_date"))
         .agg(F.count("*").alias("failures"), F.hll_sketch_agg("sensor_code", SKETCH_BITS).alias("sensors"))
     )
 

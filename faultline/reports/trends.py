@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import week_start
-from faultline.functions.readings import is_failure, is_placed
+from faultline.functions.readings import is_failure, is_placed, log_date
 from faultline.operators.ordering import count_levels
 from faultline.plans.gold import attach_assets
 
@@ -30,7 +30,7 @@ def daily_failure_trend(logs: DataFrame, relation: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("asset_id").orderBy("log_date")
     days_to_next = F.coalesce(F.datediff(F.lead("log_date").over(by_day), "log_date"), F.lit(1))
     every_day = (
-        asset_failures_per(F.col("log_datetime").cast("date"), "log_date", logs, relation)
+        asset_failures_per(log_date(), "log_date", logs, relation)
         .withColumn("days_to_next", days_to_next)
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
         .select(

@@ -8,10 +8,9 @@ take such a folder just as they take a plain file.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import from_micros
 from faultline.operators.joins import look_up
 from faultline.operators.ordering import with_position
-from faultline.sources.raw_files import file_name_of, read_lines
+from faultline.sources.raw_files import file_name_of, landing_time, read_lines
 from faultline.sources.scratch import materialize
 
 LINES_PER_PIECE = 1_000_000
@@ -26,14 +25,14 @@ def archive_files(spark: SparkSession, location: str) -> DataFrame:
         "raw_line",
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.unix_micros("_metadata.file_modification_time").alias("landed"),
+        landing_time(),
         F.monotonically_increasing_id().alias("reading_order"),
     )
     return with_position(lines, ["file_path"], F.col("file_block_start"), ["reading_order"]).select(
         file_name_of(F.col("file_path")).alias("file_name"),
         (F.col("position") + 1).alias("line_no"),
         "raw_line",
-        from_micros(F.col("landed")).alias("landed_at"),
+        "landed_at",
     )
 
 

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from faultline.sources.storage import Storage
+
 # Quotes are doubled and spaces kept. A null is written as nothing, an empty string as "".
 _DIALECT = {
     "header": True,
@@ -18,6 +20,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in a folder. Its parts, taken in name order, keep the order of sorted rows."""
+    Storage(rows.sparkSession, folder).check_replaceable(folder)
     rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 

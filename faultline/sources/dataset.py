@@ -3,13 +3,17 @@
 The root of a warehouse is a data folder too. Its own silver tables are then read.
 """
 
+import datetime
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultline.sources.raw_files import LOG_ENDING
+from faultline.sources.scratch import materialize
+from faultline.sources.storage import Storage
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
@@ -28,7 +32,7 @@ INPUT_SCHEMAS = {name: table.ddl for name, table in SILVER_INPUTS.items()} | {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables of a data folder with their declared schemas."""
+    """Reads the tables of a data folder with their declared schemas, and adds deliveries to its archive."""
 
     spark: SparkSession
     folder: str
@@ -45,6 +49,24 @@ class Dataset:
             return self._warehouse.read(SILVER_INPUTS[name])
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace the archive of an export by its newest delivery."""
+        rows.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names).write.mode("overwrite").parquet(self.path(name))
+
+    def add_log_lines(self, lines: DataFrame) -> None:
+        """Append the lines that the archive lacks, by file name and line number. This is safe to repeat."""
+        path, origin = self.path("log_lines"), ["file_name", "line_no"]
+        if Storage(self.spark, path).exists(path):
+            lines = materialize(lines)
+            same_files = self.read("log_lines").join(lines.select("file_name").distinct(), "file_name", "left_semi")
+            lines = lines.join(same_files, origin, "left_anti")
+        lines.write.mode("append").parquet(path)
+
+    def add_relation_snapshot(self, day: datetime.date) -> None:
+        """Keep the present relation as the copy of a day, in place of an earlier copy of that day."""
+        writer = self.relation.withColumn("snapshot_date", F.lit(day)).write.partitionBy("snapshot_date")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path("relation_snapshots"))
+
     @property
     def logs(self) -> DataFrame:
         """The stored silver logs."""

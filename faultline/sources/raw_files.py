@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from faultline.functions.clock import from_micros
 from faultline.sources.storage import Storage
 
 # The ending of a finished log file, and the header line of a relation export.
@@ -13,6 +15,8 @@ RELATION_HEADER = "equipment_id,sensor_id"
 RELATION_FIELDS = "equipment_id string, sensor_id string"
 RELATION_DIALECT = {"escape": '"'}
 
+MAX_BATCH_BYTES = 2**40
+
 _LINE = "raw_line string"
 _FOREVER = "36500d"
 
@@ -31,12 +35,22 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, pattern)
 
 
-def watch_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's ``*.log`` files as a stream.
+def watch_files(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader that takes every new file, and works off a backlog in batches of bounded size.
 
     By default Spark ignores a new file that is a week older than the newest one, as a re-sent file may be.
     """
-    return spark.readStream.schema(_LINE).option("maxFileAge", _FOREVER).text(f"{folder}/*{LOG_ENDING}")
+    return spark.readStream.schema(schema).options(maxFileAge=_FOREVER, maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
+def watch_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``raw_line`` of a folder's ``*.log`` files with its ``landed_at``, as a stream."""
+    return watch_files(spark, _LINE).text(f"{folder}/*{LOG_ENDING}").select("raw_line", landing_time())
+
+
+def landing_time() -> Column:
+    """``landed_at``: when the file that is being read was last written, in UTC."""
+    return from_micros(F.unix_micros("_metadata.file_modification_time")).alias("landed_at")
 
 
 def read_first_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -24,6 +24,12 @@ class Storage:
         matches = self._fs.globStatus(self._path(pattern))
         return 0 if matches is None else len(matches)
 
+    def check_replaceable(self, folder: str) -> None:
+        """Refuse a target that holds anything but the parts of an earlier output, which Spark would wipe out."""
+        foreign_entries = self.count_matches(f"{folder}/[^_.]*") - self.count_matches(f"{folder}/part-*")
+        if foreign_entries or self._fs.isFile(self._path(folder)):
+            raise FileExistsError(f"{folder} is not an earlier output; choose a folder of its own")
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._fs.mkdirs(self._path(path))

@@ -1,14 +1,16 @@
 """The warehouse: plain Parquet tables under ``root/layer/name``, with one writer per table at a time."""
 
 import datetime
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultline.session import side_by_side
 from faultline.sources.scratch import scratch_folder
 from faultline.sources.storage import Storage
 from faultline.tables import Table
@@ -87,11 +89,22 @@ class Warehouse:
         """The rows in some data files of an unpartitioned table, named as ``inputFiles`` names them."""
         return self.spark.read.schema(table.ddl).parquet(*map(unquote, uris))
 
+    def list_files(self, table: Table) -> DataFrame:
+        """The data files of a partitioned table, with their partition and ``bytes``. No file is opened."""
+        files = self.spark.read.load(self.path(table), format="binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("path", f"/{table.partition_by}=([^/]*)/[^/]*$", 1)
+        partition = F.nullif(folder, F.lit(_NULL_PARTITION)).cast(table.columns[table.partition_by])
+        return files.select(partition.alias(table.partition_by), "path", F.col("length").alias("bytes"))
+
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Replace a whole table by rows that do not come from it. It is unfinished until that succeeds."""
         self.recover(table)
         _writer(table, rows, arranged).mode("overwrite").parquet(self.path(table))
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""
         self.replace(table, rows)

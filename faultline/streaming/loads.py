@@ -1,10 +1,10 @@
 """The warehouse loads as streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.readings import is_placed
+from faultline.functions.readings import is_placed, log_date
+from faultline.operators.joins import unseen_rows
 from faultline.plans.gold import build_fact
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.scratch import materialize
@@ -34,9 +34,9 @@ def pass_unique_logs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """
 
     def update(batch: DataFrame, _batch_name: str) -> None:
-        records = materialize(batch.distinct())
+        records = materialize(batch)
         seen = warehouse.read(UNIQUE_LOGS, partitions_of(records, UNIQUE_LOGS))
-        warehouse.append(UNIQUE_LOGS, records.subtract(seen))
+        warehouse.append(UNIQUE_LOGS, unseen_rows(records, seen))
 
-    identified = parse_log_lines(lines).where(is_placed()).withColumn("log_date", F.col("log_datetime"))
+    identified = parse_log_lines(lines).where(is_placed()).withColumn("log_date", log_date())
     return each_batch(UNIQUE_LOGS.conform(identified), warehouse, [UNIQUE_LOGS], update)
