@@ -54,6 +54,11 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def to_sensor_code(digits: Column) -> Column:
+    """Extracted digits as a ``bigint``. A failing cast is slow, so it is not even tried without any."""
+    return _unless_empty(digits).try_cast("bigint")
+
+
 def to_number(text: Column) -> Column:
     """A decimal number, ``NaN`` or a signed ``Infinity``, possibly between spaces, as a ``double``."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

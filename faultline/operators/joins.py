@@ -10,17 +10,13 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """An inner or left equi-join in which adaptive execution can always split a hot key.
 
     Summaries grow with the fleet, so there is no broadcast hint: Spark broadcasts one only if it finds it
-    below its size threshold. Beyond that it shuffles, and splits an oversized partition unless an
-    aggregate directly below or above the join shares the join's partitioning. Rebalancing the summary
-    rules out the first case, and deriving the output keys from both sides rules out the second.
+    below its size threshold. Beyond that it shuffles, and splits an oversized partition unless an aggregate
+    directly below or above the join shares the join's partitioning. Recomputed keys rule that out.
     """
-    twins = {key: f"{key}_looked_up" for key in keys}
-    joined = rows.join(
-        summary.withColumnsRenamed(twins).hint("rebalance"),
-        [F.col(key) == F.col(twin) for key, twin in twins.items()],
-        how,
-    )
-    return joined.withColumns({key: F.coalesce(twin, key) for key, twin in twins.items()}).drop(*twins.values())
+    keys = list(keys)
+    recomputed = {key: F.greatest(key, key) for key in keys}
+    joined = rows.join(summary.withColumns(recomputed), keys, how).withColumns(recomputed)
+    return joined.select(*rows.columns, *(name for name in summary.columns if name not in keys))
 
 
 def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:

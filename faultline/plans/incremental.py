@@ -55,8 +55,6 @@ def catch_up(warehouse: Warehouse, new_logs: DataFrame) -> None:
 
     The days come from the delivery, not from what the merge inserted, so a repeat completes a stopped run.
     """
-    warehouse.ensure(SILVER_LOGS)
-    warehouse.ensure(GOLD_FACT)
     days = insert_unseen_logs(warehouse, new_logs)
     logs = warehouse.read(SILVER_LOGS).where(is_among(log_date(), days))
     warehouse.replace_partitions(GOLD_FACT, build_fact(logs, warehouse.read(SILVER_RELATION)))

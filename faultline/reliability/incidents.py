@@ -12,6 +12,7 @@ from faultline.functions.clock import HOUR, MINUTE, SECOND, from_micros, log_mic
 from faultline.functions.readings import is_failure, is_placed, is_warning, measure
 from faultline.operators.timeline import with_run_start
 from faultline.plans.gold import attach_assets, build_fact
+from faultline.sources.scratch import materialize
 
 INCIDENT_GAP = 30 * MINUTE
 LEAD_UP = HOUR
@@ -39,7 +40,7 @@ def incident_timeline(logs: DataFrame, relation: DataFrame) -> DataFrame:
 
 def describe_incidents(logs: DataFrame, relation: DataFrame) -> DataFrame:
     """One row per incident, with its failures, its sensors, the sensor that began it and its peak heat."""
-    sensor_spans = _sensor_spans(logs, relation)
+    sensor_spans = materialize(_sensor_spans(logs, relation))
     starts = with_run_start(_per_asset(sensor_spans), "asset_id", INCIDENT_GAP)
     return (
         sensor_spans.join(starts.select("asset_id", "half_hour", "run_start"), ["asset_id", "half_hour"])

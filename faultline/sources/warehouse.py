@@ -1,6 +1,7 @@
 """The warehouse: plain Parquet tables under ``root/layer/name``, with one writer per table at a time."""
 
 import datetime
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -74,14 +75,9 @@ class Warehouse:
         committed = self.storage.exists(f"{self.path(table)}/_SUCCESS") or self._is_stream_sink(table)
         return committed and not self.storage.exists(self._pending(table))
 
-    def has_files(self, table: Table) -> bool:
-        """Whether the table's folder holds anything but bookkeeping."""
-        return self.storage.count_matches(f"{self.path(table)}/[^_.]*") > 0
-
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A finished table, or only some of its partitions."""
-        if not self.is_finished(table):
-            raise UnfinishedTable(f"{table.name} is missing or half-written in {self.root}")
+        self._require_finished(table)
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table)).select(*table.columns)
         return rows if partitions is None else rows.where(is_among(F.col(table.partition_by), partitions))
 
@@ -137,8 +133,11 @@ class Warehouse:
     def ensure(self, table: Table) -> None:
         """Make a table ready for an incremental job: complete a pending change, or start it without rows."""
         self.recover(table)
-        if not self.is_finished(table) and not self.has_files(table):
-            self.storage.write_note(f"{self.path(table)}/_SUCCESS", {})
+        if not self.storage.exists(self.path(table)):
+            draft = f"{self._journal(table)}/new-{uuid.uuid4().hex}"
+            self.storage.write_note(f"{draft}/_SUCCESS", {})
+            self.storage.rename(draft, self.path(table))
+        self._require_finished(table)
 
     def change(self, table: Table, plan: Callable[[], Change], change_id: str | None = None) -> None:
         """Rewrite a table, or some of its partitions, with rows that may be computed from the table itself.
@@ -181,6 +180,11 @@ class Warehouse:
         if self._is_stream_sink(table):
             raise StreamOwnedTable(f"{table.name} is fed by a stream; readers would not see a batch update")
         self.recover(table)
+        self._require_finished(table)
+
+    def _require_finished(self, table: Table) -> None:
+        if not self.is_finished(table):
+            raise UnfinishedTable(f"{table.name} is missing or half-written in {self.root}")
 
     def _is_stream_sink(self, table: Table) -> bool:
         return self.storage.exists(f"{self.path(table)}/_spark_metadata")

@@ -1,19 +1,23 @@
 """Helpers shared by the tests: small tables, DuckDB, and comparison of results."""
 
 import datetime
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultline.sources.dataset import INPUT_SCHEMAS
-from faultline.tables import SILVER_LOGS
+from faultline.tables import GOLD_ASSETS, SILVER_LOGS, SILVER_RELATION
 
 # A Monday. On the Sunday after it, the tests' time zone skips the hour from 2:00 to 3:00.
 START = datetime.datetime(2024, 3, 4)
@@ -38,6 +42,21 @@ def silver_logs(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, SILVER_LOGS.ddl, rows)
 
 
+def failure(sensor: int | None, time: datetime.datetime | None = START) -> tuple:
+    """A silver log row for a failure whose measurements do not matter."""
+    return (sensor, "ERROR", 1.0, 1.0, time)
+
+
+def relation_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of (equipment_id, sensor_id)."""
+    return frame(spark, SILVER_RELATION.ddl, rows)
+
+
+def assets_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of (asset_id, name, group_name)."""
+    return frame(spark, GOLD_ASSETS.ddl, rows)
+
+
 def log_line(time="2024-03-04 1:02:03", log_type="ERROR", sensor=1, temperature="20.5", vibration="-3") -> str:
     return f"[{time}]\t{log_type}\tsensor[{sensor}]:\t(temperature\t{temperature}, vibration\t{vibration})"
 
@@ -47,6 +66,37 @@ def archived(file_name: str, lines: Iterable[str], *more) -> list[tuple]:
     return [(file_name, line_no, line, *more) for line_no, line in enumerate(lines, start=1)]
 
 
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Text files with the given names and lines."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+class Stop(Exception):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect a block to fail because the method raises :class:`Stop` for arguments that ``when`` accepts."""
+    original = getattr(owner, method)
+
+    def stopping(self, *arguments, **options):
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(self, *arguments, **options)
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def write_dataset(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the given rows; the tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
@@ -89,6 +139,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_rows(result, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action on the result, the plan that was really run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

@@ -1,30 +1,40 @@
 """Every query whose result SQL can state is compared with DuckDB: columns, types and rows."""
 
 import importlib
+import re
+from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql
+from faultline.queries import QUERIES
+from faultline.session import side_by_side
+from tests.support import assert_matches_sql, plan_of
 
-PACKAGES = ["plans", "reports", "quality", "reliability", "measurements", "models", "streaming"]
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 def queries_with_sql():
-    for package in PACKAGES:
-        queries = importlib.import_module(f"faultline.{package}.queries")
-        statements = importlib.import_module(f"faultline.{package}.expected_sql")
-        for name, query in vars(queries).items():
-            if callable(query) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in QUERIES.items():
+        statements = importlib.import_module(query.__module__.replace(".queries", ".expected_sql"))
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-class TestQueryMatchesSql:
-    def test_on_sample_data(self, spark, sample_data, query, sql):
-        assert_matches_sql(query(spark, sample_data), sample_data, sql)
+@pytest.fixture(scope="module")
+def sessions(spark, sample_data, awkward_data, empty_data):
+    """A session per data folder, so that the three can be checked at once without sharing views."""
+    return {folder: spark.newSession() for folder in (sample_data, awkward_data, empty_data)}
 
-    def test_on_awkward_data(self, spark, awkward_data, query, sql):
-        assert_matches_sql(query(spark, awkward_data), awkward_data, sql)
 
-    def test_on_empty_tables(self, spark, empty_data, query, sql):
-        assert_matches_sql(query(spark, empty_data), empty_data, sql)
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_sql_on_sample_awkward_and_empty_data(spark, sessions, query, sql):
+    def check(folder):
+        try:
+            result = query(sessions[folder], folder)
+            assert not UNSCALABLE_STEPS.search(plan_of(result))
+            assert_matches_sql(result, folder, sql)
+        except Exception as error:
+            error.add_note(f"on the data in {folder}")
+            raise
+
+    side_by_side(spark, *(partial(check, folder) for folder in sessions))
