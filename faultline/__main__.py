@@ -1,4 +1,4 @@
-"""``python -m faultline``, and the file to hand to ``spark-submit``."""
+"""``python -m faultline``."""
 
 from faultline.cli import main
 
