@@ -20,14 +20,15 @@ SLASH_DATE = r"\d{4}/\d{2}/\d{1,2}"
 DASH_DATETIME = r"\d{4}-\d{2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}"
 REPORTED_ERROR = "err"
 
-# Spark's casts also take '1d', 'inf', hexadecimal and padded integers, so text must match these first.
+# Spark's casts also take '1d', 'inf', hexadecimal, padded integers and partial dates, so text must match these first.
 _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^ *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity) *+\z"
+_LOG_TIME = rf"^[^\[]*+\[(?!0000)({DASH_DATETIME}|{SLASH_DATE})\]"
 
 
 def has_content(line: Column) -> Column:
-    """Whether a line holds anything but spaces and tabs."""
-    return line.rlike(r"[^ \t]")
+    """Whether a line holds anything but spaces and tabs. An ordinary line is spared the regular expression."""
+    return line.startswith("[") | line.rlike(r"[^ \t]")
 
 
 def split_line(line: Column) -> Column:
@@ -40,6 +41,7 @@ def text_pieces(fields: Column) -> dict[str, Column]:
     field = {name: _unless_empty(F.get(fields, position)) for position, name in enumerate(LOG_FIELDS)}
     return {
         "date_text": F.regexp_extract(field["date"], BRACKETED_DATE, 1),
+        "time_text": time_text(field["date"]),
         "log_type": field["type"],
         "sensor_digits": F.regexp_extract(field["sensor"], SENSOR_CODE, 1),
         "temperature_label": F.replace(field["label"], F.lit("(")),
@@ -64,10 +66,14 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def time_text(date_field: Column) -> Column:
+    """What stands in the field's first brackets if it is wholly in either date notation, and otherwise ''."""
+    return F.regexp_extract(date_field, _LOG_TIME, 1)
+
+
 def to_log_time(text: Column) -> Column:
-    """Either date notation as a ``timestamp_ntz``. A slash date means midnight; there is no year 0."""
-    well_formed = text.rlike(rf"^(?!0000)(?:{DASH_DATETIME}|{SLASH_DATE})\z")
-    return F.when(well_formed, F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
+    """A :func:`time_text` as a ``timestamp_ntz``, if there is such a time. A slash date means midnight."""
+    return F.replace(_unless_empty(text), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
 def reports_error(text: Column) -> Column:

@@ -25,7 +25,7 @@ def sensor_daily_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sensor_temperature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's slow temperature trend outside failures."""
-    return summaries.temperature_drift(Dataset(spark, sf_dir).logs).drop("mean_day")
+    return summaries.temperature_drift(Dataset(spark, sf_dir).logs)
 
 
 def sensor_level_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -106,12 +106,11 @@ def sensor_days(logs: DataFrame) -> DataFrame:
 def temperature_drift(logs: DataFrame) -> DataFrame:
     """Each sensor's least-squares temperature trend outside failures, a sign of wear or lost calibration.
 
-    The line passes through ``mean_temperature`` at ``mean_day`` (days since 1970). A sensor needs ten
-    readings on at least two dates. A constant temperature has slope 0 and no correlation.
+    A sensor needs ten readings on at least two dates. A constant temperature has slope 0 and no correlation.
     """
     temperature, day = F.col("temperature"), F.col("day")
     varies = F.min(temperature) < F.max(temperature)
-    covariance = F.covar_pop(temperature, day)
+    covariance, spreads = F.covar_pop(temperature, day), F.sqrt(F.var_pop(day) * F.var_pop(temperature))
     return (
         logs.where(is_placed() & ~is_failure())
         .withColumns({"temperature": rounded("temperature"), "day": log_micros() / DAY})
@@ -121,10 +120,7 @@ def temperature_drift(logs: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.avg(temperature).alias("mean_temperature"),
             F.when(varies, F.try_divide(covariance, F.var_pop(day))).otherwise(0.0).alias("slope_per_day"),
-            F.when(varies, F.try_divide(covariance, F.sqrt(F.var_pop(day) * F.var_pop(temperature)))).alias(
-                "correlation"
-            ),
-            F.avg(day).alias("mean_day"),
+            F.when(varies, F.try_divide(covariance, spreads)).alias("correlation"),
             (F.min("log_datetime").cast("date") < F.max("log_datetime").cast("date")).alias("several_dates"),
         )
         .where(F.col("several_dates") & (F.col("readings") >= MIN_DRIFT_READINGS))

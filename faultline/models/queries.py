@@ -54,7 +54,7 @@ def group_failure_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def remaining_useful_life(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The days that each asset can run before its incidents or its drift call for an overhaul."""
+    """The days that each asset can run before its incidents and its drift call for an overhaul."""
     data = Dataset(spark, sf_dir)
     return remaining_life(data.logs, data.relation, build_assets(data.equipments))
 

@@ -1,112 +1,99 @@
 """How long each asset can run before it needs an overhaul.
 
-The logs hold no overhauls to learn from, so the estimate rests on two rules, and the earlier one decides:
+The logs hold no overhauls to learn from, so the estimate is one of cumulative damage. An asset is taken to be
+freshly overhauled when it first logs. From then on two kinds of wear use up its life, and their shares add up:
 
-* *incidents*: an asset is due once it has had as many incidents as an average asset of its group has in one
-  planned overhaul interval. One that breaks down twice as often is due twice as soon.
-* *drift*: an asset is due once a sensor's normal temperature, on its present trend, reaches the level at
-  which sensors log failures.
-
-Every asset is taken to have been freshly overhauled when it first logged.
+* *incidents*: a whole life is as many incidents as the average asset of its group has in one planned interval.
+* *drift*: a whole life is a move of its sensors' normal temperatures by so many degrees on average. One
+  drifting probe among many sound ones therefore matters little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import DAY, log_micros
-from faultline.functions.readings import is_failure, is_placed, rounded
+from faultline.functions.clock import DAY
 from faultline.measurements.summaries import temperature_drift
 from faultline.operators.joins import look_up
 from faultline.plans.gold import attach_assets
 from faultline.reliability.incidents import chain_spans, failure_spans
+from faultline.reliability.track_record import observed_periods
 from faultline.sources.scratch import materialize
 
 OVERHAUL_INTERVAL_DAYS = 365
+TOLERATED_DRIFT_DEGREES = 40
+
 # An asset's own record outweighs its group's incident rate after this many days.
 GROUP_PRIOR_DAYS = 14
-# A trend counts only if it is this many standard errors above zero; a fleet has many chances of a fluke.
+# A trend counts only if it is this many standard errors from zero; a fleet has many chances of a fluke.
 DRIFT_SIGNIFICANCE = 4.5
+# Eight in ten normal values lie within this many standard errors.
+RANGE_ERRORS = 1.2816
 
 
 def remaining_life(
-    logs: DataFrame, relation: DataFrame, assets: DataFrame, interval_days: float = OVERHAUL_INTERVAL_DAYS
+    logs: DataFrame,
+    relation: DataFrame,
+    assets: DataFrame,
+    interval_days: float = OVERHAUL_INTERVAL_DAYS,
+    tolerated_drift: float = TOLERATED_DRIFT_DEGREES,
 ) -> DataFrame:
-    """One row per registered asset with ``remaining_days``, its ``limiting_factor`` and the evidence.
+    """One row per registered asset: its ``remaining_days`` at the present pace of wear, and the evidence.
 
-    ``remaining_days`` is null, and the factor 'unknown', where neither rule has anything to go on. An asset
-    that is registered in several groups is judged by the first of them in alphabetical order.
+    ``earliest_days`` and ``latest_days`` allow for how uncertain its incident rate is. All three are null where
+    nothing wears. An asset that is registered in several groups is judged by the first in alphabetical order.
     """
-    sensors = materialize(_sensor_histories(logs))
-    today, failure_heat = sensors.agg(
-        F.max("last_day"), F.percentile_approx(F.col("failure_temperature") - F.col("mean_temperature"), 0.5)
-    ).first()
-    observed = (
-        attach_assets(_with_drift_days(sensors, today, failure_heat), relation)
-        .groupBy("asset_id")
-        .agg(
-            F.greatest(F.lit(today) - F.min("first_day"), F.lit(1.0)).alias("observed_days"),
-            F.min("days_by_drift").alias("days_by_drift"),
-            F.min(F.when(F.isnotnull("days_by_drift"), F.struct("days_by_drift", "sensor_id")))["sensor_id"].alias(
-                "drifting_sensor_id"
-            ),
-        )
-    )
-    incidents = chain_spans(failure_spans(logs, relation)).groupBy("asset_id").agg(F.count("*").alias("incidents"))
-    # The name travels in a struct so that the null group joins like any other.
-    records = (
-        assets.where(F.isnotnull("asset_id"))
-        .groupBy("asset_id")
-        .agg(F.struct(F.min("group_name").alias("group_name")).alias("group"))
-        .join(observed, "asset_id", "left")
-        .join(incidents, "asset_id", "left")
-        .fillna(0, ["observed_days", "incidents"])
-    )
-    records = materialize(records)
+    records = materialize(_asset_records(logs, relation, assets))
     groups = records.groupBy("group").agg(F.try_divide(F.sum("incidents"), F.sum("observed_days")).alias("group_rate"))
 
-    rate = (F.col("incidents") + F.col("group_rate") * GROUP_PRIOR_DAYS) / (F.col("observed_days") + GROUP_PRIOR_DAYS)
-    incidents_left = F.greatest(F.col("group_rate") * interval_days - F.col("incidents"), F.lit(0.0))
-    remaining = F.least("days_by_incidents", "days_by_drift")
-    factor = (
-        F.when(remaining.isNull(), "unknown").when(remaining == F.col("days_by_drift"), "drift").otherwise("incidents")
-    )
+    def share_of_life(incidents: Column) -> Column:
+        return F.zeroifnull(F.try_divide(incidents, F.col("group_rate") * interval_days))
+
+    evidence = F.col("incidents") + F.col("group_rate") * GROUP_PRIOR_DAYS
+    incident_wear, drift_wear = share_of_life(F.col("incidents_per_day")), F.col("drift_per_day") / tolerated_drift
+    uncertainty = F.pow(1 + F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(evidence))), RANGE_ERRORS)
+
+    def days_left(wear_per_day: Column) -> Column:
+        return F.try_divide(F.greatest(1 - F.col("life_used"), F.lit(0.0)), wear_per_day)
+
     return (
         look_up(records, groups, ["group"])
-        .withColumns({"incidents_per_day": rate, "days_by_incidents": F.try_divide(incidents_left, rate)})
+        .withColumn("incidents_per_day", evidence / (F.col("observed_days") + GROUP_PRIOR_DAYS))
+        .withColumn("life_used", share_of_life(F.col("incidents")) + drift_wear * F.col("observed_days"))
         .select(
             "asset_id",
             "group.group_name",
-            remaining.alias("remaining_days"),
-            factor.alias("limiting_factor"),
+            days_left(incident_wear + drift_wear).alias("remaining_days"),
+            days_left(incident_wear * uncertainty + drift_wear).alias("earliest_days"),
+            days_left(incident_wear / uncertainty + drift_wear).alias("latest_days"),
+            F.when(drift_wear > incident_wear, "drift").when(incident_wear > 0, "incidents").alias("main_wear"),
+            "life_used",
             "observed_days",
             "incidents",
             "incidents_per_day",
-            "days_by_incidents",
-            "drifting_sensor_id",
-            "days_by_drift",
+            "drift_per_day",
         )
     )
 
 
-def _sensor_histories(logs: DataFrame) -> DataFrame:
-    """Per sensor: its first and last day (since 1970), its mean temperature in failures, and its trend."""
-    day = log_micros() / DAY
+def _asset_records(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each registered asset's ``group``, ``observed_days``, ``incidents`` and mean ``drift_per_day``."""
+    observed_days = ((F.col("until") - F.col("since")) / DAY).alias("observed_days")
+    incidents = chain_spans(failure_spans(logs, relation)).groupBy("asset_id").agg(F.count("*").alias("incidents"))
+
+    explained = F.col("correlation") ** 2
+    is_clear_trend = explained * (F.col("readings") - 2) >= DRIFT_SIGNIFICANCE**2 * (1 - explained)
+    drift = (
+        attach_assets(temperature_drift(logs), relation)
+        .groupBy("asset_id")
+        .agg(F.avg(F.when(is_clear_trend, F.abs("slope_per_day")).otherwise(0.0)).alias("drift_per_day"))
+    )
+    # The name travels in a struct so that the null group joins like any other.
     return (
-        logs.where(is_placed())
-        .groupBy("sensor_code")
-        .agg(
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-            F.avg(F.when(is_failure(), rounded("temperature"))).alias("failure_temperature"),
-        )
-        .join(temperature_drift(logs), "sensor_code", "left")
+        assets.where(F.isnotnull("asset_id"))
+        .groupBy("asset_id")
+        .agg(F.struct(F.min("group_name").alias("group_name")).alias("group"))
+        .join(observed_periods(logs, relation).select("asset_id", observed_days), "asset_id", "left")
+        .join(incidents, "asset_id", "left")
+        .join(drift, "asset_id", "left")
+        .fillna(0, ["observed_days", "incidents", "drift_per_day"])
     )
-
-
-def _with_drift_days(sensors: DataFrame, today: float | None, failure_heat: float | None) -> DataFrame:
-    """Add the days until a clearly warming sensor is ``failure_heat`` degrees above where it started."""
-    r, heat = F.col("correlation"), F.lit(failure_heat).cast("double")
-    clearly_warming = (r > 0) & (r * r * (F.col("readings") - 2) >= DRIFT_SIGNIFICANCE**2 * (1 - r * r))
-    due_day = F.col("first_day") + heat / F.col("slope_per_day")
-    days_left = F.greatest(due_day - F.lit(today), F.lit(0.0))
-    return sensors.withColumn("days_by_drift", F.when(clearly_warming & (heat > 0), days_left))

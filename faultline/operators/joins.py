@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 10_000
+
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which adaptive execution can always split a hot key.
@@ -19,6 +21,15 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*rows.columns, *(name for name in summary.columns if name not in keys))
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, key: str, max_keys: int = MAX_LISTED_KEYS) -> DataFrame:
+    """The rows whose key occurs in ``listed``.
+
+    A short list becomes a filter, with which the scan skips the row groups of other keys. A long one is joined.
+    """
+    keys = [value for (value,) in listed.select(key).take(max_keys + 1)]
+    return rows.where(F.col(key).isin(keys)) if len(keys) <= max_keys else rows.join(listed, key, "left_semi")
+
+
 def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Each distinct candidate that equals no seen row; null equals null, and NaN equals NaN.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import week_start
 from faultline.functions.readings import is_failure, log_date, measure
+from faultline.operators.joins import only_listed
 from faultline.plans.gold import attach_assets
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.scratch import materialize
@@ -71,7 +72,7 @@ def summarise_lines(lines: DataFrame, relation: DataFrame) -> DataFrame:
 
 def _apply(warehouse: Warehouse, lines: DataFrame, relation: DataFrame, refresh_no: int) -> None:
     def plan() -> Change:
-        new_lines = lines.join(warehouse.read(SUMMARY_FILES, [refresh_no]), "file_name", "left_semi")
+        new_lines = only_listed(lines, warehouse.read(SUMMARY_FILES, [refresh_no]), "file_name")
         added = materialize(summarise_lines(new_lines, relation))
         weeks = partitions_of(added, ASSET_DAYS)
         return Change(_combine(warehouse.read(ASSET_DAYS, weeks).unionByName(added)), weeks)

@@ -32,7 +32,7 @@ def parse_log_lines(lines: DataFrame, columns: Iterable[str] = tuple(SILVER_LOGS
                 "sensor_code": log_text.to_sensor_code(F.col("sensor_digits")),
                 "temperature": log_text.to_number(F.col("temperature_text")),
                 "vibration": log_text.to_number(F.col("vibration_text")),
-                "log_datetime": log_text.to_log_time(F.col("date_text")),
+                "log_datetime": log_text.to_log_time(F.col("time_text")),
             }
         )
     )

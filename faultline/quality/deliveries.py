@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure, is_placed, log_date
-from faultline.operators.joins import look_up
+from faultline.operators.joins import look_up, only_listed
 from faultline.operators.ordering import with_position
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.scratch import materialize
@@ -80,7 +80,7 @@ def _copies(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     outline = ["line_count", "checksum"]
     suspects = look_up(files, files.groupBy(*outline).count().where(F.col("count") > 1), outline)
-    digests = materialize(_content_digests(lines.join(suspects, "file_name", "left_semi")))
+    digests = materialize(_content_digests(only_listed(lines, suspects, "file_name")))
     first_delivery = F.min(F.struct("landed_at", "file_name"))["file_name"]
     originals = digests.groupBy("digest").agg(first_delivery.alias("copy_of"))
     matched = look_up(digests, originals, ["digest"])

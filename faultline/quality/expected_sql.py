@@ -131,8 +131,8 @@ LOG_VOLUME_DROPS = f"""
         FROM days GROUP BY asset_id)
     SELECT *, (median(logs) OVER w)::BIGINT AS usual_logs
     FROM (SELECT asset_id, log_date, coalesce(n, 0) AS logs FROM calendar LEFT JOIN days USING (asset_id, log_date))
-    WINDOW w AS (PARTITION BY asset_id ORDER BY log_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
-    QUALIFY count(*) OVER w = 7 AND usual_logs >= 10 AND 4 * logs < usual_logs"""
+    WINDOW w AS (PARTITION BY asset_id, isodow(log_date) ORDER BY log_date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER w = 3 AND usual_logs >= 10 AND 4 * logs < usual_logs"""
 
 _ASSET_FAILURES = "(SELECT asset_id, count(*) AS n FROM {} WHERE log_type = 'ERROR' GROUP BY asset_id)"
 

@@ -33,11 +33,12 @@ def extracted_fields(lines: DataFrame) -> DataFrame:
 def date_spellings(lines: DataFrame) -> DataFrame:
     """Every date spelling with its number of lines and its standard form, null if it cannot be read."""
     date_text = F.col("date_text")
+    time_text = log_text.time_text(F.concat(F.lit("["), date_text, F.lit("]")))
     spellings = parse_log_lines(lines, ["date_text"]).fillna("").groupBy(date_text).count()
     return spellings.select(
         date_text,
         date_text.rlike(log_text.SLASH_DATE).alias("has_slash_date"),
-        log_text.to_log_time(date_text).cast("string").alias("standard_text"),
+        log_text.to_log_time(time_text).cast("string").alias("standard_text"),
         F.col("count").alias("line_count"),
     )
 

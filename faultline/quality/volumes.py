@@ -9,13 +9,13 @@ from faultline.operators.log_span import LogSpan
 from faultline.plans.gold import attach_assets
 from faultline.sources.scratch import materialize
 
-USUAL_DAYS = 7
+USUAL_WEEKS = 3
 MIN_USUAL_LOGS = 10
 DROP_SHARE = 0.25
 
 
 def volume_drops(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFrame:
-    """The days on which an asset logged under a quarter of its median of the seven days before.
+    """The days on which an asset logged under a quarter of its median on that weekday in the last three weeks.
 
     Days without any log count, up to the end of the span. Assets that usually log under ten lines a day vary
     too much to be judged. A log counts once per asset, however often the relation lists its sensor there.
@@ -25,12 +25,13 @@ def volume_drops(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFra
         attach_assets(sensor_days, relation).groupBy("asset_id", "log_date").agg(F.sum("count").alias("logs"))
     )
     starts = active_days.groupBy("asset_id").agg(F.min("log_date").alias("first_day"))
-    week_before = Window.partitionBy("asset_id").orderBy("log_date").rowsBetween(-USUAL_DAYS, -1)
+    same_weekday = Window.partitionBy("asset_id", F.weekday("log_date"))
+    weeks_before = same_weekday.orderBy("log_date").rowsBetween(-USUAL_WEEKS, -1)
     usual = F.col("usual_logs")
     return (
         fill_calendar(active_days, starts, "asset_id", span.last)
-        .withColumn("earlier", F.sort_array(F.collect_list("logs").over(week_before)))
-        .where(F.size("earlier") == USUAL_DAYS)
-        .select("asset_id", "log_date", "logs", F.get("earlier", USUAL_DAYS // 2).alias("usual_logs"))
+        .withColumn("earlier", F.sort_array(F.collect_list("logs").over(weeks_before)))
+        .where(F.size("earlier") == USUAL_WEEKS)
+        .select("asset_id", "log_date", "logs", F.get("earlier", USUAL_WEEKS // 2).alias("usual_logs"))
         .where((usual >= MIN_USUAL_LOGS) & (F.col("logs") < DROP_SHARE * usual))
     )

@@ -115,7 +115,7 @@ COFAILURE_CLUSTERS = f"""
     SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
     FROM (SELECT sensor_id, min(origin) AS cluster_id FROM reached GROUP BY sensor_id)"""
 
-_OBSERVED_PERIODS = f"""(
+OBSERVED_PERIODS = f"""(
     SELECT asset_id, min(log_datetime) AS since, {_NOW} AS until
     FROM {FACT} WHERE asset_id IS NOT NULL AND log_date IS NOT NULL GROUP BY asset_id)"""
 
@@ -123,7 +123,7 @@ WEEKLY_ASSET_AVAILABILITY = f"""
     WITH weeks AS (
         SELECT *, monday + INTERVAL 7 DAY AS next_monday
         FROM (SELECT *, unnest(generate_series(date_trunc('week', since), until, INTERVAL 7 DAY)) AS monday
-              FROM {_OBSERVED_PERIODS}))
+              FROM {OBSERVED_PERIODS}))
     SELECT w.asset_id, monday::DATE AS week_start, count(*) FILTER (started_at >= monday) AS incidents,
            any_value(epoch(least(until, next_monday) - greatest(since, monday))) AS observed_seconds,
            coalesce(sum(epoch(least(ended_at, next_monday) - greatest(started_at, monday)))
@@ -140,13 +140,13 @@ ASSET_INCIDENT_TREND = f"""
            CASE WHEN laplace_score > 1.96 THEN 'worsening' WHEN laplace_score < -1.96 THEN 'improving'
                 ELSE 'steady' END AS trend
     FROM (SELECT asset_id, epoch(started_at - since) AS age, epoch(until - since) AS length
-          FROM ({FAILURE_INCIDENTS}) JOIN {_OBSERVED_PERIODS} USING (asset_id))
+          FROM ({FAILURE_INCIDENTS}) JOIN {OBSERVED_PERIODS} USING (asset_id))
     WHERE age > 0 GROUP BY asset_id, length HAVING incidents >= 5"""
 
 GROUP_WARNING_EFFECTIVENESS = f"""
     WITH hours AS (
         SELECT asset_id, unnest(generate_series(date_trunc('hour', since), until, INTERVAL 1 HOUR)) AS clock
-        FROM {_OBSERVED_PERIODS}),
+        FROM {OBSERVED_PERIODS}),
     warned AS (
         SELECT DISTINCT asset_id, date_trunc('hour', log_datetime) AS clock FROM {FACT} WHERE log_type = 'WARNING'),
     onsets AS (SELECT DISTINCT asset_id, date_trunc('hour', started_at) AS clock FROM ({FAILURE_INCIDENTS}))

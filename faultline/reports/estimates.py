@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import week_start
-from faultline.functions.readings import MEASURES, is_failure, is_placed, log_date
+from faultline.functions.readings import MEASURES, is_failure, is_placed, log_date, rounded
 from faultline.tables import Table
 
 FAILING_SENSOR_SKETCHES = Table(
@@ -50,17 +50,22 @@ def failing_sensors_per_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def measurement_quantiles(fact: DataFrame, assets: DataFrame) -> DataFrame:
-    """Estimated percentiles of both measurements per equipment group, as a basis for alarm limits."""
+def measurement_quantiles(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> DataFrame:
+    """Estimated percentiles of both measurements per equipment group, as a basis for alarm limits.
+
+    A log counts once per fact and dimension row. The two small tables are joined first, so the logs join once.
+    """
     fractions = [percent / 100 for percent in PERCENT_POINTS]
+    sensor_groups = relation.join(assets, F.col("equipment_id") == F.col("asset_id"))
     return (
-        fact.join(assets, "asset_id")
+        logs.join(sensor_groups, F.col("sensor_code") == F.col("sensor_id"))
+        .withColumns({name: rounded(name) for name in MEASURES})
         .unpivot("group_name", list(MEASURES), "measure_name", "value")
         .where(F.isnotnull("value"))
         .groupBy("group_name", "measure_name")
         .agg(
             F.count("*").alias("readings"),
-            F.percentile_approx(F.col("value").cast("double"), fractions, PERCENTILE_ACCURACY).alias("estimates"),
+            F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("estimates"),
         )
         .select(
             "*",

@@ -93,7 +93,7 @@ def approx_failing_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_measurement_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated temperature and vibration percentiles per equipment group."""
     data = Dataset(spark, sf_dir)
-    return estimates.measurement_quantiles(build_fact(data.logs, data.relation), build_assets(data.equipments))
+    return estimates.measurement_quantiles(data.logs, data.relation, build_assets(data.equipments))
 
 
 def approx_frequent_failing_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultline.operators.joins import only_listed
 from faultline.sources.raw_files import LOG_ENDING
 from faultline.sources.scratch import materialize
 from faultline.sources.storage import Storage
@@ -58,7 +59,7 @@ class Dataset:
         path, origin = self.path("log_lines"), ["file_name", "line_no"]
         if Storage(self.spark, path).exists(path):
             lines = materialize(lines)
-            same_files = self.read("log_lines").join(lines.select("file_name").distinct(), "file_name", "left_semi")
+            same_files = only_listed(self.read("log_lines"), lines.select("file_name").distinct(), "file_name")
             lines = lines.join(same_files, origin, "left_anti")
         lines.write.mode("append").parquet(path)
 

@@ -154,7 +154,6 @@ def test_forecasts_never_see_the_day_that_they_predict(spark, awkward_data):
         queries.next_day_failure_risk,
         queries.group_failure_forecast,
         queries.sensor_profile_clusters,
-        queries.remaining_useful_life,
     ],
 )
 def test_nothing_to_learn_from_is_no_error(spark, empty_data, query):
@@ -173,12 +172,25 @@ def test_frequent_incidents_and_a_warming_sensor_both_shorten_the_remaining_life
     sound, fragile, warming, unknown = sorted(
         remaining_life(logs, relation_of(spark, [(1, 1), (2, 2), (3, 3)]), assets).collect()
     )
-    assert (sound.limiting_factor, fragile.limiting_factor) == ("incidents", "incidents")
+    assert [asset.main_wear for asset in (sound, fragile, warming)] == ["incidents", "incidents", "drift"]
     assert 0 < fragile.remaining_days < sound.remaining_days / 3
-    # At half a degree a day, the 40 degrees up to the failure level are used up 80 days after the start.
-    assert (warming.limiting_factor, warming.drifting_sensor_id) == ("drift", 3)
-    assert warming.remaining_days == pytest.approx(80 - 59, abs=1)
-    assert (unknown.limiting_factor, unknown.remaining_days) == ("unknown", None)
+    assert sound.earliest_days < sound.remaining_days < sound.latest_days
+    # Half a degree a day uses an 80th of a life daily, as it has for 59 days. The group's 36 incidents in three
+    # times 59 days make a life of 74, of which this asset has had 3, with about 0.08 a day to come.
+    assert warming.remaining_days == pytest.approx((1 - 59 / 80 - 3 / 74) / (1 / 80 + 0.08 / 74), abs=1)
+    assert (unknown.main_wear, unknown.remaining_days) == (None, None)
+
+
+def test_the_incident_rate_behind_the_remaining_life_foretells_later_weeks(spark, sample_data):
+    data = Dataset(spark, sample_data)
+    assets, is_earlier = build_assets(data.equipments), log_date() < LogSpan.of(data.logs).start_of_last(21)
+    earlier, later = (
+        table(remaining_life(data.logs.where(period), data.relation, assets)).set_index("asset_id")
+        for period in (is_earlier, ~is_earlier)
+    )
+    fleet_rate = earlier.incidents.sum() / earlier.observed_days.sum()
+    error_of_fleet_rate = squared_error(21 * fleet_rate, later.incidents)
+    assert squared_error(21 * earlier.incidents_per_day, later.incidents) < 0.5 * error_of_fleet_rate
 
 
 def test_a_step_in_temperature_is_dated_and_noise_is_not_taken_for_one(spark):

@@ -11,7 +11,7 @@ from faultline.functions.clock import HOUR
 from faultline.measurements import anomalies, expected_sql, outliers, summaries
 from faultline.operators import timeline
 from faultline.operators.components import connected_components
-from faultline.operators.joins import look_up
+from faultline.operators.joins import look_up, only_listed
 from faultline.operators.ordering import with_position
 from faultline.operators.percentiles import BLOCK_WIDTH, percentiles_by_blocks
 from faultline.sources.dataset import Dataset
@@ -90,6 +90,13 @@ def test_stuck_runs_are_joined_across_stretches(spark, awkward_data):
     assert_matches_sql(runs, awkward_data, expected_sql.STUCK_SENSORS)
 
 
+@pytest.mark.parametrize("max_keys", [3, 4])
+def test_listed_keys_give_the_same_rows_as_a_filter_and_as_a_join(spark, max_keys):
+    rows = frame(spark, "key string", [("a",), ("a",), ("b",), ("c",), (None,)])
+    listed = frame(spark, "key string", [("a",), ("a",), (None,), ("c",)])
+    assert_rows(only_listed(rows, listed, "key", max_keys), [("a",), ("a",), ("c",)])
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -29,7 +29,9 @@ def test_both_date_notations_are_read_whatever_the_session_zone(spark):
     other_forms = ["2021/5/8", "2021-5-18 01:02:03", "2021/05/18 10:11:12", "2021-05-18", "2021-05-18 01:02:03.5"]
     impossible = ["2021-02-30 1:2:3", "2021-05-18 24:00:00", "2021-05-18 1:60:0", "2021-05-18 23:59:60", "2021/13/01"]
     padded = ["", " 2021/05/18", "2021/05/18\n", "２０２１/05/18"]
-    assert_maps(spark, log_text.to_log_time, readable | dict.fromkeys(other_forms + impossible + padded))
+    cases = readable | dict.fromkeys(other_forms + impossible + padded)
+    lines = frame(spark, "raw_line string", [(log_line(time),) for time in cases])
+    assert_rows(parse_log_lines(lines, ["date_text", "log_datetime"]), cases.items())
 
 
 def test_only_decimal_numbers_are_measurements(spark):
