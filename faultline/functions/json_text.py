@@ -29,10 +29,20 @@ def register_entries(line: Column) -> Column:
     An object gives one entry and an array of objects one each; any other line gives a single entry of
     nulls. The id is null unless it is a JSON integer of 64 bits.
     """
-    parsed = F.from_json(line, _ENTRIES, _STANDARD_JSON)
-    readable = is_json(line) & F.forall(parsed, lambda entry: entry.isNotNull())
+    is_object, end_mark = line.rlike(r"^\s*\{"), F.md5(line)
+    as_array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
+    # The end mark works as in is_json. Here it has the form of an entry, so that one parse both checks and reads.
+    framed = F.concat(F.lit("["), as_array, F.lit(',[{"name":"'), end_mark, F.lit('"}]]'))
+
+    def entries_of(parts: Column) -> Column:
+        entries = F.get(parts, 0)
+        complete = F.get(F.get(parts, 1), 0)["name"] == end_mark
+        readable = complete & (~is_object | (F.size(entries) == 1)) & F.forall(entries, F.isnotnull)
+        return F.when(readable, entries).otherwise(F.array(F.lit(None)))
+
+    parsed = F.from_json(framed, f"array<{_ENTRIES}>", _STANDARD_JSON)
     return F.transform(
-        F.when(readable, parsed).otherwise(F.array(F.lit(None))),
+        F.flatten(F.transform(F.array(parsed), entries_of)),
         lambda entry: F.struct(
             _as_id(entry["equipment_id"]).alias("equipment_id"),
             entry["name"].alias("name"),

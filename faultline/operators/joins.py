@@ -9,11 +9,12 @@ MAX_LISTED_KEYS = 10_000
 
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which adaptive execution can always split a hot key.
+    """An equi-join in which adaptive execution can split a hot key of ``rows``.
 
     Summaries grow with the fleet, so there is no broadcast hint: Spark broadcasts one only if it finds it
-    below its size threshold. Beyond that it shuffles, and splits an oversized partition unless an aggregate
-    directly below or above the join shares the join's partitioning. Recomputed keys rule that out.
+    below its size threshold. Beyond that it shuffles, and splits an oversized partition unless an aggregate or
+    window next to the join shares the join's partitioning. To rule that out, the keys are passed through an
+    expression that leaves their values alone but that the optimizer cannot see through.
     """
     keys = list(keys)
     recomputed = {key: F.greatest(key, key) for key in keys}
@@ -27,7 +28,9 @@ def only_listed(rows: DataFrame, listed: DataFrame, key: str, max_keys: int = MA
     A short list becomes a filter, with which the scan skips the row groups of other keys. A long one is joined.
     """
     keys = [value for (value,) in listed.select(key).take(max_keys + 1)]
-    return rows.where(F.col(key).isin(keys)) if len(keys) <= max_keys else rows.join(listed, key, "left_semi")
+    if len(keys) <= max_keys:
+        return rows.where(F.col(key).isin(keys))
+    return look_up(rows, listed.select(key), [key], "left_semi")
 
 
 def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:

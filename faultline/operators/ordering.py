@@ -39,9 +39,11 @@ def with_position(rows: DataFrame, keys: Sequence[str], block: Column, order: Se
             F.sum("count").over(group).alias("group_size"),
         )
     )
-    numbered = blocks.withColumn("position", F.row_number().over(Window.partitionBy(*block_keys).orderBy(*order)))
+    # Rows that arrive partitioned by their group alone would otherwise stay that way for the window.
     return (
-        numbered.join(offsets, block_keys)
+        blocks.repartition(*block_keys)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*block_keys).orderBy(*order)))
+        .join(offsets, block_keys)
         .withColumn("position", F.col("offset") + F.col("position") - 1)
         .drop("block", "offset")
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.operators.joins import look_up
 from faultline.operators.ordering import sum_before
 from faultline.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def split_by_size(
     large = materialize(sizes.where(F.col("count") > small_group).drop("count"))
     if large.isEmpty():
         return rows, None
-    return rows.join(large, large.columns, "left_anti"), rows.join(large, large.columns, "left_semi")
+    return look_up(rows, large, large.columns, "left_anti"), look_up(rows, large, large.columns, "left_semi")
 
 
 def percentiles_by_blocks(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import log_date
-from faultline.operators.joins import unseen_rows
+from faultline.operators.joins import look_up, unseen_rows
 from faultline.plans.gold import build_fact
 from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Change, Partition, Warehouse, is_among, partitions_of
@@ -87,5 +87,5 @@ def merged_assets(assets: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     upserted = winners.join(stored, "asset_id", "left").select("asset_id", "new.*", action.alias("merge_action"))
-    kept = assets.join(winners.hint("rebalance"), "asset_id", "left_anti")
+    kept = look_up(assets, winners.select("asset_id"), ["asset_id"], "left_anti")
     return upserted.unionByName(kept.withColumn("merge_action", F.lit("kept")))

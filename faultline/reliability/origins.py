@@ -30,18 +30,20 @@ def origin_scores(logs: DataFrame, relation: DataFrame, pool_above: int = POOL_A
 
     roles = materialize(_roles(minutes, pool_above))
     choices = roles.where("follows").groupBy("sensor_id").agg(F.sum("other_leaders").alias("choices"))
-    links = materialize(
-        _links(roles).join(choices, "sensor_id").select("sensor_id", "leader", F.expr("times / choices AS share"))
-    )
-    pooled = roles.where("pooled")
-    pools = None if pooled.isEmpty() else materialize(pooled.join(choices, "sensor_id", "left"))
+    shares = look_up(_links(roles), choices, ["sensor_id"]).withColumn("share", F.col("times") / F.col("choices"))
+    links = materialize(shares.select("sensor_id", "leader", "share"))
+    pool_leaders = roles.where(F.col("pooled") & F.col("leads")).select(*_STEP, F.col("sensor_id").alias("leader"))
+    pool_followers = None
+    if not pool_leaders.isEmpty():
+        followers = roles.where(F.col("pooled") & F.col("follows")).select(*_STEP, "sensor_id")
+        pool_followers = materialize(followers.join(choices, "sensor_id"))
 
     # A score is what the sensor received plus an even share of everything that was not handed on.
     received, even_share = sensors.limit(0).withColumn("received", F.lit(0.0)), 1 / population
     for _ in range(ITERATIONS):
         gifts = _with_score(links, received, even_share).select("leader", F.expr("score * share AS gift"))
-        if pools is not None:
-            gifts = gifts.unionByName(_pooled_gifts(_with_score(pools, received, even_share)))
+        if pool_followers is not None:
+            gifts = gifts.unionByName(_pooled_gifts(_with_score(pool_followers, received, even_share), pool_leaders))
         totals, overall = gifts.groupBy("leader").agg(DAMPING * F.sum("gift")), Observation()
         received = materialize(totals.toDF("sensor_id", "received").observe(overall, F.sum("received").alias("sum")))
         even_share = (1 - (overall.get.get("sum") or 0.0)) / population
@@ -86,6 +88,6 @@ def _with_score(rows: DataFrame, received: DataFrame, even_share: float) -> Data
     return rows.join(received, "sensor_id", "left").withColumn("score", F.zeroifnull("received") + even_share)
 
 
-def _pooled_gifts(members: DataFrame) -> DataFrame:
-    pots = members.where("follows").groupBy(*_STEP).agg(F.sum(F.col("score") / F.col("choices")).alias("gift"))
-    return look_up(members.where("leads"), pots, _STEP).select(F.col("sensor_id").alias("leader"), "gift")
+def _pooled_gifts(followers: DataFrame, leaders: DataFrame) -> DataFrame:
+    pots = followers.groupBy(*_STEP).agg(F.sum(F.col("score") / F.col("choices")).alias("gift"))
+    return look_up(leaders, pots, _STEP).select("leader", "gift")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure
+from faultline.operators.joins import look_up
 from faultline.operators.ordering import count_levels
 from faultline.plans.gold import attach_assets
 
@@ -39,7 +40,7 @@ def asset_failures(counts: DataFrame, assets: DataFrame) -> DataFrame:
     """``qt_failures`` for each distinct dimension row with a failure."""
     per_asset = counts.groupBy("asset_id").agg(F.sum("failures").alias("failures"))
     entries = assets.groupBy("asset_id", "name", "group_name").agg(F.count("*").alias("entries"))
-    return entries.join(per_asset, "asset_id").select(
+    return look_up(entries, per_asset, ["asset_id"]).select(
         (F.col("failures") * F.col("entries")).alias("qt_failures"), "asset_id", "name", "group_name"
     )
 

@@ -27,7 +27,7 @@ class UnfinishedTable(RuntimeError):
 
 
 class StreamOwnedTable(RuntimeError):
-    """Spark lists the files of a stream's table in a log of its own, so only that stream may add to it."""
+    """Readers of a stream's table see only the files in Spark's log of it, so batch jobs cannot share it."""
 
 
 @dataclass(frozen=True)
@@ -121,6 +121,8 @@ class Warehouse:
 
     def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds every row of a stream to the table exactly once, across restarts."""
+        if self.storage.exists(self.path(table)) and not self._is_stream_sink(table):
+            raise StreamOwnedTable(f"{table.name} was loaded by a batch job; a stream would hide its rows")
         writer = _spread(table, table.conform(rows)).writeStream.format("parquet")
         if table.partition_by:
             writer = writer.partitionBy(table.partition_by)

@@ -55,6 +55,17 @@ def test_positions(spark, moments):
     assert_rows(with_position(rows, ["key"], F.floor(F.col("at") / 7), ["at"]), expected)
 
 
+def test_a_group_that_arrives_in_one_task_is_numbered_by_many(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Only the block offsets may be broadcast, so that each row stays in the task that numbered it.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
+    rows = frame(session, "key int, at int", [(1, at) for at in range(10_000)]).repartition("key")
+    numbered = with_position(rows, ["key"], F.floor(F.col("at") / 500), ["at"])
+    assert len({task for _, task in numbered.select("position", F.spark_partition_id()).collect()}) > 4
+
+
 def test_nearest_values_are_found_across_stretches(spark, moments):
     def nearest(key, at):
         known = [(time, value) for other, time, value in moments if other == key and value is not None]

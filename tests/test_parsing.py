@@ -72,7 +72,16 @@ def test_register_lines(spark):
         '[{"equipment_id": 1}, {"equipment_id": 2}]': [(1, None, None), (2, None, None)],
         '{"equipment_id": 3, "name": "cut': nulls,
         '{"equipment_id": 3} and more': nulls,
+        '{"equipment_id": 3}, {"equipment_id": 4}': nulls,
+        '{"equipment_id": 3}]]': nulls,
+        '[{"equipment_id": 3}], [{"name": "x"}]': nulls,
+        '[{"equipment_id": 3}, 4]': nulls,
+        '[{"equipment_id": 3}, null]': nulls,
         "{'equipment_id': 3}": nulls,
+        "null": nulls,
+        '""': nulls,
+        "7": nulls,
+        "[]": [],
         " \t": [],
     }
     entries = parse_register_lines(frame(spark, "raw_line string", [(line,) for line in cases])).drop("entry_no")

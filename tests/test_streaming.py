@@ -116,3 +116,11 @@ def test_a_batch_job_may_not_add_to_the_table_of_a_stream(spark, warehouse, tmp_
     feed.deliver([(log_line(),)])
     with pytest.raises(StreamOwnedTable):
         warehouse.append(SILVER_LOGS, silver_logs(spark, [failure(1)]))
+
+
+def test_a_stream_may_not_hide_the_rows_of_a_batch_load(spark, warehouse, tmp_path):
+    warehouse.replace(SILVER_LOGS, silver_logs(spark, [failure(1)]))
+    feed = Feed(spark, tmp_path / "inbox", "raw_line string", partial(loads.ingest_logs, warehouse=warehouse))
+    with pytest.raises(StreamOwnedTable):
+        feed.deliver([(log_line(),)])
+    assert_rows(warehouse.read(SILVER_LOGS), [failure(1)])
