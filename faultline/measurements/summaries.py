@@ -14,6 +14,7 @@ from faultline.functions.readings import (
     thousandths,
 )
 from faultline.operators.percentiles import SMALL_GROUP, percentiles_by_blocks, split_by_size
+from faultline.plans.gold import attach_assets
 from faultline.sources.scratch import materialize
 from faultline.tables import Table
 
@@ -55,8 +56,8 @@ def asset_statistics(logs: DataFrame, relation: DataFrame, small_group: int = SM
         "sensor_code", is_failure().alias("is_failure"), *(thousandths(name).alias(name) for name in MEASURES)
     )
     sensors = relation.dropna().select(F.col("sensor_id").alias("sensor_code"), F.col("equipment_id").alias("asset_id"))
-    per_sensor = logs.groupBy("sensor_code").count().join(sensors, "sensor_code")
-    sizes = per_sensor.groupBy("asset_id").agg(F.sum("count").alias("count"))
+    per_sensor = attach_assets(logs.groupBy("sensor_code").count(), relation)
+    sizes = per_sensor.groupBy("asset_id").agg(F.sum(F.col("count") * F.col("listings")).alias("count"))
     of_ordinary_assets, of_busy_assets = split_by_size(sensors, sizes, small_group)
 
     percentiles = F.percentile("value", [percent / 100 for percent in PERCENTILES.values()])

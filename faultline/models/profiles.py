@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import MEASURES, measure
-from faultline.operators.ordering import with_position
+from faultline.operators.ordering import with_overall_position
 from faultline.sources.scratch import materialize
 
 PROFILES = 4
@@ -70,7 +70,7 @@ def _k_means(points: DataFrame) -> _Grouping:
 
 
 def _temperature_quarters(points: DataFrame) -> _Grouping:
-    ordered = with_position(points, [], F.floor(F.col("mean_temperature") * 100), ["mean_temperature", "sensor_code"])
+    ordered = with_overall_position(points, ["mean_temperature", "sensor_code"])
     size, remainder = F.floor(F.col("group_size") / PROFILES), F.col("group_size") % PROFILES
     first_positions = (quarter * size + F.least(remainder, F.lit(quarter)) for quarter in range(1, PROFILES))
     return _measure(ordered, sum((F.col("position") >= first).cast("int") for first in first_positions))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultline.sources.scratch import materialize
+
 
 def sum_before(value: Column | str, ordered: WindowSpec) -> Column:
     """The sum of a value over the preceding rows of an ordered window; 0 in the first row."""
@@ -47,3 +49,13 @@ def with_position(rows: DataFrame, keys: Sequence[str], block: Column, order: Se
         .withColumn("position", F.col("offset") + F.col("position") - 1)
         .drop("block", "offset")
     )
+
+
+def with_overall_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` among all rows, and their number as ``group_size``. ``order`` must be unique.
+
+    The blocks are Spark's range partitions, which are even however the values lie. Their bounds come from a
+    sample, so they are stored before they are used twice.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    return with_position(ranges, [], F.col("range_no"), order).drop("range_no")

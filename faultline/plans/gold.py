@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import gold_measures, log_date
+from faultline.operators.joins import look_up
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
@@ -39,7 +40,7 @@ def attach_assets(summaries: DataFrame, relation: DataFrame) -> DataFrame:
         .groupBy("sensor_id", F.col("equipment_id").alias("asset_id"))
         .agg(F.count("*").alias("listings"))
     )
-    return summaries.withColumnRenamed("sensor_code", "sensor_id").join(listings, "sensor_id")
+    return look_up(listings, summaries.withColumnRenamed("sensor_code", "sensor_id"), ["sensor_id"])
 
 
 def load_assets(warehouse: Warehouse) -> None:

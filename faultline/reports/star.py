@@ -10,10 +10,10 @@ from faultline.functions.readings import FAILURE, is_failure
 FAILURES_OF_EVERY_ASSET = f"""
     WITH per_asset AS (
         SELECT asset_id, count(*) AS failures FROM fact_sensor_log WHERE log_type = '{FAILURE}' GROUP BY asset_id
-    )
-    SELECT sum(failures) AS qt_failures, asset_id, name, group_name
-    FROM per_asset JOIN dm_assets USING (asset_id)
-    GROUP BY ALL
+    ),
+    register AS (SELECT dm.*, count(*) AS entries FROM dm_assets dm GROUP BY ALL)
+    SELECT failures * entries AS qt_failures, asset_id, name, group_name
+    FROM per_asset JOIN register USING (asset_id)
 """
 
 

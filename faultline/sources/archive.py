@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.joins import look_up
-from faultline.operators.ordering import with_position
+from faultline.operators.ordering import with_overall_position, with_position
 from faultline.sources.raw_files import file_name_of, landing_time, read_lines
 from faultline.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def archive_files(spark: SparkSession, location: str) -> DataFrame:
 def with_landing_wave(lines: DataFrame, waves: int) -> DataFrame:
     """Divide archived files, whole and in the order in which they landed, into waves numbered from 0."""
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    ordered = with_position(files, [], F.col("landed_at").cast("date"), ["landed_at", "file_name"])
+    ordered = with_overall_position(files, ["landed_at", "file_name"])
     wave = F.floor(F.col("position") * waves / F.col("group_size"))
     return look_up(lines, materialize(ordered.select("file_name", wave.alias("wave"))), ["file_name"])
 

@@ -13,7 +13,7 @@ from faultline.sources.dataset import INPUT_SCHEMAS
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 from tests.awkward import NAMES
-from tests.support import archived, assert_rows, frame, log_line, rows_of, write_files
+from tests.support import archived, assert_rows, at, frame, log_line, rows_of, write_files
 
 HEADER = raw_files.RELATION_HEADER
 
@@ -81,6 +81,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(small_splits, tmp_path):
     assert_rows(lines.drop("landed_at"), [row for name in files for row in archived(name, files[name])])
 
 
+def test_waves_take_whole_files_in_landing_order(spark):
+    landings = {"e": at(days=0), "b": at(days=1), "c": at(days=1), "d": at(days=1), "a": at(days=2)}
+    rows = [row for name, landed_at in landings.items() for row in archived(name, ["one", "two"], landed_at)]
+    waves = archive.with_landing_wave(frame(spark, INPUT_SCHEMAS["log_lines"], rows), 3)
+    assert_rows(waves.select("file_name", "wave"), [("e", 0), ("b", 0), ("c", 1), ("d", 1), ("a", 2)] * 2)
+
+
 def test_a_long_csv_file_is_restored_in_pieces_that_load_like_the_whole(spark, warehouse, tmp_path):
     records = [f"{no},{no}" for no in range(10)]
     rows = archived("a.csv", [HEADER, *records]) + archived("b.csv", ["other", *records, HEADER, *records])

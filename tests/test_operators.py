@@ -12,7 +12,7 @@ from faultline.measurements import anomalies, expected_sql, outliers, summaries
 from faultline.operators import timeline
 from faultline.operators.components import connected_components
 from faultline.operators.joins import look_up, only_listed
-from faultline.operators.ordering import with_position
+from faultline.operators.ordering import with_overall_position, with_position
 from faultline.operators.percentiles import BLOCK_WIDTH, percentiles_by_blocks
 from faultline.sources.dataset import Dataset
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of
@@ -55,6 +55,14 @@ def test_positions(spark, moments):
     assert_rows(with_position(rows, ["key"], F.floor(F.col("at") / 7), ["at"]), expected)
 
 
+def test_overall_positions_when_a_third_of_the_values_are_tied(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(0 if no % 3 == 0 else no * 7919 % 1000, no) for no in range(3000)]
+    found = with_overall_position(frame(session, "value int, no int", rows), ["value", "no"])
+    assert_rows(found, [(*row, position, 3000) for position, row in enumerate(sorted(rows))])
+
+
 def test_a_group_that_arrives_in_one_task_is_numbered_by_many(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
