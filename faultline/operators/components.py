@@ -11,8 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links (``a``, ``b``): each ``node``, its ``component`` (smallest node) and its ``size``.
 
     In every pass each node merges into whichever of itself and its neighbours hashes lowest. The hash
-    changes from pass to pass, so the graph shrinks by a constant factor whatever its shape, and a chain
-    of any length is done after a logarithmic number of passes. Links of a node to itself are ignored.
+    changes from pass to pass, so the graph shrinks by a constant factor whatever its structure, and a
+    chain of any length is done after a logarithmic number of passes. Links of a node to itself are ignored.
     """
     links = materialize(_simplified(links))
     merges = []

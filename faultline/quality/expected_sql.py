@@ -114,10 +114,10 @@ WAREHOUSE_SCHEMA_AUDIT = " UNION ALL ".join(
     for column, data_type in table.columns.items()
 )
 
-LOG_FORMAT_SHAPES = f"""
-    SELECT regexp_replace(raw_line, '[0-9]+', '9', 'g') AS shape, count(*) AS line_count,
+LOG_FORMAT_PATTERNS = f"""
+    SELECT regexp_replace(raw_line, '[0-9]+', '9', 'g') AS pattern, count(*) AS line_count,
            count(DISTINCT file_name) AS files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
-    FROM {LOG_PIECES} GROUP BY shape"""
+    FROM {LOG_PIECES} GROUP BY pattern"""
 
 _DISTINCT_RELATION = "(SELECT DISTINCT * FROM equipment_sensors WHERE equipment_id IS NOT NULL)"
 

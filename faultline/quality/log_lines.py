@@ -43,14 +43,14 @@ def date_spellings(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_shapes(lines: DataFrame) -> DataFrame:
+def line_patterns(lines: DataFrame) -> DataFrame:
     """The forms that non-blank lines take once each run of digits is a 9, and when each was first and last seen.
 
-    A shape that is new and already frequent means that a gateway has changed its format.
+    A pattern that is new and already frequent means that a gateway has changed its format.
     """
     return (
         lines.where(log_text.has_content(F.col("raw_line")))
-        .groupBy(F.regexp_replace("raw_line", r"\d+", "9").alias("shape"))
+        .groupBy(F.regexp_replace("raw_line", r"\d+", "9").alias("pattern"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("file_name").alias("files"),

@@ -20,9 +20,9 @@ def log_date_standardisation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_lines.date_spellings(Dataset(spark, sf_dir).log_lines)
 
 
-def log_format_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def log_format_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forms that log lines take and when each appeared, to notice a gateway that changes its format."""
-    return log_lines.line_shapes(Dataset(spark, sf_dir).log_lines)
+    return log_lines.line_patterns(Dataset(spark, sf_dir).log_lines)
 
 
 def log_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

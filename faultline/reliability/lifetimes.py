@@ -48,7 +48,7 @@ def fit_weibull(spells: DataFrame) -> DataFrame:
     """The maximum-likelihood Weibull law of each group with enough completed spells of different lengths.
 
     ``weibull_k`` below 1 means that the risk is highest just after an incident; above 1, that it grows with
-    running time. The scale follows from the shape, which leaves one equation per group. All groups solve
+    running time. The scale follows from ``k``, which leaves one equation per group. All groups solve
     theirs together by Newton's method, with one aggregation over the spells per step.
     """
     # The name travels in a struct so that the null group joins like any other.
@@ -69,7 +69,7 @@ def fit_weibull(spells: DataFrame) -> DataFrame:
 
 
 def _first_guess(lengths: DataFrame) -> DataFrame:
-    """Each group's totals, and a ``spread`` (1 / shape) with the bounds between which the true one lies."""
+    """Each group's totals, and a ``spread`` (1 / k) with the bounds between which the true one lies."""
     completed_length = F.when(F.col("completed") > 0, F.col("ln_hours"))
     return (
         lengths.groupBy("group")
