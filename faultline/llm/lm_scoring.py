@@ -80,7 +80,7 @@ def fit_models(
         return map_chunks(texts, count, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        grams, _, in_background = totals = _sum_by_gram(gather(shard["parcel"], fields=3))
+        grams, _, in_background = totals = _sum_by_key(gather(shard["parcel"], fields=3), key_fields=1)
         tokens = in_background[grams >> _WORD_BITS == _NO_CONTEXT].sum()
         return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)], "tokens": [tokens]})
 
@@ -119,17 +119,22 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
         losses, nothing = np.add.reduceat(head().losses(grams, counts), starts, axis=1), np.zeros_like(starts)
         own = np.stack([doc_id[starts], variant[starts], nothing, nothing, *losses])
         passing = gather(sent.filter(pc.field("scored"))["parcel"], fields=len(_SUMS))
-        return pa.table(list(np.concatenate([own, passing], axis=1)), _SUMS)
+        sums = np.concatenate([own, passing], axis=1)
+        return pa.table(scatter(shard_of(sums[0] ^ sums[1], shards), *sums))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        return pa.table(list(_sum_by_key(gather(shard["parcel"], fields=len(_SUMS)), len(KEY))), _SUMS)
 
     sent = map_chunks(keyed_texts(docs), score_head, f"{PARCELS_SCHEMA}, scored boolean", 2 * CHUNK_BYTES)
     paired = sent.groupBy("shard").cogroup(models.counts.groupBy("shard"))
-    parts = paired.applyInArrow(score_rest, ", ".join(f"{name} bigint" for name in _SUMS))
-    units = F.sum("tokens") * _UNITS_PER_BIT
-    return parts.groupBy(KEY).agg(
-        F.call_function("div", F.sum("tokens"), F.sum("rows")).alias("n_tokens"),
-        (F.sum("target") / units).alias("target_bits"),
-        (F.sum("background") / units).alias("background_bits"),
-        ((F.sum("target") - F.sum("background")) / units).alias("score"),
+    by_document = paired.applyInArrow(score_rest, PARCELS_SCHEMA).groupBy("shard")
+    units = F.col("tokens") * _UNITS_PER_BIT
+    return by_document.applyInArrow(add_up, ", ".join(f"{name} bigint" for name in _SUMS)).select(
+        *KEY,
+        F.expr("tokens DIV rows").alias("n_tokens"),
+        (F.col("target") / units).alias("target_bits"),
+        (F.col("background") / units).alias("background_bits"),
+        ((F.col("target") - F.col("background")) / units).alias("score"),
     )
 
 
@@ -191,10 +196,11 @@ def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndar
     return np.roll(ids, 1) << _WORD_BITS | ids, bounds + np.arange(len(bounds))
 
 
-def _sum_by_gram(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.argsort(records[0]), axis=1)
-    starts = run_bounds(records[0])[:-1]
-    return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
+def _sum_by_key(records: np.ndarray, key_fields: int) -> np.ndarray:
+    """One record for each value of the leading fields, with the sums of the others."""
+    records = records.take(np.lexsort(records[:key_fields]), axis=1)
+    starts = run_bounds(*records[:key_fields])[:-1]
+    return np.vstack([records[:key_fields, starts], np.add.reduceat(records[key_fields:], starts, axis=1)])
 
 
 def _tagged(parcels: pa.RecordBatch, scored: bool) -> pa.RecordBatch:
