@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.json_text import is_json
 from faultline.llm.documents import bind
 from faultline.llm.json_schema import flagged, violations
 from faultline.llm.workspace import store, stored_result
@@ -110,7 +111,7 @@ def _ordered_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
         return verdict.otherwise(F.array(F.lit("unknown_tool")))
 
     faults = flagged({"missing_id": F.col("id").isNull(), "dependency_cycle": F.col("entry.blocked")})
-    problems = F.concat(faults, bind(F.try_parse_json("arguments"), check))
+    problems = F.concat(faults, bind(_parsed(F.col("arguments")), check))
     return calls.withColumns({"problems": problems, "link": _link(F.col("id"))}).drop("index", "entry")
 
 
@@ -178,9 +179,14 @@ def _stray_result_events(results: DataFrame, links: DataFrame) -> DataFrame:
     return _events(strays.withColumn("problems", F.array(problem)), fields)
 
 
+def _parsed(text: Column) -> Column:
+    """The text as a variant if all of it is one JSON value. Spark alone would read ``12 degrees`` as 12."""
+    return F.when(is_json(text), F.try_parse_json(text))
+
+
 def _json_or_text(text: Column) -> Column:
     """A variant keeps the keys of its objects sorted, which makes its JSON canonical at every depth."""
-    return F.coalesce(F.try_parse_json(text), text.cast("variant"))
+    return F.coalesce(_parsed(text), text.cast("variant"))
 
 
 def _events(rows: DataFrame, fields: dict[str, Column]) -> DataFrame:
