@@ -55,13 +55,18 @@ def shared_shingles(texts: DataFrame, shingle_words: int, total_shingles: int) -
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         records = gather(shard["parcel"], fields=4)
-        shingles, _, doc_id, variant = records[:, (records[1] == 1) | pd.Index(records[0]).duplicated(keep=False)]
-        runs = run_bounds(doc_id, variant)
-        return pa.table({"doc_id": doc_id[runs[:-1]], "variant": variant[runs[:-1]], "part": to_lists(shingles, runs)})
-
-    parcels = map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
-    parts = parcels.groupBy("shard").applyInArrow(keep_shared, f"{KEY_SCHEMA}, part array<bigint>")
-    return parts.groupBy(KEY).agg(F.array_distinct(F.flatten(F.collect_set("part"))).alias("shingles"))
+        shingles, _, *holder = records[:, (records[1] == 1) | pd.Index(records[0]).duplicated(keep=False)]
+        return pa.table(scatter(shard_of(sum(holder), shards), shingles, *holder))
+
+    def list_by_document(shard: pa.Table) -> pa.Table:
+        records = gather(shard["parcel"], fields=3)
+        shingles, *holder = records.take(np.lexsort(records[1:]), axis=1)
+        runs = run_bounds(*holder)
+        return pa.table([*(ids[runs[:-1]] for ids in holder), to_lists(*sorted_sets(shingles, runs))], [*KEY, "shingles"])
+
+    by_shingle = map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES).groupBy("shard")
+    by_document = by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA).groupBy("shard")
+    return by_document.applyInArrow(list_by_document, f"{KEY_SCHEMA}, shingles array<bigint>")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
