@@ -110,8 +110,11 @@ def _distinct_sets(docs: DataFrame, limit: Fraction, shingle_words: int) -> tupl
     members = store(describe_sets(texts, shingle_words))
     classes = members.where("n_shingles > 0").groupBy("digest", F.col("n_shingles").alias("size"))
     classes = store(classes.agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies")))
-    shared = shared_shingles(texts, shingle_words, total_shingles=members.agg(F.sum("n_shingles")).first()[0] or 0)
-    sets = shared.join(classes.select("*", "first.*"), KEY).where(F.size("shingles") >= _share(F.col("size"), limit))
+    n_documents, n_ids, total = members.agg(F.count("*"), F.count_distinct("doc_id"), F.sum("n_shingles")).first()
+    # The key travels with every shingle, so the variant stays behind where the ids alone are unique.
+    key = ["doc_id"] if n_ids == n_documents else KEY
+    sets = shared_shingles(texts, key, shingle_words, total or 0).join(classes.select("*", "first.*"), key)
+    sets = sets.where(F.size("shingles") >= _share(F.col("size"), limit))
     return members, classes, store(sets.drop(*KEY).withColumn("node", F.monotonically_increasing_id()))
 
 

@@ -35,8 +35,8 @@ def describe_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_chunks(texts, describe, f"{KEY_SCHEMA}, n_shingles bigint, digest binary").distinct()
 
 
-def shared_shingles(texts: DataFrame, shingle_words: int, total_shingles: int) -> DataFrame:
-    """Per document that has any: those of its ``shingles`` that another row has too.
+def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_shingles: int) -> DataFrame:
+    """Per document, known by its ``key`` columns: those of its ``shingles`` that another row has too, if any.
 
     A shingle that one batch already has twice needs no checking. Only one of its holders goes to the shingle's
     shard, to vouch for it there, and the others go wherever their documents do. So no common shingle is hot.
@@ -44,29 +44,30 @@ def shared_shingles(texts: DataFrame, shingle_words: int, total_shingles: int) -
     shards = max(math.ceil(total_shingles / SHINGLES_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = batch.filter(~batch.select(KEY).to_pandas().duplicated().to_numpy())
+        batch = batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
         shingles, bounds = _shingle_sets(batch["text"], shingle_words)
-        doc_id, variant = (batch[name].to_numpy()[row_numbers(bounds)] for name in KEY)
+        holder = [batch[name].to_numpy()[row_numbers(bounds)] for name in key]
         codes, _ = pd.factorize(shingles)
         vouched = np.bincount(codes)[codes] > 1
         first_holder = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        route = np.where(first_holder, shingles, doc_id ^ variant)
-        yield scatter(shard_of(route, shards), shingles, vouched, doc_id, variant)
+        yield scatter(shard_of(np.where(first_holder, shingles, sum(holder)), shards), shingles, vouched, *holder)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
-        records = gather(shard["parcel"], fields=4)
+        records = gather(shard["parcel"], fields=2 + len(key))
         shingles, _, *holder = records[:, (records[1] == 1) | pd.Index(records[0]).duplicated(keep=False)]
         return pa.table(scatter(shard_of(sum(holder), shards), shingles, *holder))
 
     def list_by_document(shard: pa.Table) -> pa.Table:
-        records = gather(shard["parcel"], fields=3)
+        records = gather(shard["parcel"], fields=1 + len(key))
         shingles, *holder = records.take(np.lexsort(records[1:]), axis=1)
         runs = run_bounds(*holder)
-        return pa.table([*(ids[runs[:-1]] for ids in holder), to_lists(*sorted_sets(shingles, runs))], [*KEY, "shingles"])
+        lists = to_lists(*sorted_sets(shingles, runs))
+        return pa.table([*(column[runs[:-1]] for column in holder), lists], [*key, "shingles"])
 
     by_shingle = map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES).groupBy("shard")
     by_document = by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA).groupBy("shard")
-    return by_document.applyInArrow(list_by_document, f"{KEY_SCHEMA}, shingles array<bigint>")
+    schema = ", ".join([*(f"{name} bigint" for name in key), "shingles array<bigint>"])
+    return by_document.applyInArrow(list_by_document, schema)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
