@@ -28,7 +28,7 @@ SHINGLES_PER_ROW = 16
 POSTINGS_PER_TILE = 64
 PIVOT_GROWTH = 8
 
-_POSTING = ["node", "label", "size", "position", "matches"]
+_POSTING = ["node", "label", "size", "shared", "position", "matches"]
 
 
 @stored_result
@@ -68,7 +68,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     """
     limit = _exact(threshold)
     members, classes, sets = _distinct_sets(docs, limit, shingle_words)
-    postings = _contested(_prefix_postings(sets, limit).withColumn("label", F.col("node")), limit)
+    postings = _contested(_prefix_postings(sets, limit).withColumn("label", F.col("node")))
     links = _verified(_pair_across_labels(postings), sets, limit)
     copies = look_up(members, classes, ["digest"]).where(F.struct(*KEY) != F.col("first"))
     pairs = links.select(F.greatest("a_id", "b_id"), F.least("a_id", "b_id"), "similarity")
@@ -101,6 +101,11 @@ def _overlap_needed(size: Column, other_size: Column, limit: Fraction) -> Column
     return _share(size + other_size, limit / (1 + limit))
 
 
+def _least_overlap(size: Column, smallest_other: Column, limit: Fraction) -> Column:
+    """The overlap that a set needs with any set of at least the other size."""
+    return F.greatest(_overlap_needed(size, smallest_other, limit), _share(size, limit))
+
+
 def _distinct_sets(docs: DataFrame, limit: Fraction, shingle_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents, their classes of equal sets, and as numbered nodes the sets that share enough to have a link.
 
@@ -122,38 +127,48 @@ def _prefix_postings(sets: DataFrame, limit: Fraction) -> DataFrame:
     """One row per set and ``shingle`` of its prefix, with the ``position`` there and the ``matches`` that it asks for.
 
     Shingles that only one set has come first in its order. They take up room in the prefix, but need no rows.
+    Nor does a shingle that stands too late to count even with its smallest holder.
     """
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = held.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    ordered = look_up(held, frequencies, ["shingle"]).groupBy("node", "size")
+    frequencies = held.groupBy("shingle").agg((F.count("*") - 1).alias("others"), F.min("size").alias("smallest"))
+    slack = F.col("size") - _least_overlap(F.col("size"), F.col("smallest"), limit)
+    ordered = look_up(held, frequencies.where("others > 0"), ["shingle"]).groupBy("node", "size")
     ordered = ordered.agg(
-        F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("order"),
+        F.sort_array(F.collect_list(F.struct("others", "shingle", slack.alias("slack")))).alias("order"),
+        F.count("*").alias("shared"),
         (F.sum("others") / F.col("size")).alias("centrality"),
     )
-    spare = (F.size("order") - _share(F.col("size"), limit)).cast("int")
-    chosen = ordered.where(spare >= 0).withColumn("matches", _cheapest_matches(F.col("order.others"), spare))
-    entries = F.posexplode(F.slice(F.col("order.shingle"), 1, spare + F.col("matches"))).alias("index", "shingle")
-    postings = chosen.withColumn("unshared", F.col("size") - F.size("order"))
-    postings = postings.select("node", "size", "matches", "centrality", "unshared", entries)
-    return store(postings.withColumn("position", F.col("unshared") + F.col("index")).drop("unshared", "index"))
+
+    def placed(entry: Column, index: Column) -> Column:
+        """Add a shingle's position, and the number of matches from which on the prefix reaches it."""
+        position = F.col("size") - F.col("shared") + index
+        return entry.withField("position", position).withField("from_matches", position - entry["slack"] + 1)
+
+    least_overlap = _share(F.col("size"), limit)
+    longest_prefix = F.slice("order", 1, (F.col("shared") - least_overlap + MAX_MATCHES).cast("int"))
+    chosen = (
+        ordered.where(F.col("shared") >= least_overlap)
+        .withColumn("entries", F.transform(longest_prefix, placed))
+        .withColumn("matches", _cheapest_matches(F.col("entries"), F.least(least_overlap, F.lit(MAX_MATCHES))))
+    )
+    prefix = F.filter("entries", lambda entry: entry["from_matches"] <= F.col("matches"))
+    postings = chosen.select("node", "size", "shared", "matches", "centrality", F.inline(prefix))
+    return store(postings.drop("others", "slack", "from_matches"))
 
 
-def _cheapest_matches(others: Column, spare: Column) -> Column:
+def _cheapest_matches(entries: Column, most: Column) -> Column:
     """The number of matches at which joining and verifying are estimated to cost least together.
 
     A prefix meets as many rows as its shingles have other holders, and each candidate uses up ``matches`` of them.
     """
 
-    def choose(holders: Column) -> Column:
-        def estimate(matches: Column) -> Column:
-            rows = F.aggregate(F.slice(holders, 1, spare + matches), F.lit(0.0), lambda total, count: total + count)
-            verifying = F.floor(rows / matches) * F.size(holders) / SHINGLES_PER_ROW
-            return F.struct((rows + verifying).alias("cost"), matches.alias("matches"))
+    def estimate(matches: Column) -> Column:
+        prefix = F.filter(entries, lambda entry: entry["from_matches"] <= matches)
+        rows = F.aggregate(prefix["others"], F.lit(0.0), lambda total, count: total + count)
+        verifying = F.floor(rows / matches) * F.col("shared") / SHINGLES_PER_ROW
+        return F.struct((rows + verifying).alias("cost"), matches.alias("matches"))
 
-        options = F.sequence(F.lit(1), F.least(F.lit(MAX_MATCHES), F.size(holders) - spare))
-        return F.array_min(F.transform(options, estimate))["matches"]
-
-    return bind(others, choose)
+    return F.array_min(F.transform(F.sequence(F.lit(1), most), estimate))["matches"]
 
 
 def _label_linked_sets(sets: DataFrame, postings: DataFrame, limit: Fraction) -> DataFrame:
@@ -165,7 +180,7 @@ def _label_linked_sets(sets: DataFrame, postings: DataFrame, limit: Fraction) ->
     found, lanes = [], 1
     postings = postings.withColumn("label", F.col("node"))
     while True:
-        postings = _contested(postings, limit)
+        postings = _contested(postings)
         partners = F.col("holders").cast("double")
         all_pairs, pivot_pairs = postings.agg(
             F.sum(F.when(F.col("label") != F.col("main_label"), partners)), F.sum(F.least(partners, F.lit(lanes)))
@@ -181,22 +196,15 @@ def _label_linked_sets(sets: DataFrame, postings: DataFrame, limit: Fraction) ->
         lanes *= PIVOT_GROWTH
 
 
-def _contested(postings: DataFrame, limit: Fraction) -> DataFrame:
-    """The postings that can still join two labels, with their shingle's number of ``holders`` and ``main_label``.
-
-    A posting goes if it stands too late in its set to count even with the smallest holder of the shingle.
-    """
-    per_label = postings.groupBy("shingle", "label").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    per_shingle = per_label.groupBy("shingle").agg(
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that have more than one label, with their number of ``holders`` and ``main_label``."""
+    per_shingle = postings.groupBy("shingle", "label").count().groupBy("shingle")
+    per_shingle = per_shingle.agg(
         F.count("*").alias("labels"),
         F.sum("count").alias("holders"),
         F.max(F.struct("count", "label"))["label"].alias("main_label"),
-        F.min("size").alias("smallest"),
     )
-    least_overlap = _overlap_needed(F.col("size"), F.col("smallest"), limit)
-    rows = look_up(postings, per_shingle.where("labels > 1"), ["shingle"])
-    rows = rows.where(F.col("position") < F.col("size") - least_overlap + F.col("matches"))
-    return store(rows.drop("labels", "smallest"))
+    return store(look_up(postings, per_shingle.where("labels > 1").drop("labels"), ["shingle"]))
 
 
 def _pair_with_pivots(postings: DataFrame, lanes: int) -> DataFrame:
@@ -226,7 +234,7 @@ def _verified(meetings: DataFrame, sets: DataFrame, limit: Fraction) -> DataFram
     a, b = F.col("a"), F.col("b")
     needed, matches = _overlap_needed(a["size"], b["size"], limit), F.least(a["matches"], b["matches"])
     room = F.least(a["size"] - a["position"], b["size"] - b["position"])
-    hits = meetings.where((F.least(a["size"], b["size"]) >= needed) & (room > needed - matches))
+    hits = meetings.where((F.least(a["shared"], b["shared"]) >= needed) & (room > needed - matches))
     counted = hits.groupBy(a["node"].alias("a"), b["node"].alias("b"), matches.alias("matches")).count()
     pairs = counted.where("count >= matches").select("a", "b")
     # A pivot is always ``b`` and is joined last, so that its shingles are not shuffled once per partner.
