@@ -76,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         list_queries()
         return
 
-    spark = build_session()
+    scratch = options.pop("scratch")
+    spark = build_session(settings={"spark.checkpoint.dir": scratch} if scratch else None)
     place = Warehouse(spark, options.pop("warehouse")) if "warehouse" in options else spark
     with scratch_scope(spark):
         result = command(place, **options)
@@ -101,6 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=_summary(command), description=_summary(command))
         subparser.set_defaults(command=command)
         _add_arguments(subparser, inspect.signature(command))
+        if command is not list_queries:
+            subparser.add_argument("--scratch", help="a shared working folder (default: spark.checkpoint.dir)")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""The Spark session. Library functions work in the caller's session and never reconfigure it."""
+"""The Spark session. Library functions work in the caller's session and leave its settings as they were."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -30,6 +30,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
