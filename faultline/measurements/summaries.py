@@ -13,6 +13,7 @@ from faultline.functions.readings import (
     rounded,
     thousandths,
 )
+from faultline.operators.joins import split_join
 from faultline.operators.percentiles import SMALL_GROUP, percentiles_by_blocks, split_by_size
 from faultline.plans.gold import attach_assets
 from faultline.sources.scratch import materialize
@@ -62,13 +63,13 @@ def asset_statistics(logs: DataFrame, relation: DataFrame, small_group: int = SM
 
     percentiles = F.percentile("value", [percent / 100 for percent in PERCENTILES.values()])
     statistics = (
-        values_of(readings.join(of_ordinary_assets, "sensor_code"))
+        values_of(split_join(readings, of_ordinary_assets, "sensor_code"))
         .repartition(*keys)
         .groupBy(keys)
         .agg(*figures, *(percentiles[place].alias(name) for place, name in enumerate(PERCENTILES)))
     )
     if of_busy_assets is not None:
-        values = values_of(materialize(readings.join(of_busy_assets, "sensor_code").drop("sensor_code")))
+        values = values_of(materialize(split_join(readings, of_busy_assets, "sensor_code").drop("sensor_code")))
         by_blocks = percentiles_by_blocks(values.groupBy(*keys, "value").count(), keys, PERCENTILES).drop("n")
         statistics = statistics.unionByName(values.groupBy(keys).agg(*figures).join(by_blocks, keys))
     return statistics.withColumns({name: F.col(name) / 1000 for name in PERCENTILES})

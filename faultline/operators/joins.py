@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 10_000
+MAX_BROADCAST_ROWS = 200_000
+# A key is heavy if it has more rows than this, and more than the average shuffle partition.
+MIN_HEAVY_ROWS = 100_000
 
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +25,36 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*rows.columns, *(name for name in summary.columns if name not in keys))
 
 
+def split_join(rows: DataFrame, other: DataFrame, key: str, history: DataFrame | None = None) -> DataFrame:
+    """An inner join that spreads the heavy keys of ``rows`` over all tasks, however well their rows compress.
+
+    Adaptive execution finds skew by bytes, and so overlooks a flood of identical rows. Here the keys are counted
+    first, unless Spark is going to broadcast ``other`` anyway. Rows of heavy keys are dealt out evenly and meet their
+    slice of ``other`` by broadcast; if even that slice is too large, the plain join remains. A stream cannot be
+    counted ahead, so its heavy keys are those of ``history``.
+    """
+    counted = history if rows.isStreaming else rows
+    if counted is None or _fits_broadcast(other):
+        return rows.join(other, key)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(MIN_HEAVY_ROWS, counted.count() / min(tasks, MAX_LISTED_KEYS))
+    counts = counted.where(F.isnotnull(key)).groupBy(key).count()
+    heavy = [value for value, _ in counts.where(F.col("count") > limit).collect()]
+    is_heavy = F.col(key).isin(heavy)
+    if not heavy or other.where(is_heavy).count() > MAX_BROADCAST_ROWS:
+        return rows.join(other, key)
+    spread = rows.where(is_heavy).repartition(tasks).join(F.broadcast(other.where(is_heavy)), key)
+    return rows.where(~is_heavy).join(other, key).union(spread)
+
+
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose keys occur in a stored batch. For a small batch the others go before any shuffle."""
+    if batch.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def only_listed(rows: DataFrame, listed: DataFrame, key: str, max_keys: int = MAX_LISTED_KEYS) -> DataFrame:
     """The rows whose key occurs in ``listed``.
 
@@ -41,3 +74,9 @@ def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """
     both = candidates.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
     return both.groupBy(candidates.columns).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).drop("seen")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The test that Spark's planner applies: the estimated size against the session's threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

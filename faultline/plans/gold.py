@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import gold_measures, log_date
-from faultline.operators.joins import look_up
+from faultline.operators.joins import look_up, split_join
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
@@ -14,20 +14,26 @@ def build_assets(equipments: DataFrame) -> DataFrame:
     return equipments.select(F.col("equipment_id").alias("asset_id"), "name", "group_name")
 
 
-def build_fact(logs: DataFrame, relation: DataFrame, *carried: str) -> DataFrame:
+def build_fact(logs: DataFrame, relation: DataFrame, *carried: str, history: DataFrame | None = None) -> DataFrame:
     """Pair every log with each relation row of its sensor, keeping the ``carried`` columns of the logs too.
 
-    The relation grows with the fleet, so there is no broadcast hint. Spark broadcasts it while it is below
-    the session's threshold; beyond that, adaptive execution splits the partitions of hot sensors.
+    The relation grows with the fleet. Spark broadcasts it while it is below the session's threshold; beyond that,
+    hot sensors are split off. For a stream of logs, stored logs as ``history`` tell which sensors those are.
     """
-    renamed = logs.withColumnRenamed("sensor_code", "sensor_id")
+    assets = relation.select(F.col("sensor_id").alias("sensor_code"), F.col("equipment_id").alias("asset_id"))
     return (
-        renamed.join(relation.withColumnRenamed("equipment_id", "asset_id"), "sensor_id")
-        .withColumns({**gold_measures(), "log_date": log_date()})
+        split_join(logs, assets, "sensor_code", history)
+        .withColumns({"sensor_id": F.col("sensor_code"), **gold_measures(), "log_date": log_date()})
         .select(*GOLD_FACT.columns, *carried)
     )
 
 
+def sensor_listings(relation: DataFrame) -> DataFrame:
+    """How many ``listings`` the relation has of each ``sensor_id`` on each ``asset_id``, neither being null."""
+    pairs = relation.dropna().groupBy("sensor_id", F.col("equipment_id").alias("asset_id"))
+    return pairs.agg(F.count("*").alias("listings"))
+
+
 def attach_assets(summaries: DataFrame, relation: DataFrame) -> DataFrame:
     """Add ``asset_id`` to rows that summarise a sensor's logs, and rename ``sensor_code`` to ``sensor_id``.
 
@@ -35,12 +41,7 @@ def attach_assets(summaries: DataFrame, relation: DataFrame) -> DataFrame:
     ``listings`` says how often the relation repeats the pair, which is how many facts each log stands for.
     Relation rows without equipment are left out.
     """
-    listings = (
-        relation.dropna()
-        .groupBy("sensor_id", F.col("equipment_id").alias("asset_id"))
-        .agg(F.count("*").alias("listings"))
-    )
-    return look_up(listings, summaries.withColumnRenamed("sensor_code", "sensor_id"), ["sensor_id"])
+    return look_up(sensor_listings(relation), summaries.withColumnRenamed("sensor_code", "sensor_id"), ["sensor_id"])
 
 
 def load_assets(warehouse: Warehouse) -> None:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure
-from faultline.operators.joins import look_up
 from faultline.operators.ordering import count_levels
-from faultline.plans.gold import attach_assets
+from faultline.plans.gold import sensor_listings
 
 TOP_RANKS = 10
 
@@ -30,8 +29,8 @@ def failures_in_fact(fact: DataFrame) -> DataFrame:
 
 def failures_in_silver(logs: DataFrame, relation: DataFrame) -> DataFrame:
     """The same as :func:`failures_in_fact`, without building the fact."""
-    per_sensor = logs.where(is_failure()).groupBy("sensor_code").count()
-    return attach_assets(per_sensor, relation).select(
+    per_sensor = logs.where(is_failure()).groupBy(F.col("sensor_code").alias("sensor_id")).count()
+    return per_sensor.join(sensor_listings(relation), "sensor_id").select(
         "asset_id", "sensor_id", (F.col("count") * F.col("listings")).alias("failures")
     )
 
@@ -40,7 +39,7 @@ def asset_failures(counts: DataFrame, assets: DataFrame) -> DataFrame:
     """``qt_failures`` for each distinct dimension row with a failure."""
     per_asset = counts.groupBy("asset_id").agg(F.sum("failures").alias("failures"))
     entries = assets.groupBy("asset_id", "name", "group_name").agg(F.count("*").alias("entries"))
-    return look_up(entries, per_asset, ["asset_id"]).select(
+    return entries.join(per_asset, "asset_id").select(
         (F.col("failures") * F.col("entries")).alias("qt_failures"), "asset_id", "name", "group_name"
     )
 

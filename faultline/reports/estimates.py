@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import week_start
 from faultline.functions.readings import MEASURES, is_failure, is_placed, log_date, rounded
+from faultline.operators.joins import split_join
+from faultline.sources.scratch import materialize
 from faultline.tables import Table
 
 FAILING_SENSOR_SKETCHES = Table(
@@ -56,9 +58,10 @@ def measurement_quantiles(logs: DataFrame, relation: DataFrame, assets: DataFram
     A log counts once per fact and dimension row. The two small tables are joined first, so the logs join once.
     """
     fractions = [percent / 100 for percent in PERCENT_POINTS]
-    sensor_groups = relation.join(assets, F.col("equipment_id") == F.col("asset_id"))
+    registered = relation.join(assets, F.col("equipment_id") == F.col("asset_id"))
+    sensor_groups = materialize(registered.select(F.col("sensor_id").alias("sensor_code"), "group_name"))
     return (
-        logs.join(sensor_groups, F.col("sensor_code") == F.col("sensor_id"))
+        split_join(logs, sensor_groups, "sensor_code")
         .withColumns({name: rounded(name) for name in MEASURES})
         .unpivot("group_name", list(MEASURES), "measure_name", "value")
         .where(F.isnotnull("value"))

@@ -11,7 +11,7 @@ from faultline.functions.clock import HOUR
 from faultline.measurements import anomalies, expected_sql, outliers, summaries
 from faultline.operators import timeline
 from faultline.operators.components import connected_components
-from faultline.operators.joins import look_up, only_listed
+from faultline.operators.joins import look_up, only_listed, split_join
 from faultline.operators.ordering import with_overall_position, with_position
 from faultline.operators.percentiles import BLOCK_WIDTH, percentiles_by_blocks
 from faultline.sources.dataset import Dataset
@@ -128,3 +128,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     totals = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
     assert len(totals.collect()) == 60_001
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_flood_of_identical_rows_is_joined_by_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(1_001_000, numPartitions=1).selectExpr("if(id < 1000, nullif(id, 5), -7) AS key")
+    other = frame(session, "key bigint, tag string", [(-7, "a"), (-7, "a"), (-7, None), (3, "b"), (None, "c")])
+    tasks = split_join(rows, other, "key").groupBy("key", "tag", F.spark_partition_id()).count().collect()
+    totals = sum((Counter({(key, tag): count}) for key, tag, _, count in tasks), Counter())
+    assert totals == {(-7, "a"): 2_000_000, (-7, None): 1_000_000, (3, "b"): 1}
+    assert max(count for *_, count in tasks) <= 250_000
