@@ -100,7 +100,7 @@ def refresh_summary(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Merge the small files of the fact, day by day."""
+    """Rewrite the fact into files of the target size, day by day."""
     compaction.compact_fact(warehouse)
 
 
@@ -157,8 +157,10 @@ def failures(warehouse: Warehouse, first: datetime.date, last: datetime.date) ->
 
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run Spark SQL over fact_sensor_log and dm_assets."""
-    return star.run_sql(statement, warehouse.read(GOLD_FACT), warehouse.read(GOLD_ASSETS))
+    """Run Spark SQL over the five tables, named with or without their layer: gold.dm_assets or dm_assets."""
+    for name in metastore.register_tables(warehouse):
+        warehouse.spark.table(name).createOrReplaceTempView(name.partition(".")[2])
+    return warehouse.spark.sql(statement)
 
 
 def register_tables(warehouse: Warehouse) -> None:

@@ -9,6 +9,8 @@ from faultline.sources.warehouse import Change, Partition, Warehouse
 from faultline.tables import GOLD_FACT, SILVER_LOGS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Files that hold equal numbers of rows still differ a little in size.
+SIZE_TOLERANCE = 1.1
 LINES_PER_TASK = 5_000_000
 
 
@@ -27,17 +29,18 @@ def append_deliveries(warehouse: Warehouse, lines: DataFrame, relation: DataFram
 
 
 def files_per_day(warehouse: Warehouse) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` for each ``log_date`` of the stored fact."""
-    files = warehouse.list_files(GOLD_FACT)
-    return files.groupBy("log_date").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    """For each ``log_date`` of the stored fact: its ``files``, their ``bytes``, and those of the ``largest``."""
+    days = warehouse.list_files(GOLD_FACT).groupBy("log_date")
+    return days.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
 
 
 def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each day that has twice the files its size calls for, into files of about the target size."""
+    """Bring every day into as many even files as its size calls for: small files are merged, and large ones split."""
 
     def plan() -> Change:
         days = files_per_day(warehouse).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-        files = dict(days.where(F.col("files") >= 2 * F.col("needed")).select("log_date", "needed").collect())
+        in_layout = (F.col("files") == F.col("needed")) & (F.col("largest") <= target_bytes * SIZE_TOLERANCE)
+        files = dict(days.where(~in_layout).select("log_date", "needed").collect())
         row_identity = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         dealt = _deal_out(warehouse.read(GOLD_FACT, files), F.col("log_date"), files, row_identity)
         return Change(dealt, files, arranged=True)

@@ -1,13 +1,14 @@
 """Bring new deliveries into the stored tables without rebuilding them. Every job here is safe to repeat."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.readings import log_date
 from faultline.operators.joins import look_up, unseen_rows
 from faultline.plans.gold import build_fact
 from faultline.sources.scratch import materialize
-from faultline.sources.warehouse import Change, Partition, Warehouse, is_among, partitions_of
+from faultline.sources.warehouse import Change, Partition, Warehouse, came_with, partitions_of
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_LOGS, SILVER_RELATION, Table
 
 LAST_ASSET_UPSERT = Table("quality.last_asset_upsert", GOLD_ASSETS.columns | {"merge_action": "string"})
@@ -15,37 +16,33 @@ LAST_ASSET_UPSERT = Table("quality.last_asset_upsert", GOLD_ASSETS.columns | {"m
 
 def merge_logs(warehouse: Warehouse, new_logs: DataFrame) -> DataFrame:
     """Insert each distinct new log that the silver table lacks. Returns the table, with ``is_new``."""
-    stored = warehouse.read(SILVER_LOGS)
-    stored_files = set(stored.inputFiles())
-    insert_unseen_logs(warehouse, new_logs)
-
-    new_files = set(warehouse.read(SILVER_LOGS).inputFiles()) - stored_files
-    inserted = warehouse.read_files(SILVER_LOGS, new_files)
-    return stored.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
+    merge_id = uuid.uuid4().hex
+    insert_unseen_logs(warehouse, new_logs, merge_id)
+    return warehouse.read(SILVER_LOGS).withColumn("is_new", came_with(merge_id))
 
 
-def insert_unseen_logs(warehouse: Warehouse, new_logs: DataFrame) -> list[Partition]:
+def insert_unseen_logs(warehouse: Warehouse, new_logs: DataFrame, change_id: str | None = None) -> list[Partition]:
     """Append the new logs that equal no stored one, each once. Returns the days of all new logs.
 
-    Only the stored logs of those days are shuffled, and no stored file is rewritten. Rows that a stopped merge
-    has left behind count as stored, so repeating it inserts exactly the rest.
+    Only the stored logs of those days are read, and no stored file is rewritten.
     """
     candidates = materialize(SILVER_LOGS.conform(new_logs))
-    days = partitions_of(candidates.withColumn("log_date", log_date()), GOLD_FACT)
-    stored = warehouse.read(SILVER_LOGS).where(is_among(log_date(), days))
-    warehouse.append(SILVER_LOGS, unseen_rows(candidates, stored))
+    days = partitions_of(candidates, SILVER_LOGS)
+    warehouse.recover(SILVER_LOGS)
+    warehouse.append(SILVER_LOGS, unseen_rows(candidates, warehouse.read(SILVER_LOGS, days)), change_id=change_id)
     return days
 
 
-def reload_days(warehouse: Warehouse, logs: DataFrame, new_logs: DataFrame, relation: DataFrame) -> DataFrame:
+def reload_days(warehouse: Warehouse, new_logs: DataFrame) -> DataFrame:
     """Rebuild the days of the stored fact that the new logs touch. Returns ``new_rows`` per ``log_date``.
 
-    ``logs`` are all silver logs loaded before. A day is rebuilt from both sources, never from the fact
-    itself, so a repeated reload cannot add its rows twice. The files of the other days stay untouched.
+    A day is rebuilt from its stored silver logs and its new ones, never from the fact itself, so a repeated
+    reload cannot add its rows twice. The files of the other days are neither read nor written.
     """
-    new_fact = materialize(build_fact(new_logs, relation))
+    relation = warehouse.read(SILVER_RELATION)
+    new_fact = materialize(build_fact(materialize(new_logs), relation))
     days = partitions_of(new_fact, GOLD_FACT)
-    old_fact = build_fact(logs, relation).where(is_among(F.col("log_date"), days))
+    old_fact = build_fact(warehouse.read(SILVER_LOGS, days), relation)
     warehouse.replace_partitions(GOLD_FACT, old_fact.unionByName(new_fact))
     return new_fact.groupBy("log_date").agg(F.count("*").alias("new_rows"))
 
@@ -55,8 +52,7 @@ def catch_up(warehouse: Warehouse, new_logs: DataFrame) -> None:
 
     The days come from the delivery, not from what the merge inserted, so a repeat completes a stopped run.
     """
-    days = insert_unseen_logs(warehouse, new_logs)
-    logs = warehouse.read(SILVER_LOGS).where(is_among(log_date(), days))
+    logs = warehouse.read(SILVER_LOGS, insert_unseen_logs(warehouse, new_logs))
     warehouse.replace_partitions(GOLD_FACT, build_fact(logs, warehouse.read(SILVER_RELATION)))
 
 

@@ -116,9 +116,9 @@ def silver_log_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload the days of the stored fact that new lines touch, and report every day's totals."""
-    data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    warehouse.replace(GOLD_FACT, gold.build_fact(data.logs, data.relation))
-    reloaded = incremental.reload_days(warehouse, data.logs, silver.parse_log_lines(data.log_lines), data.relation)
+    data = Dataset(spark, sf_dir)
+    warehouse = _with_earlier_loads(data)
+    reloaded = incremental.reload_days(warehouse, silver.parse_log_lines(data.log_lines))
     return _join_days(_day_totals(warehouse.read(GOLD_FACT)), reloaded).select(
         "log_date",
         F.isnotnull("new_rows").alias("reloaded"),
@@ -131,9 +131,8 @@ def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring silver and the fact up to date with the new lines, skipping repeats, and report every day's totals."""
-    data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    fact = gold.build_fact(data.logs, data.relation)
-    warehouse.replace_all({SILVER_LOGS: data.logs, SILVER_RELATION: data.relation, GOLD_FACT: fact})
+    data = Dataset(spark, sf_dir)
+    warehouse = _with_earlier_loads(data)
     incremental.catch_up(warehouse, silver.parse_log_lines(data.log_lines))
     return _day_totals(warehouse.read(GOLD_FACT))
 
@@ -190,6 +189,12 @@ def restored_loads(data: Dataset) -> daily.Loads:
     return daily.all_loads(*side_by_side(data.spark, *restores))
 
 
+def _with_earlier_loads(data: Dataset) -> Warehouse:
+    warehouse, fact = Warehouse.scratch(data.spark), gold.build_fact(data.logs, data.relation)
+    warehouse.replace_all({SILVER_LOGS: data.logs, SILVER_RELATION: data.relation, GOLD_FACT: fact})
+    return warehouse
+
+
 def _run(warehouse: Warehouse, loads: daily.Loads) -> None:
     daily.DailyRun(warehouse, run_id="rehearsal", retry_delay_seconds=0).execute(loads)
 

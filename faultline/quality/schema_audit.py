@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.sources.storage import Storage
 from faultline.tables import Table
 
 
@@ -58,10 +59,16 @@ def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
 
 def _read_as_stored(spark: SparkSession, table: Table, location: str) -> DataFrame:
     """Read with the schema found in the files. Where nothing shows a type, the declared one stands."""
-    declared = spark.read.schema(table.ddl).parquet(location)
-    if table.partition_by and not declared.inputFiles():
+    declared = spark.read.schema(table.ddl).parquet(location).select(*table.columns)
+    if table.partition_by and _has_no_files(spark, location):
         return declared
     rows = spark.read.parquet(location, mergeSchema=True)
+    if table.day_of and Storage(spark, location).count_matches(f"{location}/{table.partition_by}=*"):
+        return rows.drop(table.partition_by)
     if dict(rows.dtypes).get(table.partition_by) == "void":
-        return rows.withColumn(table.partition_by, F.lit(None).cast(table.columns[table.partition_by]))
+        return rows.withColumn(table.partition_by, F.lit(None).cast(table.partition_type))
     return rows
+
+
+def _has_no_files(spark: SparkSession, location: str) -> bool:
+    return spark.read.load(location, format="binaryFile", recursiveFileLookup=True).isEmpty()

@@ -17,10 +17,8 @@ def register_tables(warehouse: Warehouse, tables: Iterable[Table] = WAREHOUSE_TA
         layer_folder = f"{warehouse.root}/{table.layer}"
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer} LOCATION :folder", {"folder": layer_folder})
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({table.ddl}) USING parquet {partitioning} LOCATION :folder",
-            {"folder": warehouse.path(table)},
-        )
+        declaration = f"{table.name} ({table.stored_ddl}) USING parquet {partitioning}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration} LOCATION :folder", {"folder": warehouse.path(table)})
         if table.partition_by:
             spark.sql(f"REPAIR TABLE {table.name} SYNC PARTITIONS")
         spark.catalog.refreshTable(table.name)

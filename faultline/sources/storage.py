@@ -24,6 +24,10 @@ class Storage:
         matches = self._fs.globStatus(self._path(pattern))
         return 0 if matches is None else len(matches)
 
+    def matching_names(self, pattern: str) -> Iterator[str]:
+        """The last parts of the paths that a glob pattern matches, in the order of the paths."""
+        return (match.getPath().getName() for match in self._fs.globStatus(self._path(pattern)) or ())
+
     def check_replaceable(self, folder: str) -> None:
         """Refuse a target that holds anything but the parts of an earlier output, which Spark would wipe out."""
         foreign_entries = self.count_matches(f"{folder}/[^_.]*") - self.count_matches(f"{folder}/part-*")

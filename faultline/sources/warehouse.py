@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ class Change:
 
 def partitions_of(rows: DataFrame, table: Table) -> list[Partition]:
     """The table's partitions that the rows fall into: one value per day, week or shard."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+    return [value for (value,) in rows.select(table.partition()).distinct().collect()]
 
 
 def is_among(column: Column, partitions: Collection[Partition]) -> Column:
@@ -53,6 +52,11 @@ def is_among(column: Column, partitions: Collection[Partition]) -> Column:
     return listed | column.isNull() if None in partitions else listed
 
 
+def came_with(change_id: str) -> Column:
+    """Whether a row that is being read from a table was added by the append with this id."""
+    return F.col("_metadata.file_name").startswith(f"{change_id}.")
+
+
 class Warehouse:
     """Reads and writes tables so that a job which stops midway never leaves wrong rows readable."""
 
@@ -71,31 +75,53 @@ class Warehouse:
         return f"{self.root}/{table.name.replace('.', '/')}"
 
     def is_finished(self, table: Table) -> bool:
-        """Whether Spark has committed the table, as a batch or as a stream, and no change is under way."""
+        """Whether Spark has committed the table, as a batch or as a stream, and no change has got halfway."""
         committed = self.storage.exists(f"{self.path(table)}/_SUCCESS") or self._is_stream_sink(table)
-        return committed and not self.storage.exists(self._pending(table))
+        if not committed or self.storage.exists(self._pending(table)):
+            return False
+        before_replacement = self.storage.read_note(self._replacing(table))
+        return before_replacement is None or before_replacement == self._first_files(table)
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A finished table, or only some of its partitions."""
-        self._require_finished(table)
-        rows = self.spark.read.schema(table.ddl).parquet(self.path(table)).select(*table.columns)
-        return rows if partitions is None else rows.where(is_among(F.col(table.partition_by), partitions))
+        parts = self.read_parts(table, partitions)
+        return table.conform(table.combine(parts)) if table.combine else parts
 
-    def read_files(self, table: Table, uris: Collection[str]) -> DataFrame:
-        """The rows in some data files of an unpartitioned table, named as ``inputFiles`` names them."""
-        return self.spark.read.schema(table.ddl).parquet(*map(unquote, uris))
+    def read_parts(self, table: Table, partitions: Collection[Partition] | Column | None = None) -> DataFrame:
+        """Like :meth:`read`, but the rows just as the files hold them. A condition may choose the partitions."""
+        self._require_finished(table)
+        rows = self.spark.read.schema(table.stored_ddl).parquet(self.path(table))
+        if isinstance(partitions, Column):
+            rows = rows.where(partitions)
+        elif partitions is not None:
+            rows = rows.where(is_among(F.col(table.partition_by), partitions))
+        return rows.select(*table.columns)
 
     def list_files(self, table: Table) -> DataFrame:
         """The data files of a partitioned table, with their partition and ``bytes``. No file is opened."""
         files = self.spark.read.load(self.path(table), format="binaryFile", recursiveFileLookup=True)
         folder = F.regexp_extract("path", f"/{table.partition_by}=([^/]*)/[^/]*$", 1)
-        partition = F.nullif(folder, F.lit(_NULL_PARTITION)).cast(table.columns[table.partition_by])
+        partition = F.nullif(folder, F.lit(_NULL_PARTITION)).cast(table.partition_type)
         return files.select(partition.alias(table.partition_by), "path", F.col("length").alias("bytes"))
 
     def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
-        """Replace a whole table by rows that do not come from it. It is unfinished until that succeeds."""
+        """Replace a whole table by rows that do not come from it. If writing them fails, the old rows stay readable.
+
+        Spark writes the partitions aside, once, and swaps them in when all are complete. A note of the old files
+        shows afterwards whether a stop came before that swap or in the middle of it.
+        """
         self.recover(table)
-        _writer(table, rows, arranged).mode("overwrite").parquet(self.path(table))
+        if not self.is_finished(table) or self._is_stream_sink(table):
+            _writer(table, rows, arranged).mode("overwrite").parquet(self.path(table))
+        elif not table.partition_by:
+            self.change(table, lambda: Change(rows))
+        else:
+            old_files = self._first_files(table)
+            self.storage.write_note(self._replacing(table), old_files)
+            _overwrite_partitions(_writer(table, rows, arranged), self.path(table))
+            left_over = old_files.items() & self._first_files(table).items()
+            self._empty_partitions(table, [folder for folder, _ in left_over])
+        self._close_replacement(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -106,10 +132,14 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
-        """Add rows as new files. A stop may leave only some of them, so the job must be safe to repeat."""
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False, change_id: str | None = None) -> None:
+        """Add rows as new files, all of them or none. With a ``change_id``, that happens only once.
+
+        The files are written aside and then moved in; see :func:`came_with` for telling their rows from the others.
+        """
         self._open_for_update(table)
-        _writer(table, rows, arranged).mode("append").parquet(self.path(table))
+        if not self._is_applied(table, change_id):
+            self._stage_and_apply(table, Change(rows, arranged=arranged), change_id, appends=True)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, by rows that do not come from the table.
@@ -123,7 +153,7 @@ class Warehouse:
         """A writer that adds every row of a stream to the table exactly once, across restarts."""
         if self.storage.exists(self.path(table)) and not self._is_stream_sink(table):
             raise StreamOwnedTable(f"{table.name} was loaded by a batch job; a stream would hide its rows")
-        writer = _spread(table, table.conform(rows)).writeStream.format("parquet")
+        writer = _spread(table, _as_stored(table, rows)).writeStream.format("parquet")
         if table.partition_by:
             writer = writer.partitionBy(table.partition_by)
         return writer.options(path=self.path(table), checkpointLocation=self.stream_checkpoint(table))
@@ -149,11 +179,26 @@ class Warehouse:
         a ``change_id`` happens only once, however often it is asked for.
         """
         self._open_for_update(table)
-        if change_id is not None and self.storage.exists(self._applied(table, change_id)):
-            return
-        change = plan()
-        if table.partition_by and not change.partitions:
-            return
+        if not self._is_applied(table, change_id):
+            change = plan()
+            if change.partitions or not table.partition_by:
+                self._stage_and_apply(table, change, change_id, appends=False)
+
+    def recover(self, table: Table) -> None:
+        """Complete the table's pending change, if there is one. This can be stopped and repeated at will."""
+        if note := self.storage.read_note(self._pending(table)):
+            staged = f"{self._journal(table)}/staged/{note['stage_name']}"
+            if note.get("appends"):
+                self._move_in(table, staged, note["change_id"])
+            else:
+                rows = self.spark.read.schema(table.stored_ddl).parquet(staged)
+                _overwrite_partitions(_writer(table, rows, arranged=True), self.path(table))
+                self._empty_partitions(table, note["emptied"])
+            self.storage.rename(self._pending(table), self._applied(table, note["change_id"]))
+        if self.is_finished(table):
+            self._close_replacement(table)
+
+    def _stage_and_apply(self, table: Table, change: Change, change_id: str | None, appends: bool) -> None:
         with self.storage.staging_folder(f"{self._journal(table)}/staged") as staged:
             _writer(table, change.rows, change.arranged).mode("append").parquet(staged)
             folders = (_partition_folder(table, value) for value in change.partitions)
@@ -161,22 +206,36 @@ class Warehouse:
             note = {
                 "change_id": change_id or stage_name,
                 "stage_name": stage_name,
+                "appends": appends,
                 "emptied": [folder for folder in folders if not self.storage.exists(f"{staged}/{folder}")],
             }
             self.storage.write_note(self._pending(table), note)
             self.recover(table)
 
-    def recover(self, table: Table) -> None:
-        """Complete the table's pending change, if there is one. This can be stopped and repeated at will."""
-        note = self.storage.read_note(self._pending(table))
-        if note is None:
-            return
-        staged = self.spark.read.schema(table.ddl).parquet(f"{self._journal(table)}/staged/{note['stage_name']}")
-        _overwrite_partitions(_writer(table, staged, arranged=True), self.path(table))
-        for folder in note["emptied"]:
-            nothing = staged.drop(table.partition_by).limit(0)
+    def _move_in(self, table: Table, staged: str, change_id: str) -> None:
+        for folder in self._partition_folders(table, staged) if table.partition_by else ["."]:
+            for name in self.storage.matching_names(f"{staged}/{folder}/part-*"):
+                self.storage.rename(f"{staged}/{folder}/{name}", f"{self.path(table)}/{folder}/{change_id}.{name}")
+
+    def _empty_partitions(self, table: Table, folders: Collection[str]) -> None:
+        for folder in folders:
+            nothing = self.spark.createDataFrame([], table.ddl).drop(table.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
-        self.storage.rename(self._pending(table), self._applied(table, note["change_id"]))
+
+    def _partition_folders(self, table: Table, parent: str) -> list[str]:
+        return list(self.storage.matching_names(f"{parent}/{table.partition_by}=*"))
+
+    def _first_files(self, table: Table) -> dict[str, str | None]:
+        """One data file of each partition. Every write names its files anew, so these show what has been replaced."""
+        path, folders = self.path(table), self._partition_folders(table, self.path(table))
+        return {folder: next(self.storage.matching_names(f"{path}/{folder}/*.parquet"), None) for folder in folders}
+
+    def _close_replacement(self, table: Table) -> None:
+        if self.storage.exists(self._replacing(table)):
+            self.storage.rename(self._replacing(table), self._applied(table, f"replacement-{uuid.uuid4().hex}"))
+
+    def _is_applied(self, table: Table, change_id: str | None) -> bool:
+        return change_id is not None and self.storage.exists(self._applied(table, change_id))
 
     def _open_for_update(self, table: Table) -> None:
         if self._is_stream_sink(table):
@@ -197,17 +256,24 @@ class Warehouse:
     def _pending(self, table: Table) -> str:
         return f"{self._journal(table)}/pending.json"
 
+    def _replacing(self, table: Table) -> str:
+        return f"{self._journal(table)}/replacing.json"
+
     def _applied(self, table: Table, change_id: str) -> str:
         return f"{self._journal(table)}/applied/{change_id}.json"
 
 
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    return table.conform(rows).select("*", table.partition()) if table.day_of else table.conform(rows)
+
+
 def _spread(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each partition's rows, so that a small one makes one file and a large one is shared by tasks."""
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
 def _writer(table: Table, rows: DataFrame, arranged: bool) -> DataFrameWriter:
-    rows = table.conform(rows)
+    rows = _as_stored(table, rows)
     writer = (rows if arranged else _spread(table, rows)).write.option("partitionOverwriteMode", "static")
     return writer.partitionBy(table.partition_by) if table.partition_by else writer
 

@@ -39,7 +39,8 @@ SILVER_JOBS: dict[str, LiveJob] = {
 
 def watch_silver_logs(warehouse: Warehouse) -> DataFrame:
     """The silver logs as a stream. The table must only be appended to; a full load would deliver it again."""
-    return watch_files(warehouse.spark, SILVER_LOGS.ddl).parquet(warehouse.path(SILVER_LOGS))
+    logs = watch_files(warehouse.spark, SILVER_LOGS.stored_ddl).parquet(warehouse.path(SILVER_LOGS))
+    return logs.select(*SILVER_LOGS.columns)
 
 
 def run(writer: DataStreamWriter, every_seconds: int | None = None) -> None:

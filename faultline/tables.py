@@ -1,18 +1,26 @@
 """The five tables of the warehouse. Jobs declare their own side tables next to their code."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its ``layer.name``, its column types in order, and its partition column."""
+    """A stored table: its ``layer.name``, its column types in order, and its partition column.
+
+    With ``day_of``, the partition column is the date of that time column, and not itself one of the columns.
+    With ``combine``, the files hold parts that were appended one after the other, and that function turns any
+    collection of parts into rows. Its rows must be valid parts again.
+    """
 
     name: str
     columns: dict[str, str]
     partition_by: str | None = None
+    day_of: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def layer(self) -> str:
@@ -24,6 +32,20 @@ class Table:
         """The schema in the text form that Spark's readers take."""
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        """The schema with the partition column, declared or not."""
+        return f"{self.ddl}, {self.partition_by} date" if self.day_of else self.ddl
+
+    @property
+    def partition_type(self) -> str:
+        """The type of the partition column."""
+        return "date" if self.day_of else self.columns[self.partition_by]
+
+    def partition(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.col(self.day_of or self.partition_by).cast(self.partition_type).alias(self.partition_by)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in the declared order and types."""
         return rows.select(*(F.col(column).cast(data_type) for column, data_type in self.columns.items()))
@@ -38,6 +60,8 @@ SILVER_LOGS = Table(
         "vibration": "double",
         "log_datetime": "timestamp_ntz",
     },
+    partition_by="log_date",
+    day_of="log_datetime",
 )
 
 SILVER_RELATION = Table(

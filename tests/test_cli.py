@@ -11,7 +11,7 @@ from faultline.plans.daily_summary import ASSET_DAYS
 from faultline.queries import QUERIES
 from faultline.sources.warehouse import UnfinishedTable
 from faultline.streaming.sensors import TOP_SENSORS
-from faultline.tables import GOLD_ASSETS, GOLD_FACT
+from faultline.tables import GOLD_ASSETS, GOLD_FACT, WAREHOUSE_TABLES
 from tests.support import assert_rows, log_line, write_files
 
 ENTRIES = [
@@ -64,6 +64,8 @@ def test_from_raw_files_to_answers_exports_and_sql(spark, run, result, raw, tmp_
 
     run("sql", "SELECT max(name) AS last_name FROM fact_sensor_log JOIN dm_assets USING (asset_id)")
     assert "pump" in capsys.readouterr().out
+    every_table = " UNION ALL ".join(f"SELECT count(*) AS n FROM {table.name}" for table in WAREHOUSE_TABLES)
+    assert_rows(result("sql", every_table), [(5,), (3,), (2,), (2,), (4,)])
     run("register-tables")
     assert spark.sql("SELECT * FROM gold.fact_sensor_log JOIN gold.dm_assets USING (asset_id)").count() == 4
 

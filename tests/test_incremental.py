@@ -58,7 +58,7 @@ def test_merging_treats_nulls_nans_and_both_zeros_as_equal(spark, warehouse):
 def test_reloading_twice_equals_a_rebuild_and_spares_other_days(spark, loaded, relation):
     before = data_files(loaded.path(GOLD_FACT))
     for _ in range(2):
-        incremental.reload_days(loaded, silver_logs(spark, OLD_LOGS), silver_logs(spark, NEW_LOGS), relation)
+        incremental.reload_days(loaded, silver_logs(spark, NEW_LOGS))
     assert_rows(loaded.read(GOLD_FACT), gold.build_fact(silver_logs(spark, OLD_LOGS + NEW_LOGS), relation))
     assert untouched_days(before, loaded) == {"log_date=2024-03-04"}
 
@@ -75,6 +75,16 @@ def test_catching_up_completes_a_run_that_stopped_between_silver_and_gold(spark,
     assert untouched_days(before, loaded) == {"log_date=2024-03-04"}
 
 
+@pytest.mark.parametrize("job", [incremental.merge_logs, incremental.reload_days, incremental.catch_up])
+def test_an_increment_reads_no_day_that_it_does_not_touch(spark, loaded, job):
+    untouched = list(Path(loaded.root).rglob("log_date=2024-03-04/*.parquet"))
+    assert len(untouched) == 2
+    for path in untouched:
+        # Corrupted on purpose: opening this file would fail the job.
+        path.write_bytes(b"x" * path.stat().st_size)
+    job(loaded, silver_logs(spark, NEW_LOGS))
+
+
 def test_the_last_entry_wins_an_upsert_and_a_repeat_changes_nothing(spark, warehouse):
     warehouse.replace(GOLD_ASSETS, assets_of(spark, [(1, "a", "g"), (1, "b", "g"), (2, "c", None), (None, "d", "g")]))
     entries = frame(
@@ -115,3 +125,14 @@ def test_a_stopped_compaction_keeps_every_row_and_a_large_day_several_files(spar
     assert_rows(warehouse.read(GOLD_FACT), GOLD_FACT.conform(fact))
     files = Counter(Path(name).parent.name for name in data_files(warehouse.path(GOLD_FACT)))
     assert files.pop("log_date=2024-03-04") == 3 and list(files.values()) == [1, 1]
+
+
+@pytest.mark.parametrize("files_before", [1, 5])
+def test_compaction_splits_an_oversized_file_and_leaves_a_day_in_layout_alone(spark, warehouse, files_before):
+    blank = dict.fromkeys(GOLD_FACT.columns, F.lit(None))
+    filled = {"sensor_id": F.xxhash64("id"), "log_date": F.lit("2024-03-04")}
+    warehouse.replace(GOLD_FACT, spark.range(60_000, numPartitions=files_before).withColumns(blank | filled), True)
+    compaction.compact_fact(warehouse, target_bytes=200_000)
+    files = data_files(warehouse.path(GOLD_FACT))
+    compaction.compact_fact(warehouse, target_bytes=200_000)
+    assert len(files) == 3 and data_files(warehouse.path(GOLD_FACT)) == files

@@ -38,23 +38,48 @@ def test_replacing_drops_old_partitions_even_in_a_session_that_overwrites_dynami
     assert_rows(Warehouse(session, filled.root).store(COUNTS, frame(session, COUNTS.ddl, [(9, MONDAY)])), [(9, MONDAY)])
 
 
-def test_a_table_whose_write_failed_cannot_be_read(spark, filled):
+def failing_rows(spark):
+    return spark.range(4, numPartitions=4).selectExpr("if(id = 3, raise_error('disk full'), id) n", "null day")
+
+
+@pytest.mark.parametrize("table", [COUNTS, Table("gold.unpartitioned", COUNTS.columns)], ids=lambda table: table.name)
+def test_a_failed_replacement_leaves_the_old_rows_to_be_read_and_updated(spark, warehouse, table):
+    warehouse.replace(table, frame(spark, table.ddl, STORED))
     with pytest.raises(Exception, match="disk full"):
-        filled.replace(COUNTS, spark.range(1).selectExpr("raise_error('disk full') n", "null day"), arranged=True)
-    with pytest.raises(UnfinishedTable):
-        filled.read(COUNTS)
+        warehouse.replace(table, failing_rows(spark), arranged=True)
+    assert_rows(warehouse.read(table), STORED)
+    warehouse.append(table, frame(spark, table.ddl, STORED[:1]))
+    assert_rows(warehouse.read(table), STORED + STORED[:1])
+    assert_rows(warehouse.store(table, frame(spark, table.ddl, STORED[1:])), STORED[1:])
 
 
-def test_an_update_does_not_pass_a_half_written_table_off_as_finished(spark, filled):
+def test_a_table_whose_first_write_failed_cannot_be_read(spark, warehouse):
     with pytest.raises(Exception, match="disk full"):
-        filled.replace(COUNTS, spark.range(1).selectExpr("raise_error('disk full') n", "null day"), arranged=True)
+        warehouse.replace(COUNTS, failing_rows(spark), arranged=True)
+    with pytest.raises(UnfinishedTable):
+        warehouse.read(COUNTS)
+
+
+def test_an_update_does_not_pass_a_half_replaced_table_off_as_finished(spark, filled):
     rows = frame(spark, COUNTS.ddl, STORED[:1])
+    with stopped_at(Warehouse, "_empty_partitions"):
+        filled.replace(COUNTS, rows)
     for update in (filled.append, filled.replace_partitions, lambda table, _: filled.ensure(table)):
         with pytest.raises(UnfinishedTable):
             update(COUNTS, rows)
     assert_rows(filled.store(COUNTS, rows), STORED[:1])
 
 
+def test_an_append_that_stops_among_its_files_is_completed_and_happens_once(spark, filled):
+    rows = frame(spark, COUNTS.ddl, STORED)
+    with stopped_at(Storage, "rename", lambda _, target: f"day={TUESDAY}" in target):
+        filled.append(COUNTS, rows, change_id="again")
+    assert not filled.is_finished(COUNTS)
+    for _ in range(2):
+        filled.append(COUNTS, rows, change_id="again")
+    assert_rows(filled.read(COUNTS), STORED * 2)
+
+
 def test_a_change_rewrites_only_its_partitions_and_happens_once(filled):
     tuesday = {name for name in data_files(filled.path(COUNTS)) if str(TUESDAY) in name}
     for _ in range(2):
@@ -101,9 +126,10 @@ def test_scratch_data_lies_in_the_shared_folder_and_leaves_with_its_scope(spark)
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    cluster = mock.Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_without_a_shared_folder_is_an_error(master):
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session)
