@@ -7,6 +7,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # The declared keys of a register entry. The id stays a variant until its JSON type has been checked.
 _ENTRIES = "array<struct<equipment_id: variant, name: string, group_name: string>>"
+_QUOTED_ENTRIES = "array<struct<`:name`: string, `:group_name`: string>>"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -27,7 +28,7 @@ def register_entries(line: Column) -> Column:
     """The entries on one JSON line, as an array of (equipment_id, name, group_name).
 
     An object gives one entry and an array of objects one each; any other line gives a single entry of
-    nulls. The id is null unless it is a JSON integer of 64 bits.
+    nulls. The id is null unless it is a JSON integer of 64 bits. Numbers in names keep their spelling.
     """
     is_object, end_mark = line.rlike(r"^\s*\{"), F.md5(line)
     as_array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
@@ -40,31 +41,44 @@ def register_entries(line: Column) -> Column:
         readable = complete & (~is_object | (F.size(entries) == 1)) & F.forall(entries, F.isnotnull)
         return F.when(readable, entries).otherwise(F.array(F.lit(None)))
 
+    def with_exact_numbers(entries: Column) -> Column:
+        has_number = line.rlike(r'name"\s*:\s*[-\d\[{]')
+        exact = F.when(has_number, F.from_json(_quote_numbers(as_array), _QUOTED_ENTRIES, _STANDARD_JSON))
+        return F.zip_with(entries, F.slice(F.coalesce(exact, F.array()), 1, F.size(entries)), typed)
+
+    def typed(entry: Column, exact: Column) -> Column:
+        def text(key: str) -> Column:
+            return F.when(entry[key].isNotNull(), F.coalesce(_unquoted(exact[f":{key}"]), entry[key])).alias(key)
+
+        return F.struct(_as_id(entry["equipment_id"]).alias("equipment_id"), text("name"), text("group_name"))
+
     parsed = F.from_json(framed, f"array<{_ENTRIES}>", _STANDARD_JSON)
-    return F.transform(
-        F.flatten(F.transform(F.array(parsed), entries_of)),
-        lambda entry: F.struct(
-            _as_id(entry["equipment_id"]).alias("equipment_id"),
-            entry["name"].alias("name"),
-            entry["group_name"].alias("group_name"),
-        ),
-    )
+    return F.flatten(F.transform(F.transform(F.array(parsed), entries_of), with_exact_numbers))
 
 
 def array_objects(document: Column) -> Column:
-    """The objects of a JSON array, each as one line of JSON; null for any other document.
-
-    Spark rewrites numbers through a double when it hands out nested JSON, which can lose digits. To keep
-    them, numbers travel through the parser as strings: ``1.10`` as ``"1.10:"``, and ``"a"`` as ``":a"``.
-    """
-    quoted = F.regexp_replace(document, f'({_NUMBER})|"({_STRING_BODY})"', '"$1:$2"')
-    elements = F.from_json(quoted, "array<string>", _STANDARD_JSON)
+    """The objects of a JSON array, each as one line of JSON; null for any other document."""
+    elements = F.from_json(_quote_numbers(document), "array<string>", _STANDARD_JSON)
     return F.when(
         is_json(document) & F.forall(elements, lambda element: element.startswith("{")),
-        F.transform(
-            elements,
-            lambda element: F.regexp_replace(element, f'"({_NUMBER}):"|("):({_STRING_BODY}")', "$1$2$3"),
-        ),
+        F.transform(elements, _unquoted),
+    )
+
+
+def _quote_numbers(json: Column) -> Column:
+    """Spark rewrites numbers through a double when it hands out JSON text, which can lose digits.
+
+    To keep them, numbers travel through the parser as strings: ``1.10`` as ``"1.10:"``, and ``"a"`` as ``":a"``.
+    """
+    return F.regexp_replace(json, f'({_NUMBER})|"({_STRING_BODY})"', '"$1:$2"')
+
+
+def _unquoted(value: Column) -> Column:
+    """A string, number or nested JSON text that the parser took from the result of :func:`_quote_numbers`."""
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(value.endswith(":"), F.substring_index(value, ":", 1))
+        .otherwise(F.regexp_replace(value, f'"({_NUMBER}):"|("):({_STRING_BODY}")', "$1$2$3"))
     )
 
 

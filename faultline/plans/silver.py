@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions import json_text, log_text
+from faultline.operators.joins import look_up
 from faultline.sources import raw_files
+from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION, Table
 
@@ -51,10 +53,8 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
 def parse_relation_lines(lines: DataFrame) -> DataFrame:
     """The relation in an archived CSV export: the rows that :func:`load_relation` takes from its files."""
     is_header = F.col("line_no") == 1
-    accepted = lines.where(is_header & (F.col("raw_line") == raw_files.RELATION_HEADER)).select("file_name")
-    records = lines.where(~is_header & (F.trim("raw_line") != "")).join(accepted, "file_name", "left_semi")
-    fields = F.from_csv("raw_line", raw_files.RELATION_FIELDS, raw_files.RELATION_DIALECT)
-    return _typed_relation(records.select(fields.alias("fields")).select("fields.*"))
+    accepted = lines.where(is_header & _is_relation_header(F.col("raw_line"))).select("file_name")
+    return _parse_relation_records(lines.where(~is_header).join(accepted, "file_name", "left_semi"))
 
 
 def load_failure_logs(warehouse: Warehouse, folder: str) -> None:
@@ -73,13 +73,23 @@ def load_relation(warehouse: Warehouse, location: str) -> None:
     Fields count by position, so a file with swapped columns would assign the wrong sensors. Files without
     the exact header are therefore left out, and listed in :data:`REFUSED_RELATION_FILES`.
     """
-    headers = raw_files.read_first_lines(warehouse.spark, location)
-    refused = warehouse.store(REFUSED_RELATION_FILES, headers.where(F.col("header") != raw_files.RELATION_HEADER))
-    if example := refused.first():
+    lines = materialize(raw_files.read_placed_lines(warehouse.spark, location))
+    headers = lines.groupBy("file_path").agg(F.min("place").alias("top"), F.min_by("raw_line", "place").alias("header"))
+    accepted = _is_relation_header(F.col("header"))
+    records = look_up(lines, headers.where(accepted), ["file_path"]).where(F.col("place") > F.col("top"))
+    warehouse.replace_all(
+        {REFUSED_RELATION_FILES: headers.where(~accepted), SILVER_RELATION: _parse_relation_records(records)}
+    )
+    if example := warehouse.read(REFUSED_RELATION_FILES).first():
         logger.warning("Refused %s for its header; see %s for all", example.file_path, REFUSED_RELATION_FILES.name)
-    fields = raw_files.read_relation_fields(warehouse.spark, location)
-    warehouse.replace(SILVER_RELATION, _typed_relation(fields.join(refused, "file_path", "left_anti")))
 
 
-def _typed_relation(fields: DataFrame) -> DataFrame:
-    return fields.select(*(log_text.to_integer(F.col(name)).alias(name) for name in SILVER_RELATION.columns))
+def _is_relation_header(line: Column) -> Column:
+    """A byte order mark says how a file is encoded, and is no part of its first line."""
+    return line.isin(raw_files.RELATION_HEADER, f"\ufeff{raw_files.RELATION_HEADER}")
+
+
+def _parse_relation_records(lines: DataFrame) -> DataFrame:
+    fields = F.from_csv("raw_line", raw_files.RELATION_FIELDS, raw_files.RELATION_DIALECT)
+    records = lines.where(F.trim("raw_line") != "").select(F.inline(F.array(fields)))
+    return records.select(*(log_text.to_integer(F.col(name)).alias(name) for name in SILVER_RELATION.columns))

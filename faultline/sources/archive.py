@@ -5,7 +5,7 @@ replayed. Executors write the text, so a restored file is, as always in Spark, a
 take such a folder just as they take a plain file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.joins import look_up
@@ -51,7 +51,7 @@ def restore_files(lines: DataFrame, folder: str, subfolders: tuple[str, ...] = (
     gathered by file again: all lines of ``*.log`` files go to ``ending=.log``, without a shuffle.
     """
     ending = F.url_encode(F.regexp_extract("file_name", r"\.[^.]*\z", 0)).alias("ending")
-    lines.select(*subfolders, ending, "raw_line").write.partitionBy(*subfolders, "ending").text(folder)
+    lines.select(*subfolders, ending, _line_to_write()).write.partitionBy(*subfolders, "ending").text(folder)
     return folder
 
 
@@ -73,8 +73,14 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
         .repartition("file_name", "piece")
         .withColumn("file", F.url_encode("file_name"))
         .sortWithinPartitions("file", "piece", "line_no")
-        .select("file", "piece", "raw_line")
+        .select("file", "piece", _line_to_write())
         .write.partitionBy("file", "piece")
         .text(folder)
     )
     return folder
+
+
+def _line_to_write() -> Column:
+    """A line whose own last character is a CR ends in CRLF, so that the readers give it back unchanged."""
+    line = F.col("raw_line")
+    return F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line).alias("raw_line")

@@ -1,5 +1,6 @@
 """Readers of the files that gateways and plant systems deliver."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,18 +22,24 @@ _LINE = "raw_line string"
 _FOREVER = "36500d"
 
 
+class HiddenLogFiles(RuntimeError):
+    """Log files have names that Spark takes for bookkeeping files and never reads."""
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of a file, folder or glob, as ``raw_line``."""
-    return spark.read.schema(_LINE).text(location)
+    """Every line of a file, folder or glob, as ``raw_line``. A line ends at LF or CRLF; a lone CR is part of it."""
+    return spark.read.schema(_LINE).text(location, lineSep="\n").select(_without_return())
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's ``*.log`` files. The folder must exist, but it may hold none."""
-    pattern = f"{folder}/*{LOG_ENDING}"
-    storage = Storage(spark, folder)
-    if storage.exists(folder) and storage.count_matches(pattern) == 0:
+    _refuse_hidden_logs(spark, folder)
+    try:
+        return read_lines(spark, f"{folder}/*{LOG_ENDING}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not Storage(spark, folder).exists(folder):
+            raise
         return spark.range(0).select(F.lit("").alias("raw_line"))
-    return read_lines(spark, pattern)
 
 
 def watch_files(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -44,8 +51,13 @@ def watch_files(spark: SparkSession, schema: str) -> DataStreamReader:
 
 
 def watch_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``raw_line`` of a folder's ``*.log`` files with its ``landed_at``, as a stream."""
-    return watch_files(spark, _LINE).text(f"{folder}/*{LOG_ENDING}").select("raw_line", landing_time())
+    """Each ``raw_line`` of a folder's ``*.log`` files with its ``landed_at``, as a stream.
+
+    File names are checked as in :func:`read_log_lines` whenever the stream is started.
+    """
+    _refuse_hidden_logs(spark, folder)
+    lines = watch_files(spark, _LINE).text(f"{folder}/*{LOG_ENDING}", lineSep="\n")
+    return lines.select(_without_return(), landing_time())
 
 
 def landing_time() -> Column:
@@ -53,21 +65,11 @@ def landing_time() -> Column:
     return from_micros(F.unix_micros("_metadata.file_modification_time")).alias("landed_at")
 
 
-def read_first_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The ``file_path`` and ``header`` (line 1) of every file."""
-    # One task reads a file's first split from top to bottom, so the ids rise with the line number.
-    opening_lines = (
-        read_lines(spark, location)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "raw_line", F.monotonically_increasing_id().alias("position"))
-    )
-    return opening_lines.groupBy("file_path").agg(F.min_by("raw_line", "position").alias("header"))
-
-
-def read_relation_fields(spark: SparkSession, location: str) -> DataFrame:
-    """The two text fields of each CSV line below the header, with the ``file_path``."""
-    fields = spark.read.schema(RELATION_FIELDS).options(**RELATION_DIALECT).csv(location, header=True)
-    return fields.select("_metadata.file_path", "equipment_id", "sensor_id")
+def read_placed_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``raw_line`` with its ``file_path`` and a ``place`` that rises from line to line. Store it before use."""
+    # One task reads a split from top to bottom, so within it the ids rise with the line number.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return read_lines(spark, location).select("_metadata.file_path", place.alias("place"), "raw_line")
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -79,3 +81,13 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 def file_name_of(file_path: Column) -> Column:
     """The plain name at the end of a path, which Spark reports in URI notation."""
     return F.url_decode(F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _without_return() -> Column:
+    line = F.col("raw_line")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line")
+
+
+def _refuse_hidden_logs(spark: SparkSession, folder: str) -> None:
+    if hidden := list(Storage(spark, folder).matching_names(f"{folder}/{{[_.]*,}}{LOG_ENDING}")):
+        raise HiddenLogFiles(f"rename these files in {folder} so that they start with neither _ nor .: {hidden}")

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,43 @@ def test_a_relation_file_with_swapped_columns_is_refused_whole_and_reported(smal
     assert "swapped.csv" in caplog.text
 
 
+def test_log_files_that_spark_would_skip_are_named_in_an_error(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "logs", dict.fromkeys(["a.log", "_gw.log", ".gw.log", "_SUCCESS"], [log_line()]))
+    for start in (partial(silver.load_failure_logs, warehouse), partial(raw_files.watch_log_lines, spark)):
+        with pytest.raises(raw_files.HiddenLogFiles, match=r"\['.gw.log', '_gw.log'\]"):
+            start(folder)
+
+
+def test_files_archive_and_restored_files_agree_on_carriage_returns(spark, warehouse, tmp_path):
+    lines = [log_line(log_type="A\rB"), log_line(log_type="CRLF") + "\r", "\r", "cut\toff\r\r"]
+    folder = write_files(tmp_path / "logs", {"a.log": lines})
+    kept, expected = archive.archive_files(spark, folder), [("A\rB",), ("CRLF",), ("off\r",)]
+    assert_rows(silver.parse_log_lines(kept, ["log_type"]), expected)
+    for source in (folder, archive.restore_files(kept, str(tmp_path / "restored"))):
+        silver.load_failure_logs(warehouse, source)
+        assert_rows(warehouse.read(SILVER_LOGS).select("log_type"), expected)
+
+
+def test_a_relation_is_the_same_from_its_file_and_from_its_archived_lines(spark, warehouse, tmp_path):
+    lines = [f"\ufeff{HEADER}", "1,2", "\t", "  ", "3,4\r5,6", HEADER]
+    expected = [(1, 2), (3, None), *[(None, None)] * 2]
+    silver.load_relation(warehouse, write_files(tmp_path / "export", {"a.csv": [f"{line}\r" for line in lines]}))
+    assert_rows(warehouse.read(SILVER_RELATION), expected)
+    kept = frame(spark, INPUT_SCHEMAS["relation_csv_lines"], archived("a.csv", lines))
+    assert_rows(silver.parse_relation_lines(kept), expected)
+
+
+def test_numbers_in_place_of_names_keep_their_spelling(warehouse, tmp_path):
+    lines = [
+        '{"equipment_id": 1, "name": 1.10, "group_name": 12345678901234567890.5}',
+        '[{"name": [1e3, {"a": "2.50"}], "group_name": ":7:"}, {"name": true, "group_name": ""}]',
+        '{"name": 1, 2: 3}',
+    ]
+    silver.load_equipments(warehouse, write_files(tmp_path / "register", {"a.json": lines}))
+    expected = [(1, "1.10", "12345678901234567890.5"), (None, '[1e3,{"a":"2.50"}]', ":7:"), (None, "true", "")]
+    assert_rows(warehouse.read(SILVER_EQUIPMENTS), [*expected, (None, None, None)])
+
+
 def test_a_compressed_register_is_read(warehouse, tmp_path):
     path = tmp_path / "equipment.json.gz"
     path.write_bytes(gzip.compress(b'{"equipment_id": 1, "name": "a", "group_name": "g"}\n'))
