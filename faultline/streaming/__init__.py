@@ -1,9 +1,9 @@
 """Tables that follow the logs as they arrive.
 
 Logs come days late, so no job drops a row behind a watermark. Without a watermark Spark's state store could
-never let go of anything; the jobs keep their state in partitioned warehouse tables instead, and a batch
-reads and rewrites only the partitions that it touches. Batching, arrival order and restarts never change
-the final rows.
+never let go of anything; the jobs keep their state in partitioned warehouse tables instead. A batch appends only
+what it changes, as parts that :meth:`faultline.sources.warehouse.Warehouse.read` combines, and now and then the
+parts are combined for good. Batching, arrival order and restarts never change the final rows.
 
 Each job returns a ``DataStreamWriter`` with its checkpoint set: choose a trigger and ``start()`` it, or pass
 it to :func:`faultline.streaming.batches.drain`.

@@ -1,18 +1,19 @@
-"""Live tables about assets: hourly failure counts, burst alerts and incidents, stored by week of log time."""
+"""Live tables about assets: hourly failure counts, burst alerts and incidents, stored by day of log time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.clock import HOUR, from_micros, log_micros, to_micros, week_start
+from faultline.functions.clock import HOUR, from_micros, log_micros, to_micros
 from faultline.functions.readings import is_failure, is_placed
+from faultline.operators.joins import look_up
 from faultline.plans.gold import attach_assets, build_fact
 from faultline.plans.silver import parse_log_lines
 from faultline.reliability.incidents import INCIDENT_GAP, chain_spans, failure_spans
 from faultline.session import side_by_side
 from faultline.sources.scratch import materialize
-from faultline.sources.warehouse import Change, Warehouse, partitions_of
-from faultline.streaming.batches import each_batch, fold_into
+from faultline.sources.warehouse import Warehouse, partitions_of
+from faultline.streaming.batches import each_batch
 from faultline.tables import GOLD_FACT, SILVER_LOGS, Table
 
 LATE_AFTER = 48 * HOUR
@@ -21,48 +22,61 @@ BURST_WINDOW = "10 minutes"
 BURST_SLIDE = "5 minutes"
 BURST_FAILURES = 10
 
+_WINDOW = ["asset_id", "window_start", "window_end"]
+
+
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    hours = parts.groupBy("asset_id", "hour_start")
+    return hours.agg(F.sum("failures").alias("failures"), F.sum("late_failures").alias("late_failures"))
+
+
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(_WINDOW).agg(F.sum("failures").alias("failures"))
+
+
+def _latest_alerts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(_WINDOW).agg(F.max("failures").alias("failures"))
+
+
+def _net_incidents(parts: DataFrame) -> DataFrame:
+    """A superseded incident is withdrawn by a part with the same times and negative failures."""
+    totals = parts.groupBy("asset_id", "started_at", "ended_at").agg(F.sum("failures").alias("failures"))
+    return totals.where(F.col("failures") != 0)
+
+
 HOURLY_FAILURES = Table(
     "live.hourly_failures",
-    {
-        "asset_id": "bigint",
-        "hour_start": "timestamp_ntz",
-        "failures": "bigint",
-        "late_failures": "bigint",
-        "week": "date",
-    },
-    partition_by="week",
+    {"asset_id": "bigint", "hour_start": "timestamp_ntz", "failures": "bigint", "late_failures": "bigint"},
+    partition_by="day",
+    day_of="hour_start",
+    combine=_add_up_hours,
 )
 
 LATE_FAILURES = Table(
     "quality.late_failures",
-    GOLD_FACT.columns | {"landed_at": "timestamp_ntz", "batch_name": "string"},
-    partition_by="batch_name",
+    GOLD_FACT.columns | {"landed_at": "timestamp_ntz"},
+    partition_by="landing_date",
+    day_of="landed_at",
 )
 
 WINDOW_FAILURES = Table(
     "state.window_failures",
-    {
-        "asset_id": "bigint",
-        "window_start": "timestamp_ntz",
-        "window_end": "timestamp_ntz",
-        "failures": "bigint",
-        "week": "date",
-    },
-    partition_by="week",
+    {"asset_id": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "failures": "bigint"},
+    partition_by="day",
+    day_of="window_start",
+    combine=_add_up_windows,
 )
 
-BURST_ALERTS = Table("live.burst_alerts", WINDOW_FAILURES.columns, partition_by="week")
+BURST_ALERTS = Table(
+    "live.burst_alerts", WINDOW_FAILURES.columns, partition_by="day", day_of="window_start", combine=_latest_alerts
+)
 
 INCIDENTS = Table(
     "live.incidents",
-    {
-        "asset_id": "bigint",
-        "started_at": "timestamp_ntz",
-        "ended_at": "timestamp_ntz",
-        "failures": "bigint",
-        "week": "date",
-    },
-    partition_by="week",
+    {"asset_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "failures": "bigint"},
+    partition_by="day",
+    day_of="ended_at",
+    combine=_net_incidents,
 )
 
 
@@ -74,23 +88,15 @@ def keep_hourly_failures(lines: DataFrame, warehouse: Warehouse, relation: DataF
     is_late = to_micros(F.col("landed_at")) - log_micros() > LATE_AFTER
     hour_start = from_micros(log_micros() - F.pmod(log_micros(), F.lit(HOUR)))
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("asset_id", "hour_start", "week").agg(
-            F.sum("failures").alias("failures"), F.sum("late_failures").alias("late_failures")
-        )
-
     def update(batch: DataFrame, batch_name: str) -> None:
-        failures = materialize(build_fact(batch, relation.dropna(), "landed_at"))
-        late = failures.where(is_late).withColumn("batch_name", F.lit(batch_name))
-        new_counts = (
-            failures.groupBy("asset_id", hour_start.alias("hour_start"))
-            .agg(F.count_if(~is_late).alias("failures"), F.count_if(is_late).alias("late_failures"))
-            .withColumn("week", week_start(F.col("hour_start")))
+        failures = build_fact(materialize(batch), relation.dropna(), "landed_at")
+        new_counts = failures.groupBy("asset_id", hour_start.alias("hour_start")).agg(
+            F.count_if(~is_late).alias("failures"), F.count_if(is_late).alias("late_failures")
         )
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace_partitions(LATE_FAILURES, late),
-            lambda: fold_into(warehouse, HOURLY_FAILURES, new_counts, add_up, batch_name),
+            lambda: warehouse.append(LATE_FAILURES, failures.where(is_late), change_id=batch_name),
+            lambda: warehouse.append(HOURLY_FAILURES, new_counts, change_id=batch_name),
         )
 
     failure_logs = parse_log_lines(lines, [*SILVER_LOGS.columns, "landed_at"]).where(is_failure() & is_placed())
@@ -100,13 +106,10 @@ def keep_hourly_failures(lines: DataFrame, warehouse: Warehouse, relation: DataF
 def keep_burst_alerts(logs: DataFrame, warehouse: Warehouse, relation: DataFrame) -> DataStreamWriter:
     """Keep one row in :data:`BURST_ALERTS` for each sliding window in which an asset had a burst of failures.
 
-    Quieter windows are counted as well, because late failures may still lift them over the threshold.
+    Quieter windows are counted as well, because late failures may still lift them over the threshold. A batch adds
+    up only the windows that it has failures in.
     """
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        windows = counts.groupBy("asset_id", "window_start", "window_end").agg(F.sum("failures").alias("failures"))
-        return windows.withColumn("week", week_start(F.col("window_start")))
-
     def update(batch: DataFrame, batch_name: str) -> None:
         per_sensor = batch.groupBy("sensor_code", F.window("log_datetime", BURST_WINDOW, BURST_SLIDE)).count()
         per_fact = attach_assets(per_sensor, relation).select(
@@ -115,9 +118,11 @@ def keep_burst_alerts(logs: DataFrame, warehouse: Warehouse, relation: DataFrame
             F.col("window.end").alias("window_end"),
             (F.col("count") * F.col("listings")).alias("failures"),
         )
-        weeks = fold_into(warehouse, WINDOW_FAILURES, add_up(per_fact), add_up, batch_name)
-        bursts = warehouse.read(WINDOW_FAILURES, weeks).where(F.col("failures") >= BURST_FAILURES)
-        warehouse.replace_partitions(BURST_ALERTS, bursts)
+        new = materialize(_add_up_windows(per_fact))
+        warehouse.append(WINDOW_FAILURES, new, change_id=batch_name)
+        same_days = warehouse.read_parts(WINDOW_FAILURES, partitions_of(new, WINDOW_FAILURES))
+        totals = _add_up_windows(same_days.join(new, _WINDOW, "left_semi"))
+        warehouse.append(BURST_ALERTS, totals.where(F.col("failures") >= BURST_FAILURES), change_id=batch_name)
 
     return each_batch(logs.where(is_failure()), warehouse, [BURST_ALERTS, WINDOW_FAILURES], update)
 
@@ -125,37 +130,27 @@ def keep_burst_alerts(logs: DataFrame, warehouse: Warehouse, relation: DataFrame
 def keep_incidents(logs: DataFrame, warehouse: Warehouse, relation: DataFrame) -> DataStreamWriter:
     """Keep :data:`INCIDENTS` current. A late failure may extend an incident or join two into one.
 
-    An incident is stored in the week of its end. New failures cannot reach incidents that ended before
-    them, so earlier weeks are not even read.
+    An incident is stored under the day of its end. New failures cannot reach incidents that ended before them, so
+    earlier days are not even read. Only the incidents that change are written.
     """
-    end_week = week_start(from_micros(F.col("last_at")))
 
-    def plan(batch: DataFrame) -> Change:
-        new = materialize(chain_spans(failure_spans(batch, relation)).withColumn("week", end_week))
-        weeks = set(partitions_of(new, INCIDENTS))
-        stored = warehouse.read(INCIDENTS).select(
-            "asset_id",
-            to_micros(F.col("started_at")).alias("first_at"),
-            to_micros(F.col("ended_at")).alias("last_at"),
-            "failures",
-            "week",
-        )
+    def as_incidents(spans: DataFrame, sign: int) -> DataFrame:
+        times = {"started_at": from_micros(F.col("first_at")), "ended_at": from_micros(F.col("last_at"))}
+        return INCIDENTS.conform(spans.withColumns(times | {"failures": sign * F.col("failures")}))
+
+    def update(batch: DataFrame, batch_name: str) -> None:
+        new = materialize(chain_spans(failure_spans(batch, relation)))
         reach = new.groupBy("asset_id").agg(
             (F.min("first_at") - INCIDENT_GAP).alias("earliest"), (F.max("last_at") + INCIDENT_GAP).alias("latest")
         )
-        first_week = reach.agg(week_start(from_micros(F.min("earliest")))).first()[0]
-        within_reach = (
-            stored.where(F.col("week") >= first_week)
-            .join(reach, "asset_id")
-            .where((F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest")))
-        )
-        weeks.update(partitions_of(within_reach, INCIDENTS))
-        merged = chain_spans(stored.where(F.col("week").isin(weeks)).unionByName(new)).withColumns(
-            {"started_at": from_micros(F.col("first_at")), "ended_at": from_micros(F.col("last_at")), "week": end_week}
-        )
-        return Change(merged, weeks)
-
-    def update(batch: DataFrame, batch_name: str) -> None:
-        warehouse.change(INCIDENTS, lambda: plan(batch), batch_name)
+        if (first_day := reach.agg(from_micros(F.min("earliest")).cast("date")).first()[0]) is None:
+            return
+        stored = warehouse.read_parts(INCIDENTS, F.col(INCIDENTS.partition_by) >= first_day)
+        first_at, last_at = to_micros(F.col("started_at")), to_micros(F.col("ended_at"))
+        in_reach = (last_at >= F.col("earliest")) & (first_at <= F.col("latest"))
+        old = _net_incidents(look_up(stored, reach, ["asset_id"]).where(in_reach))
+        old = old.select("asset_id", first_at.alias("first_at"), last_at.alias("last_at"), "failures")
+        changes = as_incidents(chain_spans(old.unionByName(new)), sign=1).union(as_incidents(old, sign=-1))
+        warehouse.append(INCIDENTS, _net_incidents(changes), change_id=batch_name)
 
     return each_batch(logs.where(is_failure()), warehouse, [INCIDENTS], update)

@@ -1,14 +1,20 @@
-"""Running streams, and folding their batches into stored tables exactly once."""
+"""Running streams, and keeping the tables that their batches append to in few files."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.sources.scratch import materialize, scratch_scope
-from faultline.sources.warehouse import Change, Partition, Warehouse, partitions_of
+from faultline.sources.scratch import scratch_scope
+from faultline.sources.warehouse import Change, Warehouse
 from faultline.tables import Table
 
+COMPACT_EVERY = 64
+# A partition is compacted when it has this many files of less than this size.
+MANY_FILES = 8
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop. The next start resumes from there."""
@@ -20,23 +26,29 @@ def each_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``update`` with each batch and its name. The first table names the checkpoint.
 
-    After a stop, Spark offers the last batch again under the same name. A batch leaves no scratch files.
+    Names sort in the order of their batches. After a stop, Spark offers the last batch again under the same name.
+    A batch leaves no scratch files.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            update(batch, f"batch-{batch_id}")
+            update(batch, f"batch-{batch_id:010}")
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                for table in tables:
+                    if table.combine:
+                        combine_parts(warehouse, table)
 
     for table in tables:
         warehouse.ensure(table)
     return rows.writeStream.foreachBatch(process).option("checkpointLocation", warehouse.stream_checkpoint(tables[0]))
 
 
-def fold_into(
-    warehouse: Warehouse, table: Table, news: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_name: str
-) -> list[Partition]:
-    """Combine a batch's rows with the stored rows of the same partitions, once. Returns those partitions."""
-    news = materialize(table.conform(news))
-    touched = partitions_of(news, table)
-    warehouse.change(table, lambda: Change(combine(warehouse.read(table, touched).union(news)), touched), batch_name)
-    return touched
+def combine_parts(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite the partitions in which small files have piled up. What readers see does not change."""
+
+    def plan() -> Change:
+        small = warehouse.list_files(table).where(F.col("bytes") < SMALL_FILE_BYTES).groupBy(table.partition_by).count()
+        crowded = [partition for partition, files in small.collect() if files >= MANY_FILES]
+        return Change(warehouse.read(table, crowded), crowded)
+
+    warehouse.change(table, plan)

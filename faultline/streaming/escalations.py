@@ -4,32 +4,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.clock import MINUTE, from_micros, period_of, week_start, whole_seconds
+from faultline.functions.clock import MINUTE, from_micros, period_of, whole_seconds
 from faultline.functions.readings import is_failure, is_warning
+from faultline.operators.joins import narrowed_to
 from faultline.reliability.sensor_events import sensor_moments
 from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Warehouse, partitions_of
-from faultline.streaming.batches import each_batch, fold_into
+from faultline.streaming.batches import each_batch
 from faultline.tables import Table
 
 MAX_LEAD = 30 * MINUTE
 
+
+def _earliest_failures(matches: DataFrame) -> DataFrame:
+    warnings = matches.groupBy("sensor_code", "warned_at")
+    return warnings.agg(F.min("failed_at").alias("failed_at"), F.min("lead_seconds").alias("lead_seconds"))
+
+
+def _merge_moments(parts: DataFrame) -> DataFrame:
+    moments = parts.groupBy("sensor_code", "at", "day")
+    return moments.agg(F.sum("failures").alias("failures"), F.bool_or("warned").alias("warned"))
+
+
 ALARM_MOMENTS = Table(
     "state.alarm_moments",
-    {"sensor_code": "bigint", "at": "bigint", "failures": "bigint", "warned": "boolean", "week": "date"},
-    partition_by="week",
+    {"sensor_code": "bigint", "at": "bigint", "failures": "bigint", "warned": "boolean", "day": "date"},
+    partition_by="day",
+    combine=_merge_moments,
 )
 
 ESCALATIONS = Table(
     "live.warning_escalations",
-    {
-        "sensor_code": "bigint",
-        "warned_at": "timestamp_ntz",
-        "failed_at": "timestamp_ntz",
-        "lead_seconds": "bigint",
-        "week": "date",
-    },
-    partition_by="week",
+    {"sensor_code": "bigint", "warned_at": "timestamp_ntz", "failed_at": "timestamp_ntz", "lead_seconds": "bigint"},
+    partition_by="day",
+    day_of="warned_at",
+    combine=_earliest_failures,
 )
 
 
@@ -41,18 +50,15 @@ def keep_escalations(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, batch_name: str) -> None:
-        new = materialize(sensor_moments(batch).withColumn("week", _week(F.col("at"))))
+        new = materialize(sensor_moments(batch).withColumn("day", _day(F.col("at"))))
         half_hour = period_of(F.col("at"), MAX_LEAD)
-        nearby = (
-            new.select("sensor_code", F.explode(F.sequence(half_hour - 1, half_hour + 1)).alias("half_hour"))
-            .withColumn("week", _week(F.col("half_hour") * MAX_LEAD))
-            .distinct()
-        )
-        stored = warehouse.read(ALARM_MOMENTS, partitions_of(nearby, ALARM_MOMENTS)).withColumn("half_hour", half_hour)
-        known = stored.join(nearby, ["sensor_code", "half_hour"], "left_semi").drop("half_hour")
-        fold_into(warehouse, ESCALATIONS, match_warnings(known.unionByName(new)), _earliest_failures, batch_name)
-        # A batch that is offered again stores its moments twice, which changes no match.
-        warehouse.append(ALARM_MOMENTS, new)
+        nearby = new.select("sensor_code", F.explode(F.sequence(half_hour - 1, half_hour + 1)).alias("half_hour"))
+        days = partitions_of(nearby.withColumn("day", _day(F.col("half_hour") * MAX_LEAD)), ALARM_MOMENTS)
+        stored = narrowed_to(warehouse.read_parts(ALARM_MOMENTS, days), new, ["sensor_code"])
+        known = stored.withColumn("half_hour", half_hour).join(nearby.distinct(), nearby.columns, "left_semi")
+        matches = match_warnings(known.drop("half_hour").unionByName(new))
+        warehouse.append(ESCALATIONS, matches, change_id=batch_name)
+        warehouse.append(ALARM_MOMENTS, new, change_id=batch_name)
 
     alarms = logs.where(is_failure() | is_warning()).select("sensor_code", "log_type", "log_datetime")
     return each_batch(alarms, warehouse, [ESCALATIONS, ALARM_MOMENTS], update)
@@ -81,16 +87,9 @@ def match_warnings(moments: DataFrame) -> DataFrame:
             from_micros(at).alias("warned_at"),
             from_micros(failed).alias("failed_at"),
             whole_seconds(failed - at).alias("lead_seconds"),
-            _week(at).alias("week"),
         )
     )
 
 
-def _earliest_failures(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("sensor_code", "warned_at", "week").agg(
-        F.min("failed_at").alias("failed_at"), F.min("lead_seconds").alias("lead_seconds")
-    )
-
-
-def _week(at: Column) -> Column:
-    return week_start(from_micros(at))
+def _day(at: Column) -> Column:
+    return from_micros(at).cast("date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.readings import is_placed, log_date
-from faultline.operators.joins import unseen_rows
+from faultline.operators.joins import narrowed_to, unseen_rows
 from faultline.plans.gold import build_fact
 from faultline.plans.silver import parse_log_lines
 from faultline.sources.scratch import materialize
@@ -20,9 +20,16 @@ def ingest_logs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return warehouse.append_stream(SILVER_LOGS, parse_log_lines(lines))
 
 
-def feed_fact(logs: DataFrame, warehouse: Warehouse, relation: DataFrame) -> DataStreamWriter:
-    """Append the facts of a stream of silver logs to the day-partitioned fact."""
-    return warehouse.append_stream(GOLD_FACT, build_fact(logs, relation))
+def feed_fact(
+    logs: DataFrame, warehouse: Warehouse, relation: DataFrame, history: DataFrame | None = None
+) -> DataStreamWriter:
+    """Append the facts of a stream of silver logs to the day-partitioned fact.
+
+    The sensors that are hot in ``history``, by default the warehouse's silver logs, are spread over all tasks.
+    """
+    if history is None and warehouse.is_finished(SILVER_LOGS):
+        history = warehouse.read(SILVER_LOGS)
+    return warehouse.append_stream(GOLD_FACT, build_fact(logs, relation, history=history))
 
 
 def pass_unique_logs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -35,7 +42,8 @@ def pass_unique_logs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     def update(batch: DataFrame, _batch_name: str) -> None:
         records = materialize(batch)
-        seen = warehouse.read(UNIQUE_LOGS, partitions_of(records, UNIQUE_LOGS))
+        same_days = warehouse.read(UNIQUE_LOGS, partitions_of(records, UNIQUE_LOGS))
+        seen = narrowed_to(same_days, records, ["sensor_code", "log_datetime"])
         warehouse.append(UNIQUE_LOGS, unseen_rows(records, seen))
 
     identified = parse_log_lines(lines).where(is_placed()).withColumn("log_date", log_date())

@@ -20,7 +20,7 @@ def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed the gold fact from the silver logs as they arrive."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    replay_silver_logs(data, lambda logs: loads.feed_fact(logs, warehouse, data.relation))
+    replay_silver_logs(data, lambda logs: loads.feed_fact(logs, warehouse, data.relation, history=data.logs))
     return warehouse.read(GOLD_FACT)
 
 
@@ -36,7 +36,7 @@ def stream_sensor_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     dimension = build_assets(data.equipments)
     replay_silver_logs(data, lambda logs: sensors.keep_top_sensors(logs, warehouse, data.relation, dimension))
-    return warehouse.read(sensors.TOP_SENSORS).drop("shard")
+    return warehouse.read(sensors.TOP_SENSORS).drop("ranked_in", "shard")
 
 
 def stream_latest_sensor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,25 +50,25 @@ def stream_hourly_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each asset's failures per hour from raw lines, setting aside those over two days late."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     replay_log_lines(data, lambda lines: assets.keep_hourly_failures(lines, warehouse, data.relation))
-    return warehouse.read(assets.HOURLY_FAILURES).drop("week")
+    return warehouse.read(assets.HOURLY_FAILURES)
 
 
 def stream_burst_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raise an alert for every ten minutes in which an asset logs ten failures or more."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     replay_silver_logs(data, lambda logs: assets.keep_burst_alerts(logs, warehouse, data.relation))
-    return warehouse.read(assets.BURST_ALERTS).drop("week")
+    return warehouse.read(assets.BURST_ALERTS)
 
 
 def stream_failure_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each asset's incidents current, extending and joining them as failures arrive."""
     data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
     replay_silver_logs(data, lambda logs: assets.keep_incidents(logs, warehouse, data.relation))
-    return warehouse.read(assets.INCIDENTS).drop("week")
+    return warehouse.read(assets.INCIDENTS)
 
 
 def stream_warning_escalations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report the warnings that turned into a failure within half an hour."""
     warehouse = Warehouse.scratch(spark)
     replay_silver_logs(Dataset(spark, sf_dir), lambda logs: escalations.keep_escalations(logs, warehouse))
-    return warehouse.read(escalations.ESCALATIONS).drop("week")
+    return warehouse.read(escalations.ESCALATIONS)

@@ -5,24 +5,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.readings import MEASURES, is_failure, is_placed, measure
+from faultline.operators.joins import look_up, only_listed
 from faultline.reports.answers import TOP_RANKS, failures_in_silver, rank_sensors
-from faultline.sources.warehouse import Change, Warehouse
-from faultline.streaming.batches import each_batch, fold_into
+from faultline.sources.scratch import materialize
+from faultline.sources.warehouse import Warehouse, partitions_of
+from faultline.streaming.batches import each_batch
 from faultline.tables import GOLD_ASSETS, Table
 
-# A batch rewrites only the shards of its keys. The number must stay the same for the life of a table.
+# Parts are combined shard by shard, so the number must stay the same for the life of a table.
 SHARDS = 8
 
+
+def _add_up_failures(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("asset_id", "sensor_id", "shard").agg(F.sum("failures").alias("failures"))
+
+
+def _latest_rankings(parts: DataFrame) -> DataFrame:
+    """An asset's ranking supersedes all that earlier batches wrote for it."""
+    latest = parts.groupBy("asset_id").agg(F.max("ranked_in").alias("ranked_in"))
+    return look_up(parts, latest, ["asset_id", "ranked_in"], "left_semi")
+
+
+def _merge_states(states: DataFrame) -> DataFrame:
+    def latest(name: str) -> Column:
+        return F.max(F.struct(f"{name}_at", f"last_{name}"))[f"last_{name}"]
+
+    return states.groupBy("sensor_code", "shard").agg(
+        F.max("last_seen").alias("last_seen"),
+        F.max("last_failure").eqNullSafe(F.max("last_seen")).alias("is_failing"),
+        F.max("last_failure").alias("last_failure"),
+        F.sum("failures").alias("failures"),
+        *(latest(name).alias(f"last_{name}") for name in MEASURES),
+        *(F.max(f"{name}_at").alias(f"{name}_at") for name in MEASURES),
+    )
+
+
 SENSOR_FAILURES = Table(
     "state.sensor_failures",
     {"asset_id": "bigint", "sensor_id": "bigint", "failures": "bigint", "shard": "int"},
     partition_by="shard",
+    combine=_add_up_failures,
 )
 
 TOP_SENSORS = Table(
     "live.top_sensors",
-    {"rnk": "bigint", "failures": "bigint", **GOLD_ASSETS.columns, "sensor_id": "bigint", "shard": "int"},
+    {
+        "rnk": "bigint",
+        "failures": "bigint",
+        **GOLD_ASSETS.columns,
+        "sensor_id": "bigint",
+        "ranked_in": "string",
+        "shard": "int",
+    },
     partition_by="shard",
+    combine=_latest_rankings,
 )
 
 SENSOR_STATE = Table(
@@ -40,23 +76,26 @@ SENSOR_STATE = Table(
         "shard": "int",
     },
     partition_by="shard",
+    combine=_merge_states,
 )
 
 
 def keep_top_sensors(
     logs: DataFrame, warehouse: Warehouse, relation: DataFrame, assets: DataFrame, shards: int = SHARDS
 ) -> DataStreamWriter:
-    """Keep :data:`TOP_SENSORS` current. All sensors are counted, since any of them may climb into the top ten."""
-    shard = _shard("asset_id", shards)
+    """Keep :data:`TOP_SENSORS` current. A batch ranks only the assets that it has failures of.
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("asset_id", "sensor_id", "shard").agg(F.sum("failures").alias("failures"))
+    All sensors are counted, since any of them may climb into the top ten.
+    """
+    shard = _shard("asset_id", shards)
 
     def update(batch: DataFrame, batch_name: str) -> None:
-        new_counts = failures_in_silver(batch, relation).withColumn("shard", shard)
-        touched = fold_into(warehouse, SENSOR_FAILURES, new_counts, add_up, batch_name)
-        ranking = rank_sensors(warehouse.read(SENSOR_FAILURES, touched), assets, TOP_RANKS)
-        warehouse.change(TOP_SENSORS, lambda: Change(ranking.withColumn("shard", shard), touched), batch_name)
+        new = materialize(failures_in_silver(batch, relation).withColumn("shard", shard))
+        warehouse.append(SENSOR_FAILURES, new, change_id=batch_name)
+        same_shards = warehouse.read_parts(SENSOR_FAILURES, partitions_of(new, SENSOR_FAILURES))
+        counts = _add_up_failures(only_listed(same_shards, new.select("asset_id").distinct(), "asset_id"))
+        ranking = rank_sensors(counts, assets, TOP_RANKS).withColumns({"ranked_in": F.lit(batch_name), "shard": shard})
+        warehouse.append(TOP_SENSORS, ranking, change_id=batch_name)
 
     return each_batch(logs.where(is_failure()), warehouse, [TOP_SENSORS, SENSOR_FAILURES], update)
 
@@ -75,24 +114,10 @@ def keep_sensor_state(logs: DataFrame, warehouse: Warehouse, shards: int = SHARD
     )
 
     def update(batch: DataFrame, batch_name: str) -> None:
-        fold_into(warehouse, SENSOR_STATE, _merge_states(batch), _merge_states, batch_name)
+        warehouse.append(SENSOR_STATE, _merge_states(batch), change_id=batch_name)
 
     return each_batch(single_log_states, warehouse, [SENSOR_STATE], update)
 
 
-def _merge_states(states: DataFrame) -> DataFrame:
-    def latest(name: str) -> Column:
-        return F.max(F.struct(f"{name}_at", f"last_{name}"))[f"last_{name}"]
-
-    return states.groupBy("sensor_code", "shard").agg(
-        F.max("last_seen").alias("last_seen"),
-        F.max("last_failure").eqNullSafe(F.max("last_seen")).alias("is_failing"),
-        F.max("last_failure").alias("last_failure"),
-        F.sum("failures").alias("failures"),
-        *(latest(name).alias(f"last_{name}") for name in MEASURES),
-        *(F.max(f"{name}_at").alias(f"{name}_at") for name in MEASURES),
-    )
-
-
 def _shard(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards))

@@ -11,13 +11,14 @@ from faultline.plans.gold import build_assets
 from faultline.sources.dataset import INPUT_SCHEMAS, Dataset
 from faultline.sources.storage import Storage
 from faultline.sources.warehouse import StreamOwnedTable
-from faultline.streaming import assets, escalations, expected_sql, live, loads, sensors
+from faultline.streaming import assets, batches, escalations, expected_sql, live, loads, sensors
 from faultline.streaming.batches import drain
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_LOGS, SILVER_RELATION
 from tests.support import (
     arrow_table,
     assert_rows,
     at,
+    data_files,
     failure,
     log_line,
     relation_of,
@@ -68,7 +69,11 @@ def forget_last_commit(warehouse, table):
         ]
     ],
 )
-def test_shuffled_arrival_and_a_batch_offered_twice(spark, warehouse, tmp_path, awkward_data, name, table, sql):
+def test_shuffled_arrival_compaction_and_a_batch_offered_twice(
+    spark, warehouse, tmp_path, monkeypatch, awkward_data, name, table, sql
+):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(batches, "MANY_FILES", 2)
     data = Dataset(spark, awkward_data)
     warehouse.replace_all({SILVER_RELATION: data.relation, GOLD_ASSETS: build_assets(data.equipments)})
     source, schema = (data.log_lines, "log_lines") if name in live.FILE_JOBS else (data.logs, "sensor_logs")
@@ -93,12 +98,12 @@ def test_a_late_failure_joins_two_incidents_of_different_weeks_despite_a_stop(sp
     feed = Feed(spark, tmp_path / "inbox", SILVER_LOGS.ddl, job)
     sunday, between, monday = (at(days=7, minutes=minutes) for minutes in (-40, -10, 20))
     feed.deliver([failure(1, sunday), failure(1, monday)])
-    assert_rows(warehouse.read(assets.INCIDENTS).drop("week"), [(10, sunday, sunday, 1), (10, monday, monday, 1)])
+    assert_rows(warehouse.read(assets.INCIDENTS), [(10, sunday, sunday, 1), (10, monday, monday, 1)])
 
     with stopped_at(Storage, "rename", lambda _, target: "/applied/" in target):
         feed.deliver([failure(1, between)])
     feed.run()
-    assert_rows(warehouse.read(assets.INCIDENTS).drop("week"), [(10, sunday, monday, 3)])
+    assert_rows(warehouse.read(assets.INCIDENTS), [(10, sunday, monday, 3)])
 
 
 def test_a_warning_may_arrive_after_its_failure_and_an_earlier_failure_after_both(spark, warehouse, tmp_path):
@@ -111,6 +116,21 @@ def test_a_warning_may_arrive_after_its_failure_and_an_earlier_failure_after_bot
     assert_rows(warehouse.read(escalations.ESCALATIONS).select("warned_at", "lead_seconds"), [(warned, 600)])
 
 
+@pytest.mark.parametrize("name", ["top-sensors", "sensor-state", "burst-alerts", "incidents", "escalations"])
+def test_a_small_batch_writes_a_few_rows_and_rewrites_nothing(spark, warehouse, tmp_path, name):
+    fleet = range(5000)
+    relation = relation_of(spark, [(sensor, sensor) for sensor in fleet])
+    dimension = relation.selectExpr("equipment_id asset_id", "'a' name", "'g' group_name")
+    warehouse.replace_all({SILVER_RELATION: relation, GOLD_ASSETS: dimension})
+    feed = Feed(spark, tmp_path / "inbox", SILVER_LOGS.ddl, partial(live.SILVER_JOBS[name], warehouse=warehouse))
+    feed.deliver([failure(sensor) for sensor in fleet])
+    before = data_files(warehouse.root)
+    feed.deliver([failure(sensor, at(minutes=1)) for sensor in fleet[:10]])
+    after = data_files(warehouse.root)
+    assert before < after
+    assert sum(pq.read_metadata(Path(warehouse.root, path)).num_rows for path in after - before) <= 20
+
+
 def test_a_batch_job_may_not_add_to_the_table_of_a_stream(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "inbox", "raw_line string", partial(loads.ingest_logs, warehouse=warehouse))
     feed.deliver([(log_line(),)])
