@@ -88,12 +88,18 @@ STUCK_SENSORS = f"""
 SENSOR_LEVEL_SHIFTS = f"""
     WITH normal AS (
         SELECT sensor_code, log_datetime::DATE AS d, temperature AS t
-        FROM {PLACED_LOGS} WHERE temperature IS NOT NULL AND log_type IS DISTINCT FROM 'ERROR')
+        FROM {PLACED_LOGS} WHERE temperature IS NOT NULL AND log_type IS DISTINCT FROM 'ERROR'),
+    lines AS (
+        SELECT sensor_code, greatest(regr_r2(t, epoch(d)), regr_r2(t, day_no)) AS linear
+        FROM (SELECT *, dense_rank() OVER (PARTITION BY sensor_code ORDER BY d) AS day_no FROM normal) GROUP BY 1)
     SELECT sensor_code, shifted_on, count(*) FILTER (d < shifted_on) AS readings_before,
            count(*) FILTER (d >= shifted_on) AS readings_after,
            avg(t) FILTER (d < shifted_on) AS temperature_before, avg(t) FILTER (d >= shifted_on) AS temperature_after,
            1 - (readings_before * var_pop(t) FILTER (d < shifted_on)
                 + readings_after * var_pop(t) FILTER (d >= shifted_on)) / nullif(count(*) * var_pop(t), 0) AS explained
     FROM (SELECT DISTINCT sensor_code, d AS shifted_on FROM normal) JOIN normal USING (sensor_code)
-    GROUP BY 1, 2 HAVING least(readings_before, readings_after) >= 10 AND explained >= 0.4
+    JOIN lines USING (sensor_code)
+    GROUP BY 1, 2, linear
+    HAVING least(readings_before, readings_after) >= 10 AND explained >= 0.4
+       AND 1 - explained < (1 - linear) * exp(-10 / count(*)) - 1e-9
     QUALIFY row_number() OVER (PARTITION BY sensor_code ORDER BY explained DESC, shifted_on) = 1"""

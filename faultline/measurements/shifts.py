@@ -1,6 +1,6 @@
 """Lasting steps in a sensor's normal temperature, as after a swapped probe or a changed operating point."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure, is_placed, log_date, thousandths
@@ -9,6 +9,8 @@ from faultline.operators.ordering import sum_before
 MIN_READINGS_PER_SIDE = 10
 # The step must account for this share of the variance of the sensor's temperatures.
 MIN_EXPLAINED = 0.4
+# Twice the log-likelihood by which the step must beat a straight line; a choice among many dates gains some by luck.
+MIN_ADVANTAGE = 10
 
 
 def level_shifts(logs: DataFrame) -> DataFrame:
@@ -16,6 +18,9 @@ def level_shifts(logs: DataFrame) -> DataFrame:
 
     Every date with a reading is tried as the first of the second level, and the one that leaves the least
     squared error wins; on ties the earliest. Daily sums are enough for that, so the windows see one row per day.
+
+    Steady drift is no shift: the step must fit clearly better than a straight line, both over the dates and over
+    their order, in which a row with a wrong date has no leverage.
     """
     sensor = Window.partitionBy("sensor_code")
     by_day = sensor.orderBy("shifted_on")
@@ -29,20 +34,32 @@ def level_shifts(logs: DataFrame) -> DataFrame:
     )
     all_readings, all_total = F.sum("n").over(sensor), F.sum("total").over(sensor)
     earlier_readings, earlier_total = sum_before("n", by_day), sum_before("total", by_day)
-    splits = days.withColumns(
+
+    def centred(time: Column) -> Column:
+        return time - F.sum(F.col("n") * time.cast("double")).over(sensor) / all_readings
+
+    def explained_by_line(time: Column) -> Column:
+        covariation = F.sum(F.col("n") * time * F.col("off_centre")).over(sensor)
+        return F.try_divide(covariation**2, F.sum(F.col("n") * time * time).over(sensor) * squared_error)
+
+    splits = days.withColumn("day_no", F.row_number().over(by_day)).withColumns(
         {
             "readings_before": earlier_readings,
             "readings_after": all_readings - earlier_readings,
             "before": F.try_divide(earlier_total, earlier_readings),
             "after": (all_total - earlier_total) / (all_readings - earlier_readings),
             "off_centre": F.col("total") / F.col("n") - all_total / all_readings,
+            "date_no": centred(F.unix_date("shifted_on")),
+            "day_no": centred(F.col("day_no")),
         }
     )
     before, after, step = F.col("readings_before"), F.col("readings_after"), F.col("after") - F.col("before")
     squared_error = F.sum(F.col("n") * (F.col("variance") + F.col("off_centre") ** 2)).over(sensor)
+    beats_line = 1 - F.col("explained") < (1 - F.col("linear")) * F.exp(-MIN_ADVANTAGE / (before + after)) - 1e-9
     return (
         splits.withColumn("explained", F.try_divide(step * step * before * after / (before + after), squared_error))
-        .where((F.least(before, after) >= MIN_READINGS_PER_SIDE) & (F.col("explained") >= MIN_EXPLAINED))
+        .withColumn("linear", F.greatest(*(explained_by_line(F.col(time)) for time in ("date_no", "day_no"))))
+        .where((F.least(before, after) >= MIN_READINGS_PER_SIDE) & (F.col("explained") >= MIN_EXPLAINED) & beats_line)
         .withColumn("place", F.row_number().over(sensor.orderBy(F.desc("explained"), "shifted_on")))
         .where(F.col("place") == 1)
         .select(

@@ -43,22 +43,23 @@ REMAINING_USEFUL_LIFE = f"""
         FROM ({SENSOR_TEMPERATURE_DRIFT}) JOIN (SELECT DISTINCT * FROM equipment_sensors) ON sensor_id = sensor_code
         GROUP BY 1),
     records AS (
-        SELECT asset_id, group_name, coalesce(epoch(until - since) / 86400, 0) AS observed_days,
+        SELECT asset_id, group_name, coalesce(observed / 86400, 0) AS observed_days,
+               coalesce(unobserved / 86400, 0) AS unobserved_days,
                coalesce(n, 0) AS incidents, coalesce(drift, 0) AS drift_per_day
         FROM (SELECT asset_id, min(group_name) AS group_name FROM {ASSETS} WHERE asset_id IS NOT NULL GROUP BY 1)
-        LEFT JOIN {OBSERVED_PERIODS} USING (asset_id) LEFT JOIN drifts USING (asset_id)
+        LEFT JOIN (SELECT DISTINCT asset_id, observed, unobserved FROM {OBSERVED_PERIODS}) USING (asset_id)
+        LEFT JOIN drifts USING (asset_id)
         LEFT JOIN (SELECT asset_id, count(*) AS n FROM ({FAILURE_INCIDENTS}) GROUP BY 1) USING (asset_id)),
     wear AS (
         SELECT *, sum(incidents) OVER w / nullif(sum(observed_days) OVER w, 0) AS group_rate,
                (incidents + 14 * group_rate) / (observed_days + 14) AS incidents_per_day,
-               coalesce(1 / nullif(365 * group_rate, 0), 0) AS per_incident,
-               incidents_per_day * per_incident AS by_incidents, drift_per_day / 40 AS by_drift,
-               incidents * per_incident + observed_days * by_drift AS life_used,
+               incidents_per_day / 1000 AS by_incidents, drift_per_day / 40 AS by_drift,
+               incidents / 1000 + observed_days * by_drift AS life_used,
                coalesce(1 + 1 / nullif(sqrt(incidents + 14 * group_rate), 0), 1) ** 1.2816 AS factor
         FROM records WINDOW w AS (PARTITION BY group_name))
     SELECT asset_id, group_name, greatest(1 - life_used, 0) / nullif(by_incidents + by_drift, 0) AS remaining_days,
            greatest(1 - life_used, 0) / nullif(by_incidents * factor + by_drift, 0) AS earliest_days,
            greatest(1 - life_used, 0) / nullif(by_incidents / factor + by_drift, 0) AS latest_days,
            CASE WHEN by_drift > by_incidents THEN 'drift' WHEN by_incidents > 0 THEN 'incidents' END AS main_wear,
-           life_used, observed_days, incidents, incidents_per_day, drift_per_day
+           life_used, observed_days, unobserved_days, incidents, incidents_per_day, drift_per_day
     FROM wear"""

@@ -1,7 +1,5 @@
 """Looking ahead by the day: each asset's risk for tomorrow, and each group's failures for the next week."""
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,7 @@ from faultline.sources.scratch import materialize
 RISK_TEST_DAYS = 14
 HORIZON_DAYS = 7
 
-# A group's level is learned from this many days; a day's weight halves with every so many days of age.
-LEVEL_DAYS = 112
+# A forecast learns from all earlier days. A day's weight halves with every so many days of age.
 LEVEL_HALF_LIFE_DAYS = 28
 
 
@@ -28,7 +25,7 @@ def next_day_risk(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFr
     its warnings of the day before and the day of the week. Nothing logged on a day affects that day's risk.
     """
     test_start = span.start_of_last(RISK_TEST_DAYS)
-    days = materialize(_with_history(_asset_calendar(logs, relation, test_start, span.last)))
+    days = materialize(_with_history(_asset_calendar(logs, relation, span)))
 
     habit = log_odds_of((F.col("failing_days") + 0.5) / (F.col("days") + 2))
     # A short history says little, so the model may trust the habit more as the history grows.
@@ -62,18 +59,16 @@ def group_forecast(logs: DataFrame, relation: DataFrame, assets: DataFrame, span
         .groupBy("group_name", "log_date")
         .agg(F.sum(F.col("failures") * F.col("entries")).alias("failures"))
     )
-    first_day = F.greatest(F.min(day), F.lit(horizon_start - datetime.timedelta(days=LEVEL_DAYS)))
-    groups = failing_days.where(day < horizon_start).groupBy("group_name").agg(first_day.alias("first_day"))
-    days = fill_calendar(failing_days, groups, "group_name", span.last)
+    groups = failing_days.where(day < horizon_start).groupBy("group_name").agg(F.min(day).alias("first_day"))
+    days = fill_calendar(failing_days, groups, "group_name", span, HORIZON_DAYS)
 
     group = Window.partitionBy("group_name")
     observed = F.when(day < horizon_start, F.log1p("failures"))
     weight = F.when(day < horizon_start, F.pow(0.5, F.datediff(F.lit(horizon_start), day) / LEVEL_HALF_LIFE_DAYS))
-    levelled = days.withColumns(
-        {"level": F.sum(observed * weight).over(group) / F.sum(weight).over(group), "weekday": F.weekday(day)}
-    )
+    level = F.zeroifnull(F.try_divide(F.sum(observed * weight).over(group), F.sum(weight).over(group)))
+    levelled = days.withColumns({"level": level, "weekday": F.weekday(day)})
     # One extra observation of no effect damps a weekday that has been seen only a few times.
-    effect = F.zeroifnull(F.sum(observed - F.col("level"))) / (F.count(observed) + 1)
+    effect = F.zeroifnull(F.sum((observed - F.col("level")) * weight) / (F.sum(weight) + 1))
     weekdays = levelled.groupBy("weekday").agg(effect.alias("effect"))
     forecast = F.greatest(F.expm1(F.col("level") + F.col("effect")), F.lit(0.0))
     return (
@@ -83,10 +78,8 @@ def group_forecast(logs: DataFrame, relation: DataFrame, assets: DataFrame, span
     )
 
 
-def _asset_calendar(
-    logs: DataFrame, relation: DataFrame, known_before: datetime.date, last: datetime.date
-) -> DataFrame:
-    """Failures and warnings on every day since an asset's first fact, for the assets known before a date."""
+def _asset_calendar(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFrame:
+    """Failures and warnings on every day since an asset's first fact, for the assets known before the test days."""
     sensor_days = (
         logs.where(is_placed())
         .groupBy("sensor_code", log_date().alias("log_date"))
@@ -98,7 +91,8 @@ def _asset_calendar(
         .agg(F.sum("failures").alias("failures"), F.sum("warnings").alias("warnings"))
     )
     starts = active_days.groupBy("asset_id").agg(F.min("log_date").alias("first_day"))
-    return fill_calendar(active_days, starts.where(F.col("first_day") < known_before), "asset_id", last)
+    known = starts.where(F.col("first_day") < span.start_of_last(RISK_TEST_DAYS))
+    return fill_calendar(active_days, known, "asset_id", span, RISK_TEST_DAYS)
 
 
 def _with_history(days: DataFrame) -> DataFrame:

@@ -17,15 +17,19 @@ def fit_logistic(cases: DataFrame, features: Sequence[Column]) -> Column:
     finite on few cases and fades on many. Without both outcomes there is only a smoothed overall share.
     """
     training = materialize(cases.select(F.array(*features).cast("array<double>").alias("x"), "trials", "hits"))
-    trials, hits = training.agg(F.zeroifnull(F.sum("trials")), F.zeroifnull(F.sum("hits"))).first()
-    if hits in (0, trials):
+    x = F.col("x")
+    varies = F.array(*(F.min(x[place]) < F.max(x[place]) for place in range(len(features))))
+    trials, hits, varying = training.agg(F.zeroifnull(F.sum("trials")), F.zeroifnull(F.sum("hits")), varies).first()
+    # A constant feature tells nothing, and would make the equations singular.
+    places = [place for place, useful in enumerate(varying) if useful]
+    if hits in (0, trials) or not places:
         return F.lit((hits + 1) / (trials + 2))
 
     regression = GeneralizedLinearRegression(family="binomial", weightCol="trials", regParam=1 / trials, tol=1e-3)
-    label = (F.col("hits") / F.col("trials")).alias("label")
-    model = regression.fit(training.select(array_to_vector("x").alias("features"), label, "trials"))
-    log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    vector = array_to_vector(F.array(*(x[place] for place in places))).alias("features")
+    model = regression.fit(training.select(vector, (F.col("hits") / F.col("trials")).alias("label"), "trials"))
+    terms = (float(weight) * features[place] for weight, place in zip(model.coefficients, places, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def log_odds_of(share: Column) -> Column:

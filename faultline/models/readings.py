@@ -5,6 +5,9 @@ only, and gives its verdict on the ones from that date on.
 """
 
 import datetime
+import math
+from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +105,8 @@ def failure_probabilities(readings: DataFrame, test_start: datetime.date) -> Dat
 
     Sensors run at very different levels, so the model sees how far the temperature and the strength of the
     vibration lie from the sensor's own normal ones, and how often the sensor has failed. Training readings
-    are counted on a grid of these three, so the regression's input does not grow with the logs.
+    are counted on a grid of these three, so the regression's input does not grow with the logs. A sensor without
+    normal readings is judged by a second model, which sees how far they lie from those of the whole fleet.
     """
     training, test = _split(readings.where(F.isnotnull("vibration")), test_start)
     signals = {"heat": _fenced(training, "temperature"), "shake": F.log1p(F.abs("vibration"))}
@@ -120,6 +124,8 @@ def failure_probabilities(readings: DataFrame, test_start: datetime.date) -> Dat
     fleet = sensors.agg(
         ((F.sum("failures") + 1) / (F.sum(F.col("failures") + F.col("normals")) + 2)).alias("failure_share"),
         *(F.percentile_approx(f"{name}_spread", 0.5).alias(name) for name in signals),
+        *(F.avg(F.try_divide(f"{name}_total", "normals")).alias(f"{name}_level") for name in signals),
+        *(F.stddev(F.try_divide(f"{name}_total", "normals")).alias(f"{name}_range") for name in signals),
     ).first()
 
     def describe(rows: DataFrame, own_normal: Column, own_failure: Column) -> DataFrame:
@@ -132,14 +138,23 @@ def failure_probabilities(readings: DataFrame, test_start: datetime.date) -> Dat
             columns[name] = F.when(normals > 0, _clamp(spreads, KNOTS[0], KNOTS[-1]))
         return look_up(rows, sensors, _SENSOR, "left").withColumns(columns)
 
-    grid = (
-        describe(training, normal.cast("int"), (~normal).cast("int"))
-        .groupBy(*((F.rint(F.col(name) * 2) / 2).alias(name) for name in ("habit", *signals)))
-        .agg(F.count("*").alias("trials"), F.count_if("is_failure").alias("hits"))
-    )
-    ramps = [_clamp(F.zeroifnull(name), low, high) for name in signals for low, high in zip(KNOTS, KNOTS[1:])]
-    probability = fit_logistic(grid, [F.col("habit"), F.isnull("heat").cast("double"), *ramps])
-    return describe(test, F.lit(0), F.lit(0)).select(*_READING, "is_failure", probability.alias("failure_probability"))
+    def grid(rows: DataFrame, names: list[str]) -> DataFrame:
+        cells = rows.groupBy(*((F.rint(F.col(name) * 2) / 2).alias(name) for name in names))
+        return cells.agg(F.count("*").alias("trials"), F.count_if("is_failure").alias("hits"))
+
+    def among_fleet(name: str) -> Column:
+        spread = math.hypot(fleet[name] or 0.0, fleet[f"{name}_range"] or 0.0) or 1.0
+        return _clamp((F.col(name) - (fleet[f"{name}_level"] or 0.0)) / spread, KNOTS[0], KNOTS[-1])
+
+    def ramps(names: Iterable[str]) -> list[Column]:
+        return [_clamp(F.zeroifnull(name), low, high) for name in names for low, high in pairwise(KNOTS)]
+
+    overall = {f"fleet_{name}": among_fleet(name) for name in signals}
+    with_past = grid(describe(training, normal.cast("int"), (~normal).cast("int")), ["habit", *signals])
+    by_own_past = fit_logistic(with_past, [F.col("habit"), F.isnull("heat").cast("double"), *ramps(signals)])
+    by_fleet = fit_logistic(grid(training.withColumns(overall), list(overall)), ramps(overall))
+    probability = F.when(F.isnull("heat"), by_fleet).otherwise(by_own_past).alias("failure_probability")
+    return describe(test.withColumns(overall), F.lit(0), F.lit(0)).select(*_READING, "is_failure", probability)
 
 
 def vibration_estimates(readings: DataFrame, test_start: datetime.date) -> DataFrame:
@@ -147,7 +162,7 @@ def vibration_estimates(readings: DataFrame, test_start: datetime.date) -> DataF
 
     The estimate is the sensor's mean vibration times a factor for how far it runs above or below its mean
     temperature. The factors are medians over the whole fleet, so a sensor with few readings profits from
-    all others, and spikes do not bend the curve. A new sensor gets the fleet's median level.
+    all others, and spikes do not bend the curve. A new sensor gets the fleet's median vibration at its temperature.
     """
     training, test = _split(readings, test_start)
     training = training.where(F.isnotnull("vibration"))
@@ -159,8 +174,9 @@ def vibration_estimates(readings: DataFrame, test_start: datetime.date) -> DataF
             F.avg(_fenced(training, "vibration")).alias("usual_vibration"),
         )
     )
-    spread, level = sensors.agg(F.percentile_approx("spread", 0.5), F.percentile_approx("usual_vibration", 0.5)).first()
-    # Quarters of the typical spread, at most 201 of them: the curve is small enough to broadcast.
+    typical = [F.percentile_approx(name, 0.5) for name in ("usual_temperature", "spread", "usual_vibration")]
+    centre, spread, level = sensors.agg(*typical).first()
+    # Steps are quarters of the typical spread and bands whole ones, at most 201 of each: few enough to broadcast.
     step = F.rint(_clamp(4 * (temperature - F.col("usual_temperature")) / (spread or 1.0), -100, 100)).cast("int")
     ratio = F.try_divide(F.col("vibration").cast("double"), "usual_vibration")
     trust = F.count(ratio) / (F.count(ratio) + HALF_TRUST_READINGS)
@@ -169,11 +185,17 @@ def vibration_estimates(readings: DataFrame, test_start: datetime.date) -> DataF
         .groupBy(step.alias("step"))
         .agg((1 + trust * (F.percentile_approx(ratio, 0.5, 1000) - 1)).alias("factor"))
     )
-    estimate = F.coalesce(F.col("usual_vibration") * F.col("factor"), "usual_vibration", F.lit(level or 0.0))
+    band = F.rint(_clamp((temperature - (centre or 0.0)) / (spread or 1.0), -100, 100)).cast("int")
+    median = F.percentile_approx(F.col("vibration").cast("double"), 0.5, 1000)
+    trusted = (F.count("*") * median + HALF_TRUST_READINGS * (level or 0.0)) / (F.count("*") + HALF_TRUST_READINGS)
+    fleet_curve = training.groupBy(band.alias("band")).agg(trusted.alias("fleet_vibration"))
+    own_estimate = F.col("usual_vibration") * F.coalesce("factor", F.lit(1.0))
+    estimate = F.coalesce(own_estimate, "fleet_vibration", F.lit(level or 0.0))
     return (
         look_up(test, sensors, _SENSOR, "left")
-        .withColumn("step", step)
+        .withColumns({"step": step, "band": band})
         .join(F.broadcast(curve), "step", "left")
+        .join(F.broadcast(fleet_curve), "band", "left")
         .select(*_READING, estimate.alias("estimated_vibration"))
     )
 

@@ -3,7 +3,7 @@
 The logs hold no overhauls to learn from, so the estimate is one of cumulative damage. An asset is taken to be
 freshly overhauled when it first logs. From then on two kinds of wear use up its life, and their shares add up:
 
-* *incidents*: a whole life is as many incidents as the average asset of its group has in one planned interval.
+* *incidents*: a whole life is a budget of so many incidents, the same in every group.
 * *drift*: a whole life is a move of its sensors' normal temperatures by so many degrees on average. One
   drifting probe among many sound ones therefore matters little.
 """
@@ -19,7 +19,7 @@ from faultline.reliability.incidents import chain_spans, failure_spans
 from faultline.reliability.track_record import observed_periods
 from faultline.sources.scratch import materialize
 
-OVERHAUL_INTERVAL_DAYS = 365
+INCIDENT_BUDGET = 1000
 TOLERATED_DRIFT_DEGREES = 40
 
 # An asset's own record outweighs its group's incident rate after this many days.
@@ -34,7 +34,7 @@ def remaining_life(
     logs: DataFrame,
     relation: DataFrame,
     assets: DataFrame,
-    interval_days: float = OVERHAUL_INTERVAL_DAYS,
+    incident_budget: float = INCIDENT_BUDGET,
     tolerated_drift: float = TOLERATED_DRIFT_DEGREES,
 ) -> DataFrame:
     """One row per registered asset: its ``remaining_days`` at the present pace of wear, and the evidence.
@@ -45,11 +45,9 @@ def remaining_life(
     records = materialize(_asset_records(logs, relation, assets))
     groups = records.groupBy("group").agg(F.try_divide(F.sum("incidents"), F.sum("observed_days")).alias("group_rate"))
 
-    def share_of_life(incidents: Column) -> Column:
-        return F.zeroifnull(F.try_divide(incidents, F.col("group_rate") * interval_days))
-
     evidence = F.col("incidents") + F.col("group_rate") * GROUP_PRIOR_DAYS
-    incident_wear, drift_wear = share_of_life(F.col("incidents_per_day")), F.col("drift_per_day") / tolerated_drift
+    incident_wear = F.zeroifnull("incidents_per_day") / incident_budget
+    drift_wear = F.col("drift_per_day") / tolerated_drift
     uncertainty = F.pow(1 + F.zeroifnull(F.try_divide(F.lit(1), F.sqrt(evidence))), RANGE_ERRORS)
 
     def days_left(wear_per_day: Column) -> Column:
@@ -58,7 +56,7 @@ def remaining_life(
     return (
         look_up(records, groups, ["group"])
         .withColumn("incidents_per_day", evidence / (F.col("observed_days") + GROUP_PRIOR_DAYS))
-        .withColumn("life_used", share_of_life(F.col("incidents")) + drift_wear * F.col("observed_days"))
+        .withColumn("life_used", F.col("incidents") / incident_budget + drift_wear * F.col("observed_days"))
         .select(
             "asset_id",
             "group.group_name",
@@ -68,6 +66,7 @@ def remaining_life(
             F.when(drift_wear > incident_wear, "drift").when(incident_wear > 0, "incidents").alias("main_wear"),
             "life_used",
             "observed_days",
+            "unobserved_days",
             "incidents",
             "incidents_per_day",
             "drift_per_day",
@@ -76,8 +75,8 @@ def remaining_life(
 
 
 def _asset_records(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> DataFrame:
-    """Each registered asset's ``group``, ``observed_days``, ``incidents`` and mean ``drift_per_day``."""
-    observed_days = ((F.col("until") - F.col("since")) / DAY).alias("observed_days")
+    """Each registered asset's ``group``, observed and unobserved days, ``incidents`` and mean ``drift_per_day``."""
+    days = [(F.max(time) / DAY).alias(f"{time}_days") for time in ("observed", "unobserved")]
     incidents = chain_spans(failure_spans(logs, relation)).groupBy("asset_id").agg(F.count("*").alias("incidents"))
 
     explained = F.col("correlation") ** 2
@@ -92,8 +91,8 @@ def _asset_records(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> D
         assets.where(F.isnotnull("asset_id"))
         .groupBy("asset_id")
         .agg(F.struct(F.min("group_name").alias("group_name")).alias("group"))
-        .join(observed_periods(logs, relation).select("asset_id", observed_days), "asset_id", "left")
+        .join(observed_periods(logs, relation).groupBy("asset_id").agg(*days), "asset_id", "left")
         .join(incidents, "asset_id", "left")
         .join(drift, "asset_id", "left")
-        .fillna(0, ["observed_days", "incidents", "drift_per_day"])
+        .fillna(0, ["observed_days", "unobserved_days", "incidents", "drift_per_day"])
     )

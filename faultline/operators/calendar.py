@@ -1,19 +1,23 @@
 """Daily series without gaps."""
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.log_span import LogSpan
+
 
-def fill_calendar(counts: DataFrame, starts: DataFrame, key: str, last: datetime.date) -> DataFrame:
-    """The counts per ``log_date`` of each key in ``starts``, from its ``first_day`` to ``last``; zeros in the gaps.
+def fill_calendar(counts: DataFrame, starts: DataFrame, key: str, span: LogSpan, last_days: int = 1) -> DataFrame:
+    """The counts per ``log_date`` of each key in ``starts``, from its ``first_day`` on; zeros in the gaps.
 
+    The calendar holds the stretches in which the fleet was logging, and in any case the ``last_days`` of the span.
     Calendar and counts meet in an aggregation, not in a join, so a null key is a key like any other.
     """
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "first_day")))
-    calendar = starts.withColumn("offset", offsets).select(
-        key, F.date_add("first_day", "offset").alias("log_date"), F.lit(True).alias("wanted")
+    stretches = (*span.stretches, (span.start_of_last(last_days), span.last))
+    days = F.array_distinct(F.concat(*(F.sequence(*(F.unix_date(F.lit(day)) for day in ends)) for ends in stretches)))
+    calendar = (
+        starts.withColumn("day", F.explode(days))
+        .where(F.col("day") >= F.unix_date("first_day"))
+        .select(key, F.date_from_unix_date("day").alias("log_date"), F.lit(True).alias("wanted"))
     )
     amounts = [name for name in counts.columns if name not in (key, "log_date")]
     return (

@@ -2,27 +2,39 @@
 
 import datetime
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import to_micros
+from faultline.functions.readings import log_date
+
+# Whatever logs nothing for longer than this is not quiet but unobserved. A clock reset to the year 2000 is the
+# usual cause: the years between such a row and the next must not count as years without failures.
+MAX_SILENT_DAYS = 30
 
 _NO_DATE = datetime.date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class LogSpan:
-    """The first and the last log date."""
+    """The first and the last date of each stretch in which the fleet was logging, in order."""
 
-    first: datetime.date
-    last: datetime.date
+    stretches: tuple[tuple[datetime.date, datetime.date], ...]
 
     @classmethod
     def of(cls, logs: DataFrame) -> "LogSpan":
         """Measure the span. Without any dated log it is an arbitrary day, in which no log falls."""
-        first, last = logs.agg(F.min("log_datetime").cast("date"), F.max("log_datetime").cast("date")).first()
-        return cls(first or _NO_DATE, last or _NO_DATE)
+        days = sorted(day for (day,) in logs.select(log_date()).dropna().distinct().collect()) or [_NO_DATE]
+        silences = [pair for pair in pairwise(days) if (pair[1] - pair[0]).days > MAX_SILENT_DAYS]
+        edges = [days[0], *chain(*silences), days[-1]]
+        return cls(tuple(zip(edges[::2], edges[1::2], strict=True)))
+
+    @property
+    def last(self) -> datetime.date:
+        """The last log date."""
+        return self.stretches[-1][1]
 
     def start_of_last(self, days: int) -> datetime.date:
         """The first of so many calendar dates that end with the last one."""

@@ -125,13 +125,17 @@ LOG_VOLUME_DROPS = f"""
     WITH days AS (
         SELECT asset_id, log_date, count(*) AS n
         FROM {fact_of("sensor_logs", _DISTINCT_RELATION)} WHERE log_date IS NOT NULL GROUP BY ALL),
+    logged AS (
+        SELECT d, lead(d) OVER (ORDER BY d) - d AS gap
+        FROM (SELECT DISTINCT log_datetime::DATE AS d FROM sensor_logs WHERE log_datetime IS NOT NULL)),
+    observed AS (SELECT d + unnest(range(if(gap <= 30, gap, 1)))::INT AS log_date FROM logged),
     calendar AS (
-        SELECT asset_id, unnest(generate_series(
-                   min(log_date), (SELECT max(log_datetime)::DATE FROM sensor_logs), INTERVAL 1 DAY))::DATE AS log_date
-        FROM days GROUP BY asset_id)
+        SELECT asset_id, log_date FROM (SELECT asset_id, min(log_date) AS first_day FROM days GROUP BY asset_id)
+        JOIN observed ON log_date >= first_day)
     SELECT *, (median(logs) OVER w)::BIGINT AS usual_logs
     FROM (SELECT asset_id, log_date, coalesce(n, 0) AS logs FROM calendar LEFT JOIN days USING (asset_id, log_date))
-    WINDOW w AS (PARTITION BY asset_id, isodow(log_date) ORDER BY log_date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+    WINDOW w AS (PARTITION BY asset_id, isodow(log_date) ORDER BY log_date
+                 RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
     QUALIFY count(*) OVER w = 3 AND usual_logs >= 10 AND 4 * logs < usual_logs"""
 
 _ASSET_FAILURES = "(SELECT asset_id, count(*) AS n FROM {} WHERE log_type = 'ERROR' GROUP BY asset_id)"

@@ -17,7 +17,7 @@ DROP_SHARE = 0.25
 def volume_drops(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFrame:
     """The days on which an asset logged under a quarter of its median on that weekday in the last three weeks.
 
-    Days without any log count, up to the end of the span. Assets that usually log under ten lines a day vary
+    Days without any log count, within the stretches of the span. Assets that usually log under ten lines a day vary
     too much to be judged. A log counts once per asset, however often the relation lists its sensor there.
     """
     sensor_days = logs.where(is_placed()).groupBy("sensor_code", log_date().alias("log_date")).count()
@@ -26,10 +26,10 @@ def volume_drops(logs: DataFrame, relation: DataFrame, span: LogSpan) -> DataFra
     )
     starts = active_days.groupBy("asset_id").agg(F.min("log_date").alias("first_day"))
     same_weekday = Window.partitionBy("asset_id", F.weekday("log_date"))
-    weeks_before = same_weekday.orderBy("log_date").rowsBetween(-USUAL_WEEKS, -1)
+    weeks_before = same_weekday.orderBy(F.unix_date("log_date")).rangeBetween(-7 * USUAL_WEEKS, -1)
     usual = F.col("usual_logs")
     return (
-        fill_calendar(active_days, starts, "asset_id", span.last)
+        fill_calendar(active_days, starts, "asset_id", span)
         .withColumn("earlier", F.sort_array(F.collect_list("logs").over(weeks_before)))
         .where(F.size("earlier") == USUAL_WEEKS)
         .select("asset_id", "log_date", "logs", F.get("earlier", USUAL_WEEKS // 2).alias("usual_logs"))

@@ -1,18 +1,15 @@
 """Sensors that fail together: on one asset, in the same ten minutes of the clock, at least twice.
 
-Comparing all sensors of a slot would be quadratic when a large asset fails at once, although hardly any of
-them may ever meet again. So each failure of a sensor in a slot is followed up from its cheaper side, as in
-the listing of four-cycles by Chiba and Nishizeki (1985):
+Comparing all sensors of a slot is quadratic when a large asset fails at once. Three things cut that down, and none
+of them ever makes more comparisons than a plain self-join on the slot would:
 
-* *probed*: the slot is small, or has no more sensors than the sensor has slots. The sensor is compared with
-  the others in the slot.
-* *signed*: the slot is crowded. It is combined with the sensor's other crowded slots, of which there are
-  fewer than sensors in it, and only sensors with the same two slots meet. Those belong to the result.
-
-Of the four failures that make two sensors a pair, either one is probed or all are signed, so none is missed.
+* Sensors with the same slots are *twins*, and only the first of them is compared.
+* Of two shared slots, one is not the sensor's most crowded, so no sensor is compared in that one. A single
+  blackout therefore costs nothing.
+* The sensors of any other large slot are cut into tiles, which different tasks compare.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import MINUTE, log_micros, period_of
@@ -23,11 +20,10 @@ from faultline.plans.gold import attach_assets
 from faultline.sources.scratch import materialize
 
 SLOT = 10 * MINUTE
-SMALL_CROWD = 32
 SENSORS_PER_TILE = 128
 
-_PAIR = ["asset_id", "sensor_a", "sensor_b"]
-_SIGNATURE = ["asset_id", "slot", "other_slot"]
+_SLOT = ["asset_id", "slot"]
+_TWINS = ["asset_id", "first"]
 
 
 def failing_slots(logs: DataFrame, relation: DataFrame, length: int = SLOT) -> DataFrame:
@@ -36,82 +32,102 @@ def failing_slots(logs: DataFrame, relation: DataFrame, length: int = SLOT) -> D
     return attach_assets(slots.distinct(), relation).select("asset_id", "sensor_id", "slot")
 
 
-def cofailure_pairs(slots: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFrame:
+def cofailure_pairs(slots: DataFrame, tile_size: int = SENSORS_PER_TILE) -> DataFrame:
     """The pairs with at least two slots in common: their ``shared_slots``, and the Jaccard share of these."""
-    failures = _choose_sides(slots, small_crowd)
-    signed_pairs = _pairs_with_one_signature(_signatures(failures))
-    pairs = _count_shared_slots(_probe(failures).unionByName(signed_pairs), failures)
-    either = F.col("slots_a") + F.col("slots_b") - F.col("shared_slots")
-    return pairs.select(*_PAIR, "shared_slots", (F.col("shared_slots") / either).alias("jaccard"))
+    sensors = _find_twins(slots)
+    attendance = _attendance(sensors)
+    met = _meet(attendance, attendance, tile_size).where("a < b")
+    twins = sensors.where("sensor_id = first and twins > 1").select("asset_id", "first", "first", F.size("shared"))
+    linked = _with_shared_slots(met, sensors).where("shared_slots >= 2").union(twins)
+
+    # A link is first cut into tiles of both sets of twins, and only then joined with their members.
+    sizes = sensors.where("sensor_id = first").select(*_TWINS, _every_tile("twins", tile_size))
+    members = sensors.select(*_TWINS, _own_tile("sensor_id", "twins", tile_size), "sensor_id", "slots")
+    for side in "ab":
+        linked = linked.join(sizes.toDF("asset_id", side, f"tile_{side}"), ["asset_id", side])
+    linked = _spread(linked, linked.columns)
+    for side in "ab":
+        keys = ["asset_id", side, f"tile_{side}"]
+        linked = linked.join(members.toDF(*keys, f"sensor_{side}", f"slots_{side}"), keys)
+    return linked.where("a < b or sensor_a < sensor_b").select(
+        "asset_id",
+        F.least("sensor_a", "sensor_b").alias("sensor_a"),
+        F.greatest("sensor_a", "sensor_b").alias("sensor_b"),
+        "shared_slots",
+        F.expr("shared_slots / (slots_a + slots_b - shared_slots)").alias("jaccard"),
+    )
 
 
-def cofailure_clusters(slots: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFrame:
+def cofailure_clusters(slots: DataFrame, tile_size: int = SENSORS_PER_TILE) -> DataFrame:
     """The sensors that chains of pairs connect, also across assets, with their cluster's id and size.
 
-    Sensors with the same signature are tied to the smallest among them instead of to each other, so the
-    work stays small even where the pairs themselves would be too many to list.
+    In each slot, all are compared with the sensor that has most slots. Those that pair with this anchor are
+    connected through it and need not meet each other, so a crowd that fails together costs one link per sensor.
     """
-    failures = _choose_sides(slots, small_crowd)
-    signatures = _signatures(failures)
-    anchors = signatures.groupBy(*_SIGNATURE).agg(F.min("sensor_id").alias("anchor"), F.count("*").alias("sensors"))
-    ties = look_up(signatures, anchors.where(F.col("sensors") > 1), _SIGNATURE).select("anchor", "sensor_id")
-    links = _count_shared_slots(_probe(failures), failures).select("sensor_a", "sensor_b").union(ties)
-    return connected_components(links.toDF("a", "b")).toDF("sensor_id", "cluster_id", "cluster_size")
-
-
-def _choose_sides(slots: DataFrame, small_crowd: int) -> DataFrame:
-    """The failures that could be part of a pair, with their sensor's ``slots`` and whether they are ``signed``.
-
-    The window holds the slots of one sensor, which the calendar limits to 144 a day.
+    sensors = _find_twins(slots)
+    attendance = _attendance(sensors)
+    to_anchor = attendance.select("asset_id", "first", "anchor").toDF("asset_id", "a", "b")
+    ties = materialize(_with_shared_slots(to_anchor, sensors).where("shared_slots >= 2"))
+    attendance = attendance.join(ties.toDF(*_TWINS, "anchor", "tie"), [*_TWINS, "anchor"], "left")
+    untied = attendance.where("tie is null").drop("tie")
+    met = _meet(untied, attendance, tile_size).where("a < b or tie is not null")
+    links = ties.union(_with_shared_slots(met, sensors).where("shared_slots >= 2")).select("a", "b")
+    clusters = connected_components(links.union(sensors.select("first", "sensor_id")))
+    return clusters.toDF("sensor_id", "cluster_id", "cluster_size")
+
+
+def _find_twins(slots: DataFrame) -> DataFrame:
+    """The sensors that could be part of a pair, with their number of ``slots``, and the ``first`` of their ``twins``.
+
+    ``shared`` lists the slots that a sensor does not have to itself, the most crowded last. The calendar limits
+    them to 144 a day.
     """
-    repeated = slots.withColumn("slots", F.count("*").over(Window.partitionBy("asset_id", "sensor_id"))).where(
-        F.col("slots") > 1
-    )
-    crowds = repeated.groupBy("asset_id", "slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    signed = F.col("crowd") > F.greatest("slots", F.lit(small_crowd))
-    return materialize(look_up(repeated, crowds, ["asset_id", "slot"]).withColumn("signed", signed).drop("crowd"))
-
-
-def _probe(failures: DataFrame) -> DataFrame:
-    """One row for each pair of sensors and slot in which at least one of their two failures is probed."""
-    own, other = F.col("sensor_id"), F.col("other")
-    others = failures.select("asset_id", "slot", own.alias("other"), F.col("signed").alias("other_signed"))
-    return (
-        failures.where(~F.col("signed"))
-        .join(others, ["asset_id", "slot"])
-        .where(F.col("other_signed") | (own < other))
-        .select("asset_id", F.least(own, other), F.greatest(own, other), F.lit(1))
-        .toDF(*_PAIR, "probed_slots")
+    crowds = slots.groupBy(_SLOT).agg(F.count("*").alias("crowd"))
+    in_company = F.when(F.col("crowd") > 1, F.struct("crowd", "slot"))
+    sensors = (
+        look_up(slots, crowds, _SLOT)
+        .groupBy("asset_id", "sensor_id")
+        .agg(F.count("*").alias("slots"), F.sort_array(F.collect_list(in_company))["slot"].alias("shared"))
+        .where(F.size("shared") >= 2)
+        .withColumn("digest", F.sha2(F.col("shared").cast("string"), 256))
     )
+    twins = sensors.groupBy("asset_id", "digest").agg(F.min("sensor_id").alias("first"), F.count("*").alias("twins"))
+    return materialize(look_up(sensors, twins, ["asset_id", "digest"]).drop("digest"))
 
 
-def _signatures(failures: DataFrame) -> DataFrame:
-    """Every two signed slots of a sensor."""
-    signed = failures.where("signed").select("asset_id", "sensor_id", "slot")
-    both = signed.join(signed.withColumnRenamed("slot", "other_slot"), ["asset_id", "sensor_id"])
-    return both.where(F.col("slot") < F.col("other_slot"))
+def _attendance(sensors: DataFrame) -> DataFrame:
+    """Each first twin in each slot where it is compared, with that slot's ``crowd`` and ``anchor``."""
+    compared = F.explode(F.slice("shared", 1, F.size("shared") - 1)).alias("slot")
+    present = sensors.where("sensor_id = first").select(*_TWINS, F.size("shared").alias("reach"), compared)
+    crowds = present.groupBy(_SLOT).agg(F.count("*"), F.max(F.struct("reach", "first"))["first"])
+    return look_up(present, crowds.toDF(*_SLOT, "crowd", "anchor").where("crowd > 1"), _SLOT)
 
 
-def _pairs_with_one_signature(signatures: DataFrame) -> DataFrame:
-    """The sensors that share a signature, in pairs. A large group is cut into tiles for different tasks."""
-    groups = signatures.groupBy(*_SIGNATURE).count().where(F.col("count") > 1)
-    members = look_up(signatures, groups, _SIGNATURE)
-    tiles = F.ceil(F.col("count") / SENSORS_PER_TILE)
-    own_tile, every_tile = F.pmod(F.xxhash64("sensor_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    first = members.select(*_SIGNATURE, F.col("sensor_id").alias("sensor_a"), own_tile.alias("tile"))
-    second = members.select(*_SIGNATURE, F.col("sensor_id").alias("sensor_b"), every_tile.alias("tile"))
-    pairs = first.join(second, [*_SIGNATURE, "tile"]).where(F.col("sensor_a") < F.col("sensor_b"))
-    return pairs.select(*_PAIR, F.lit(0).alias("probed_slots"))
+def _meet(seekers: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
+    """One row for each seeker ``a`` and partner ``b`` in each slot that they attend."""
+    seekers = seekers.select(*_SLOT, F.col("first").alias("a"), _every_tile("crowd", tile_size))
+    partners = partners.withColumns({"b": F.col("first"), "tile": _own_tile("first", "crowd", tile_size)})
+    keys = [*_SLOT, "tile"]
+    return _spread(seekers, keys).join(_spread(partners, keys), keys)
 
 
-def _count_shared_slots(meetings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add up each pair's probed slots and the slots that both have signed; keep the pairs with two or more."""
-    sensors = failures.groupBy("asset_id", "sensor_id", "slots").agg(
-        F.collect_list(F.when(F.col("signed"), F.col("slot")))
-    )
-    pairs = meetings.groupBy(*_PAIR).agg(F.sum("probed_slots").alias("probed_slots"))
+def _with_shared_slots(pairs: DataFrame, sensors: DataFrame) -> DataFrame:
+    pairs = pairs.select("asset_id", "a", "b").distinct()
+    firsts = sensors.where("sensor_id = first").select(*_TWINS, "shared")
     for side in "ab":
-        of_side = sensors.toDF("asset_id", f"sensor_{side}", f"slots_{side}", f"signed_{side}")
-        pairs = pairs.join(of_side, ["asset_id", f"sensor_{side}"])
-    shared = F.col("probed_slots") + F.size(F.array_intersect("signed_a", "signed_b"))
-    return pairs.withColumn("shared_slots", shared).where(F.col("shared_slots") >= 2)
+        pairs = pairs.join(firsts.toDF("asset_id", side, f"shared_{side}"), ["asset_id", side])
+    shared_slots = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
+    return pairs.select("asset_id", "a", "b", shared_slots.alias("shared_slots"))
+
+
+def _own_tile(member: str, members: str, tile_size: int) -> Column:
+    return F.pmod(F.xxhash64(member), F.ceil(F.col(members) / tile_size))
+
+
+def _every_tile(members: str, tile_size: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(members) / tile_size) - 1)).alias("tile")
+
+
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Adaptive execution would merge tasks whose input is small, however many rows they make. A number stops that."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

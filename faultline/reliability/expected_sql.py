@@ -116,8 +116,16 @@ COFAILURE_CLUSTERS = f"""
     FROM (SELECT sensor_id, min(origin) AS cluster_id FROM reached GROUP BY sensor_id)"""
 
 OBSERVED_PERIODS = f"""(
-    SELECT asset_id, min(log_datetime) AS since, {_NOW} AS until
-    FROM {FACT} WHERE asset_id IS NOT NULL AND log_date IS NOT NULL GROUP BY asset_id)"""
+    WITH moments AS (
+        SELECT *, t - lag(t) OVER (PARTITION BY asset_id ORDER BY t) > INTERVAL 30 DAY AS after_silence
+        FROM (SELECT DISTINCT asset_id, log_datetime AS t FROM {FACT}) WHERE asset_id IS NOT NULL AND t IS NOT NULL),
+    periods AS (
+        SELECT asset_id, min(t) AS since, if({_NOW} - max(t) > INTERVAL 30 DAY, max(t), {_NOW}) AS until
+        FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY asset_id ORDER BY t) AS no FROM moments)
+        GROUP BY asset_id, no)
+    SELECT *, sum(epoch(until - since)) OVER (w ORDER BY since) - epoch(until - since) AS earlier,
+           sum(epoch(until - since)) OVER w AS observed, epoch({_NOW} - min(since) OVER w) - observed AS unobserved
+    FROM periods WINDOW w AS (PARTITION BY asset_id))"""
 
 WEEKLY_ASSET_AVAILABILITY = f"""
     WITH weeks AS (
@@ -126,36 +134,43 @@ WEEKLY_ASSET_AVAILABILITY = f"""
               FROM {OBSERVED_PERIODS}))
     SELECT w.asset_id, monday::DATE AS week_start, count(*) FILTER (started_at >= monday) AS incidents,
            any_value(epoch(least(until, next_monday) - greatest(since, monday))) AS observed_seconds,
+           604800 - observed_seconds AS unobserved_seconds,
            coalesce(sum(epoch(least(ended_at, next_monday) - greatest(started_at, monday)))
                     FILTER (started_at IS NOT NULL), 0) AS down_seconds,
            1 - down_seconds / nullif(observed_seconds, 0) AS availability
     FROM weeks w LEFT JOIN ({FAILURE_INCIDENTS}) i
          ON i.asset_id = w.asset_id AND started_at < next_monday AND ended_at >= monday
-    GROUP BY w.asset_id, monday"""
+    GROUP BY w.asset_id, monday HAVING observed_seconds > 0 OR incidents > 0"""
 
 ASSET_INCIDENT_TREND = f"""
-    SELECT asset_id, length / 86400 AS observed_days, count(*) AS incidents,
-           (avg(age) - length / 2) / (length / sqrt(12 * incidents)) AS laplace_score,
-           incidents / sum(ln(length / age)) AS growth_exponent,
+    SELECT asset_id, observed / 86400 AS observed_days, unobserved / 86400 AS unobserved_days, count(*) AS incidents,
+           (avg(age) - observed / 2) / (observed / sqrt(12 * incidents)) AS laplace_score,
+           incidents / sum(ln(observed / age)) AS growth_exponent,
            CASE WHEN laplace_score > 1.96 THEN 'worsening' WHEN laplace_score < -1.96 THEN 'improving'
                 ELSE 'steady' END AS trend
-    FROM (SELECT asset_id, epoch(started_at - since) AS age, epoch(until - since) AS length
+    FROM (SELECT *, earlier + epoch(started_at - since) AS age
           FROM ({FAILURE_INCIDENTS}) JOIN {OBSERVED_PERIODS} USING (asset_id))
-    WHERE age > 0 GROUP BY asset_id, length HAVING incidents >= 5"""
+    WHERE started_at > since AND started_at <= until GROUP BY asset_id, observed, unobserved HAVING incidents >= 5"""
+
+_WARNING_TALLIES = f"""
+    WITH periods AS {OBSERVED_PERIODS},
+    warned AS (SELECT DISTINCT asset_id, log_datetime AS t FROM {FACT} WHERE log_type = 'WARNING' AND t IS NOT NULL),
+    onsets AS (
+        SELECT asset_id, started_at, epoch(started_at - greatest(
+                   started_at - INTERVAL 1 HOUR, since, lag(started_at) OVER (PARTITION BY asset_id ORDER BY started_at)
+               )) AS lead_up
+        FROM ({FAILURE_INCIDENTS}) JOIN periods USING (asset_id) WHERE started_at BETWEEN since AND until),
+    hits AS (FROM warned JOIN onsets USING (asset_id) WHERE started_at > t AND started_at <= t + INTERVAL 1 HOUR)
+    SELECT group_name, sum(observed) / 3600 AS observed_hours,
+           sum((SELECT count(*) FROM warned WHERE asset_id = a.asset_id))::BIGINT AS warnings,
+           sum((SELECT count(*) FROM onsets WHERE asset_id = a.asset_id))::BIGINT AS incidents,
+           coalesce(sum((SELECT sum(lead_up) FROM onsets WHERE asset_id = a.asset_id)), 0) / 3600 AS lead_up_hours,
+           sum((SELECT count(DISTINCT t) FROM hits WHERE asset_id = a.asset_id))::BIGINT AS true_warnings,
+           sum((SELECT count(DISTINCT started_at) FROM hits WHERE asset_id = a.asset_id))::BIGINT AS foretold_incidents
+    FROM (SELECT DISTINCT asset_id, group_name, observed FROM {ASSETS} JOIN periods USING (asset_id)) a
+    GROUP BY group_name"""
 
 GROUP_WARNING_EFFECTIVENESS = f"""
-    WITH hours AS (
-        SELECT asset_id, unnest(generate_series(date_trunc('hour', since), until, INTERVAL 1 HOUR)) AS clock
-        FROM {OBSERVED_PERIODS}),
-    warned AS (
-        SELECT DISTINCT asset_id, date_trunc('hour', log_datetime) AS clock FROM {FACT} WHERE log_type = 'WARNING'),
-    onsets AS (SELECT DISTINCT asset_id, date_trunc('hour', started_at) AS clock FROM ({FAILURE_INCIDENTS}))
-    SELECT group_name, count(*) AS observed_hours, count(w.clock) AS warned_hours, count(o.clock) AS incident_hours,
-           count(p.clock) AS foretold_hours, foretold_hours / nullif(warned_hours, 0) AS "precision",
-           foretold_hours / nullif(incident_hours, 0) AS recall,
-           "precision" / nullif(incident_hours / observed_hours, 0) AS lift
-    FROM hours h JOIN (SELECT DISTINCT asset_id, group_name FROM {ASSETS}) g ON g.asset_id = h.asset_id
-    LEFT JOIN warned w ON w.asset_id = h.asset_id AND w.clock = h.clock
-    LEFT JOIN onsets o ON o.asset_id = h.asset_id AND o.clock = h.clock
-    LEFT JOIN warned p ON p.asset_id = o.asset_id AND p.clock = o.clock - INTERVAL 1 HOUR
-    GROUP BY group_name"""
+    SELECT *, true_warnings / nullif(warnings, 0) AS "precision", foretold_incidents / nullif(incidents, 0) AS recall,
+           "precision" * observed_hours / nullif(lead_up_hours, 0) AS lift
+    FROM ({_WARNING_TALLIES})"""

@@ -5,6 +5,9 @@ to how often each did. Where many sensors fail in both of two minutes, the score
 and handed on from there, so the links never outnumber the failures by more than a small factor.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -40,16 +43,31 @@ def origin_scores(logs: DataFrame, relation: DataFrame, pool_above: int = POOL_A
 
     # A score is what the sensor received plus an even share of everything that was not handed on.
     received, even_share = sensors.limit(0).withColumn("received", F.lit(0.0)), 1 / population
-    for _ in range(ITERATIONS):
-        gifts = _with_score(links, received, even_share).select("leader", F.expr("score * share AS gift"))
-        if pool_followers is not None:
-            gifts = gifts.unionByName(_pooled_gifts(_with_score(pool_followers, received, even_share), pool_leaders))
-        totals, overall = gifts.groupBy("leader").agg(DAMPING * F.sum("gift")), Observation()
-        received = materialize(totals.toDF("sensor_id", "received").observe(overall, F.sum("received").alias("sum")))
-        even_share = (1 - (overall.get.get("sum") or 0.0)) / population
+    with _kept_by_sensor(links) as links:
+        for _ in range(ITERATIONS):
+            gifts = _with_score(links, received, even_share).select("leader", F.expr("score * share AS gift"))
+            if pool_followers is not None:
+                givers = _with_score(pool_followers, received, even_share)
+                gifts = gifts.unionByName(_pooled_gifts(givers, pool_leaders))
+            totals, overall = gifts.groupBy("leader").agg(DAMPING * F.sum("gift")), Observation()
+            totals = totals.toDF("sensor_id", "received").observe(overall, F.sum("received").alias("sum"))
+            received = materialize(totals)
+            even_share = (1 - (overall.get.get("sum") or 0.0)) / population
     return _with_score(sensors, received, even_share).select("sensor_id", "score")
 
 
+@contextmanager
+def _kept_by_sensor(links: DataFrame) -> Iterator[DataFrame]:
+    """The stored links, shuffled and sorted once, so that only scores move. A lost part is rebuilt from the table."""
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = links.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id").persist()
+    try:
+        arranged.count()
+        yield arranged
+    finally:
+        arranged.unpersist()
+
+
 def _roles(minutes: DataFrame, pool_above: int) -> DataFrame:
     """For each step from a failing minute to a failing next one: which sensor ``leads``, which ``follows``."""
     roles = (

@@ -1,13 +1,19 @@
-"""An asset's record from its first log to the latest log of all: availability, trend, and worth of warnings."""
+"""An asset's record over the time in which it was logging: availability, trend, and worth of warnings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, HOUR, SECOND, WEEK, from_micros, log_micros, period_of, to_micros, week_start
 from faultline.functions.readings import is_placed, is_warning
-from faultline.operators.log_span import latest_log_time
+from faultline.operators.log_span import MAX_SILENT_DAYS, latest_log_time
+from faultline.operators.ordering import sum_before
+from faultline.operators.timeline import with_run_start
 from faultline.plans.gold import attach_assets
 from faultline.reliability.incidents import chain_spans, failure_spans
+from faultline.sources.scratch import materialize
+
+MAX_SILENCE = MAX_SILENT_DAYS * DAY
+NOTICE = HOUR
 
 MIN_TREND_INCIDENTS = 5
 # Under a constant incident rate, the Laplace score lies beyond this in one of twenty assets.
@@ -15,18 +21,39 @@ TREND_SCORE = 1.96
 
 
 def observed_periods(logs: DataFrame, relation: DataFrame) -> DataFrame:
-    """Per asset with a dated log: the time of its first (``since``) and of the fleet's latest (``until``)."""
-    per_sensor = logs.where(is_placed()).groupBy("sensor_code").agg(F.min("log_datetime").alias("first_logged"))
+    """The periods (``since``, ``until``) in which each asset logged, with no silence longer than thirty days.
+
+    The last runs on to the fleet's latest log if that is as near. Each has the observed time ``before`` it,
+    and the asset's total ``observed`` and ``unobserved`` time from its first log to the fleet's latest.
+    """
+    at, since, until, now = log_micros(), F.col("since"), F.col("until"), F.col("now")
+    per_sensor = logs.where(is_placed()).groupBy("sensor_code", period_of(at, MAX_SILENCE).alias("period"))
+    spans = (
+        attach_assets(per_sensor.agg(F.min(at).alias("first_at"), F.max(at).alias("last_at")), relation)
+        .groupBy("asset_id", "period")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    )
+    asset = Window.partitionBy("asset_id")
+    observed = F.sum(until - since).over(asset)
     return (
-        attach_assets(per_sensor, relation)
-        .groupBy("asset_id")
-        .agg(to_micros(F.min("first_logged")).alias("since"))
-        .withColumn("until", latest_log_time(logs))
+        with_run_start(spans, "asset_id", MAX_SILENCE)
+        .groupBy("asset_id", F.col("run_start").alias("since"))
+        .agg(F.max("last_at").alias("until"))
+        .withColumn("now", latest_log_time(logs))
+        .withColumn("until", F.when(now - until <= MAX_SILENCE, now).otherwise(until))
+        .select(
+            "asset_id",
+            since,
+            until,
+            sum_before(until - since, asset.orderBy(since)).alias("before"),
+            observed.alias("observed"),
+            (now - F.min(since).over(asset) - observed).alias("unobserved"),
+        )
     )
 
 
 def weekly_availability(logs: DataFrame, relation: DataFrame) -> DataFrame:
-    """Per asset and week: the incidents that began, and the share of the observed time outside incidents."""
+    """Per asset and observed week: the incidents that began, and the share of the observed time outside them."""
     observed = _cut_into_weeks(observed_periods(logs, relation), "since", "until")
     downtime = (
         _cut_into_weeks(chain_spans(failure_spans(logs, relation)), "first_at", "last_at")
@@ -36,11 +63,13 @@ def weekly_availability(logs: DataFrame, relation: DataFrame) -> DataFrame:
     return (
         observed.join(downtime, ["asset_id", "week_start"], "left")
         .fillna(0, ["incidents", "down"])
+        .where((F.col("length") > 0) | (F.col("incidents") > 0))
         .select(
             "asset_id",
             "week_start",
             "incidents",
             (F.col("length") / SECOND).alias("observed_seconds"),
+            ((WEEK - F.col("length")) / SECOND).alias("unobserved_seconds"),
             (F.col("down") / SECOND).alias("down_seconds"),
             (1 - F.try_divide("down", "length")).alias("availability"),
         )
@@ -52,16 +81,17 @@ def incident_trend(logs: DataFrame, relation: DataFrame) -> DataFrame:
 
     The verdict is Laplace's test: do the incidents lie later in the observed period than chance would put them?
     ``growth_exponent`` is the fitted b of "incidents so far = a * time ^ b" (Crow, 1974), so 1 is a constant
-    rate. An incident with which an asset's log opens says nothing about its timing, and is left out.
+    rate. Only observed time passes. An incident with which an observed period opens says nothing about its timing,
+    and is left out.
     """
-    length, incidents, score = F.col("until") - F.col("since"), F.count("*"), F.col("laplace_score")
-    progress = (F.col("first_at") - F.col("since")) / length
+    incidents, score = F.count("*"), F.col("laplace_score")
+    progress = (F.col("before") + F.col("first_at") - F.col("since")) / F.col("observed")
     verdict = F.when(score > TREND_SCORE, "worsening").when(score < -TREND_SCORE, "improving").otherwise("steady")
     return (
         chain_spans(failure_spans(logs, relation))
         .join(observed_periods(logs, relation), "asset_id")
-        .where(F.col("first_at") > F.col("since"))
-        .groupBy("asset_id", (length / DAY).alias("observed_days"))
+        .where((F.col("first_at") > F.col("since")) & (F.col("first_at") <= F.col("until")))
+        .groupBy("asset_id", *((F.col(time) / DAY).alias(f"{time}_days") for time in ("observed", "unobserved")))
         .agg(
             incidents.alias("incidents"),
             ((F.avg(progress) - 0.5) * F.sqrt(12 * incidents)).alias("laplace_score"),
@@ -73,40 +103,50 @@ def incident_trend(logs: DataFrame, relation: DataFrame) -> DataFrame:
 
 
 def warning_effectiveness(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> DataFrame:
-    """Per group, how well a warning in one clock hour foretells an incident that begins in the next.
+    """Per group, how well a warning foretells an incident that begins after it, by an hour at most.
 
-    ``precision`` is the share of warned hours that an incident follows, and ``recall`` the share of incident
-    hours that a warning precedes. ``lift`` divides the precision by the chance of an incident in any hour; at 1
-    the warnings tell nothing. An asset counts for each group that it is registered in.
+    An asset's warnings at one time count once. ``precision`` is the share of warnings that come true, and ``recall``
+    the share of incidents that are foretold. ``lift`` divides the precision by the share of the observed time in
+    which a warning would have come true; at 1 the warnings tell nothing. An asset counts for each group that it is
+    registered in. The range join is an equi-join on the clock hour, in which a warning meets four incidents at most.
     """
-    warned = logs.where(is_warning() & is_placed()).select("sensor_code", period_of(log_micros(), HOUR).alias("hour"))
-    warnings = attach_assets(warned.distinct(), relation).select("asset_id", "hour", F.lit(True).alias("warning"))
-    onsets = chain_spans(failure_spans(logs, relation)).select(
-        "asset_id", period_of(F.col("first_at"), HOUR).alias("hour"), F.lit(False).alias("warning")
+    start, lead = F.col("first_at"), F.col("first_at") - F.col("at")
+    periods = materialize(observed_periods(logs, relation))
+    previous = F.lag(start).over(Window.partitionBy("asset_id").orderBy(start))
+    onsets = materialize(
+        chain_spans(failure_spans(logs, relation))
+        .join(periods, "asset_id")
+        .where(start.between(F.col("since"), F.col("until")))
+        .select("asset_id", start, (start - F.greatest(start - NOTICE, previous, "since")).alias("lead_up"))
     )
-    warned_before = F.lag(F.when(F.col("warned"), F.col("hour"))).over(Window.partitionBy("asset_id").orderBy("hour"))
-    counts = {"warned_hours": "warned", "incident_hours": "onset", "foretold_hours": "foretold"}
-    per_asset = (
-        warnings.unionByName(onsets)
-        .groupBy("asset_id", "hour")
-        .agg(F.bool_or("warning").alias("warned"), F.bool_or(~F.col("warning")).alias("onset"))
-        .withColumn("foretold", F.col("onset") & (warned_before == F.col("hour") - 1))
-        .groupBy("asset_id")
-        .agg(*(F.count_if(flag).alias(name) for name, flag in counts.items()))
+    warned = logs.where(is_warning() & is_placed()).select("sensor_code", log_micros().alias("at")).distinct()
+    warnings = materialize(attach_assets(warned, relation).select("asset_id", "at").distinct())
+    lead_up_hours = F.explode(F.array(period_of(start, NOTICE) - 1, period_of(start, NOTICE)))
+    hits = (
+        warnings.withColumn("hour", period_of(F.col("at"), NOTICE))
+        .join(onsets.withColumn("hour", lead_up_hours), ["asset_id", "hour"])
+        .where((lead > 0) & (lead <= NOTICE))
     )
-    hours = period_of(F.col("until"), HOUR) - period_of(F.col("since"), HOUR) + 1
-    precision = F.try_divide("foretold_hours", "warned_hours")
+
+    tallies = [
+        (periods, {"observed_hours": F.max("observed") / HOUR}),
+        (warnings, {"warnings": F.count("*")}),
+        (onsets, {"incidents": F.count("*"), "lead_up_hours": F.sum("lead_up") / HOUR}),
+        (hits, {"true_warnings": F.count_distinct("at"), "foretold_incidents": F.count_distinct(start)}),
+    ]
+    per_asset = assets.select("asset_id", "group_name").distinct()
+    for rows, figures in tallies:
+        tally = rows.groupBy("asset_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+        per_asset = per_asset.join(tally, "asset_id", "inner" if rows is periods else "left")
+    precision = F.try_divide("true_warnings", "warnings")
     return (
-        observed_periods(logs, relation)
-        .join(per_asset, "asset_id", "left")
-        .join(assets.select("asset_id", "group_name").distinct(), "asset_id")
-        .groupBy("group_name")
-        .agg(F.sum(hours).alias("observed_hours"), *(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        per_asset.groupBy("group_name")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for _, figures in tallies for name in figures))
         .withColumns(
             {
                 "precision": precision,
-                "recall": F.try_divide("foretold_hours", "incident_hours"),
-                "lift": F.try_divide(precision * F.col("observed_hours"), "incident_hours"),
+                "recall": F.try_divide("foretold_incidents", "incidents"),
+                "lift": F.try_divide(precision * F.col("observed_hours"), "lead_up_hours"),
             }
         )
     )

@@ -63,11 +63,12 @@ def _logs(rng: random.Random) -> list[tuple]:
     logs = [row for row in logs if row[0] != 12 or row[4] < at(days=20)]
     frozen = [(20, "INFO", rng.choice([5.0] * 20 + [4.0, 6.0, None]), None, _time(rng)) for _ in range(120)]
     constant = [(21, "INFO", 0.1, 0.1, at(days=day)) for day in range(0, 33)]
+    stepped = [(22, "INFO", 30.0 * (day > 14) + day % 3, 0.1, at(days=day)) for day in range(0, 33)]
     undated = [(*row[:4], None) for row in logs[:30]]
     eve = datetime.datetime(1969, 12, 31, 23, 59, 50)
     before_1970 = [(99, "WARNING", 1.0, None, eve), (99, "ERROR", 1.0, None, eve.replace(second=51))]
     already_sent = [(1, "ERROR", 20.5, -3.0, at(hours=1, minutes=2, seconds=3)), (1, "ERROR", math.nan, -0.0, START)]
-    logs += frozen + constant + undated + before_1970 + already_sent + logs[:100] + [(None,) * 5] * 2
+    logs += frozen + constant + stepped + undated + before_1970 + already_sent + logs[:100] + [(None,) * 5] * 2
     rng.shuffle(logs)
     return logs
 

@@ -21,6 +21,8 @@ from faultline.tables import GOLD_ASSETS, SILVER_LOGS, SILVER_RELATION
 
 # A Monday. On the Sunday after it, the tests' time zone skips the hour from 2:00 to 3:00.
 START = datetime.datetime(2024, 3, 4)
+# What a gateway's clock shows after it has been reset.
+CLOCK_RESET = datetime.datetime(2000, 1, 1)
 
 
 def at(**offset: float) -> datetime.datetime:
@@ -131,12 +133,13 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives for the statement."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """The result has the columns, types and rows that DuckDB gives for the statement. Returns how many rows."""
     expected = run_duckdb(folder, sql)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString(), (result.schema, expected_schema)
     assert_rows(result, expected)
+    return expected.num_rows
 
 
 def plan_of(result: DataFrame) -> str:

@@ -17,7 +17,17 @@ from faultline.plans.expected_sql import FACT
 from faultline.plans.gold import build_assets
 from faultline.reports.expected_sql import STAR_FAILURES
 from faultline.sources.dataset import Dataset
-from tests.support import assert_rows, assets_of, at, relation_of, rows_of, run_duckdb, silver_logs
+from tests.support import (
+    CLOCK_RESET,
+    assert_rows,
+    assets_of,
+    at,
+    failure,
+    relation_of,
+    rows_of,
+    run_duckdb,
+    silver_logs,
+)
 
 READING = ["sensor_code", "log_datetime", "temperature", "vibration"]
 LAST_DATE = "(SELECT max(log_datetime)::DATE FROM sensor_logs)"
@@ -63,6 +73,42 @@ def test_the_vibration_estimate_beats_the_sensor_mean(spark, sample_data):
     assert (test.estimated_vibration - test.vibration).abs().mean() <= 0.9 * error_of_mean
 
 
+def test_sensors_that_are_new_in_the_test_period_are_judged_by_their_measurements(spark, sample_data):
+    logs = Dataset(spark, sample_data).logs
+    start, sensor = LogSpan.of(logs).start_of_last(readings.TEST_DAYS), F.col("sensor_code")
+    known = readings.distinct_readings(logs)
+    renumbered = known.withColumn("sensor_code", F.when(log_date() >= start, -1 - sensor).otherwise(sensor))
+    training = table(known.where(log_date() < start)).dropna()
+
+    test = table(readings.failure_probabilities(renumbered, start))
+    probability, failed = test.failure_probability, test.is_failure
+    assert area_under_roc(probability, failed) >= area_under_roc(test.temperature, failed)
+    assert squared_error(probability, failed) < squared_error(training.is_failure.mean(), failed)
+
+    test = table(readings.vibration_estimates(renumbered, start)).dropna()
+    error_of_mean = (training.vibration.mean() - test.vibration).abs().mean()
+    assert (test.estimated_vibration - test.vibration).abs().mean() <= 0.9 * error_of_mean
+
+
+def test_a_new_sensor_gets_the_vibration_that_goes_with_its_temperature(spark):
+    history = [(no, "INFO", 10.0 * no + hour % 2, 3.0 * no, at(hours=hour)) for no in range(10) for hour in range(400)]
+    new = [(99, "INFO", degrees, None, at(days=20)) for degrees in (20.0, 80.0)]
+    distinct = readings.distinct_readings(silver_logs(spark, history + new))
+    estimates = readings.vibration_estimates(distinct, at(days=20).date())
+    assert_rows(estimates.select("temperature", "estimated_vibration"), [(20, 6.0), (80, 24.0)], tolerance=0.1)
+
+
+def test_a_forecast_feels_all_of_history_but_not_the_years_since_a_reset_clock(spark):
+    def forecast(*more):
+        logs = silver_logs(spark, [*(failure(1, at(days=day)) for day in range(200)), *more])
+        days = forecasts.group_forecast(logs, relation_of(spark, [(1, 1)]), assets, LogSpan.of(logs))
+        return days.agg(F.avg("forecast_failures")).first()[0]
+
+    assets = assets_of(spark, [(1, "a", "g")])
+    assert forecast(failure(1, CLOCK_RESET)) == pytest.approx(1)
+    assert forecast(*[failure(1, at(days=day)) for day in range(60)] * 50) > 1.1
+
+
 def test_the_risk_beats_the_share_of_failing_days(spark, sample_data):
     expected = f"""
         WITH days AS (
@@ -170,17 +216,26 @@ def test_frequent_incidents_and_a_warming_sensor_both_shorten_the_remaining_life
     logs = silver_logs(spark, [*history(1, 20, 0), *history(2, 2, 0), *history(3, 20, 0.5)])
     assets = assets_of(spark, [(1, "sound", "g"), (2, "fragile", "g"), (3, "warming", "g"), (4, "no logs", None)])
     sound, fragile, warming, unknown = sorted(
-        remaining_life(logs, relation_of(spark, [(1, 1), (2, 2), (3, 3)]), assets).collect()
+        remaining_life(logs, relation_of(spark, [(1, 1), (2, 2), (3, 3)]), assets, incident_budget=74).collect()
     )
     assert [asset.main_wear for asset in (sound, fragile, warming)] == ["incidents", "incidents", "drift"]
     assert 0 < fragile.remaining_days < sound.remaining_days / 3
     assert sound.earliest_days < sound.remaining_days < sound.latest_days
-    # Half a degree a day uses an 80th of a life daily, as it has for 59 days. The group's 36 incidents in three
-    # times 59 days make a life of 74, of which this asset has had 3, with about 0.08 a day to come.
+    # Half a degree a day uses an 80th of a life daily, as it has for 59 days. Of its budget of 74 incidents,
+    # this asset has had 3, with about 0.08 a day to come.
     assert warming.remaining_days == pytest.approx((1 - 59 / 80 - 3 / 74) / (1 / 80 + 0.08 / 74), abs=1)
     assert (unknown.main_wear, unknown.remaining_days) == (None, None)
 
 
+def test_more_incidents_mean_less_life_in_any_group_and_a_reset_clock_costs_none(spark):
+    # Over 50 days, one asset has 500 incidents and the other 2; each is alone in its group.
+    logs = [failure(1, at(days=no / 10)) for no in range(500)] + [failure(2, at(days=day)) for day in (0, 25)]
+    logs += [(sensor, "INFO", 1.0, 1.0, time) for sensor in (1, 2) for time in (CLOCK_RESET, at(days=50))]
+    assets = assets_of(spark, [(1, "fragile", "one"), (2, "sound", "other")])
+    lives = remaining_life(silver_logs(spark, logs), relation_of(spark, [(1, 1), (2, 2)]), assets, incident_budget=1000)
+    assert_rows(lives.select("asset_id", "observed_days", "remaining_days"), [(1, 50, 50.0), (2, 50, 998 * 25.0)])
+
+
 def test_the_incident_rate_behind_the_remaining_life_foretells_later_weeks(spark, sample_data):
     data = Dataset(spark, sample_data)
     assets, is_earlier = build_assets(data.equipments), log_date() < LogSpan.of(data.logs).start_of_last(21)
@@ -193,13 +248,16 @@ def test_the_incident_rate_behind_the_remaining_life_foretells_later_weeks(spark
     assert squared_error(21 * earlier.incidents_per_day, later.incidents) < 0.5 * error_of_fleet_rate
 
 
-def test_a_step_in_temperature_is_dated_and_noise_is_not_taken_for_one(spark):
+def test_a_step_in_temperature_is_dated_and_neither_noise_nor_a_ramp_is_taken_for_one(spark):
     rng = random.Random(5)
     logs = [
         (sensor, "INFO", rng.gauss(50 + (step if hour >= 24 * 12 else 0), 2), 1.0, at(hours=hour))
         for sensor, step in {1: 0, 2: -9}.items()
         for hour in range(0, 24 * 30, 4)
     ]
+    for sensor, noise in {3: 0, 4: 2, 5: 2}.items():
+        logs += [(sensor, "INFO", rng.gauss(hour / 30, noise), 1.0, at(hours=hour)) for hour in range(0, 24 * 30, 4)]
+    logs.append((5, "INFO", 12.0, 1.0, CLOCK_RESET))
     [shift] = level_shifts(silver_logs(spark, logs)).collect()
     assert (shift.sensor_code, shift.shifted_on) == (2, at(days=12).date())
     assert shift.temperature_after - shift.temperature_before == pytest.approx(-9, abs=1)

@@ -32,9 +32,10 @@ def test_query_matches_sql_on_sample_awkward_and_empty_data(spark, sessions, que
         try:
             result = query(sessions[folder], folder)
             assert not UNSCALABLE_STEPS.search(plan_of(result))
-            assert_matches_sql(result, folder, sql)
+            return assert_matches_sql(result, folder, sql)
         except Exception as error:
             error.add_note(f"on the data in {folder}")
             raise
 
-    side_by_side(spark, *(partial(check, folder) for folder in sessions))
+    row_counts = side_by_side(spark, *(partial(check, folder) for folder in sessions))
+    assert any(row_counts), "no data folder gives this query anything to find"

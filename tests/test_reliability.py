@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from faultline.reliability import cofailure, expected_sql, origins, queries, track_record
 from faultline.sources.dataset import Dataset
 from tests.support import (
+    CLOCK_RESET,
     assert_matches_sql,
     assert_rows,
     at,
     failure,
+    plan_of,
     relation_of,
     rows_of,
     run_duckdb,
@@ -70,11 +72,11 @@ def test_no_neighbouring_weibull_law_is_more_likely(spark, request, fixture):
         assert best == log_likelihood(completed, spells, k, scale)
 
 
-def test_pairs_and_clusters_are_the_same_when_slots_count_as_crowded(spark, sample_data):
+def test_pairs_and_clusters_are_the_same_with_the_smallest_tiles(spark, sample_data):
     data = Dataset(spark, sample_data)
     slots = cofailure.failing_slots(data.logs, data.relation)
-    assert_matches_sql(cofailure.cofailure_pairs(slots, 0), sample_data, expected_sql.SENSOR_COFAILURE_PAIRS)
-    assert_matches_sql(cofailure.cofailure_clusters(slots, 0), sample_data, expected_sql.COFAILURE_CLUSTERS)
+    assert_matches_sql(cofailure.cofailure_pairs(slots, 1), sample_data, expected_sql.SENSOR_COFAILURE_PAIRS)
+    assert_matches_sql(cofailure.cofailure_clusters(slots, 1), sample_data, expected_sql.COFAILURE_CLUSTERS)
 
 
 def blackouts(spark, sensors, *slots):
@@ -87,12 +89,42 @@ def test_one_blackout_does_not_compare_all_sensors(spark):
     assert_rows(pairs, [(1, sensor, sensor + 1, 2, 1.0) for sensor in range(0, 100_000, 2)])
 
 
-def test_sensors_with_one_signature_are_paired_across_tiles(spark):
+def test_sensors_with_the_same_slots_are_paired_across_tiles(spark):
     sensors = 2 * cofailure.SENSORS_PER_TILE + 1
     pairs = cofailure.cofailure_pairs(blackouts(spark, sensors, "1L", "2L", "3L"))
     assert_rows(pairs, [(1, a, b, 3, 1.0) for b in range(sensors) for a in range(b)])
 
 
+@pytest.mark.parametrize("missed", ["false", "xxhash64(sensor_id, slot) % 10 = 0"])
+def test_a_recurring_crowd_is_spread_and_costs_less_than_a_plain_self_join(spark, monkeypatch, missed):
+    slots = blackouts(spark, 300, *(f"{slot}L" for slot in range(40))).where(f"not ({missed})")
+    meet, meetings = cofailure._meet, []
+
+    def recording(*arguments):
+        meetings.append(meet(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(cofailure, "_meet", recording)
+    plain = slots.join(slots.withColumnRenamed("sensor_id", "other"), ["asset_id", "slot"])
+    expected = plain.where("sensor_id < other").groupBy("asset_id", "sensor_id", "other").count()
+    assert_rows(cofailure.cofailure_pairs(slots).drop("jaccard"), expected)
+    per_tile = [row["count"] for row in meetings[0].groupBy("slot", "tile").count().collect()]
+    assert sum(per_tile) < plain.count() and max(per_tile, default=0) < 300 * 300 / 2
+
+
+def test_two_blackouts_among_other_failures_make_one_cluster_without_listing_its_pairs(spark):
+    clusters = cofailure.cofailure_clusters(blackouts(spark, 50_000, "-1L", "-2L", "id DIV 2"))
+    assert_rows(clusters.groupBy("cluster_id", "cluster_size").count(), [(0, 50_000, 50_000)])
+
+
+def test_only_scores_are_shuffled_to_meet_the_links(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    received = session.range(9).selectExpr("id % 7 sensor_id", "0.1D received")
+    with origins._kept_by_sensor(session.range(99).selectExpr("id % 9 sensor_id")) as links:
+        assert plan_of(origins._with_score(links, received, 0.0)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_two_blackouts_make_one_cluster_without_listing_its_pairs(spark):
     clusters = cofailure.cofailure_clusters(blackouts(spark, 100_000, "1L", "2L"))
     assert_rows(clusters.groupBy("cluster_id", "cluster_size").count(), [(0, 100_000, 100_000)])
@@ -101,7 +133,7 @@ def test_two_blackouts_make_one_cluster_without_listing_its_pairs(spark):
 def test_an_incident_over_sunday_midnight_is_shared_between_two_weeks(spark):
     times = [at(days=7, minutes=-10), at(days=7, minutes=15)]
     logs = silver_logs(spark, [(1, "INFO", 1.0, 1.0, at(days=6)), *(failure(1, time) for time in times)])
-    weeks = track_record.weekly_availability(logs, relation_of(spark, [(10, 1)])).drop("asset_id")
+    weeks = track_record.weekly_availability(logs, relation_of(spark, [(10, 1)])).drop("asset_id", "unobserved_seconds")
     assert_rows(weeks, [(at().date(), 1, 86400.0, 600.0, 1 - 600 / 86400), (at(days=7).date(), 0, 900.0, 900.0, 0.0)])
 
 
@@ -111,3 +143,12 @@ def test_incidents_that_come_ever_faster_or_slower_are_told_from_regular_ones(sp
     trends = track_record.incident_trend(silver_logs(spark, logs), relation_of(spark, [(no, no) for no in exponents]))
     found = trends.select("asset_id", "trend", F.col("growth_exponent"))
     assert_rows(found, [(1, "worsening", 3.0), (2, "steady", 1.0), (3, "improving", 0.4)], tolerance=0.1)
+
+
+def test_the_years_since_a_reset_clock_are_unobserved_and_change_no_trend_or_availability(spark):
+    steady, relation = [failure(1, at(days=day)) for day in range(0, 61, 3)], relation_of(spark, [(10, 1)])
+    sound, reset = (silver_logs(spark, steady + more) for more in ([], [(1, "INFO", 1.0, 1.0, CLOCK_RESET)]))
+    assert_rows(track_record.weekly_availability(reset, relation), track_record.weekly_availability(sound, relation))
+    [before], [after] = (track_record.incident_trend(logs, relation).collect() for logs in (sound, reset))
+    assert (before.trend, before.observed_days, before.unobserved_days) == ("steady", 60, 0)
+    assert after.asDict() == before.asDict() | {"unobserved_days": (at() - CLOCK_RESET).days}
