@@ -5,21 +5,23 @@ cut between them. Together with the cuts of the tokenizer's own word pattern, th
 text without spaces. Each distinct fragment is merged on its own, and the ids are concatenated.
 """
 
-import heapq
 import json
 import re
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from faultline.llm.batches import bounds_of, chunked_udf, from_binary, per_worker, to_binary
 from faultline.llm.documents import whole_text
-from faultline.llm.tokenizing import ID_BYTES, FragmentEncoder
+from faultline.llm.merges import Merges, byte_letters
+from faultline.llm.tokenizing import ID_BYTES, FragmentEncoder, pack_ids, pack_rows
 
 # The endings that the word pattern keeps together with an apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -50,7 +52,7 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", chunked_udf(lambda ids: codec().decode(ids), "string")(F.col("token_ids")))
 
 
-def _shipped_codec(rows: DataFrame, tokenizer_file: str):
+def _shipped_codec(rows: DataFrame, tokenizer_file: str) -> Callable[[], "ByteCodec"]:
     definition = Path(tokenizer_file).read_bytes()
     _check_supported(json.loads(definition))
     return per_worker(rows.sparkSession, ByteCodec, definition)
@@ -60,14 +62,13 @@ class ByteCodec:
     """The vocabulary and merges of one tokenizer file, working on batches of texts."""
 
     def __init__(self, definition: bytes):
-        tokenizer, alphabet = json.loads(definition), _byte_alphabet()
+        tokenizer, alphabet = json.loads(definition), {letter: byte for byte, letter in enumerate(byte_letters())}
         vocabulary = tokenizer["model"]["vocab"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._byte_ids = [vocabulary[letter] for letter in sorted(alphabet, key=alphabet.get)]
+        self._merges = Merges(tokenizer["model"])
+        self._byte_ids = np.array([vocabulary[letter] for letter in alphabet])
         self._specials = {token["content"].encode(): token["id"] for token in tokenizer["added_tokens"]}
         self._classes: dict[int, int] = {}
-        self._encode_fragments = FragmentEncoder(lambda fragments: list(map(self._merge, fragments)))
+        self._encode_fragments = FragmentEncoder(self._merge)
 
         tokens = {id_: bytes(map(alphabet.get, token)) for token, id_ in vocabulary.items()}
         self._joinable = np.zeros(1 << 16, bool)
@@ -150,35 +151,12 @@ class ByteCodec:
             self._classes[code_point] = next(joined, _SPACE)
         return self._classes[code_point]
 
-    def _merge(self, fragment: bytes) -> list[int]:
-        """Apply the merges to one fragment, lowest rank first and leftmost on a tie."""
-        if fragment in self._specials:
-            return [self._specials[fragment]]
-        merge_of = self._merges.get
-        # The extra last entry is the neighbour of both ends, and merges with nothing.
-        ids = [*map(self._byte_ids.__getitem__, fragment), None]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
-        queue = [(merge, at) for at, merge in enumerate(map(merge_of, pairwise(ids))) if merge]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            absorbed = after[at]
-            if merge is not merge_of((ids[at], ids[absorbed])):
-                continue
-            ids[at], ids[absorbed] = merge[1], None
-            after[at] = after[absorbed]
-            before[after[at]] = at
-            for left, right in ((before[at], at), (at, after[at])):
-                if merge := merge_of((ids[left], ids[right])):
-                    heapq.heappush(queue, (merge, left))
-        return [id_ for id_ in ids if id_ is not None]
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in a vocabulary file: itself if visible, else one from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(hidden)}
+    def _merge(self, fragments: pa.Array) -> pa.Array:
+        data, bounds = from_binary(fragments)
+        ids = pack_rows(*self._merges.apply(self._byte_ids[data], bounds))
+        for content, id_ in self._specials.items():
+            ids = pc.if_else(pc.equal(fragments, content), pack_ids([id_]), ids)
+        return ids
 
 
 def _check_supported(tokenizer: dict) -> None:

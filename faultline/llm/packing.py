@@ -46,7 +46,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_token
     an id each get their own pieces. Other columns are ignored, and an empty table gives an empty result.
     """
     encode = library_encoder(docs.sparkSession, tokenizer_file)
-    encoded = docs.select("doc_id", F.concat(encode(whole_text()), F.lit(pack_ids([end_id]))).alias("ids"))
+    closed = F.concat(encode(F.make_valid_utf8(whole_text())), F.lit(pack_ids([end_id])))
+    encoded = docs.select("doc_id", closed.alias("ids"))
     piece_bytes = max_tokens * ID_BYTES
     last_piece = F.floor((F.octet_length("ids") - 1) / piece_bytes).cast("int")
     piece = F.col("piece")

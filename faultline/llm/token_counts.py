@@ -9,7 +9,6 @@ from collections.abc import Callable
 from importlib.metadata import version
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from faultline.llm.batches import chunked_udf, from_binary, per_worker
 from faultline.llm.documents import whole_text
-from faultline.llm.tokenizing import ID_BYTES, FragmentEncoder, load_library_encoder, pack_ids
+from faultline.llm.tokenizing import ID_BYTES, FragmentEncoder, LibraryEncoder, pack_lists
 from faultline.llm.workspace import store, stored_result
 from faultline.operators.joins import look_up
 from faultline.sources.storage import Storage
@@ -83,18 +82,22 @@ class _Counter:
 
     def count(self, spark: SparkSession, text: Column) -> Column:
         """The number of tokens of a normalised text."""
-        encoder = per_worker(spark, _load_piece_encoder if self._in_pieces else load_library_encoder, self._definition)
+        encoder = per_worker(spark, _load_piece_encoder if self._in_pieces else LibraryEncoder, self._definition)
         return chunked_udf(lambda texts: pc.divide(pc.binary_length(encoder()(texts)), ID_BYTES), "bigint")(text)
 
 
 def _load_piece_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their ids. It goes word by word if the model does, and text by text otherwise."""
     model = SentencePieceProcessor(model_proto=definition, num_threads=1)
+
+    def ask_library(texts: pa.Array) -> pa.Array:
+        return pack_lists(model.encode(texts.to_numpy(zero_copy_only=False).tolist()))
+
     if not _keeps_words_apart(model):
-        return lambda texts: pa.array(map(pack_ids, model.encode(texts.to_pylist())), pa.binary())
+        return ask_library
 
     # Every fragment starts with a space, which the model puts back by itself.
-    encode_fragments = FragmentEncoder(lambda fragments: model.encode([each[1:].decode() for each in fragments]))
+    encode_fragments = FragmentEncoder(lambda words: ask_library(pc.utf8_slice_codeunits(words.view(pa.string()), 1)))
 
     def encode(texts: pa.Array) -> pa.Array:
         data, bounds = from_binary(pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" "))

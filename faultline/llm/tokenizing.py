@@ -5,30 +5,37 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers, t
 
 import json
 import os
+import re
 import string
-import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from faultline.llm.batches import chunked_udf, from_binary, per_worker, to_binary
+from faultline.llm.batches import chunked_udf, from_binary, from_lists, per_worker, to_binary
+from faultline.llm.merges import Merges, byte_letters
 
 ID_BYTES = 4
-MEMO_FRAGMENTS = 600_000
-MEMO_FRAGMENT_BYTES = 32
+MEMO_BYTES = 16 << 20
 
-# How tokenizers with word-end markers split their input: white space is dropped, and letters stand apart.
-_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How tokenizers with word-end markers prepare their input: white space is dropped, and letters stand apart.
 _WORD_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_ENDS = b'.,;:!?)]"#$%&*'
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_ENDS = '.,;:!?)]"#$%&*'
+# Words that those steps do nothing to but put in lower case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,20 +47,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Token ids in their binary form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
+
+
+def pack_rows(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row of a ragged array of token ids in its binary form."""
+    return to_binary(ids.astype("<u4").view(np.uint8), bounds * ID_BYTES)
 
 
-def among(data: np.ndarray, members: bytes) -> np.ndarray:
-    """Which bytes are one of the members."""
-    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+def pack_lists(rows: list[list[int]]) -> pa.Array:
+    """Each list of token ids in its binary form."""
+    return pack_rows(*from_lists(pa.array(rows, pa.list_(pa.uint32()))))
 
 
 class FragmentEncoder:
-    """Encodes texts fragment by fragment, and remembers the ids of a bounded number of short fragments."""
+    """Encodes texts fragment by fragment, and remembers a bounded amount of fragments with their ids."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._memo: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray, cut_before: np.ndarray) -> pa.Array:
         """The ids of each text of a ragged array, given a flag for each byte that starts a new fragment."""
@@ -65,61 +77,80 @@ class FragmentEncoder:
         return to_binary(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._memo) > MEMO_FRAGMENTS:
+        wanted_as = pc.index_in(self._known, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(new)])
+        ids = self._known_ids.take(entries)
+        while self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
             # The fragments met first are mostly the common ones, so the later half goes.
-            for _ in range(len(self._memo) // 2):
-                self._memo.popitem()
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._memo.get, fragments))
-        missing = [at for at, known in enumerate(ids) if known is None]
-        for at, new_ids in zip(missing, self._encode([fragments[at] for at in missing]), strict=True):
-            ids[at] = pack_ids(new_ids)
-            if len(fragments[at]) <= MEMO_FRAGMENT_BYTES:
-                self._memo[fragments[at]] = ids[at]
-        return pa.array(ids, pa.large_binary())
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        return ids
 
 
 def library_encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     """A column function from a text to the ids that the tokenizers library gives it, without added special tokens."""
-    encoder = per_worker(spark, load_library_encoder, Path(path).read_bytes())
+    encoder = per_worker(spark, LibraryEncoder, Path(path).read_bytes())
     return chunked_udf(lambda texts: encoder()(texts), "binary")
 
 
-def load_library_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to their ids. It goes word by word if the tokenizer does, and text by text otherwise."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_words = _keeps_words_apart(json.loads(definition))
+class LibraryEncoder:
+    """From valid UTF-8 texts to their ids, word by word if the tokenizer works that way, and text by text otherwise."""
+
+    def __init__(self, definition: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._encode_fragments = None
+        if _works_word_by_word(tokenizer := json.loads(definition)):
+            vocabulary, word_end = tokenizer["model"]["vocab"], tokenizer["model"]["end_of_word_suffix"]
+            self._inner_ids = np.array([vocabulary[letter] for letter in byte_letters()])
+            self._final_ids = np.array([vocabulary[letter + word_end] for letter in byte_letters()])
+            self._merges = Merges(tokenizer["model"])
+            self._encode_fragments = FragmentEncoder(self._encode_words)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if not self._encode_fragments:
+            return self._ask_library(texts)
+        data, bounds = from_binary(texts)
+        data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+        cuts = data == ord(" ")
+        cuts[1:] |= _among(data[:-1], string.ascii_letters) & _among(data[1:], _WORD_ENDS)
+        return self._encode_fragments(data, bounds, cuts)
 
-    def encode_each(fragments: list[bytes]) -> list[Sequence[int]]:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        groups = (texts[done : done + 1000] for done in range(0, len(texts), 1000))
-        return [each.ids for group in groups for each in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    def _encode_words(self, fragments: pa.Array) -> pa.Array:
+        """The library spends most of its time preparing a text, so plain words go straight to the merges."""
+        words = fragments.view(pa.string())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = from_binary(pc.utf8_lower(pc.ascii_ltrim(words.filter(plain), " ")))
+        ids = self._inner_ids[data]
+        ids[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
+        both = pa.concat_arrays([pack_rows(*self._merges.apply(ids, bounds)), self._ask_library(words.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
-    encode_fragments = FragmentEncoder(encode_each)
+    def _ask_library(self, texts: pa.Array) -> pa.Array:
+        groups = (texts[done : done + 1000].to_pylist() for done in range(0, len(texts), 1000))
+        encode = self._tokenizer.encode_batch_fast
+        return pack_lists([each.ids for group in groups for each in encode(group, add_special_tokens=False)])
 
-    def encode(texts: pa.Array) -> pa.Array:
-        data, bounds = from_binary(texts)
-        cuts = np.zeros(len(data), bool)
-        if by_words:
-            data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
-            cuts[1:] = among(data[:-1], string.ascii_letters.encode()) & among(data[1:], _WORD_ENDS)
-            cuts |= data == ord(" ")
-        return encode_fragments(data, bounds, cuts)
 
-    return encode
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
+def _works_word_by_word(tokenizer: dict) -> bool:
     """Whether a text may be cut before a space, and between a letter and a punctuation mark, without changing ids."""
-    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    split = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
-    special_bytes = set("".join(token["content"] for token in definition["added_tokens"]).encode())
-    return (
-        steps[:1] == [split]
-        and all(step["type"] == "ByteLevel" for step in steps[1:])
-        and (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALISERS
-        and special_bytes.isdisjoint(b" \n" + _WORD_ENDS)
+    model = tokenizer["model"]
+    return bool(
+        (tokenizer["normalizer"] or {}).get("normalizers") == _WORD_NORMALISERS
+        and (tokenizer["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and (word_end := model.get("end_of_word_suffix"))
+        and all(letter + end in model["vocab"] for letter in byte_letters() for end in ("", word_end))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in tokenizer["added_tokens"])
     )
