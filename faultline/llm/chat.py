@@ -151,7 +151,8 @@ def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
     unmet = needs.where(~(F.col("call.turn") < F.col("place.turn")).eqNullSafe(True))
     unmet = unmet.select("place", F.lit(True).alias("unmet")).distinct()
 
-    linked = look_up(calls.select("*", place), links.hint("shuffle_hash"), ["link"], "left").join(unmet, "place", "left")
+    linked = look_up(calls.select("*", place), links.hint("shuffle_hash"), ["link"], "left")
+    linked = linked.join(unmet, "place", "left")
     owns_id = F.col("call") == F.struct("turn", "message", "step")
     faults = {
         "repeated_id": ~owns_id,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.components import component_labels
-from faultline.llm.documents import KEY, attach, bind, keyed_texts, spare_name
+from faultline.llm.documents import KEY, attach, keyed_texts, spare_name
 from faultline.llm.shingles import describe_sets, shared_shingles
 from faultline.llm.workspace import store, stored_result
 from faultline.operators.joins import look_up

@@ -58,7 +58,8 @@ def _member_violations(members: Column, schema: Mapping, path: str) -> Column:
     properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
     extra = F.map_filter(members, lambda name, _: ~name.isin(list(properties)))
     missing = {f"required at {path}.{name}": ~F.map_contains_key(members, name) for name in schema.get("required", [])}
-    found = [flagged(missing), *(violations(members[name], rules, f"{path}.{name}") for name, rules in properties.items())]
+    found = [flagged(missing)]
+    found += [violations(members[name], rules, f"{path}.{name}") for name, rules in properties.items()]
     if others is False:
         found.append(flagged({f"additionalProperties at {path}": F.size(extra) > 0}))
     elif others is not True:

@@ -26,6 +26,7 @@ ODD_ROWS = [
     (5, LONG, "en", "web", len(LONG)),
     (None, ORIGINAL, "en", "web", 7),
 ]
+CUT_ROW = (2, f"{OWN}\n", "en", "web", len(OWN) + 1)
 
 
 def test_junk_near_copies_and_repeated_passages_never_reach_the_sequences(spark, tmp_path):
@@ -45,7 +46,8 @@ def test_junk_near_copies_and_repeated_passages_never_reach_the_sequences(spark,
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect():
         packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.token_ids
 
-    library, survivors = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), {1: ORIGINAL, 3: OTHER, 4: OWN, 7: LONG}
+    library = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    survivors = {1: ORIGINAL, 3: OTHER, 4: OWN, 7: LONG}
     assert packed == {doc_id: pack_ids([*library.encode(text).ids, 0]) for doc_id, text in survivors.items()}
 
 
@@ -54,7 +56,7 @@ def test_junk_near_copies_and_repeated_passages_never_reach_the_sequences(spark,
     [
         (corpus_pipeline.keep_quality_documents, [row for row in ODD_ROWS if row[1]]),
         (corpus_pipeline.drop_near_copies, ODD_ROWS[1:]),
-        (corpus_pipeline.cut_repeated_passages, [*ODD_ROWS[:2], (2, f"{OWN}\n", "en", "web", len(OWN) + 1), *ODD_ROWS[3:]]),
+        (corpus_pipeline.cut_repeated_passages, [*ODD_ROWS[:2], CUT_ROW, *ODD_ROWS[3:]]),
     ],
 )
 def test_filtering_stages_take_odd_rows_and_return_the_columns_they_were_given(spark, stage, expected):

@@ -54,7 +54,7 @@ def test_the_layout_holds_every_piece_in_hardly_more_sequences_than_the_tokens_n
     expected = []
     for doc_id, ids in library_ids(queries.PACKING_TOKENIZER, texts).items():
         pieces = [[*ids, 0][start : start + 2048] for start in range(0, len(ids) + 1, 2048)]
-        expected += [(doc_id, no, 2048 * no, len(piece), zlib.crc32(pack_ids(piece))) for no, piece in enumerate(pieces)]
+        expected += [(doc_id, no, 2048 * no, len(part), zlib.crc32(pack_ids(part))) for no, part in enumerate(pieces)]
     layout = queries.packing_layout(spark, sample_data)
     assert_rows(layout.drop("sequence_id", "offset"), expected)
     assert layout.select("sequence_id").distinct().count() <= 1.01 * sum(row[3] for row in expected) / 2048
