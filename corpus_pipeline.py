@@ -5,6 +5,8 @@ again, so the loss of an executor never costs more than the stage at hand. All s
 columns that they were given, extra ones included, and an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from faultline.llm.documents import read_documents
 from faultline.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER
 from faultline.llm.tokenizing import tokenizer_path
 from faultline.llm.workspace import store
+from faultline.session import build_session
+from faultline.sources.scratch import scratch_scope
 
 
 def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its working tables once the output is written."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    options, spark = parser.parse_args(arguments), build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
