@@ -42,8 +42,9 @@ def test_junk_near_copies_and_repeated_passages_never_reach_the_sequences(spark,
     }
     rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
     pq.write_table(arrow_table(DOCUMENTS_SCHEMA, rows), tmp_path / "documents.parquet")
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
     packed = {}
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect():
+    for piece in spark.read.parquet(str(tmp_path / "packed")).orderBy("doc_id", "piece").collect():
         packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.token_ids
 
     library = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
