@@ -38,9 +38,10 @@ def split_join(rows: DataFrame, other: DataFrame, key: str, history: DataFrame |
         return rows.join(other, key)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(MIN_HEAVY_ROWS, counted.count() / min(tasks, MAX_LISTED_KEYS))
-    counts = counted.where(F.isnotnull(key)).groupBy(key).count()
-    heavy = [value for value, _ in counts.where(F.col("count") > limit).collect()]
+    counts = counted.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > MIN_HEAVY_ROWS)
+    largest = counts.orderBy(F.desc("count")).take(min(tasks, MAX_LISTED_KEYS))
+    fair_share = counted.count() / tasks if largest else 0
+    heavy = [value for value, count in largest if count > fair_share]
     is_heavy = F.col(key).isin(heavy)
     if not heavy or other.where(is_heavy).count() > MAX_BROADCAST_ROWS:
         return rows.join(other, key)
