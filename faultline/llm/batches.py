@@ -23,12 +23,13 @@ def map_chunks(
     work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    sized_by: str = "text",
 ) -> DataFrame:
-    """``mapInArrow`` over batches with about ``chunk_bytes`` in their ``text`` column. No text is ever cut."""
+    """``mapInArrow`` over batches with about ``chunk_bytes`` in one of their columns. No value is ever cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"], chunk_bytes):
+            for chunk in _chunks(batch[sized_by], chunk_bytes):
                 yield from work(batch[chunk])
 
     return rows.mapInArrow(run, schema)

@@ -16,13 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import CHUNK_BYTES, map_chunks, per_worker, row_numbers, run_bounds
 from faultline.llm.documents import KEY, keyed_texts, whole_text
-from faultline.llm.parcels import PARCELS_SCHEMA, gather, scatter, shard_of, wrap
+from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather, unwrap, wrap
 from faultline.llm.words import count_terms, terms_of
 from faultline.llm.workspace import store
 
@@ -30,7 +29,8 @@ from faultline.llm.workspace import store
 VOCABULARY_RARITY = 1_000_000
 HEAD_RARITY = 1_000_000
 PRIOR_WEIGHT = 500.0
-TEXT_BYTES_PER_SHARD = 8 << 20
+# Shards are sized before the tokens have been counted.
+TYPICAL_TOKEN_BYTES = 6
 
 # A gram is one integer: the id of the word before in the upper half, and the word's own id in the lower half.
 _NO_CONTEXT, _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(4)
@@ -38,7 +38,7 @@ _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 # Losses are summed as integers, so that a score does not depend on the order in which its parts arrive.
 _UNITS_PER_BIT = 1 << 24
-_SUMS = [*KEY, "rows", "tokens", "target", "background"]
+_SUMS = ["rows", "tokens", "target", "background"]
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class MatchedModels:
     vocabulary: np.ndarray
     head: np.ndarray
     counts: DataFrame
-    shards: int
+    shards: Shards
 
 
 def fit_models(
@@ -69,13 +69,13 @@ def fit_models(
     vocabulary = _choose_vocabulary(target, vocabulary_rarity)
     index = per_worker(spark, pd.Index, vocabulary)
     text_bytes = target.union(background).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(text_bytes / TEXT_BYTES_PER_SHARD), spark.sparkContext.defaultParallelism)
+    shards = Shards.for_records(spark, text_bytes / TYPICAL_TOKEN_BYTES)
 
     def partial_counts(texts: DataFrame, in_target: bool) -> DataFrame:
         def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             bigrams, _ = _bigrams(batch["text"], index())
             grams, counts = np.unique(np.concatenate([bigrams, bigrams & _WORD_MASK]), return_counts=True)
-            yield scatter(shard_of(grams, shards), grams, counts * in_target, counts * (not in_target))
+            yield shards.scatter(grams, grams, counts * in_target, counts * (not in_target))
 
         return map_chunks(texts, count, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
 
@@ -85,7 +85,7 @@ def fit_models(
         return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)], "tokens": [tokens]})
 
     parcels = partial_counts(target, True).union(partial_counts(background, False))
-    counts = store(parcels.groupBy("shard").applyInArrow(add_up, f"{PARCELS_SCHEMA}, tokens bigint"))
+    counts = store(shards.deliver(parcels, fields=3).applyInArrow(add_up, f"{PARCELS_SCHEMA}, tokens bigint"))
     return MatchedModels(vocabulary, _collect_head(counts, head_rarity), counts.drop("tokens"), shards)
 
 
@@ -102,34 +102,36 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
     index = per_worker(docs.sparkSession, pd.Index, models.vocabulary)
     head = per_worker(docs.sparkSession, _Head, models.head, len(models.vocabulary), prior_weight)
 
+    # A record is (doc_id, variant, kind, value): an amount for the sum with that number, or a gram still to score.
+    unscored = len(_SUMS)
+
     def score_head(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         grams, bounds = _bigrams(batch["text"], index())
         known, counts = head().look_up(grams)
-        doc_id, variant = (batch[name].to_numpy() for name in KEY)
         losses = np.add.reduceat(head().losses(grams, counts) * known, bounds[:-1], axis=1)
-        sums = (doc_id, variant, np.ones_like(doc_id), np.diff(bounds), *losses)
-        rows, rare = row_numbers(bounds)[~known], grams[~known]
-        yield _tagged(scatter(shard_of(doc_id ^ variant, shards), *sums), scored=True)
-        yield _tagged(scatter(shard_of(rare, shards), doc_id[rows], variant[rows], rare), scored=False)
+        values = [np.ones(batch.num_rows, np.int64), np.diff(bounds), *losses, grams[~known]]
+        kinds = np.repeat(np.arange(len(values)), [len(each) for each in values])
+        rows = np.concatenate([np.tile(np.arange(batch.num_rows), len(_SUMS)), row_numbers(bounds)[~known]])
+        doc_id, variant, value = *(batch[name].to_numpy()[rows] for name in KEY), np.concatenate(values)
+        yield shards.scatter(np.where(kinds == unscored, value, doc_id ^ variant), doc_id, variant, kinds, value)
 
     def score_rest(sent: pa.Table, shard: pa.Table) -> pa.Table:
-        doc_id, variant, grams = gather(sent.filter(~pc.field("scored"))["parcel"], fields=3)
-        _, counts = _Counts(gather(shard["parcel"], fields=3)).look_up(grams)
+        doc_id, variant, kinds, value = gather(sent["parcel"], fields=4)
+        amounts, grams = value * (kinds == np.arange(len(_SUMS))[:, None]), value[kinds == unscored]
+        _, counts = _Counts(unwrap(shard["parcel"], fields=3)).look_up(grams)
+        amounts[-2:, kinds == unscored] = head().losses(grams, counts)
         starts = run_bounds(doc_id, variant)[:-1]
-        losses, nothing = np.add.reduceat(head().losses(grams, counts), starts, axis=1), np.zeros_like(starts)
-        own = np.stack([doc_id[starts], variant[starts], nothing, nothing, *losses])
-        passing = gather(sent.filter(pc.field("scored"))["parcel"], fields=len(_SUMS))
-        sums = np.concatenate([own, passing], axis=1)
-        return pa.table(scatter(shard_of(sums[0] ^ sums[1], shards), *sums))
+        doc_id, variant, sums = doc_id[starts], variant[starts], np.add.reduceat(amounts, starts, axis=1)
+        return pa.table(shards.scatter(doc_id ^ variant, doc_id, variant, *sums))
 
     def add_up(shard: pa.Table) -> pa.Table:
-        return pa.table(list(_sum_by_key(gather(shard["parcel"], fields=len(_SUMS)), len(KEY))), _SUMS)
+        return pa.table(list(_sum_by_key(gather(shard["parcel"], len(KEY + _SUMS)), len(KEY))), KEY + _SUMS)
 
-    sent = map_chunks(keyed_texts(docs), score_head, f"{PARCELS_SCHEMA}, scored boolean", 2 * CHUNK_BYTES)
-    paired = sent.groupBy("shard").cogroup(models.counts.groupBy("shard"))
-    by_document = paired.applyInArrow(score_rest, PARCELS_SCHEMA).groupBy("shard")
+    sent = shards.deliver(map_chunks(keyed_texts(docs), score_head, PARCELS_SCHEMA, 2 * CHUNK_BYTES), fields=4)
+    parts = sent.cogroup(shards.group(models.counts)).applyInArrow(score_rest, PARCELS_SCHEMA)
+    by_document = shards.deliver(parts, len(KEY + _SUMS))
     units = F.col("tokens") * _UNITS_PER_BIT
-    return by_document.applyInArrow(add_up, ", ".join(f"{name} bigint" for name in _SUMS)).select(
+    return by_document.applyInArrow(add_up, ", ".join(f"{name} bigint" for name in KEY + _SUMS)).select(
         *KEY,
         F.expr("tokens DIV rows").alias("n_tokens"),
         (F.col("target") / units).alias("target_bits"),
@@ -181,11 +183,11 @@ def _collect_head(counts: DataFrame, rarity: int) -> np.ndarray:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                grams, _, in_background = records = gather(batch["parcel"][row : row + 1], fields=3)
+                grams, _, in_background = records = unwrap(batch["parcel"][row : row + 1], fields=3)
                 chosen = (grams >> _WORD_BITS == _NO_CONTEXT) | (in_background >= least)
                 yield pa.record_batch({"parcel": [wrap(records[:, chosen])]})
 
-    return gather(counts.select("parcel").mapInArrow(pick, "parcel binary").toArrow()["parcel"], fields=3)
+    return unwrap(counts.select("parcel").mapInArrow(pick, "parcel binary").toArrow()["parcel"], fields=3)
 
 
 def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +203,3 @@ def _sum_by_key(records: np.ndarray, key_fields: int) -> np.ndarray:
     records = records.take(np.lexsort(records[:key_fields]), axis=1)
     starts = run_bounds(*records[:key_fields])[:-1]
     return np.vstack([records[:key_fields, starts], np.add.reduceat(records[key_fields:], starts, axis=1)])
-
-
-def _tagged(parcels: pa.RecordBatch, scored: bool) -> pa.RecordBatch:
-    return parcels.append_column("scored", pa.repeat(scored, parcels.num_rows))

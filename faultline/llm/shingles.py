@@ -4,7 +4,6 @@ A shingle is a run of words with A to Z in lower case, held as a 64-bit hash. A
 shingle has its whole sequence as its only one, and a text without words has none.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,15 +12,12 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from faultline.llm.batches import CHUNK_BYTES, keep_values, map_chunks, row_numbers, run_bounds, sorted_sets, to_lists
 from faultline.llm.documents import KEY, KEY_SCHEMA
-from faultline.llm.parcels import PARCELS_SCHEMA, gather, scatter, shard_of
+from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather
 from faultline.llm.words import Words
 
-SHINGLES_PER_SHARD = 1_000_000
-
 
 def describe_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per document: ``n_shingles``, and a ``digest`` that equal sets share. It is null for the empty set."""
@@ -41,7 +37,7 @@ def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_
     A shingle that one batch already has twice needs no checking. Only one of its holders goes to the shingle's
     shard, to vouch for it there, and the others go wherever their documents do. So no common shingle is hot.
     """
-    shards = max(math.ceil(total_shingles / SHINGLES_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
+    shards = Shards.for_records(texts.sparkSession, total_shingles)
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
@@ -50,12 +46,12 @@ def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_
         codes, _ = pd.factorize(shingles)
         vouched = np.bincount(codes)[codes] > 1
         first_holder = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        yield scatter(shard_of(np.where(first_holder, shingles, sum(holder)), shards), shingles, vouched, *holder)
+        yield shards.scatter(np.where(first_holder, shingles, sum(holder)), shingles, vouched, *holder)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         records = gather(shard["parcel"], fields=2 + len(key))
         shingles, _, *holder = records[:, (records[1] == 1) | pd.Index(records[0]).duplicated(keep=False)]
-        return pa.table(scatter(shard_of(sum(holder), shards), shingles, *holder))
+        return pa.table(shards.scatter(sum(holder), shingles, *holder))
 
     def list_by_document(shard: pa.Table) -> pa.Table:
         records = gather(shard["parcel"], fields=1 + len(key))
@@ -64,8 +60,8 @@ def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_
         lists = to_lists(*sorted_sets(shingles, runs))
         return pa.table([*(column[runs[:-1]] for column in holder), lists], [*key, "shingles"])
 
-    by_shingle = map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES).groupBy("shard")
-    by_document = by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA).groupBy("shard")
+    by_shingle = shards.deliver(map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES), fields=2 + len(key))
+    by_document = shards.deliver(by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA), fields=1 + len(key))
     schema = ", ".join([*(f"{name} bigint" for name in key), "shingles array<bigint>"])
     return by_document.applyInArrow(list_by_document, schema)
 

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import pytest
 
+from faultline.llm import parcels
 from faultline.llm.documents import read_documents
 from faultline.llm.lm_scoring import HEAD_RARITY, PRIOR_WEIGHT, fit_models, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -41,13 +42,15 @@ def brute_force(rows, target, background):
         yield doc_id, len(bigrams(text)), in_target(text), in_background(text), in_target(text) - in_background(text)
 
 
-@pytest.mark.parametrize("head_rarity", [1, 300, HEAD_RARITY])
-def test_scores_equal_brute_force_however_much_of_the_models_is_broadcast(spark, head_rarity):
+@pytest.mark.parametrize(("head_rarity", "fan_out"), [(1, 2), (300, parcels.FAN_OUT), (HEAD_RARITY, parcels.FAN_OUT)])
+def test_scores_equal_brute_force_however_the_models_are_reached(spark, monkeypatch, head_rarity, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rng, vocabulary = random.Random(1), [f"w{no}" for no in range(60)]
     target = [" ".join(rng.choices(vocabulary[:40], k=rng.randint(0, 30))) for _ in range(20)]
     background = [*target, *ODD_TEXTS, *(", ".join(rng.choices(vocabulary, k=size)) for size in [*range(99), 50_000])]
     rows = list(enumerate([*background, "W1 w1 w1 never seen"]))
-    models = fit_models(*(documents(spark, enumerate(texts)) for texts in (target, background)), head_rarity=head_rarity)
+    corpora = (documents(spark, enumerate(texts)) for texts in (target, background))
+    models = fit_models(*corpora, head_rarity=head_rarity)
     scores = score_documents(documents(spark, rows), models).drop("variant")
     assert_rows(scores, brute_force(rows, target, background), tolerance=1e-6)
 

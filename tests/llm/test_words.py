@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from faultline.llm import parcels
 from faultline.llm.batches import sorted_sets, to_binary, to_lists
+from faultline.llm.parcels import Shards, gather
 from faultline.llm.words import Words
 from tests.llm.corpus import split_words
 
@@ -39,11 +41,13 @@ def test_sets_are_taken_row_by_row():
     assert to_lists(values, bounds).to_pylist() == [[], [1, 3], [3], []]
 
 
-def test_parcels_carry_every_record_to_the_shard_of_its_key():
-    keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 1000)
-    sent = parcels.scatter(parcels.shard_of(keys, 7), keys, np.arange(1000))
-    assert sent["shard"].to_pylist() == list(range(7))
-    for shard in range(7):
-        own_keys, numbers = parcels.gather(sent["parcel"][shard : shard + 1], fields=2)
-        assert numbers.tolist() == np.flatnonzero(parcels.shard_of(keys, 7) == shard).tolist()
-        assert own_keys.tolist() == keys[numbers].tolist()
+@pytest.mark.parametrize("fan_out", [3, 100])
+def test_parcels_bring_equal_keys_together_in_one_hop_or_several(spark, fan_out):
+    shards, keys = Shards(20, fan_out), np.tile(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 500), 4)
+    batches = [shards.scatter(keys[part], keys[part], part) for part in np.array_split(np.arange(len(keys)), 5)]
+    assert max(batch.num_rows for batch in batches) <= fan_out
+
+    delivered = shards.deliver(spark.createDataFrame(pa.Table.from_batches(batches)), fields=2)
+    contents = [gather(pa.array(parcels), fields=2) for _, parcels in delivered.agg(F.collect_list("parcel")).collect()]
+    assert len(contents) == 20 and sum(len(set(own_keys)) for own_keys, _ in contents) == 500
+    assert sorted((number, key) for records in contents for key, number in records.T) == list(enumerate(keys))
