@@ -60,7 +60,9 @@ def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_
         lists = to_lists(*sorted_sets(shingles, runs))
         return pa.table([*(column[runs[:-1]] for column in holder), lists], [*key, "shingles"])
 
-    by_shingle = shards.deliver(map_chunks(texts, deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES), fields=2 + len(key))
+    # A record's route depends on its batch. Sorted, a task that is run again forms the same batches.
+    dealt = map_chunks(texts.sortWithinPartitions(key), deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
+    by_shingle = shards.deliver(dealt, fields=2 + len(key))
     by_document = shards.deliver(by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA), fields=1 + len(key))
     schema = ", ".join([*(f"{name} bigint" for name in key), "shingles array<bigint>"])
     return by_document.applyInArrow(list_by_document, schema)
