@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is being written, and restored afterwards.
+STEP_SETTINGS = {
+    # Shuffle files otherwise stay until a garbage collection, and a corpus-sized one per step soon fills the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to a table and read them from there. Spark frees the shuffle files that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -24,7 +30,7 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark, operator.__name__.lstrip("_"))
-        with scratch_scope(spark), _freeing_shuffles(spark):
+        with scratch_scope(spark), _step_settings(spark):
             result = operator(rows, *args, **kwargs)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
@@ -33,11 +39,12 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files otherwise stay until a garbage collection, and a corpus-sized one per step soon fills the disks."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
