@@ -4,7 +4,7 @@ There is no shuffle and no Python on the executors. The rules follow those publi
 (Rae et al., 2021), with limits wide enough for short texts and for English, German, French and Spanish.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -112,23 +112,35 @@ def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so the cost stays near linear however long and repetitive a text is."""
+    """Sorting brings equal windows together, so the cost stays near linear however long and repetitive a text is.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    All windows are sorted as plain integers, with a hash in the upper half and the start in the lower. Only those
+    that share their hash are then sorted and compared as text.
+    """
+
+    def with_twins(entries: Column, identity: Callable[[Column], Column]) -> Column:
+        def pick(ordered: Column) -> Column:
+            def has_twin(entry: Column, at: Column) -> Column:
+                before, after = (identity(F.get(ordered, at + step)) == identity(entry) for step in (-1, 1))
+                return before | after
+
+            return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return bind(F.sort_array(entries), pick)
+
+    def as_integer(word: Column, start: Column) -> Column:
+        following = (F.get(words, start + ahead) for ahead in range(1, REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(word, *following), 32).bitwiseOR(start)
+
+    def as_text(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, bind(bind(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
-
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(all_windows, count)).otherwise(0)
+    # The last few windows of a text are cut short, each to another length, and so have no twins.
+    suspects = with_twins(F.transform(words, as_integer), lambda packed: F.shiftright(packed, 32))
+    repeated = with_twins(F.transform(suspects, as_text), lambda window: window["text"])
+    return bind(F.sort_array(repeated["start"]), covered)
