@@ -57,6 +57,7 @@ RULES = (
     Rule("symbols", "n_symbols", per="n_words", high=10),
     Rule("few_letters", "n_letterless_words", per="n_words", high=40, from_words=25),
     Rule("shouting", "n_capital_words", per="n_words", high=50),
+    Rule("stuttering", "n_echo_words", per="n_words", high=50),
     Rule("few_stop_words", "n_stop_words", per="n_words", low=4, from_words=50),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", high=50),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", high=90, from_words=50),
@@ -80,8 +81,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Coll
 def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of the counts that rules can refer to. Only lines that hold a word count as lines.
 
-    ``n_dup_lines`` counts the lines that equal an earlier one, and ``n_repeat_words`` the words inside any run of
-    five words that the text has more than once.
+    ``n_dup_lines`` counts the lines that equal an earlier one, ``n_echo_words`` the words that equal the one before
+    them, and ``n_repeat_words`` the words inside any run of five words that the text has more than once.
     """
     spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
 
@@ -99,6 +100,7 @@ def measure_text(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colu
             "n_letterless_words": words_like(rf"[^\p{{L}}{SPACES}]++"),
             "n_capital_words": words_like(rf"\p{{Lu}}{{2}}[^\p{{Ll}}{SPACES}]*+"),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_repeat_words": _count_repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

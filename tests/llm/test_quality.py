@@ -42,6 +42,7 @@ def test_each_rule_catches_its_kind_of_junk_and_a_text_on_a_limit_passes(spark):
         (prose(rng, 20) + "###", ["symbols"]),
         (prose(rng, 20) + "x" * 300, ["word_length"]),
         (prose(rng, 20).upper(), ["shouting"]),
+        ("".join(f"{word} " * 3 for word in fresh_words(rng, 5)), ["stuttering"]),
         (prose(rng, 20) + "".join(f" {number}" for number in range(100, 115)), ["few_letters"]),
         (" ".join(f"{word}q" for word in fresh_words(rng, 60)), ["few_stop_words"]),
         (prose(rng, 40) + "\nhome" * 4, ["repeated_lines"]),
