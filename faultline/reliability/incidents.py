@@ -74,24 +74,34 @@ def pre_incident_conditions(logs: DataFrame, relation: DataFrame) -> DataFrame:
     """For every incident, what all sensors of its asset logged in the hour before it began.
 
     The range join is an equi-join on the clock hour. A lead-up touches two clock hours, and at most two
-    incidents start in one, so no fact meets more than four candidates.
+    incidents start in one, so no fact meets more than four candidates. A sensor's facts of one moment are merged
+    first, so that a flood of them does not fill one hour's task.
     """
     incidents = chain_spans(failure_spans(logs, relation)).select("asset_id", "first_at")
     start, start_hour = F.col("first_at"), period_of(F.col("first_at"), LEAD_UP)
     lead_ups = incidents.withColumn("hour", F.explode(F.array(start_hour - 1, start_hour)))
-    conditions = (
+    moments = (
         build_fact(logs, relation)
-        .withColumn("at", log_micros())
-        .withColumn("hour", period_of(F.col("at"), LEAD_UP))
+        .groupBy("asset_id", "sensor_id", log_micros().alias("at"))
+        .agg(
+            F.count("*").alias("logs"),
+            F.count_if(is_warning()).alias("warnings"),
+            F.count("temperature").alias("readings"),
+            F.sum(F.col("temperature").cast("double")).alias("total"),
+            F.max(F.abs("vibration")).alias("peak_vibration"),
+        )
+    )
+    conditions = (
+        moments.withColumn("hour", period_of(F.col("at"), LEAD_UP))
         .join(lead_ups, ["asset_id", "hour"])
         .where((F.col("at") >= start - LEAD_UP) & (F.col("at") < start))
         .groupBy("asset_id", "first_at")
         .agg(
-            F.count("*").alias("logs"),
-            F.count_if(is_warning()).alias("warnings"),
+            F.sum("logs").alias("logs"),
+            F.sum("warnings").alias("warnings"),
             F.count_distinct("sensor_id").alias("sensors"),
-            F.avg(F.col("temperature").cast("double")).alias("mean_temperature"),
-            F.max(F.abs("vibration")).alias("peak_vibration"),
+            F.try_divide(F.sum("total"), F.sum("readings")).alias("mean_temperature"),
+            F.max("peak_vibration").alias("peak_vibration"),
         )
     )
     return (
