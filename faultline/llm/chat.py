@@ -128,14 +128,15 @@ def _topological_order(calls: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def advance(state: Column, _: Column) -> Column:
-        def place(placed_ids: Column) -> Column:
-            def ready(waiter: Column) -> Column:
-                return F.forall(waiter["inside"], lambda need: F.array_contains(placed_ids, need))
+        def place(ready: Column) -> Column:
+            def released(waiter: Column) -> Column:
+                return waiter.withField("inside", F.array_except(waiter["inside"], ready["call"]["id"]))
 
-            waiting = F.filter(state[1], lambda waiter: ~ready(waiter))
-            return F.array(F.concat(state[0], F.filter(state[1], ready)), waiting)
+            waiting = F.filter(state[1], lambda waiter: F.size(waiter["inside"]) > 0)
+            return F.array(F.concat(state[0], ready), F.transform(waiting, released))
 
-        return F.when(F.size(state[1]) > 0, bind(F.array_compact(state[0]["call"]["id"]), place)).otherwise(state)
+        unhindered = F.filter(state[1], lambda waiter: F.size(waiter["inside"]) == 0)
+        return F.when(F.size(state[1]) > 0, bind(unhindered, place)).otherwise(state)
 
     def finish(state: Column) -> Column:
         return F.concat(state[0], F.transform(state[1], lambda waiter: waiter.withField("blocked", F.lit(True))))

@@ -69,7 +69,7 @@ def test_a_conversation_becomes_one_canonical_record(spark):
 def test_calls_come_level_by_level_and_otherwise_as_listed(spark):
     rng, rows, expected = random.Random(1), [], []
     for conv_id in range(40):
-        ids = [f"c{no}" for no in range(rng.randint(1, 12))]
+        ids = [f"c{no}" for no in range(rng.randint(1, 12) if conv_id else 1000)]
         needs = {own: rng.sample(ids[:no], min(no, rng.randint(0, 2))) for no, own in enumerate(ids)}
         rng.shuffle(ids)
         rows.append(asks(0, *(call(own, *needs[own]) for own in ids), conv_id=conv_id))
