@@ -111,7 +111,8 @@ class Warehouse:
         shows afterwards whether a stop came before that swap or in the middle of it.
         """
         self.recover(table)
-        if not self.is_finished(table) or self._is_stream_sink(table):
+        lacks_partitions = table.partition_by and self.storage.count_matches(f"{self.path(table)}/*.parquet")
+        if not self.is_finished(table) or self._is_stream_sink(table) or lacks_partitions:
             _writer(table, rows, arranged).mode("overwrite").parquet(self.path(table))
         elif not table.partition_by:
             self.change(table, lambda: Change(rows))

@@ -53,6 +53,12 @@ def test_a_failed_replacement_leaves_the_old_rows_to_be_read_and_updated(spark,
     assert_rows(warehouse.store(table, frame(spark, table.ddl, STORED[1:])), STORED[1:])
 
 
+def test_a_table_that_was_stored_without_partitions_is_replaced_whole(spark, warehouse):
+    warehouse.replace(Table(COUNTS.name, COUNTS.columns), frame(spark, COUNTS.ddl, STORED))
+    assert_rows(warehouse.store(COUNTS, frame(spark, COUNTS.ddl, STORED[:1])), STORED[:1])
+    assert len(data_files(warehouse.path(COUNTS))) == 1
+
+
 def test_a_table_whose_first_write_failed_cannot_be_read(spark, warehouse):
     with pytest.raises(Exception, match="disk full"):
         warehouse.replace(COUNTS, failing_rows(spark), arranged=True)
