@@ -19,7 +19,7 @@ def component_labels(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK, d
 
     The links are dealt into blocks by their hashes, so a node with very many of them burdens no task. In a block,
     each node follows the member of its local component that has drawn the lowest lot. Nodes then merge into their
-    leaders, and the links that still join different leaders go round again with new lots. The graph shrinks by a
+    leaders, and the links that still join different leaders are dealt again with new lots. The graph shrinks by a
     constant factor each time, whatever its structure.
     """
     blocks = max(1, math.ceil(links.count() / links_per_block))
