@@ -77,7 +77,8 @@ def attach(docs: DataFrame, facts: DataFrame, once: bool = False) -> DataFrame:
     if once:
         rows = rows.dropDuplicates(["doc_id", own_variant])
     same_document = (F.col("doc_id") == F.col(name)["doc_id"]) & (F.col(own_variant) == F.col(name)["variant"])
-    joined = rows.join(facts.select(F.struct("*").alias(name)), same_document, "left")
+    # Facts grow with the corpus, and their files understate their size, so the hint also rules out a broadcast.
+    joined = rows.join(facts.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_document, "left")
     return _unnest(joined.drop(own_variant), name, skip=KEY)
 
 

@@ -64,7 +64,8 @@ def shared_seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
         F.collect_set("position").alias("shared"),
         F.collect_set(F.when(place == F.col("first"), F.col("position"))).alias("earliest"),
     )
-    return store(map_chunks(texts.dropDuplicates(KEY).join(store(marks), KEY), contexts, _CONTEXTS_SCHEMA))
+    marked = texts.dropDuplicates(KEY).join(store(marks).hint("shuffle_hash"), KEY)
+    return store(map_chunks(marked, contexts, _CONTEXTS_SCHEMA))
 
 
 def maximal_repeats(matches: DataFrame, min_words: int) -> DataFrame:
