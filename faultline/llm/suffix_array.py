@@ -2,10 +2,11 @@
 
 1. Only the suffixes that start at a minimiser are kept, about one in eighteen, and of those only the ones whose
    first words occur again. Each is as long as the windows that chose it need it to be.
-2. Spark sorts the suffixes. Ties go by place, so even a passage in a third of all documents is spread evenly.
+2. Spark sorts the suffixes, in ranges that are cut by their opening bytes and then by place. So even a passage in
+   a third of all documents is spread evenly.
 3. Each suffix is compared with its neighbour in the array, and the match is extended to the right and to the left.
    Where a run of neighbours shares a window, all but the earliest of them repeat it.
-4. A run may be interrupted by the end of a batch, or by a suffix with other words on its left. The earliest
+4. A run may go on in another batch, or be interrupted by a suffix with other words on its left. The earliest
    windows of such runs are compared by their digests, so the result is exact wherever the array is cut.
 """
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faultline.llm.batches import bounds_of, to_binary, to_lists
 from faultline.llm.documents import KEY
@@ -25,6 +27,7 @@ from faultline.llm.workspace import stored_result
 
 MIN_WORDS = 50
 MINIMISER_WORDS = 16
+OPENING_BYTES = 32
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, minimiser_words: int = MINIMISER_WORDS) -> DataFrame:
@@ -49,9 +52,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, minimiser_words: i
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_compare_neighbours(batch, min_words) for batch in batches if batch.num_rows)
 
-    order = ["after", "before", *KEY, "position"]
     suffixes = shared_seeds(docs, min_words, minimiser_words).drop("seed", "earliest")
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = suffixes.repartitionByRange(F.col("after").cast("binary").substr(1, OPENING_BYTES), *KEY, "position")
+    suffix_array = ranges.sortWithinPartitions("after", "before", *KEY, "position")
     return maximal_repeats(suffix_array.mapInArrow(compare, MATCHES_SCHEMA), min_words)
 
 
@@ -68,6 +71,8 @@ def _compare_neighbours(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBa
     right = _extend(word_ids, heads, n_after, direction=1)
     left = _extend(word_ids, heads - 1, n_before, direction=-1)
     seniority = np.argsort(np.lexsort((position, variant, doc_id)))
+    openings = pc.binary_slice(after, 0, OPENING_BYTES)
+    at_edge = pc.is_in(openings, openings.take([0, len(openings) - 1])).to_numpy(zero_copy_only=False)
 
     # One column for each number of words by which a window can start left of its suffix.
     backs = np.arange(n_before.max() + 1)
@@ -77,8 +82,7 @@ def _compare_neighbours(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBa
         same_right = right >= min_words - back
         repeated[:, back] = seniority > _over_runs(np.minimum, seniority, same_right & (left >= back))
         leads_run = has_window & ~repeated[:, back]
-        rivals = leads_run.astype(np.int64)
-        rivals[[0, -1]] += 1
+        rivals = leads_run.astype(np.int64) + at_edge
         unsettled[:, back] = leads_run & (_over_runs(np.add, rivals, same_right) > 1)
 
     rows, open_backs = np.nonzero(unsettled)

@@ -27,10 +27,12 @@ def outcome(cut):
 
 
 @methods
-def test_texts_over_a_tiny_vocabulary_in_tiny_batches(spark, method):
+def test_texts_over_a_tiny_vocabulary_in_tiny_batches(spark, monkeypatch, method):
     rng, session = random.Random(1), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(suffix_array, "OPENING_BYTES", 9)
     rows = [(no - 50, " ".join(rng.choices(["a", "a\x01", "b"], k=rng.randint(0, 60)))) for no in range(120)]
     expected = list(brute_force(rows, 8))
     assert 0.3 < sum(row[2] for row in expected) / sum(row[1] for row in expected) < 0.7
