@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 KEY = ["doc_id", "variant"]
 KEY_SCHEMA = "doc_id bigint, variant bigint"
+MAX_BROADCAST_IDS = 1_000_000
 
 # The characters between words, for use inside a class of a regular expression.
 SPACES = r"\x20\x09-\x0D"
@@ -50,6 +51,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def having_ids(docs: DataFrame, listed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows whose ``doc_id`` is listed. A list that is counted and found short spares the texts a shuffle."""
+    ids = listed.select("doc_id")
+    return docs.join(F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids, "doc_id", "left_semi")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -5,8 +5,8 @@ A document's score is its mean loss per token under the target model minus that
 lower it is, the more the document resembles the target.
 
 Every bigram of both corpora is counted and none is pruned, so the models grow with the data and stay in a sharded
-table. Their *head*, the single words and the most frequent bigrams, has a fixed bound and is broadcast. Only the
-other bigrams of a document travel to their shards, and none of those is frequent enough to make a shard hot.
+table. Their *head*, the single words and the most frequent bigrams, has a fixed bound and is broadcast. Each batch
+of documents asks the shards for its other bigrams, once for each, so no bigram can make a shard hot.
 """
 
 import math
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.batches import CHUNK_BYTES, map_chunks, per_worker, row_numbers, run_bounds
-from faultline.llm.documents import KEY, keyed_texts, whole_text
+from faultline.llm.batches import CHUNK_BYTES, map_chunks, per_worker, run_bounds
+from faultline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, whole_text
 from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather, unwrap, wrap
 from faultline.llm.words import count_terms, terms_of
-from faultline.llm.workspace import store
+from faultline.llm.workspace import store, stored_result
 
 # A word, or a bigram of the head, must make up one in so many tokens. That many at most can do so.
 VOCABULARY_RARITY = 1_000_000
@@ -36,9 +36,10 @@ TYPICAL_TOKEN_BYTES = 6
 _NO_CONTEXT, _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(4)
 _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
-# Losses are summed as integers, so that a score does not depend on the order in which its parts arrive.
+# Losses are summed as integers, so that a score does not depend on where in a batch its text stands.
 _UNITS_PER_BIT = 1 << 24
-_SUMS = ["rows", "tokens", "target", "background"]
+_ENCODED_SCHEMA = "doc_id array<bigint>, variant array<bigint>, ids binary"
+_SCORES_SCHEMA = f"{KEY_SCHEMA}, n_tokens bigint, target_bits double, background_bits double"
 
 
 @dataclass(frozen=True)
@@ -73,14 +74,14 @@ def fit_models(
 
     def partial_counts(texts: DataFrame, in_target: bool) -> DataFrame:
         def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            bigrams, _ = _bigrams(batch["text"], index())
+            bigrams = _bigrams(_token_ids(batch["text"], index()))
             grams, counts = np.unique(np.concatenate([bigrams, bigrams & _WORD_MASK]), return_counts=True)
             yield shards.scatter(grams, grams, counts * in_target, counts * (not in_target))
 
         return map_chunks(texts, count, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        grams, _, in_background = totals = _sum_by_key(gather(shard["parcel"], fields=3), key_fields=1)
+        grams, _, in_background = totals = _sum_by_gram(gather(shard["parcel"], fields=3))
         tokens = in_background[grams >> _WORD_BITS == _NO_CONTEXT].sum()
         return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)], "tokens": [tokens]})
 
@@ -89,6 +90,7 @@ def fit_models(
     return MatchedModels(vocabulary, _collect_head(counts, head_rarity), counts.drop("tokens"), shards)
 
 
+@stored_result
 def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Per document: ``n_tokens``, ``target_bits`` and ``background_bits`` per token, and their difference as ``score``.
 
@@ -102,42 +104,34 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
     index = per_worker(docs.sparkSession, pd.Index, models.vocabulary)
     head = per_worker(docs.sparkSession, _Head, models.head, len(models.vocabulary), prior_weight)
 
-    # A record is (doc_id, variant, kind, value): an amount for the sum with that number, or a gram still to score.
-    unscored = len(_SUMS)
-
-    def score_head(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, bounds = _bigrams(batch["text"], index())
-        known, counts = head().look_up(grams)
-        losses = np.add.reduceat(head().losses(grams, counts) * known, bounds[:-1], axis=1)
-        values = [np.ones(batch.num_rows, np.int64), np.diff(bounds), *losses, grams[~known]]
-        kinds = np.repeat(np.arange(len(values)), [len(each) for each in values])
-        rows = np.concatenate([np.tile(np.arange(batch.num_rows), len(_SUMS)), row_numbers(bounds)[~known]])
-        doc_id, variant, value = *(batch[name].to_numpy()[rows] for name in KEY), np.concatenate(values)
-        yield shards.scatter(np.where(kinds == unscored, value, doc_id ^ variant), doc_id, variant, kinds, value)
-
-    def score_rest(sent: pa.Table, shard: pa.Table) -> pa.Table:
-        doc_id, variant, kinds, value = gather(sent["parcel"], fields=4)
-        amounts, grams = value * (kinds == np.arange(len(_SUMS))[:, None]), value[kinds == unscored]
-        _, counts = _Counts(unwrap(shard["parcel"], fields=3)).look_up(grams)
-        amounts[-2:, kinds == unscored] = head().losses(grams, counts)
-        starts = run_bounds(doc_id, variant)[:-1]
-        doc_id, variant, sums = doc_id[starts], variant[starts], np.add.reduceat(amounts, starts, axis=1)
-        return pa.table(shards.scatter(doc_id ^ variant, doc_id, variant, *sums))
+    def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        key = {name: [batch[name].to_numpy()] for name in KEY}
+        yield pa.record_batch(key | {"ids": [wrap(_token_ids(batch["text"], index()))]})
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        return pa.table(list(_sum_by_key(gather(shard["parcel"], len(KEY + _SUMS)), len(KEY))), KEY + _SUMS)
+    def ask(encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, home in enumerate(encoded["shard"].to_pylist()):
+            grams = np.sort(_bigrams(unwrap(encoded["ids"][row : row + 1], fields=1)[0]))
+            grams = grams[run_bounds(grams)[:-1]]
+            rare = grams[~head().look_up(grams)[0]]
+            yield shards.scatter(rare, rare, np.full(len(rare), home))
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        grams, homes = gather(questions["parcel"], fields=2)
+        known, counts = _Counts(unwrap(shard["parcel"], fields=3)).look_up(grams)
+        return pa.table(shards.send(homes[known], grams[known], *counts[:, known]))
 
-    sent = shards.deliver(map_chunks(keyed_texts(docs), score_head, PARCELS_SCHEMA, 2 * CHUNK_BYTES), fields=4)
-    parts = sent.cogroup(shards.group(models.counts)).applyInArrow(score_rest, PARCELS_SCHEMA)
-    by_document = shards.deliver(parts, len(KEY + _SUMS))
-    units = F.col("tokens") * _UNITS_PER_BIT
-    return by_document.applyInArrow(add_up, ", ".join(f"{name} bigint" for name in KEY + _SUMS)).select(
-        *KEY,
-        F.expr("tokens DIV rows").alias("n_tokens"),
-        (F.col("target") / units).alias("target_bits"),
-        (F.col("background") / units).alias("background_bits"),
-        ((F.col("target") - F.col("background")) / units).alias("score"),
-    )
+    def score(encoded: pa.Table, answers: pa.Table) -> pa.Table:
+        records = gather(answers["parcel"], fields=3)
+        rare = _Counts(records[:, ~pd.Index(records[0]).duplicated()])
+        return pa.concat_tables(_score_batch(encoded[row : row + 1], head(), rare) for row in range(len(encoded)))
+
+    # One row holds the token ids of a whole batch, and waits in a shard of its own for the answers to its questions.
+    home = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards.count)).cast("int")
+    batches = store(map_chunks(keyed_texts(docs), encode, _ENCODED_SCHEMA, 2 * CHUNK_BYTES).withColumn("shard", home))
+    asked = shards.deliver(map_chunks(batches.drop(*KEY), ask, PARCELS_SCHEMA, sized_by="ids"), fields=2)
+    answered = shards.deliver(asked.cogroup(shards.group(models.counts)).applyInArrow(answer, PARCELS_SCHEMA), fields=3)
+    scores = shards.group(batches).cogroup(answered).applyInArrow(score, _SCORES_SCHEMA).distinct()
+    return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
 class _Counts:
@@ -190,16 +184,29 @@ def _collect_head(counts: DataFrame, rarity: int) -> np.ndarray:
     return unwrap(counts.select("parcel").mapInArrow(pick, "parcel binary").toArrow()["parcel"], fields=3)
 
 
-def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """A ragged array with each token of each text, paired with the one before it."""
+def _token_ids(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
+    """The tokens of all texts in one array, each text closed by a boundary."""
     terms, bounds = terms_of(texts)
     places = vocabulary.get_indexer(terms)
-    ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
-    return np.roll(ids, 1) << _WORD_BITS | ids, bounds + np.arange(len(bounds))
+    return np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
+
+
+def _bigrams(ids: np.ndarray) -> np.ndarray:
+    return np.roll(ids, 1) << _WORD_BITS | ids
+
+
+def _score_batch(encoded: pa.Table, head: _Head, rare: _Counts) -> pa.Table:
+    [ids] = unwrap(encoded["ids"], fields=1)
+    grams = _bigrams(ids)
+    in_head, counts = head.look_up(grams)
+    counts[:, ~in_head] = rare.look_up(grams[~in_head])[1]
+    bounds = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
+    bits = np.add.reduceat(head.losses(grams, counts), bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
+    key = {name: encoded[name][0].values for name in KEY}
+    return pa.table(key | {"n_tokens": np.diff(bounds), "target_bits": bits[0], "background_bits": bits[1]})
 
 
-def _sum_by_key(records: np.ndarray, key_fields: int) -> np.ndarray:
-    """One record for each value of the leading fields, with the sums of the others."""
-    records = records.take(np.lexsort(records[:key_fields]), axis=1)
-    starts = run_bounds(*records[:key_fields])[:-1]
-    return np.vstack([records[:key_fields, starts], np.add.reduceat(records[key_fields:], starts, axis=1)])
+def _sum_by_gram(records: np.ndarray) -> np.ndarray:
+    records = records.take(np.argsort(records[0]), axis=1)
+    starts = run_bounds(records[0])[:-1]
+    return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])

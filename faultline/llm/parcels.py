@@ -41,7 +41,10 @@ class Shards:
 
     def scatter(self, keys: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         """In a task: the parcels that take each record towards the shard of its key."""
-        shards = (scramble(keys).view(np.uint64) % self.count).view(np.int64)
+        return self.send((scramble(keys).view(np.uint64) % self.count).view(np.int64), *fields)
+
+    def send(self, shards: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        """In a task: the parcels that take each record towards the shard with the given number."""
         return _repack([shards, *fields], self._range_sizes()[0])
 
     def deliver(self, parcels: DataFrame, fields: int) -> GroupedData:

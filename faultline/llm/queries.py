@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import bpe, jaccard, lm_scoring, packing, quality, seed_extend, suffix_array, token_counts
-from faultline.llm.documents import read_documents, whole_text, words_of
+from faultline.llm.documents import having_ids, read_documents, whole_text, words_of
 from faultline.llm.tokenizing import tokenizer_path
 from faultline.sources.scratch import scratch_folder
 
@@ -69,7 +69,7 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document resembles those labelled good and not toxic, compared with the whole corpus."""
     docs = read_documents(spark, sf_dir)
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 and toxic = 0")
-    models = lm_scoring.fit_models(target=docs.join(good, "doc_id", "left_semi"), background=docs)
+    models = lm_scoring.fit_models(target=having_ids(docs, good), background=docs)
     return lm_scoring.score_documents(docs, models).drop("variant")
 
 

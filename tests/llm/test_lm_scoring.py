@@ -10,7 +10,7 @@ from itertools import pairwise
 import pytest
 
 from faultline.llm import parcels
-from faultline.llm.documents import read_documents
+from faultline.llm.documents import having_ids, read_documents
 from faultline.llm.lm_scoring import HEAD_RARITY, PRIOR_WEIGHT, fit_models, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows
@@ -63,6 +63,12 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_target(spark):
     assert scores.where("n_tokens = 3").select("score").distinct().count() == 1
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
+def test_a_target_is_chosen_by_id_with_or_without_a_broadcast(spark, max_broadcast_ids):
+    docs, listed = documents(spark, [(1, "a"), (2, "b"), (None, "c")]), documents(spark, [(2, ""), (2, ""), (None, "")])
+    assert_rows(having_ids(docs, listed, max_broadcast_ids), [(2, "b")])
+
+
 def test_an_empty_table_has_no_scores(spark):
     nothing = documents(spark, [])
     assert score_documents(nothing, fit_models(nothing, nothing)).collect() == []
@@ -71,7 +77,7 @@ def test_an_empty_table_has_no_scores(spark):
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, sample_data):
     docs, labels = read_documents(spark, sample_data), spark.read.parquet(f"{sample_data}/labels.parquet")
     labels = labels.selectExpr("doc_id", "quality = 1 and toxic = 0 as good", "doc_id % 3 = 0 as held_out")
-    models = fit_models(docs.join(labels.where("good and not held_out"), "doc_id"), docs)
+    models = fit_models(having_ids(docs, labels.where("good and not held_out")), docs)
     scores = score_documents(docs, models).join(labels.where("held_out"), "doc_id").toArrow().to_pandas()
     good, bad = scores.score[scores.good].to_numpy(), scores.score[~scores.good].to_numpy()
     assert (good[:, None] < bad).mean() > 0.6
