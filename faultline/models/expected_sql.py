@@ -35,12 +35,23 @@ ALARM_LIMIT_BACKTEST = f"""
            true_alarms / nullif(alarms, 0) AS "precision", true_alarms / nullif(failures, 0) AS recall
     FROM readings JOIN limits USING (sensor_code) WHERE is_test GROUP BY deviations"""
 
+_DRIFT_IN_OBSERVED_TIME = f"""
+    WITH gaps AS (
+        SELECT d, lead(d) OVER (ORDER BY d) - d AS gap
+        FROM (SELECT DISTINCT log_datetime::DATE AS d FROM main.sensor_logs)),
+    sensor_logs AS (
+        SELECT * REPLACE (log_datetime + to_days(
+            (SELECT coalesce(sum(gap - 1), 0)::INT FROM gaps WHERE gap > 30 AND d >= log_datetime::DATE)
+        ) AS log_datetime)
+        FROM main.sensor_logs)
+    FROM ({SENSOR_TEMPERATURE_DRIFT})"""
+
 REMAINING_USEFUL_LIFE = f"""
     WITH drifts AS (
         SELECT equipment_id AS asset_id,
                avg(if(abs(correlation) * sqrt(readings - 2) >= 4.5 * sqrt(greatest(1 - correlation ** 2, 0)),
                       abs(slope_per_day), 0)) AS drift
-        FROM ({SENSOR_TEMPERATURE_DRIFT}) JOIN (SELECT DISTINCT * FROM equipment_sensors) ON sensor_id = sensor_code
+        FROM ({_DRIFT_IN_OBSERVED_TIME}) JOIN (SELECT DISTINCT * FROM equipment_sensors) ON sensor_id = sensor_code
         GROUP BY 1),
     records AS (
         SELECT asset_id, group_name, coalesce(observed / 86400, 0) AS observed_days,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import DAY
 from faultline.measurements.summaries import temperature_drift
 from faultline.operators.joins import look_up
+from faultline.operators.log_span import LogSpan
 from faultline.plans.gold import attach_assets
 from faultline.reliability.incidents import chain_spans, failure_spans
 from faultline.reliability.track_record import observed_periods
@@ -81,8 +82,9 @@ def _asset_records(logs: DataFrame, relation: DataFrame, assets: DataFrame) -> D
 
     explained = F.col("correlation") ** 2
     is_clear_trend = explained * (F.col("readings") - 2) >= DRIFT_SIGNIFICANCE**2 * (1 - explained)
+    in_observed_time = logs.withColumn("log_datetime", LogSpan.of(logs).without_silences(F.col("log_datetime")))
     drift = (
-        attach_assets(temperature_drift(logs), relation)
+        attach_assets(temperature_drift(in_observed_time), relation)
         .groupBy("asset_id")
         .agg(F.avg(F.when(is_clear_trend, F.abs("slope_per_day")).otherwise(0.0)).alias("drift_per_day"))
     )

@@ -40,6 +40,12 @@ class LogSpan:
         """The first of so many calendar dates that end with the last one."""
         return self.last - datetime.timedelta(days=days - 1)
 
+    def without_silences(self, time: Column) -> Column:
+        """A log time on a clock on which each stretch has been moved up to the day before the next one."""
+        silences = pairwise(self.stretches)
+        skipped = [F.when(time.cast("date") <= end, (start - end).days - 1) for (_, end), (start, _) in silences]
+        return time + F.make_dt_interval(sum(map(F.zeroifnull, skipped), F.lit(0)))
+
 
 def latest_log_time(logs: DataFrame) -> Column:
     """The greatest log time in microseconds, as a scalar subquery."""

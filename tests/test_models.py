@@ -213,7 +213,8 @@ def test_frequent_incidents_and_a_warming_sensor_both_shorten_the_remaining_life
             if day % days_between_failures == 0:
                 yield sensor, "ERROR", 90.0, 1.0, at(days=day, hours=1)
 
-    logs = silver_logs(spark, [*history(1, 20, 0), *history(2, 2, 0), *history(3, 20, 0.5)])
+    stray = (3, "INFO", 49.5, 1.0, CLOCK_RESET)
+    logs = silver_logs(spark, [*history(1, 20, 0), *history(2, 2, 0), *history(3, 20, 0.5), stray])
     assets = assets_of(spark, [(1, "sound", "g"), (2, "fragile", "g"), (3, "warming", "g"), (4, "no logs", None)])
     sound, fragile, warming, unknown = sorted(
         remaining_life(logs, relation_of(spark, [(1, 1), (2, 2), (3, 3)]), assets, incident_budget=74).collect()
