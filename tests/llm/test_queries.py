@@ -58,3 +58,8 @@ def test_the_layout_holds_every_piece_in_hardly_more_sequences_than_the_tokens_n
     layout = queries.packing_layout(spark, sample_data)
     assert_rows(layout.drop("sequence_id", "offset"), expected)
     assert layout.select("sequence_id").distinct().count() <= 1.01 * sum(row[3] for row in expected) / 2048
+
+
+def test_every_document_gets_a_finite_score(spark, sample_data, texts):
+    scores = queries.cross_entropy_scores(spark, sample_data).where("abs(score) < 100 and target_bits > 0")
+    assert_rows(scores.select("doc_id"), [(doc_id,) for doc_id in texts])
