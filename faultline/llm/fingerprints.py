@@ -7,17 +7,16 @@ large ones outlast a few edits, and small ones outlast the rewriting of a good p
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.batches import chunked_udf, from_lists, keep_values, per_worker, sorted_sets, to_lists
-from faultline.llm.documents import bind, spare_name
+from faultline.llm.batches import chunked_udf, from_lists, keep_values, per_worker, sorted_sets, to_binary, to_lists
+from faultline.llm.documents import bind, spare_name, with_fields
 from faultline.llm.words import count_terms, scramble, terms_of
 from faultline.llm.workspace import store
 from faultline.operators.joins import look_up
@@ -72,7 +71,11 @@ def add_fingerprints(
         known = keep_values(terms, bounds, index().get_indexer(terms) >= 0)
         return _sign(*known, _hash_rows(terms, bounds), signatures)
 
-    return docs.withColumns({name: chunked_udf(fingerprint, "string")(text) for name, text in texts.items()})
+    def fingerprint_all(*batches: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(fingerprint, batches)), list(columns))
+
+    schema = f"struct<{', '.join(f'`{name}`: string' for name in columns)}>"
+    return with_fields(docs, chunked_udf(fingerprint_all, schema)(*texts.values()))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
@@ -88,18 +91,18 @@ def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, texts: dict[str, Col
 
     def list_terms(batch: pa.Array) -> pa.Array:
         terms, bounds = sorted_sets(*terms_of(batch))
-        fields = [to_lists(terms, bounds), pa.array(_hash_rows(terms, bounds), pa.string())]
+        fields = [to_lists(terms, bounds), _hash_rows(terms, bounds)]
         return pa.StructArray.from_arrays(fields, ["terms", "overall"])
 
-    def sign(overall: pa.Array, known: pa.Array) -> pa.Array:
-        return _sign(*from_lists(known), overall.to_pylist(), signatures)
+    def sign(known: pa.Array, overall: pa.Array) -> pa.Array:
+        return _sign(*from_lists(known), overall.to_numpy(), signatures)
 
     distinct = docs.select(F.explode(F.array(*texts.values())).alias("text")).distinct()
-    listed = chunked_udf(list_terms, "terms array<bigint>, overall string")(F.col("text"))
+    listed = chunked_udf(list_terms, "terms array<bigint>, overall bigint")(F.col("text"))
     listed = store(distinct.select(F.sha2("text", 256).alias("digest"), listed.alias("all")).select("digest", "all.*"))
     known = look_up(listed.select("digest", F.explode("terms").alias("term")), lexicon.terms, ["term"])
     known = known.groupBy("digest").agg(F.sort_array(F.collect_list("term")).alias("known"))
-    signed = chunked_udf(sign, "string")(F.col("overall"), F.col("known"))
+    signed = F.arrow_udf(sign, "string")("known", "overall")
     table = store(listed.join(known, "digest", "left").select("digest", signed.alias("fingerprint")))
 
     digests = {name: spare_name(docs, f"{name.lower()}_digest") for name in texts}
@@ -109,17 +112,23 @@ def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, texts: dict[str, Col
     return rows
 
 
-def _sign(terms: np.ndarray, bounds: np.ndarray, overall: list[str], signatures: int) -> pa.Array:
+def _sign(terms: np.ndarray, bounds: np.ndarray, overall: np.ndarray, signatures: int) -> pa.Array:
     """The fingerprints for a ragged array of sorted lexicon terms, given the hash of all terms of each text."""
-    columns = []
-    for number, share in enumerate(np.geomspace(1, SMALLEST_SHARE, signatures)):
-        subset, subset_bounds = keep_values(terms, bounds, scramble(terms + number) & 0xFFFFFFFF < int(share * 2**32))
-        hashes = zip(_hash_rows(subset, subset_bounds), np.diff(subset_bounds).tolist(), strict=True)
-        columns.append([signature if size else "" for signature, size in hashes])
-    columns[0] = [signature or fallback for signature, fallback in zip(columns[0], overall, strict=True)]
-    return pa.array(["-".join(row) for row in zip(*columns, strict=True)], pa.string())
-
-
-def _hash_rows(terms: np.ndarray, bounds: np.ndarray) -> list[str]:
-    content = terms.astype("<i8").tobytes()
-    return [xxhash.xxh3_64_hexdigest(content[start:end]) for start, end in pairwise((8 * bounds).tolist())]
+    columns, multipliers = [], scramble(np.arange(1, signatures + 1)) | 1
+    for share, multiplier in zip(np.geomspace(1, SMALLEST_SHARE, signatures), multipliers, strict=True):
+        in_subset = (terms * multiplier).view(np.uint64) <= int(share * 2**64) - 1
+        subset, subset_bounds = keep_values(terms, bounds, in_subset)
+        hashes, present = _hash_rows(subset, subset_bounds), np.diff(subset_bounds) > 0
+        columns.append(pc.if_else(present, _as_hex(hashes), "" if columns else _as_hex(overall)))
+    return pc.binary_join_element_wise(*columns, "-")
+
+
+def _hash_rows(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The hash of each row's sequence: every term is scrambled together with its place, and the results are added."""
+    places = np.arange(len(terms)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return np.diff(np.append(0, np.cumsum(scramble(terms + places)))[bounds])
+
+
+def _as_hex(hashes: np.ndarray) -> pa.Array:
+    digits = np.frombuffer(hashes.astype(">i8").tobytes().hex().encode(), np.uint8)
+    return to_binary(digits, np.arange(len(hashes) + 1) * 16).view(pa.string())
