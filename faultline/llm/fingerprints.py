@@ -24,8 +24,8 @@ from faultline.operators.joins import look_up
 # In natural logarithms: terms that between a fifth and one in ten thousand of the texts have.
 MIN_IDF = 1.6
 MAX_IDF = 9.2
-SIGNATURES = 48
-SMALLEST_SHARE = 1 / 1024
+SIGNATURES = 64
+SMALLEST_SHARE = 1 / 4096
 MAX_BROADCAST_TERMS = 4_000_000
 
 
@@ -79,11 +79,18 @@ def add_fingerprints(
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
-    """The share of agreeing signatures among those that either fingerprint has: 1 for equal texts, near 0 for others."""
-    agreements = F.zip_with(
-        F.split(fingerprint, "-"), F.split(other, "-"), lambda a, b: F.when((a != "") | (b != ""), a == b)
-    )
-    return bind(F.array_compact(agreements), lambda votes: F.size(F.array_remove(votes, False)) / F.size(votes))
+    """An estimate of the Jaccard similarity of two texts' lexicon terms: 1 for equal fingerprints, else below.
+
+    A signature agrees if its subset is small enough to miss all terms that differ, yet large enough to hold a shared
+    one. Subsets shrink by a constant factor, so each agreeing signature puts the differing share that much lower.
+    """
+
+    def estimate(agreements: Column) -> Column:
+        steps = F.size(F.array_remove(agreements, False)) / F.greatest(F.size(agreements) - 1, F.lit(1))
+        return 1 - F.pow(SMALLEST_SHARE, steps)
+
+    compared = F.zip_with(F.split(fingerprint, "-"), F.split(other, "-"), lambda a, b: (a != "") & (a == b))
+    return F.when(fingerprint == other, 1.0).otherwise(bind(compared, estimate))
 
 
 def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, texts: dict[str, Column], signatures: int) -> DataFrame:

@@ -44,7 +44,7 @@ def test_order_repeats_case_punctuation_and_terms_outside_the_band_do_not_count(
     assert other.split("-")[0] != same[0].split("-")[0]
 
 
-def test_likeness_falls_with_the_share_of_terms_replaced(spark, texts, lexicon):
+def test_likeness_estimates_the_share_of_terms_in_common(spark, texts, lexicon):
     def mixed(no, replaced):
         return " ".join(split_words(texts[no])[replaced:] + split_words(texts[no + 1])[:replaced])
 
@@ -52,7 +52,7 @@ def test_likeness_falls_with_the_share_of_terms_replaced(spark, texts, lexicon):
     pairs = frame(spark, "replaced int, text string, twin string", rows)
     both = add_fingerprints(pairs, lexicon, {"own": "text", "other": "twin"})
     means = dict(both.groupBy("replaced").agg(F.avg(likeness(F.col("own"), F.col("other")))).collect())
-    assert means[0] == 1 > means[4] > 0.5 > means[34] > 0.08 > 0.02 > means[102]
+    assert means[0] == 1 and means == pytest.approx({0: 1, 4: 98 / 102, 34: 68 / 132, 102: 0}, abs=0.06)
 
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, texts, lexicon):
