@@ -33,11 +33,13 @@ def format_conversations(
     Each comes with ``n_events``, ``n_calls`` and its distinct ``problems``, by which a training set can be filtered.
     Odd input is treated as :func:`link_tool_calls` describes.
     """
-    events = with_overall_position(link_tool_calls(messages, tools), EVENT_ORDER)
-    events = events.withColumn("conversation", F.struct("conv_id"))
-    openings = events.groupBy("conversation").agg(F.min("position").alias("opening"))
+    events, place = link_tool_calls(messages, tools), F.struct(*EVENT_ORDER).alias("place")
+    # Events are numbered by their keys alone; their text joins in when each knows its record.
+    places = with_overall_position(events.select(EVENT_ORDER), EVENT_ORDER).withColumn("chat", F.struct("conv_id"))
+    openings = places.groupBy("chat").agg(F.min("position").alias("opening"))
     part = F.call_function("div", F.col("position") - F.col("opening"), F.lit(events_per_record))
-    records = look_up(events, openings, ["conversation"]).groupBy("conv_id", part.alias("part"))
+    parts = look_up(places, openings, ["chat"]).select(place, "position", part.alias("part"))
+    records = events.select("*", place).join(parts, "place").groupBy("conv_id", "part")
     records = records.agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("step") > 0).alias("n_calls"),
