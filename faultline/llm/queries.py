@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.llm import bpe, jaccard, lm_scoring, packing, quality, seed_extend, suffix_array, token_counts
 from faultline.llm.documents import having_ids, read_documents, whole_text, words_of
 from faultline.llm.tokenizing import tokenizer_path
+from faultline.llm.workspace import store
 from faultline.sources.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -76,12 +77,10 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    return bpe.decode_ids(bpe.encode_texts(read_documents(spark, sf_dir), tokenizer), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    both_ways = bpe.decode_ids(bpe.encode_texts(read_documents(spark, sf_dir), tokenizer), tokenizer)
+    digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    # Each task has two Python workers here, and a stored step hands them smaller batches.
+    return store(both_ways.select("doc_id", "n_tokens", *digests))
 
 
 def _summarise_cuts(cut: DataFrame) -> DataFrame:
