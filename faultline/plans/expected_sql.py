@@ -211,3 +211,26 @@ FACT_COMPACTION = f"""
            sum(temperature)::DECIMAL(28, 3) AS temperature_sum,
            count(DISTINCT landed_at::DATE) AS files_before, 1::BIGINT AS files_after
     FROM {FACT_OF_LINES} GROUP BY log_date"""
+
+FACT_RELATION_RESTATEMENT = f"""
+    WITH sensors AS (
+        SELECT asset_id, sensor_id, count(*) FILTER (NOT is_new) AS old_facts, count(*) FILTER (is_new) AS new_facts,
+               count(*) FILTER (NOT is_new AND log_type = 'ERROR') AS old_failures,
+               count(*) FILTER (is_new AND log_type = 'ERROR') AS new_failures
+        FROM (SELECT *, false AS is_new FROM {FACT}
+              UNION ALL SELECT *, true FROM {fact_of("sensor_logs", NEW_RELATION)})
+        GROUP BY ALL)
+    SELECT asset_id, sum(old_facts)::BIGINT AS facts_before,
+           sum(greatest(new_facts - old_facts, 0))::BIGINT AS added_facts,
+           sum(greatest(old_facts - new_facts, 0))::BIGINT AS removed_facts, sum(new_facts)::BIGINT AS facts_after,
+           sum(old_failures)::BIGINT AS failures_before, sum(new_failures)::BIGINT AS failures_after
+    FROM sensors GROUP BY asset_id"""
+
+FACT_RETENTION = f"""
+    SELECT asset_id, sensor_id, count(*) FILTER (NOT expired) AS kept_rows,
+           count(*) FILTER (NOT expired AND log_type = 'ERROR') AS kept_failures,
+           count(*) FILTER (expired) AS archived_rows,
+           count(*) FILTER (expired AND log_type = 'ERROR') AS archived_failures
+    FROM (SELECT *, coalesce(log_date < (SELECT max(log_datetime)::DATE - 27 FROM sensor_logs), false) AS expired
+          FROM {FACT})
+    GROUP BY ALL"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.readings import gold_measures, log_date
 from faultline.operators.joins import look_up, split_join
+from faultline.plans.retention import recall_days
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
 
@@ -50,5 +51,7 @@ def load_assets(warehouse: Warehouse) -> None:
 
 
 def load_fact(warehouse: Warehouse) -> None:
-    """Replace the day-partitioned fact from the stored silver logs and relation."""
-    warehouse.replace(GOLD_FACT, build_fact(warehouse.read(SILVER_LOGS), warehouse.read(SILVER_RELATION)))
+    """Replace the day-partitioned fact from the stored silver logs and relation, archived days of silver included."""
+    logs = warehouse.read(SILVER_LOGS)
+    recall_days(warehouse, logs)
+    warehouse.replace(GOLD_FACT, build_fact(logs, warehouse.read(SILVER_RELATION)))

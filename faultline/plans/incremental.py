@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.joins import look_up, unseen_rows
 from faultline.plans.gold import build_fact
+from faultline.plans.retention import recall_days
 from faultline.sources.scratch import materialize
 from faultline.sources.warehouse import Change, Partition, Warehouse, came_with, partitions_of
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_LOGS, SILVER_RELATION, Table
@@ -43,6 +44,7 @@ def reload_days(warehouse: Warehouse, new_logs: DataFrame) -> DataFrame:
     new_fact = materialize(build_fact(materialize(new_logs), relation))
     days = partitions_of(new_fact, GOLD_FACT)
     old_fact = build_fact(warehouse.read(SILVER_LOGS, days), relation)
+    recall_days(warehouse, new_fact)
     warehouse.replace_partitions(GOLD_FACT, old_fact.unionByName(new_fact))
     return new_fact.groupBy("log_date").agg(F.count("*").alias("new_rows"))
 
@@ -53,6 +55,7 @@ def catch_up(warehouse: Warehouse, new_logs: DataFrame) -> None:
     The days come from the delivery, not from what the merge inserted, so a repeat completes a stopped run.
     """
     logs = warehouse.read(SILVER_LOGS, insert_unseen_logs(warehouse, new_logs))
+    recall_days(warehouse, logs)
     warehouse.replace_partitions(GOLD_FACT, build_fact(logs, warehouse.read(SILVER_RELATION)))
 
 

@@ -4,22 +4,44 @@ They rehearse a load on archived deliveries without touching production tables.
 same jobs on locations of your choice.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import is_failure
-from faultline.plans import assignments, compaction, daily, daily_summary, gold, incremental, registers, silver
+from faultline.operators.log_span import LogSpan
+from faultline.plans import (
+    assignments,
+    compaction,
+    daily,
+    daily_summary,
+    gold,
+    incremental,
+    registers,
+    restatement,
+    retention,
+    silver,
+)
 from faultline.reports import answers
 from faultline.session import side_by_side
 from faultline.sources import archive
 from faultline.sources.dataset import Dataset
 from faultline.sources.scratch import materialize, scratch_folder
 from faultline.sources.warehouse import Warehouse
-from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
+from faultline.tables import (
+    GOLD_ASSETS,
+    GOLD_FACT,
+    SILVER_EQUIPMENTS,
+    SILVER_LOGS,
+    SILVER_RELATION,
+    WAREHOUSE_TABLES,
+    Table,
+)
 
 SUMMARY_REFRESHES = 3
+SENSOR_TABLES = (SILVER_LOGS, SILVER_RELATION, GOLD_FACT)
 
 
 def restore_logs(data: Dataset) -> str:
@@ -117,7 +139,7 @@ def silver_log_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload the days of the stored fact that new lines touch, and report every day's totals."""
     data = Dataset(spark, sf_dir)
-    warehouse = _with_earlier_loads(data)
+    warehouse = stored_warehouse(data, SENSOR_TABLES)
     reloaded = incremental.reload_days(warehouse, silver.parse_log_lines(data.log_lines))
     return _join_days(_day_totals(warehouse.read(GOLD_FACT)), reloaded).select(
         "log_date",
@@ -132,7 +154,7 @@ def fact_day_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def warehouse_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring silver and the fact up to date with the new lines, skipping repeats, and report every day's totals."""
     data = Dataset(spark, sf_dir)
-    warehouse = _with_earlier_loads(data)
+    warehouse = stored_warehouse(data, SENSOR_TABLES)
     incremental.catch_up(warehouse, silver.parse_log_lines(data.log_lines))
     return _day_totals(warehouse.read(GOLD_FACT))
 
@@ -183,15 +205,37 @@ def fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.select("log_date", "fact_rows", "sensors", "temperature_sum", "files_before", "files_after")
 
 
+def fact_relation_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the new relation export to the whole history of the stored fact, and report each asset's change."""
+    data = Dataset(spark, sf_dir)
+    return restatement.apply_relation(stored_warehouse(data, SENSOR_TABLES), restore_relation(data))
+
+
+def fact_retention(spark: SparkSession, sf_dir: str, kept_days: int = 28) -> DataFrame:
+    """Archive all but the latest days of the stored fact, and count what lies where per asset and sensor."""
+    data = Dataset(spark, sf_dir)
+    warehouse = stored_warehouse(data, [GOLD_FACT])
+    retention.archive_days(warehouse, LogSpan.of(data.logs).start_of_last(kept_days))
+    return retention.retention_report(warehouse)
+
+
 def restored_loads(data: Dataset) -> daily.Loads:
     """The loads of both daily runs, on the restored deliveries of a data folder."""
     restores = (partial(restore, data) for restore in (restore_logs, restore_relation, restore_register))
     return daily.all_loads(*side_by_side(data.spark, *restores))
 
 
-def _with_earlier_loads(data: Dataset) -> Warehouse:
-    warehouse, fact = Warehouse.scratch(data.spark), gold.build_fact(data.logs, data.relation)
-    warehouse.replace_all({SILVER_LOGS: data.logs, SILVER_RELATION: data.relation, GOLD_FACT: fact})
+def stored_warehouse(data: Dataset, tables: Collection[Table] = WAREHOUSE_TABLES) -> Warehouse:
+    """A scratch warehouse whose tables hold what the earlier loads of a data folder stored."""
+    contents = {
+        SILVER_LOGS: lambda: data.logs,
+        SILVER_RELATION: lambda: data.relation,
+        SILVER_EQUIPMENTS: lambda: data.equipments,
+        GOLD_ASSETS: lambda: gold.build_assets(data.equipments),
+        GOLD_FACT: lambda: gold.build_fact(data.logs, data.relation),
+    }
+    warehouse = Warehouse.scratch(data.spark)
+    warehouse.replace_all({table: contents[table]() for table in tables})
     return warehouse
 
 

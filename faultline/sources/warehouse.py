@@ -219,10 +219,12 @@ class Warehouse:
                 self.storage.rename(f"{staged}/{folder}/{name}", f"{self.path(table)}/{folder}/{change_id}.{name}")
 
     def _empty_partitions(self, table: Table, folders: Collection[str]) -> None:
-        for folder in folders:
+        def empty(folder: str) -> None:
             nothing = self.spark.createDataFrame([], table.ddl).drop(table.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
 
+        side_by_side(self.spark, *(partial(empty, folder) for folder in folders))
+
     def _partition_folders(self, table: Table, parent: str) -> list[str]:
         return list(self.storage.matching_names(f"{parent}/{table.partition_by}=*"))
 
