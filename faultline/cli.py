@@ -28,6 +28,8 @@ COMMANDS = (
     commands.upsert_assets,
     commands.refresh_summary,
     commands.compact,
+    commands.restate_fact,
+    commands.archive_fact,
     commands.archive_deliveries,
     commands.snapshot_relation,
     commands.quarantine,
@@ -63,6 +65,7 @@ _OPTIONS = {
     "retry_delay": {"type": float, "metavar": "SECONDS", "help": "the wait before a retry (default: %(default)s)"},
     "every": {"type": int, "metavar": "SECONDS", "help": "keep running (default: take what has arrived, then stop)"},
     "day": _DATE | {"help": "the date of the copy"},
+    "keep_from": _DATE | {"help": "the first day that stays in the fact"},
     "first": _DATE | {"help": "the first day, included"},
     "last": _DATE | {"help": "the last day, included"},
 }

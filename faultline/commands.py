@@ -7,7 +7,17 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.plans import compaction, daily, daily_summary, gold, incremental, registers, silver
+from faultline.plans import (
+    compaction,
+    daily,
+    daily_summary,
+    gold,
+    incremental,
+    registers,
+    restatement,
+    retention,
+    silver,
+)
 from faultline.quality import log_lines, schema_audit
 from faultline.queries import QUERIES
 from faultline.reports import answers, star
@@ -104,6 +114,16 @@ def compact(warehouse: Warehouse) -> None:
     compaction.compact_fact(warehouse)
 
 
+def restate_fact(warehouse: Warehouse, relation: str) -> DataFrame:
+    """Load a relation export, restate the changed sensors' whole history, and report each asset's change."""
+    return restatement.apply_relation(warehouse, relation)
+
+
+def archive_fact(warehouse: Warehouse, keep_from: datetime.date) -> None:
+    """Move the fact's old days to its archive; their failures still count in the answers."""
+    retention.archive_days(warehouse, keep_from)
+
+
 def archive_deliveries(
     warehouse: Warehouse,
     logs: str | None = None,
@@ -141,13 +161,13 @@ def audit(warehouse: Warehouse) -> DataFrame:
 
 def answer(warehouse: Warehouse) -> DataFrame:
     """Answer the four failure questions from the gold tables."""
-    counts = materialize(answers.failures_in_fact(warehouse.read(GOLD_FACT)))
+    counts = materialize(retention.failure_counts(warehouse))
     return answers.all_answers(counts, warehouse.read(GOLD_ASSETS)).orderBy("question", "asset_id", "rnk", "failures")
 
 
 def export_top_sensors(warehouse: Warehouse, target: str) -> None:
     """Export each asset's ten worst sensors as CSV."""
-    counts = answers.failures_in_fact(warehouse.read(GOLD_FACT))
+    counts = retention.failure_counts(warehouse)
     csv_export.write_csv(answers.top_sensors_sheet(counts, warehouse.read(GOLD_ASSETS)), target)
 
 
@@ -158,9 +178,8 @@ def failures(warehouse: Warehouse, first: datetime.date, last: datetime.date) ->
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL over the five tables, named with or without their layer: gold.dm_assets or dm_assets."""
-    for name in metastore.register_tables(warehouse):
-        warehouse.spark.table(name).createOrReplaceTempView(name.partition(".")[2])
-    return warehouse.spark.sql(statement)
+    with metastore.tables_by_name(warehouse) as session:
+        return session.sql(statement)
 
 
 def register_tables(warehouse: Warehouse) -> None:

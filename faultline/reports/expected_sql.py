@@ -81,3 +81,14 @@ FAILURE_PARETO = """
     FROM (SELECT sensor_code, count(*) AS failures
           FROM sensor_logs WHERE log_type = 'ERROR' AND sensor_code IS NOT NULL GROUP BY ALL)
     WINDOW w AS (ORDER BY failures DESC)"""
+
+WAREHOUSE_LAYER_SQL = f"""
+    SELECT log_type, count(*) FILTER (place = 'logs') AS silver_rows, count(*) FILTER (place = 'fact') AS fact_rows,
+           count(*) FILTER (place = 'silver join') AS silver_joined_rows,
+           count(*) FILTER (place = 'gold join') AS gold_joined_rows
+    FROM (SELECT log_type, 'logs' AS place FROM sensor_logs
+          UNION ALL SELECT log_type, 'fact' FROM {FACT}
+          UNION ALL SELECT log_type, 'silver join' FROM sensor_logs
+                    JOIN equipment_sensors ON sensor_code = sensor_id JOIN equipments USING (equipment_id)
+          UNION ALL SELECT log_type, 'gold join' FROM {STAR})
+    GROUP BY log_type"""

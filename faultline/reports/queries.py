@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators.log_span import LogSpan
 from faultline.plans.gold import build_assets, build_fact
+from faultline.plans.queries import stored_warehouse
 from faultline.reports import answers, estimates, fleet, star, trends
-from faultline.sources import csv_export
+from faultline.sources import csv_export, metastore
 from faultline.sources.dataset import Dataset
-from faultline.sources.scratch import scratch_folder
+from faultline.sources.scratch import materialize, scratch_folder
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_FACT
 
@@ -46,6 +47,12 @@ def asset_failures_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.run_sql(star.FAILURES_OF_EVERY_ASSET, fact, assets)
 
 
+def warehouse_layer_sql(spark: SparkSession, sf_dir: str, statement: str = star.LOG_TYPES_THROUGH_LAYERS) -> DataFrame:
+    """Store the five tables and ask them in SQL by layer and name: by default, for each log type's rows in both."""
+    with metastore.tables_by_name(stored_warehouse(Dataset(spark, sf_dir))) as session:
+        return materialize(session.sql(statement))
+
+
 def recent_failure_details(spark: SparkSession, sf_dir: str, days: int = 7) -> DataFrame:
     """Store the fact, and list the failures of the latest days from just their partitions."""
     data = Dataset(spark, sf_dir)

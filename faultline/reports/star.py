@@ -16,6 +16,27 @@ FAILURES_OF_EVERY_ASSET = f"""
     FROM per_asset JOIN register USING (asset_id)
 """
 
+# Both large tables are reduced to counts before they are joined, so a hot sensor or asset is a few rows by then.
+LOG_TYPES_THROUGH_LAYERS = """
+    WITH logs AS (SELECT log_type, sensor_code, count(*) AS n FROM silver.tbl_equipment_failure_sensors GROUP BY ALL),
+    listed AS (SELECT sensor_id, equipment_id, count(*) AS n FROM silver.tbl_equipment_sensors_relation GROUP BY ALL),
+    register AS (SELECT equipment_id, count(*) AS entries FROM silver.tbl_equipments GROUP BY ALL),
+    sensors AS (
+        SELECT sensor_id AS sensor_code, sum(n * entries) AS entries
+        FROM listed JOIN register USING (equipment_id) GROUP BY ALL
+    ),
+    facts AS (SELECT log_type, asset_id, count(*) AS n FROM gold.fact_sensor_log GROUP BY ALL),
+    assets AS (SELECT asset_id, count(*) AS entries FROM gold.dm_assets GROUP BY ALL),
+    layers (log_type, in_silver, in_fact, joined_in_silver, joined_in_gold) AS (
+        SELECT log_type, n, 0, n * coalesce(entries, 0), 0 FROM logs LEFT JOIN sensors USING (sensor_code)
+        UNION ALL
+        SELECT log_type, 0, n, 0, n * coalesce(entries, 0) FROM facts LEFT JOIN assets USING (asset_id)
+    )
+    SELECT log_type, sum(in_silver) AS silver_rows, sum(in_fact) AS fact_rows,
+           sum(joined_in_silver) AS silver_joined_rows, sum(joined_in_gold) AS gold_joined_rows
+    FROM layers GROUP BY log_type
+"""
+
 
 def run_sql(statement: str, fact: DataFrame, assets: DataFrame) -> DataFrame:
     """Run Spark SQL over the views ``fact_sensor_log`` and ``dm_assets``, which stay in the session."""

@@ -1,25 +1,73 @@
 """Declare the stored tables in the session's catalog, so that SQL can name them: ``gold.fact_sensor_log``."""
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import WAREHOUSE_TABLES, Table
 
+# All sessions of a process share one catalog, whose names stand for one warehouse at a time.
+_CATALOG = threading.RLock()
+
+
+class NameInUse(RuntimeError):
+    """The catalog has a table of this name that others may rely on."""
+
 
 def register_tables(warehouse: Warehouse, tables: Iterable[Table] = WAREHOUSE_TABLES) -> list[str]:
-    """Declare the finished tables as external tables, one database per layer, and return their names.
+    """Declare the finished tables with their declared columns, one database per layer, and return their names.
+
+    Call it again after a load, so that the catalog learns of new files and partitions. A table that is stored by the
+    day of one of its columns is a view of ``NAME_by_day``, which also shows the partition column.
 
-    Call it again after a load: existing declarations stay, and learn of new files and partitions.
+    In Spark's in-memory catalog the names are taken over from any other warehouse. In a lasting metastore that is an
+    error. Only declarations are ever dropped, never files.
     """
-    spark = warehouse.spark
-    finished = [table for table in tables if warehouse.is_finished(table)]
-    for table in finished:
-        layer_folder = f"{warehouse.root}/{table.layer}"
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer} LOCATION :folder", {"folder": layer_folder})
-        declaration = f"{table.name} ({table.stored_ddl}) USING parquet {partitioning}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration} LOCATION :folder", {"folder": warehouse.path(table)})
-        if table.partition_by:
-            spark.sql(f"REPAIR TABLE {table.name} SYNC PARTITIONS")
-        spark.catalog.refreshTable(table.name)
-    return [table.name for table in finished]
+    with _CATALOG:
+        return [table.name for table in tables if _register(warehouse, table)]
+
+
+@contextmanager
+def tables_by_name(warehouse: Warehouse) -> Iterator[SparkSession]:
+    """The session, with the tables named both with and without their layer. Other threads wait with their names."""
+    with _CATALOG:
+        registered = register_tables(warehouse)
+        for table in WAREHOUSE_TABLES:
+            short_name = table.name.partition(".")[2]
+            if table.name in registered:
+                warehouse.read(table).createOrReplaceTempView(short_name)
+            else:
+                warehouse.spark.catalog.dropTempView(short_name)
+        yield warehouse.spark
+
+
+def _register(warehouse: Warehouse, table: Table) -> bool:
+    spark, folder, finished = warehouse.spark, warehouse.path(table), warehouse.is_finished(table)
+    name = f"{table.name}_by_day" if table.day_of else table.name
+    if spark.catalog.tableExists(name):
+        earlier = spark.catalog.getTable(name)
+        elsewhere = earlier.description != folder
+        is_lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        if earlier.tableType != "EXTERNAL" or (elsewhere and is_lasting):
+            raise NameInUse(f"{name} is already declared, and not for {folder}")
+        if elsewhere or not finished:
+            spark.sql(f"DROP TABLE {name}")
+    if finished:
+        _declare(warehouse, table, name)
+    return finished
+
+
+def _declare(warehouse: Warehouse, table: Table, name: str) -> None:
+    spark, folder = warehouse.spark, warehouse.path(table)
+    partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+    declaration = f"{name} ({table.stored_ddl}) USING parquet {partitioning}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer} LOCATION :layer", {"layer": folder.rpartition("/")[0]})
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration} LOCATION :folder COMMENT :folder", {"folder": folder})
+    if table.partition_by:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+    if name != table.name:
+        spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS SELECT {', '.join(table.columns)} FROM {name}")
