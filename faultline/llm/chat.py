@@ -21,6 +21,8 @@ from faultline.operators.ordering import with_overall_position
 
 EVENTS_PER_RECORD = 512
 EVENT_ORDER = ["conv_id", "turn", "message", "step"]
+# How a JSON value can begin. Prose is told by this, since the parser reports each failure by a costly exception.
+_JSON_OPENING = r'^\s*([\[{"0-9-]|true|false|null)'
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 
@@ -33,18 +35,14 @@ def format_conversations(
     Each comes with ``n_events``, ``n_calls`` and its distinct ``problems``, by which a training set can be filtered.
     Odd input is treated as :func:`link_tool_calls` describes.
     """
-    events, place = link_tool_calls(messages, tools), F.struct(*EVENT_ORDER).alias("place")
-    # Events are numbered by their keys alone; their text joins in when each knows its record.
-    places = with_overall_position(events.select(EVENT_ORDER), EVENT_ORDER).withColumn("chat", F.struct("conv_id"))
-    openings = places.groupBy("chat").agg(F.min("position").alias("opening"))
-    part = F.call_function("div", F.col("position") - F.col("opening"), F.lit(events_per_record))
-    parts = look_up(places, openings, ["chat"]).select(place, "position", part.alias("part"))
-    records = events.select("*", place).join(parts, "place").groupBy("conv_id", "part")
+    events = link_tool_calls(messages, tools).withColumn("place", _place())
+    later_parts = store(_later_parts(events.select(EVENT_ORDER), events_per_record))
+    records = events.join(later_parts, "place", "left").fillna({"part": 0}).groupBy("conv_id", "part")
     records = records.agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("step") > 0).alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-        F.sort_array(F.collect_list(F.struct("position", "json")))["json"].alias("events"),
+        F.sort_array(F.collect_list(F.struct("turn", "message", "step", "json")))["json"].alias("events"),
     )
     opening = F.rtrim(F.to_json(F.struct("conv_id"), {"ignoreNullFields": "false"}), F.lit("}"))
     record = F.format_string('%s,"messages":[%s],"part":%d}', opening, F.array_join("events", ","), "part")
@@ -73,14 +71,24 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     calls = store(_ordered_calls(rows.where(~is_result), tools))
     results = rows.where(is_result).withColumn("link", _link(F.col("tool_call_id")))
 
-    first_calls = calls.groupBy("link").agg(F.min(F.struct("turn", "message", "step")).alias("call"))
-    first_results = results.groupBy("link").agg(F.min(F.struct("turn", "message", "text")).alias("result"))
-    links = store(first_calls.join(first_results.hint("shuffle_hash"), "link", "left"))
-
     no_calls = F.from_json("tool_calls", _CALLS).isNull() & ~F.trim("tool_calls").isin("", "null")
     spoken = rows.where(~is_result).withColumn("problems", flagged({"unreadable_calls": no_calls}))
     spoken = _events(spoken, {"content": F.col("text"), "role": F.col("role")})
-    return spoken.union(_call_events(calls, links)).union(_stray_result_events(results, links))
+    return spoken.union(_tool_events(_link_results(calls, results)))
+
+
+def _later_parts(events: DataFrame, events_per_record: int) -> DataFrame:
+    """The ``place`` and ``part`` of each event beyond its conversation's first record. Only keys are numbered."""
+    events = events.withColumn("chat", F.struct("conv_id"))
+    long_chats = store(events.groupBy("chat").count().where(F.col("count") > events_per_record).select("chat"))
+    places = with_overall_position(look_up(events, long_chats, ["chat"], "left_semi"), EVENT_ORDER)
+    openings = places.groupBy("chat").agg(F.min("position").alias("opening"))
+    part = F.call_function("div", F.col("position") - F.col("opening"), F.lit(events_per_record))
+    return look_up(places, openings, ["chat"]).select(_place().alias("place"), part.alias("part")).where("part > 0")
+
+
+def _place() -> Column:
+    return F.struct(*EVENT_ORDER)
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
@@ -147,45 +155,68 @@ def _topological_order(calls: Column) -> Column:
     return F.aggregate(calls, placed_and_waiting, advance, finish)
 
 
-def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
-    place = F.struct(*EVENT_ORDER).alias("place")
-    needs = calls.select("conv_id", place, F.explode("outside").alias("need")).withColumn("link", _link(F.col("need")))
-    needs = look_up(needs, links.select("link", "call").hint("shuffle_hash"), ["link"], "left")
-    unmet = needs.where(~(F.col("call.turn") < F.col("place.turn")).eqNullSafe(True))
-    unmet = unmet.select("place", F.lit(True).alias("unmet")).distinct()
+def _with_unmet_needs(calls: DataFrame) -> DataFrame:
+    """Mark as ``unmet`` the calls that need an id which neither their own message nor an earlier turn has."""
+    has_needs = F.size("outside") > 0
+    needy = calls.where(has_needs).withColumn("place", _place())
+    needs = needy.select("conv_id", "place", F.explode("outside").alias("id")).withColumn("link", _link(F.col("id")))
+    needs = look_up(needs, calls.groupBy("link").agg(F.min_by("turn", _place()).alias("first_turn")), ["link"], "left")
+    unmet = needs.where(~(F.col("first_turn") < F.col("place.turn")).eqNullSafe(True))
+    needy = needy.join(unmet.select("place", F.lit(True).alias("unmet")).distinct(), "place", "left").drop("place")
+    return calls.where(~has_needs).unionByName(needy, allowMissingColumns=True)
+
 
-    linked = look_up(calls.select("*", place), links.hint("shuffle_hash"), ["link"], "left")
-    linked = linked.join(unmet, "place", "left")
-    owns_id = F.col("call") == F.struct("turn", "message", "step")
+def _link_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every call with its ``result``, if it ``owns_id``, and in rows of their own the results that no call takes.
+
+    Ids that are used twice are settled first, without their texts. Whatever has no id or comes too late for it is
+    keyed by its own place, so no key of the hash join occurs twice on a side.
+    """
+    uses = calls.select("link", _place().alias("call"))
+    uses = uses.unionByName(results.select("link", _place().alias("result")), allowMissingColumns=True)
+    reused = uses.where(F.isnotnull("link")).groupBy("link")
+    reused = reused.agg(
+        F.min("call").alias("first_call"),
+        F.min("result").alias("first_result"),
+        F.greatest(F.count("call"), F.count("result")).alias("uses"),
+    )
+    reused = store(reused.where("uses > 1").drop("uses"))
+
+    def keyed(rows: DataFrame, first: str) -> DataFrame:
+        owns_id = F.when(F.isnotnull("link"), F.coalesce(F.col(first) == _place(), F.lit(True)))
+        key = F.struct("link", F.when(~owns_id.eqNullSafe(True), _place()).alias("alone_at"))
+        return look_up(rows, reused, ["link"], "left").withColumns({"owns_id": owns_id, "key": key})
+
+    fault = F.when(F.isnull("first_call"), "orphan_result").otherwise("repeated_result").alias("fault_if_alone")
+    result = F.struct(*EVENT_ORDER, "tool_call_id", "text", fault).alias("result")
+    answers = keyed(results, "first_result").select("key", result)
+    return keyed(_with_unmet_needs(calls), "first_call").join(answers.hint("shuffle_hash"), "key", "full")
+
+
+def _tool_events(linked: DataFrame) -> DataFrame:
+    is_call, owns_id = F.isnotnull("step"), F.col("owns_id")
     faults = {
         "repeated_id": ~owns_id,
         "missing_result": owns_id & F.col("result").isNull(),
-        "early_result": owns_id & (F.col("result.turn") < F.col("turn")),
+        "early_result": F.col("result.turn") < F.col("turn"),
         "unknown_dependency": F.col("unmet"),
     }
+    problems = F.when(is_call, F.concat("problems", flagged(faults))).otherwise(F.array("result.fault_if_alone"))
+    place = {name: F.when(is_call, F.col(name)).otherwise(F.col("result")[name]) for name in EVENT_ORDER}
     fields = {
         "arguments": _json_or_text(F.col("arguments")),
         "depends_on": F.when(F.size("depends_on") > 0, F.sort_array(F.array_distinct("depends_on"))),
-        "id": F.col("id"),
+        "id": F.coalesce("id", "result.tool_call_id"),
         "name": F.col("name"),
-        "result": F.when(owns_id, _json_or_text(F.col("result.text"))),
-        "role": F.lit("tool_call"),
+        "result": _json_or_text(F.col("result.text")),
+        "role": F.when(is_call, "tool_call").otherwise("tool"),
     }
-    return _events(linked.withColumn("problems", F.concat("problems", flagged(faults))), fields)
-
-
-def _stray_result_events(results: DataFrame, links: DataFrame) -> DataFrame:
-    taken = links.select("link", F.struct("result.turn", "result.message").alias("taken"))
-    strays = look_up(results, taken.hint("shuffle_hash"), ["link"], "left")
-    strays = strays.where(~F.col("taken").eqNullSafe(F.struct("turn", "message")))
-    problem = F.when(F.col("taken").isNull(), "orphan_result").otherwise("repeated_result")
-    fields = {"id": F.col("tool_call_id"), "result": _json_or_text(F.col("text")), "role": F.col("role")}
-    return _events(strays.withColumn("problems", F.array(problem)), fields)
+    return _events(linked.withColumn("problems", problems).withColumns(place), fields)
 
 
 def _parsed(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value. Spark alone would read ``12 degrees`` as 12."""
-    return F.when(is_json(text), F.try_parse_json(text))
+    return F.when(text.rlike(_JSON_OPENING) & is_json(text), F.try_parse_json(text))
 
 
 def _json_or_text(text: Column) -> Column:

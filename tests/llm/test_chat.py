@@ -153,3 +153,12 @@ def test_long_conversations_nulls_ties_repeats_and_clashing_columns(spark):
 
 def test_an_empty_table_has_no_records(spark):
     assert format_conversations(frame(spark, MESSAGES, []), TOOLS).collect() == []
+
+
+def test_one_id_for_many_calls_and_results_links_only_the_first_of_each(spark):
+    rows = [asks(2 * no, call("same"), conv_id=None) for no in range(20)]
+    rows += [answers(2 * no + 1, "same", f"result {no}", conv_id=None) for no in range(20)]
+    rows += [answers(50 + no, "never called", conv_id=None) for no in range(2)]
+    events = [(event.get("result"), *event.get("problems", [])) for event in events_of(spark, rows) if "id" in event]
+    late = [event for no in range(1, 20) for event in ((None, "repeated_id"), (f"result {no}", "repeated_result"))]
+    assert events == [("result 0",), *late, ("done", "orphan_result"), ("done", "orphan_result")]
