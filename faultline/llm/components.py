@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.skew import salted_join
 from faultline.llm.words import scramble
 from faultline.llm.workspace import store
-from faultline.operators.joins import look_up
 
 LINKS_PER_BLOCK = 500_000
 
@@ -33,11 +33,13 @@ def component_labels(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK, d
         return store(offers.drop("lot"))
 
     leaders = store(offers.groupBy("node").agg(F.min_by("label", "lot").alias("leader")))
-    for end in ("a", "b"):
-        links = links.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+    degrees = {end: links.groupBy(end).count() for end in ("a", "b")}
+    for end, sizes in degrees.items():
+        links = salted_join(links, leaders.withColumnRenamed("node", end), end, ["a", "b"], sizes)
+        links = links.drop(end).withColumnRenamed("leader", end)
     between = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     onward = component_labels(store(between), links_per_block, depth + 1).withColumnRenamed("node", "leader")
-    labelled = look_up(leaders, onward, ["leader"], "left")
+    labelled = salted_join(leaders, onward, "leader", ["node"], how="left")
     return store(labelled.select("node", F.coalesce("label", "leader").alias("label")))
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from faultline.llm.components import component_labels
 from faultline.llm.documents import KEY, attach, keyed_texts, spare_name
 from faultline.llm.shingles import describe_sets, shared_shingles
+from faultline.llm.skew import salted_join
 from faultline.llm.workspace import store, stored_result
-from faultline.operators.joins import look_up
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -45,12 +45,13 @@ def similarity_groups(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
     labels = _label_linked_sets(sets, _prefix_postings(sets, limit), limit)
 
     linked = sets.select("node", "digest", "first", "copies").join(labels, "node")
-    merged = linked.groupBy("label").agg(F.struct(F.min("first").alias("first"), F.sum("copies").alias("copies")))
-    merged = look_up(linked.select("digest", "label"), merged.toDF("label", "merged"), ["label"])
+    totals = [F.min("first").alias("first"), F.sum("copies").alias("copies")]
+    merged = store(linked.groupBy("label").agg(F.struct(*totals).alias("merged"), F.count("*").alias("sets")))
+    merged = salted_join(linked.select("digest", "label"), merged, "label", ["digest"], merged.drop("merged"))
     groups = classes.join(merged, "digest", "left")
     groups = groups.select("digest", F.coalesce("merged", F.struct("first", "copies")).alias("group"))
     first = F.coalesce("group.first", F.struct(*KEY))
-    return look_up(members, groups, ["digest"], "left").select(
+    return salted_join(members, groups, "digest", KEY, classes.select("digest", "copies"), "left").select(
         *KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -70,7 +71,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     members, classes, sets = _distinct_sets(docs, limit, shingle_words)
     postings = _contested(_prefix_postings(sets, limit).withColumn("label", F.col("node")))
     links = _verified(_pair_across_labels(postings), sets, limit)
-    copies = look_up(members, classes, ["digest"]).where(F.struct(*KEY) != F.col("first"))
+    copies = salted_join(members, classes, "digest", KEY).where(F.struct(*KEY) != F.col("first"))
     pairs = links.select(F.greatest("a_id", "b_id"), F.least("a_id", "b_id"), "similarity")
     return pairs.union(copies.select("doc_id", "first.doc_id", F.lit(1.0))).toDF("doc_id", "other_id", "similarity")
 
@@ -131,9 +132,10 @@ def _prefix_postings(sets: DataFrame, limit: Fraction) -> DataFrame:
     """
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = held.groupBy("shingle").agg((F.count("*") - 1).alias("others"), F.min("size").alias("smallest"))
+    frequencies = store(frequencies.where("others > 0"))
     slack = F.col("size") - _least_overlap(F.col("size"), F.col("smallest"), limit)
-    ordered = look_up(held, frequencies.where("others > 0"), ["shingle"]).groupBy("node", "size")
-    ordered = ordered.agg(
+    ordered = salted_join(held, frequencies, "shingle", ["node"], frequencies.drop("smallest"))
+    ordered = ordered.groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("others", "shingle", slack.alias("slack")))).alias("order"),
         F.count("*").alias("shared"),
         (F.sum("others") / F.col("size")).alias("centrality"),
@@ -204,7 +206,8 @@ def _contested(postings: DataFrame) -> DataFrame:
         F.sum("count").alias("holders"),
         F.max(F.struct("count", "label"))["label"].alias("main_label"),
     )
-    return store(look_up(postings, per_shingle.where("labels > 1").drop("labels"), ["shingle"]))
+    contested = store(per_shingle.where("labels > 1").drop("labels"))
+    return store(salted_join(postings, contested, "shingle", ["node"], contested.drop("main_label")))
 
 
 def _pair_with_pivots(postings: DataFrame, lanes: int) -> DataFrame:
@@ -212,7 +215,7 @@ def _pair_with_pivots(postings: DataFrame, lanes: int) -> DataFrame:
     lane = F.pmod(F.xxhash64("node", F.lit(lanes)), F.lit(lanes))
     pivots = postings.groupBy("shingle", lane).agg(F.max(F.struct("centrality", *_POSTING)).alias("b"))
     holders = postings.select("shingle", F.struct(*_POSTING).alias("a"))
-    return look_up(holders, pivots.select("shingle", "b"), ["shingle"]).where("a.label != b.label")
+    return salted_join(holders, pivots.select("shingle", "b"), "shingle", ["a.node"]).where("a.label != b.label")
 
 
 def _pair_across_labels(postings: DataFrame) -> DataFrame:
@@ -236,11 +239,12 @@ def _verified(meetings: DataFrame, sets: DataFrame, limit: Fraction) -> DataFram
     room = F.least(a["size"] - a["position"], b["size"] - b["position"])
     hits = meetings.where((F.least(a["shared"], b["shared"]) >= needed) & (room > needed - matches))
     counted = hits.groupBy(a["node"].alias("a"), b["node"].alias("b"), matches.alias("matches")).count()
-    pairs = counted.where("count >= matches").select("a", "b")
+    pairs = candidates = store(counted.where("count >= matches").select("a", "b"))
     # A pivot is always ``b`` and is joined last, so that its shingles are not shuffled once per partner.
     for end in ("a", "b"):
         side = sets.select("node", "first.doc_id", "size", "shingles")
-        pairs = pairs.join(side.toDF(end, f"{end}_id", f"{end}_size", f"{end}_shingles"), end)
+        side = side.toDF(end, f"{end}_id", f"{end}_size", f"{end}_shingles")
+        pairs = salted_join(pairs, side, end, ["a", "b"], candidates.groupBy(end).count())
     overlap, a_size, b_size = F.col("overlap"), F.col("a_size"), F.col("b_size")
     pairs = pairs.withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("a_shingles", "b_shingles")))))
     links = pairs.where(overlap >= _overlap_needed(a_size, b_size, limit))
