@@ -38,8 +38,8 @@ TUESDAY, WEDNESDAY = at(days=1).date(), at(days=2).date()
 
 @pytest.fixture
 def loaded(spark, warehouse):
-    logs, relation, assets = silver_logs(spark, LOGS), relation_of(spark, RELATION), assets_of(spark, [(10, "fan", "A")])
-    fact = gold.build_fact(logs, relation)
+    logs, relation = silver_logs(spark, LOGS), relation_of(spark, RELATION)
+    fact, assets = gold.build_fact(logs, relation), assets_of(spark, [(10, "fan", "A")])
     warehouse.replace_all({SILVER_LOGS: logs, SILVER_RELATION: relation, GOLD_ASSETS: assets, GOLD_FACT: fact})
     return warehouse
 
