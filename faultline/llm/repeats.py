@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from faultline.llm.batches import chunked_udf, from_lists, map_chunks, row_numbers, run_bounds
 from faultline.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, with_fields
+from faultline.llm.skew import salted_join
 from faultline.llm.words import Words
 from faultline.llm.workspace import store
-from faultline.operators.joins import look_up
 
 MATCHES_SCHEMA = f"{KEY_SCHEMA}, start_word bigint, end_word bigint, open array<struct<start: bigint, digest: binary>>"
 _SEEDS_SCHEMA = f"{KEY_SCHEMA}, position bigint, seed bigint"
@@ -58,8 +58,7 @@ def shared_seeds(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
 
     texts, place = keyed_texts(docs), F.struct(*KEY, "position")
     seeds = map_chunks(texts, places, _SEEDS_SCHEMA)
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
-    marks = look_up(seeds, firsts, ["seed"]).groupBy(KEY)
+    marks = _with_first_place(seeds, "seed", "position").groupBy(KEY)
     marks = marks.agg(
         F.collect_set("position").alias("shared"),
         F.collect_set(F.when(place == F.col("first"), F.col("position"))).alias("earliest"),
@@ -76,8 +75,7 @@ def maximal_repeats(matches: DataFrame, min_words: int) -> DataFrame:
     """
     matches = store(matches.where(F.col("start_word").isNotNull() | (F.size("open") > 0)))
     windows, place = matches.select(*KEY, F.inline("open")), F.struct(*KEY, "start")
-    firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
-    later = look_up(windows, firsts, ["digest"]).where(place != F.col("first"))
+    later = _with_first_place(windows, "digest", "start").where(place != F.col("first"))
     spans = matches.select(*KEY, "start_word", "end_word").dropna()
     spans = spans.union(later.select(*KEY, "start", F.col("start") + min_words))
 
@@ -104,6 +102,14 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return with_fields(rows, cut(F.col("text").cast("string").cast("binary"), F.col("removed_spans")))
 
 
+def _with_first_place(rows: DataFrame, key: str, offset: str) -> DataFrame:
+    """The rows whose key occurs more than once, each with the ``first`` document and offset at which it does."""
+    place = [*KEY, offset]
+    firsts = rows.groupBy(key).agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("count"))
+    firsts = store(firsts.where("count > 1"))
+    return salted_join(rows, firsts.drop("count"), key, place, firsts.drop("first"))
+
+
 def _winnow(words: Words, min_words: int, seed_words: int) -> _Seeds:
     hashes = words.ngram_hashes(seed_words)
     # With the word number in the lower half, a sliding minimum names its place and prefers the leftmost.

@@ -2,7 +2,7 @@
 
 1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks about one anchor in seven words.
 2. Each place of an anchor is joined to the anchor's earliest place, never to all the others. A passage that a
-   million documents share costs a million comparisons, and adaptive execution can spread them.
+   million documents share costs a million comparisons, which salting spreads over many tasks.
 3. The match is extended both ways, word by word, and counts if it reaches the length threshold.
 4. A window that differs from the earliest place may still repeat another place. All its copies differ from the
    earliest place in the same way, so these few windows are compared among themselves, by their digests.
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from faultline.llm.documents import KEY, bind
 from faultline.llm.repeats import cut_spans, maximal_repeats, shared_seeds
+from faultline.llm.skew import salted_join
 from faultline.llm.workspace import stored_result
-from faultline.operators.joins import look_up
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
@@ -41,7 +41,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
     """
     anchors = shared_seeds(docs, min_words, anchor_words)
     sources = anchors.where("earliest").select("seed", F.struct("before", "after").alias("source"))
-    pairs = look_up(anchors.where("not earliest"), sources, ["seed"])
+    pairs = salted_join(anchors.where("not earliest"), sources, "seed", [*KEY, "position"])
     reach = F.struct(_extend("before", backwards=True).alias("left"), _extend("after").alias("right"))
     outcome = F.transform(F.array(reach), lambda both: _judge(both["left"], both["right"], min_words))
     return maximal_repeats(pairs.select(*KEY, F.inline(outcome)), min_words)
