@@ -17,9 +17,9 @@ from sentencepiece import SentencePieceProcessor
 
 from faultline.llm.batches import chunked_udf, from_binary, per_worker
 from faultline.llm.documents import whole_text
+from faultline.llm.skew import salted_join
 from faultline.llm.tokenizing import ID_BYTES, FragmentEncoder, LibraryEncoder, pack_lists
 from faultline.llm.workspace import store, stored_result
-from faultline.operators.joins import look_up
 from faultline.sources.storage import Storage
 
 CACHE_SCHEMA = "content binary, n_tokens bigint"
@@ -47,8 +47,8 @@ def count_tokens(
     text = counter.normalise(whole_text())
     content = F.unhex(F.sha2(text, 256)).alias("content")
     digests = store(docs.select("doc_id", F.octet_length(whole_text()).cast("bigint").alias("n_bytes"), content))
-    looked_up = store(digests.select("content").distinct().join(cache, "content", "left"))
-    counts = looked_up.where("n_tokens is not null").withColumn("cached", F.lit(True))
+    looked_up = store(digests.groupBy("content").count().join(cache, "content", "left"))
+    counts = looked_up.where("n_tokens is not null").drop("count").withColumn("cached", F.lit(True))
 
     misses = looked_up.where("n_tokens is null").select("content")
     if n_misses := misses.count():
@@ -61,7 +61,7 @@ def count_tokens(
         new = store(texts.select("content", counter.count(spark, F.col("text")).alias("n_tokens")))
         new.hint("rebalance").write.mode("append").parquet(partition)
         counts = counts.union(new.withColumn("cached", F.lit(False)))
-    return look_up(digests, counts, ["content"]).drop("content")
+    return salted_join(digests, counts, "content", ["doc_id"], looked_up.drop("n_tokens")).drop("content")
 
 
 class _Counter:
