@@ -209,7 +209,7 @@ def _tool_events(linked: DataFrame) -> DataFrame:
         "id": F.coalesce("id", "result.tool_call_id"),
         "name": F.col("name"),
         "result": _json_or_text(F.col("result.text")),
-        "role": F.when(is_call, "tool_call").otherwise("tool"),
+        "role": F.when(F.col("step") > 0, "tool_call").otherwise("tool"),
     }
     return _events(linked.withColumn("problems", problems).withColumns(place), fields)
 

@@ -116,6 +116,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         (None, "unreadable_calls"),
     ]
     assert [event.get("result") for event in events if event.get("id") == "fine"] == ["done", None, "12 more degrees"]
+    assert [event["role"] for event in events] == ["tool_call"] * 13 + ["tool"] * 3 + ["assistant"]
 
 
 def test_arguments_are_held_against_their_schema(spark):
