@@ -4,13 +4,13 @@ Two bigram models, of a target corpus and of a background corpus, share one voca
 A document's score is its mean loss per token under the target model minus that under the background model, so the
 lower it is, the more the document resembles the target.
 
-Every bigram of both corpora is counted and none is pruned, so the models grow with the data and stay in a sharded
-table. Their *head*, the single words and the most frequent bigrams, has a fixed bound and is broadcast. Each batch
-of documents asks the shards for its other bigrams, once for each, so no bigram can make a shard hot.
+The vocabulary and the models are never pruned, so they grow with the data and stay in sharded tables. Their *head*,
+the most frequent words and bigrams, has a fixed bound and is broadcast. Each batch of documents asks the shards for
+its other words and bigrams, once for each, so none of them can make a shard hot.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from faultline.llm.batches import CHUNK_BYTES, map_chunks, per_worker, run_bounds
 from faultline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, whole_text
 from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather, unwrap, wrap
-from faultline.llm.words import count_terms, terms_of
+from faultline.llm.words import count_terms, scramble, terms_of
 from faultline.llm.workspace import store, stored_result
 
-# A word, or a bigram of the head, must make up one in so many tokens. That many at most can do so.
+# A word or a bigram of the head must make up one in so many tokens. That many at most can do so.
 VOCABULARY_RARITY = 1_000_000
 HEAD_RARITY = 1_000_000
 PRIOR_WEIGHT = 500.0
@@ -33,20 +33,30 @@ PRIOR_WEIGHT = 500.0
 TYPICAL_TOKEN_BYTES = 6
 
 # A gram is one integer: the id of the word before in the upper half, and the word's own id in the lower half.
+# Ids too large for that are hashed together into a negative integer.
 _NO_CONTEXT, _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(4)
 _WORD_BITS = 32
-_WORD_MASK = (1 << _WORD_BITS) - 1
+_SIGN_BIT = -(1 << 63)
 # Losses are summed as integers, so that a score does not depend on where in a batch its text stands.
 _UNITS_PER_BIT = 1 << 24
-_ENCODED_SCHEMA = "doc_id array<bigint>, variant array<bigint>, ids binary"
 _SCORES_SCHEMA = f"{KEY_SCHEMA}, n_tokens bigint, target_bits double, background_bits double"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """``frequent`` has the hashes of the broadcast words, ``rare`` all others as a parcel of (hash, id) per shard."""
+
+    frequent: np.ndarray
+    rare: DataFrame
+    size: int
+
+
 @dataclass(frozen=True)
 class MatchedModels:
     """``counts`` has one parcel of (gram, target count, background count) per shard; ``head`` is the broadcast part."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
+    tokens: tuple[int, int]
     head: np.ndarray
     counts: DataFrame
     shards: Shards
@@ -61,33 +71,20 @@ def fit_models(
     """Count the words and bigrams of the ``text`` of every row of both corpora, repeated rows included.
 
     Tokens are terms in the sense of :func:`faultline.llm.words.terms_of`, and a boundary token closes each text. The
-    vocabulary holds the terms that the target has at least twice and at least once per ``vocabulary_rarity`` terms;
-    all others are one unknown word in both models. ``head_rarity`` changes the plan, never a score.
+    vocabulary holds every term that the target has at least twice, however large the target is; all others are one
+    unknown word in both models. The two rarities say what is broadcast: they change the plan, never a score.
     """
-    spark = background.sparkSession
     target, background = (rows.select(whole_text().alias("text")) for rows in (target, background))
     target = store(target)
-    vocabulary = _choose_vocabulary(target, vocabulary_rarity)
-    index = per_worker(spark, pd.Index, vocabulary)
     text_bytes = target.union(background).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = Shards.for_records(spark, text_bytes / TYPICAL_TOKEN_BYTES)
-
-    def partial_counts(texts: DataFrame, in_target: bool) -> DataFrame:
-        def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            bigrams = _bigrams(_token_ids(batch["text"], index()))
-            grams, counts = np.unique(np.concatenate([bigrams, bigrams & _WORD_MASK]), return_counts=True)
-            yield shards.scatter(grams, grams, counts * in_target, counts * (not in_target))
-
-        return map_chunks(texts, count, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        grams, _, in_background = totals = _sum_by_gram(gather(shard["parcel"], fields=3))
-        tokens = in_background[grams >> _WORD_BITS == _NO_CONTEXT].sum()
-        return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)], "tokens": [tokens]})
-
-    parcels = partial_counts(target, True).union(partial_counts(background, False))
-    counts = store(shards.deliver(parcels, fields=3).applyInArrow(add_up, f"{PARCELS_SCHEMA}, tokens bigint"))
-    return MatchedModels(vocabulary, _collect_head(counts, head_rarity), counts.drop("tokens"), shards)
+    shards = Shards.for_records(background.sparkSession, text_bytes / TYPICAL_TOKEN_BYTES)
+    vocabulary = _build_vocabulary(target, vocabulary_rarity, shards)
+    counts = _count_grams(target, background, vocabulary, shards)
+    grams = counts.agg(F.sum("target_grams"), F.sum("background_grams")).first()
+    # Each token was counted twice, as a word and as the end of a bigram.
+    tokens = tuple((total or 0) // 2 for total in grams)
+    head = _collect_head(counts, len(vocabulary.frequent), max(1, math.ceil(tokens[1] / head_rarity)))
+    return MatchedModels(vocabulary, tokens, head, counts.select("shard", "parcel"), shards)
 
 
 @stored_result
@@ -100,110 +97,186 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
     id and text are one document. Rows without an id are left out, other columns are ignored, and an empty table
     gives an empty result.
     """
-    shards = models.shards
-    index = per_worker(docs.sparkSession, pd.Index, models.vocabulary)
-    head = per_worker(docs.sparkSession, _Head, models.head, len(models.vocabulary), prior_weight)
+    shards, tokens = models.shards, np.array(models.tokens)[:, None]
+    outcomes = _FIRST_WORD + models.vocabulary.size - _BOUNDARY
+    head = per_worker(docs.sparkSession, _Lookup, models.head)
+
+    def rare_grams(ids: np.ndarray) -> np.ndarray:
+        grams = np.sort(_words_and_bigrams(ids))
+        grams = grams[run_bounds(grams)[:-1]]
+        return grams[~head().look_up(grams)[0]]
+
+    def score(encoded: pa.Table, rare: _Lookup) -> pa.Table:
+        [ids] = unwrap(encoded["ids"], fields=1)
+        grams = _words_and_bigrams(ids)
+        in_head, counts = head().look_up(grams)
+        counts[:, ~in_head] = rare.look_up(grams[~in_head])[1]
+        words, bigrams = np.hsplit(counts, 2)
+        weights = bigrams + prior_weight * (words + 1) / (tokens + outcomes)
+        losses = np.log2((np.roll(words, 1, axis=1) + prior_weight) / weights)
+        units = np.rint(losses * _UNITS_PER_BIT).astype(np.int64)
+        bounds = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
+        bits = np.add.reduceat(units, bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
+        key = {name: encoded[name][0].values for name in KEY}
+        return pa.table(key | {"n_tokens": np.diff(bounds), "target_bits": bits[0], "background_bits": bits[1]})
+
+    batches = _encode(keyed_texts(docs), models.vocabulary, shards)
+    answers = _ask(batches, "ids", rare_grams, models.counts, shards, fields=3)
+    scores = _with_answers(batches, answers, score, _SCORES_SCHEMA, shards, fields=3).distinct()
+    return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
-    def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        key = {name: [batch[name].to_numpy()] for name in KEY}
-        yield pa.record_batch(key | {"ids": [wrap(_token_ids(batch["text"], index()))]})
 
-    def ask(encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, home in enumerate(encoded["shard"].to_pylist()):
-            grams = np.sort(_bigrams(unwrap(encoded["ids"][row : row + 1], fields=1)[0]))
-            grams = grams[run_bounds(grams)[:-1]]
-            rare = grams[~head().look_up(grams)[0]]
-            yield shards.scatter(rare, rare, np.full(len(rare), home))
+class _Lookup:
+    """Records whose first field is a unique key, ready for lookups."""
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        grams, homes = gather(questions["parcel"], fields=2)
-        known, counts = _Counts(unwrap(shard["parcel"], fields=3)).look_up(grams)
-        return pa.table(shards.send(homes[known], grams[known], *counts[:, known]))
+    def __init__(self, records: np.ndarray):
+        self._keys, self._values = pd.Index(records[0]), np.pad(records[1:], ((0, 0), (0, 1)))
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are listed, and their other fields, which are 0 for the rest."""
+        places = self._keys.get_indexer(keys)
+        return places >= 0, self._values.take(places, axis=1)
+
+
+def _build_vocabulary(target: DataFrame, rarity: int, shards: Shards) -> Vocabulary:
+    """Number the words, the most frequent first, so that most ids are small and compress well."""
+    counts, repeated = store(count_terms(target)), F.col("count") >= 2
+    total, size = counts.agg(F.sum("count"), F.count_if(repeated)).first()
+    in_head = F.col("count") >= math.ceil((total or 0) / rarity)
+    chosen = counts.where(repeated & in_head).toArrow()
+    frequent = chosen.sort_by([("count", "descending"), ("term", "ascending")])["term"].to_numpy()
+    first_rare = _FIRST_WORD + len(frequent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch["term"].to_numpy()
+            yield shards.scatter(terms, terms)
 
-    def score(encoded: pa.Table, answers: pa.Table) -> pa.Table:
-        records = gather(answers["parcel"], fields=3)
-        rare = _Counts(records[:, ~pd.Index(records[0]).duplicated()])
-        return pa.concat_tables(_score_batch(encoded[row : row + 1], head(), rare) for row in range(len(encoded)))
+    def number(shard: pa.Table) -> pa.Table:
+        terms = np.sort(gather(shard["parcel"], fields=1)[0])
+        ids = first_rare + shard["shard"][0].as_py() + shards.count * np.arange(len(terms))
+        return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(np.stack([terms, ids]))]})
 
-    # One row holds the token ids of a whole batch, and waits in a shard of its own for the answers to its questions.
+    dealt = counts.where(repeated & ~in_head).select("term").mapInArrow(deal, PARCELS_SCHEMA)
+    return Vocabulary(frequent, store(shards.deliver(dealt, fields=1).applyInArrow(number, PARCELS_SCHEMA)), size)
+
+
+@stored_result
+def _encode(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
+    """One row per batch: the ``ids`` of its tokens, each text closed by a boundary, and its keys, if any, as lists."""
+    index = per_worker(texts.sparkSession, pd.Index, vocabulary.frequent)
+    first_rare = _FIRST_WORD + len(vocabulary.frequent)
+    key = [name for name in KEY if name in texts.columns]
+    schema = ", ".join([*(f"{name} array<bigint>" for name in key), "ids binary"])
+
+    def draft(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        terms, bounds = terms_of(batch["text"])
+        ids = index().get_indexer(terms) + _FIRST_WORD
+        # Until the shards have answered, the words outside the head are numbered within the batch.
+        pending = ids < _FIRST_WORD
+        places, others = pd.factorize(terms[pending])
+        ids[pending] = first_rare + places
+        tokens = {"ids": [wrap(np.insert(ids, bounds[1:], _BOUNDARY))], "others": [wrap(others)]}
+        yield pa.record_batch({name: [batch[name].to_numpy()] for name in key} | tokens)
+
+    def settle(batch: pa.Table, rare: _Lookup) -> pa.Table:
+        [ids], [others] = unwrap(batch["ids"], fields=1), unwrap(batch["others"], fields=1)
+        known, [rare_ids] = rare.look_up(others)
+        ids = np.append(np.arange(first_rare), np.where(known, rare_ids, _UNKNOWN))[ids]
+        return pa.table({name: batch[name] for name in key} | {"ids": [wrap(ids)], "shard": batch["shard"]})
+
+    # Each batch waits in a shard of its own for the answers to its questions.
     home = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards.count)).cast("int")
-    batches = store(map_chunks(keyed_texts(docs), encode, _ENCODED_SCHEMA, 2 * CHUNK_BYTES).withColumn("shard", home))
-    asked = shards.deliver(map_chunks(batches.drop(*KEY), ask, PARCELS_SCHEMA, sized_by="ids"), fields=2)
-    answered = shards.deliver(asked.cogroup(shards.group(models.counts)).applyInArrow(answer, PARCELS_SCHEMA), fields=3)
-    scores = shards.group(batches).cogroup(answered).applyInArrow(score, _SCORES_SCHEMA).distinct()
-    return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
+    drafts = store(map_chunks(texts, draft, f"{schema}, others binary", 2 * CHUNK_BYTES).withColumn("shard", home))
+    answers = _ask(drafts, "others", np.sort, vocabulary.rare, shards, fields=2)
+    return _with_answers(drafts, answers, settle, f"{schema}, shard int", shards, fields=2)
 
 
-class _Counts:
-    """Records of (gram, target count, background count), ready for lookups."""
+@stored_result
+def _count_grams(target: DataFrame, background: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
+    """Per shard: a parcel of (gram, target count, background count), and the sums of the two counts."""
 
-    def __init__(self, records: np.ndarray):
-        self._grams, self._counts = pd.Index(records[0]), np.pad(records[1:], ((0, 0), (0, 1)))
+    def partial_counts(texts: DataFrame, in_target: bool) -> DataFrame:
+        def count(encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for row in range(encoded.num_rows):
+                [ids] = unwrap(encoded["ids"][row : row + 1], fields=1)
+                grams, counts = np.unique(_words_and_bigrams(ids), return_counts=True)
+                yield shards.scatter(grams, grams, counts * in_target, counts * (not in_target))
 
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which grams are listed, and their two counts, which are 0 for the others."""
-        places = self._grams.get_indexer(grams)
-        return places >= 0, self._counts.take(places, axis=1)
+        return map_chunks(_encode(texts, vocabulary, shards), count, PARCELS_SCHEMA, sized_by="ids")
 
+    def add_up(shard: pa.Table) -> pa.Table:
+        _, in_target, in_background = totals = _sum_by_gram(gather(shard["parcel"], fields=3))
+        sums = {"target_grams": [in_target.sum()], "background_grams": [in_background.sum()]}
+        return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)]} | sums)
 
-class _Head(_Counts):
-    """The counts that every task has. They include all single words, which the smoothing needs."""
+    parcels = partial_counts(target, True).union(partial_counts(background, False))
+    schema = f"{PARCELS_SCHEMA}, target_grams bigint, background_grams bigint"
+    return shards.deliver(parcels, fields=3).applyInArrow(add_up, schema)
 
-    def __init__(self, records: np.ndarray, words: int, prior_weight: float):
-        super().__init__(records)
-        _, counts = self.look_up(np.arange(_FIRST_WORD + words))
-        outcomes = _FIRST_WORD + words - _BOUNDARY
-        self._priors = prior_weight * (counts + 1) / (counts.sum(axis=1, keepdims=True) + outcomes)
-        self._contexts = counts + prior_weight
 
-    def losses(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The loss of each bigram under the two models, given its two counts."""
-        weights = counts + self._priors.take(grams & _WORD_MASK, axis=1)
-        bits = np.log2(self._contexts.take(grams >> _WORD_BITS, axis=1) / weights)
-        return np.rint(bits * _UNITS_PER_BIT).astype(np.int64)
+def _ask(
+    batches: DataFrame,
+    column: str,
+    keys_of: Callable[[np.ndarray], np.ndarray],
+    table: DataFrame,
+    shards: Shards,
+    fields: int,
+) -> DataFrame:
+    """The parcels that bring each batch the records of a sharded table for the keys that its ``column`` calls for."""
 
+    def ask(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, home in enumerate(chunk["shard"].to_pylist()):
+            keys = keys_of(unwrap(chunk[column][row : row + 1], fields=1)[0])
+            yield shards.scatter(keys, keys, np.full(len(keys), home))
 
-def _choose_vocabulary(target: DataFrame, rarity: int) -> np.ndarray:
-    """The hashes of the words, the most frequent first, so that most ids are small and compress well."""
-    counts = store(count_terms(target))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    chosen = counts.where(F.col("count") >= max(2, math.ceil(total / rarity))).toArrow()
-    return chosen.sort_by([("count", "descending"), ("term", "ascending")])["term"].to_numpy()
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, homes = gather(questions["parcel"], fields=2)
+        known, values = _Lookup(unwrap(shard["parcel"], fields)).look_up(keys)
+        return pa.table(shards.send(homes[known], keys[known], *values[:, known]))
 
+    asked = shards.deliver(map_chunks(batches.select("shard", column), ask, PARCELS_SCHEMA, sized_by=column), fields=2)
+    return asked.cogroup(shards.group(table)).applyInArrow(answer, PARCELS_SCHEMA)
 
-def _collect_head(counts: DataFrame, rarity: int) -> np.ndarray:
-    least = max(1, math.ceil((counts.agg(F.sum("tokens")).first()[0] or 0) / rarity))
+
+def _with_answers(
+    batches: DataFrame,
+    answers: DataFrame,
+    work: Callable[[pa.Table, _Lookup], pa.Table],
+    schema: str,
+    shards: Shards,
+    fields: int,
+) -> DataFrame:
+    """Call ``work`` on each batch, with the records that :func:`_ask` found for it."""
+
+    def run(waiting: pa.Table, arrived: pa.Table) -> pa.Table:
+        records = gather(arrived["parcel"], fields)
+        found = _Lookup(records[:, ~pd.Index(records[0]).duplicated()])
+        return pa.concat_tables(work(waiting[row : row + 1], found) for row in range(len(waiting)))
+
+    return shards.group(batches).cogroup(shards.deliver(answers, fields)).applyInArrow(run, schema)
+
+
+def _collect_head(counts: DataFrame, frequent_words: int, least: int) -> np.ndarray:
+    """The counts of the vocabulary's frequent words, and of the grams that the background has ``least`` times."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 grams, _, in_background = records = unwrap(batch["parcel"][row : row + 1], fields=3)
-                chosen = (grams >> _WORD_BITS == _NO_CONTEXT) | (in_background >= least)
+                chosen = ((grams >= 0) & (grams < _FIRST_WORD + frequent_words)) | (in_background >= least)
                 yield pa.record_batch({"parcel": [wrap(records[:, chosen])]})
 
     return unwrap(counts.select("parcel").mapInArrow(pick, "parcel binary").toArrow()["parcel"], fields=3)
 
 
-def _token_ids(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
-    """The tokens of all texts in one array, each text closed by a boundary."""
-    terms, bounds = terms_of(texts)
-    places = vocabulary.get_indexer(terms)
-    return np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
-
-
-def _bigrams(ids: np.ndarray) -> np.ndarray:
-    return np.roll(ids, 1) << _WORD_BITS | ids
-
-
-def _score_batch(encoded: pa.Table, head: _Head, rare: _Counts) -> pa.Table:
-    [ids] = unwrap(encoded["ids"], fields=1)
-    grams = _bigrams(ids)
-    in_head, counts = head.look_up(grams)
-    counts[:, ~in_head] = rare.look_up(grams[~in_head])[1]
-    bounds = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
-    bits = np.add.reduceat(head.losses(grams, counts), bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
-    key = {name: encoded[name][0].values for name in KEY}
-    return pa.table(key | {"n_tokens": np.diff(bounds), "target_bits": bits[0], "background_bits": bits[1]})
+def _words_and_bigrams(ids: np.ndarray) -> np.ndarray:
+    """The gram of each token alone, followed by the gram of each token with the one before it."""
+    before, words = np.append(np.full(len(ids), _NO_CONTEXT), np.roll(ids, 1)), np.tile(ids, 2)
+    grams = before << _WORD_BITS | words
+    wide = np.flatnonzero((before | words) >> (_WORD_BITS - 1))
+    grams[wide] = scramble(scramble(before[wide]) + words[wide]) | _SIGN_BIT
+    return grams
 
 
 def _sum_by_gram(records: np.ndarray) -> np.ndarray:

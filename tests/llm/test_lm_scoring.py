@@ -7,9 +7,10 @@ import string
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from faultline.llm import parcels
+from faultline.llm import lm_scoring, parcels
 from faultline.llm.documents import having_ids, read_documents
 from faultline.llm.lm_scoring import HEAD_RARITY, PRIOR_WEIGHT, fit_models, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -55,6 +56,28 @@ def test_scores_equal_brute_force_however_the_models_are_reached(spark, monkeypa
     assert_rows(scores, brute_force(rows, target, background), tolerance=1e-6)
 
 
+@pytest.mark.parametrize(("rarity", "fan_out"), [(1, 2), (100, parcels.FAN_OUT)])
+def test_words_too_rare_to_broadcast_stay_in_the_vocabulary(spark, monkeypatch, rarity, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    rng, words, weights = random.Random(2), [f"w{no}" for no in range(600)], [1 / (no + 1) for no in range(600)]
+    texts = [" ".join(rng.choices(words, weights, k=rng.randint(0, 80))) for _ in range(120)]
+    target, background = [*texts[:40], "once twice twice"], [*texts[20:100], *ODD_TEXTS]
+    rows = list(enumerate([*texts, *ODD_TEXTS, "twice once never twice"]))
+    corpora = (documents(spark, enumerate(corpus)) for corpus in (target, background))
+    models = fit_models(*corpora, vocabulary_rarity=rarity, head_rarity=rarity)
+    scores = score_documents(documents(spark, rows), models).drop("variant")
+    assert_rows(scores, brute_force(rows, target, background), tolerance=1e-6)
+    assert len(models.vocabulary.frequent) <= rarity < models.vocabulary.size
+    assert models.head.shape[1] < models.vocabulary.size
+
+
+def test_grams_stay_apart_when_ids_outgrow_half_an_integer():
+    ids = random.Random(3).choices([1, 3, 2**31 - 1, 2**31, 2**32 + 1, 2**32 + 3, 2**40], k=1000)
+    spelled_out = [*ids, *pairwise([ids[-1], *ids])]
+    grams = lm_scoring._words_and_bigrams(np.array(ids)).tolist()
+    assert len(set(zip(spelled_out, grams, strict=True))) == len(set(spelled_out)) == len(set(grams))
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_an_empty_target(spark):
     rows = [(1, "a b")] * 3 + [(1, "c"), (2, "a b"), (None, "d")]
     docs = with_clashing_columns(documents(spark, rows), "variant shard score")
