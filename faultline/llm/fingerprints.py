@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import chunked_udf, from_lists, keep_values, per_worker, sorted_sets, to_binary, to_lists
-from faultline.llm.documents import bind, spare_name, with_fields
+from faultline.llm.documents import MAX_BROADCAST_IDS, bind, spare_name, variant, whole_text, with_fields
 from faultline.llm.words import count_terms, scramble, terms_of
 from faultline.llm.workspace import store
 from faultline.operators.joins import look_up
@@ -37,10 +37,20 @@ class Lexicon:
     size: int
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> Lexicon:
-    """The terms whose ``ln(rows / rows with the term)`` lies in the band, ends included. Every row counts."""
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = store(count_terms(docs, once_per_text=True).where(idf.between(min_idf, max_idf)).select("term"))
+def build_lexicon(
+    docs: DataFrame,
+    min_idf: float = MIN_IDF,
+    max_idf: float = MAX_IDF,
+    max_broadcast_hashes: int = MAX_BROADCAST_IDS,
+) -> Lexicon:
+    """The terms whose ``ln(texts / texts with the term)`` lies in the band, ends included.
+
+    Equal texts count once, so that a text's own copies cannot make its terms look common. A null text is the empty one.
+    """
+    texts = _distinct_texts(docs, max_broadcast_hashes)
+    # As a stored step, the count frees its shuffle files before the terms are counted.
+    idf = F.log(F.lit(store(texts.groupBy().count()).first()[0]) / F.col("count"))
+    terms = store(count_terms(texts, once_per_text=True).where(idf.between(min_idf, max_idf)).select("term"))
     return Lexicon(terms, terms.count())
 
 
@@ -93,6 +103,16 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return F.when(fingerprint == other, 1.0).otherwise(bind(compared, estimate))
 
 
+def _distinct_texts(docs: DataFrame, max_broadcast_hashes: int) -> DataFrame:
+    """Each ``text`` once. If few hashes occur twice, only the texts that have them are shuffled and compared."""
+    texts = docs.select(whole_text().alias("text"))
+    repeated = store(texts.groupBy(variant().alias("hash")).count().where(F.col("count") > 1).select("hash"))
+    if repeated.count() > max_broadcast_hashes:
+        return texts.distinct()
+    alone, copies = (texts.join(F.broadcast(repeated), variant() == F.col("hash"), how) for how in ("anti", "semi"))
+    return alone.union(copies.distinct())
+
+
 def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, texts: dict[str, Column], signatures: int) -> DataFrame:
     """For a lexicon too large to broadcast: the terms of each distinct text meet it in a join."""
 

@@ -55,6 +55,21 @@ def test_likeness_estimates_the_share_of_terms_in_common(spark, texts, lexicon):
     assert means[0] == 1 and means == pytest.approx({0: 1, 4: 98 / 102, 34: 68 / 132, 102: 0}, abs=0.06)
 
 
+def test_a_text_whose_copies_fill_a_third_of_the_rows_stays_like_its_near_copy(spark, texts):
+    near_copy = " ".join(split_words(texts[0])[:-1])
+    docs = documents(spark, enumerate([*texts, near_copy, *[texts[0]] * 99]))
+    pair = frame(spark, "text string, twin string", [(texts[0], near_copy)])
+    both = add_fingerprints(pair, build_lexicon(docs), {"own": "text", "other": "twin"})
+    assert 0.9 < both.select(likeness(F.col("own"), F.col("other"))).first()[0] < 1
+
+
+@pytest.mark.parametrize("max_broadcast_hashes", [0, 100])
+def test_copies_do_not_change_the_lexicon(spark, texts, lexicon, max_broadcast_hashes):
+    docs = documents(spark, enumerate([*texts, *texts[:30], *[texts[0]] * 100]))
+    with_copies = build_lexicon(docs, **BAND, max_broadcast_hashes=max_broadcast_hashes)
+    assert sorted(with_copies.terms.collect()) == sorted(lexicon.terms.collect())
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, texts, lexicon):
     sample = [*texts[:20], texts[0], *ODD_TEXTS]
     assert fingerprints_of(spark, lexicon, sample, max_broadcast_terms=0) == fingerprints_of(spark, lexicon, sample)
