@@ -12,18 +12,21 @@ its other words and bigrams, once for each, so none of them can make a shard hot
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.batches import CHUNK_BYTES, map_chunks, per_worker, run_bounds
+from faultline.llm.batches import CHUNK_BYTES, bounds_of, keep_values, map_chunks, per_worker, run_bounds, to_lists
 from faultline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, whole_text
-from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather, unwrap, wrap
+from faultline.llm.parcels import Shards, for_storage, gather
 from faultline.llm.words import count_terms, scramble, terms_of
-from faultline.llm.workspace import store, stored_result
+from faultline.llm.workspace import store, stored_for_now, stored_result
 
 # A word or a bigram of the head must make up one in so many tokens. That many at most can do so.
 VOCABULARY_RARITY = 1_000_000
@@ -31,6 +34,8 @@ HEAD_RARITY = 1_000_000
 PRIOR_WEIGHT = 500.0
 # Shards are sized before the tokens have been counted.
 TYPICAL_TOKEN_BYTES = 6
+# Documents consult the shards in so many turns, each of which frees its shuffle files before the next.
+TURNS = 3
 
 # A gram is one integer: the id of the word before in the upper half, and the word's own id in the lower half.
 # Ids too large for that are hashed together into a negative integer.
@@ -39,12 +44,15 @@ _WORD_BITS = 32
 _SIGN_BIT = -(1 << 63)
 # Losses are summed as integers, so that a score does not depend on where in a batch its text stands.
 _UNITS_PER_BIT = 1 << 24
+_TOKENS_AT_ONCE = 250_000
+_COUNTS = ["key", "in_target", "in_background"]
+_COUNTS_SCHEMA = "shard int, key array<bigint>, in_target array<bigint>, in_background array<bigint>"
 _SCORES_SCHEMA = f"{KEY_SCHEMA}, n_tokens bigint, target_bits double, background_bits double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``frequent`` has the hashes of the broadcast words, ``rare`` all others as a parcel of (hash, id) per shard."""
+    """``frequent`` has the hashes of the broadcast words, ``rare`` all others as parcels of ``key`` and ``id``."""
 
     frequent: np.ndarray
     rare: DataFrame
@@ -53,7 +61,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """``counts`` has one parcel of (gram, target count, background count) per shard; ``head`` is the broadcast part."""
+    """``counts`` has parcels of each gram's ``key`` and its two counts; ``head`` is the broadcast part."""
 
     vocabulary: Vocabulary
     tokens: tuple[int, int]
@@ -79,12 +87,13 @@ def fit_models(
     text_bytes = target.union(background).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = Shards.for_records(background.sparkSession, text_bytes / TYPICAL_TOKEN_BYTES)
     vocabulary = _build_vocabulary(target, vocabulary_rarity, shards)
-    counts = _count_grams(target, background, vocabulary, shards)
-    grams = counts.agg(F.sum("target_grams"), F.sum("background_grams")).first()
+    texts = target.withColumn("is_target", F.lit(True)).union(background.withColumn("is_target", F.lit(False)))
+    counts = _count_grams(texts, vocabulary, shards)
+    sums = (F.sum(F.aggregate(name, F.lit(0).cast("bigint"), lambda total, n: total + n)) for name in _COUNTS[1:])
     # Each token was counted twice, as a word and as the end of a bigram.
-    tokens = tuple((total or 0) // 2 for total in grams)
+    tokens = tuple((total or 0) // 2 for total in counts.agg(*sums).first())
     head = _collect_head(counts, len(vocabulary.frequent), max(1, math.ceil(tokens[1] / head_rarity)))
-    return MatchedModels(vocabulary, tokens, head, counts.select("shard", "parcel"), shards)
+    return MatchedModels(vocabulary, tokens, head, counts, shards)
 
 
 @stored_result
@@ -101,13 +110,12 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
     outcomes = _FIRST_WORD + models.vocabulary.size - _BOUNDARY
     head = per_worker(docs.sparkSession, _Lookup, models.head)
 
-    def rare_grams(ids: np.ndarray) -> np.ndarray:
-        grams = np.sort(_words_and_bigrams(ids))
-        grams = grams[run_bounds(grams)[:-1]]
+    def rare_grams(encoded: pa.RecordBatch) -> np.ndarray:
+        grams = _distinct(_words_and_bigrams(*gather(encoded, "ids")))
         return grams[~head().look_up(grams)[0]]
 
     def score(encoded: pa.Table, rare: _Lookup) -> pa.Table:
-        [ids] = unwrap(encoded["ids"], fields=1)
+        [ids] = gather(encoded, "ids")
         grams = _words_and_bigrams(ids)
         in_head, counts = head().look_up(grams)
         counts[:, ~in_head] = rare.look_up(grams[~in_head])[1]
@@ -117,12 +125,11 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
         units = np.rint(losses * _UNITS_PER_BIT).astype(np.int64)
         bounds = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
         bits = np.add.reduceat(units, bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
-        key = {name: encoded[name][0].values for name in KEY}
+        key = {name: encoded[name] for name in KEY}
         return pa.table(key | {"n_tokens": np.diff(bounds), "target_bits": bits[0], "background_bits": bits[1]})
 
-    batches = _encode(keyed_texts(docs), models.vocabulary, shards)
-    answers = _ask(batches, "ids", rare_grams, models.counts, shards, fields=3)
-    scores = _with_answers(batches, answers, score, _SCORES_SCHEMA, shards, fields=3).distinct()
+    encoded = _encode(keyed_texts(docs), models.vocabulary, shards)
+    scores = _consult(encoded, "ids", rare_grams, models.counts, score, _SCORES_SCHEMA, shards).distinct()
     return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -150,124 +157,130 @@ def _build_vocabulary(target: DataFrame, rarity: int, shards: Shards) -> Vocabul
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = batch["term"].to_numpy()
-            yield shards.scatter(terms, terms)
+            yield shards.scatter(terms, key=terms)
 
-    def number(shard: pa.Table) -> pa.Table:
-        terms = np.sort(gather(shard["parcel"], fields=1)[0])
-        ids = first_rare + shard["shard"][0].as_py() + shards.count * np.arange(len(terms))
-        return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(np.stack([terms, ids]))]})
+    def number(parcels: pa.Table) -> pa.Table:
+        shard, terms = parcels["shard"][0].as_py(), np.sort(*gather(parcels, "key"))
+        return for_storage(shard, key=terms, id=first_rare + shard + shards.count * np.arange(len(terms)))
 
-    dealt = counts.where(repeated & ~in_head).select("term").mapInArrow(deal, PARCELS_SCHEMA)
-    return Vocabulary(frequent, store(shards.deliver(dealt, fields=1).applyInArrow(number, PARCELS_SCHEMA)), size)
+    dealt = counts.where(repeated & ~in_head).select("term").mapInArrow(deal, "shard int, key array<bigint>")
+    rare = shards.group(dealt).applyInArrow(number, "shard int, key array<bigint>, id array<bigint>")
+    return Vocabulary(frequent, store(rare), size)
 
 
-@stored_result
 def _encode(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
-    """One row per batch: the ``ids`` of its tokens, each text closed by a boundary, and its keys, if any, as lists."""
+    """Replace each ``text`` by the ``ids`` of its tokens, closed by a boundary, and add the ``shard`` of its batch."""
     index = per_worker(texts.sparkSession, pd.Index, vocabulary.frequent)
-    first_rare = _FIRST_WORD + len(vocabulary.frequent)
-    key = [name for name in KEY if name in texts.columns]
-    schema = ", ".join([*(f"{name} array<bigint>" for name in key), "ids binary"])
+    kept = dict(texts.drop("text").dtypes)
+    schema = ", ".join([*(f"{name} {data_type}" for name, data_type in kept.items()), "shard int, ids array<bigint>"])
 
     def draft(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, bounds = terms_of(batch["text"])
-        ids = index().get_indexer(terms) + _FIRST_WORD
-        # Until the shards have answered, the words outside the head are numbered within the batch.
-        pending = ids < _FIRST_WORD
-        places, others = pd.factorize(terms[pending])
-        ids[pending] = first_rare + places
-        tokens = {"ids": [wrap(np.insert(ids, bounds[1:], _BOUNDARY))], "others": [wrap(others)]}
-        yield pa.record_batch({name: [batch[name].to_numpy()] for name in key} | tokens)
-
-    def settle(batch: pa.Table, rare: _Lookup) -> pa.Table:
-        [ids], [others] = unwrap(batch["ids"], fields=1), unwrap(batch["others"], fields=1)
+        places = index().get_indexer(terms)
+        # The words outside the head count as unknown until the shards have answered.
+        ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
+        tokens = {
+            "shard": pa.repeat(batch["shard"][0], batch.num_rows),
+            "ids": to_lists(ids, bounds + np.arange(len(bounds))),
+            "others": to_lists(*keep_values(terms, bounds, places < 0)),
+        }
+        yield pa.record_batch({name: batch[name] for name in kept} | tokens)
+
+    def other_words(drafts: pa.RecordBatch) -> np.ndarray:
+        return _distinct(*gather(drafts, "others"))
+
+    def settle(drafts: pa.Table, rare: _Lookup) -> pa.Table:
+        ids, others = map(np.array, gather(drafts, "ids", "others"))
         known, [rare_ids] = rare.look_up(others)
-        ids = np.append(np.arange(first_rare), np.where(known, rare_ids, _UNKNOWN))[ids]
-        return pa.table({name: batch[name] for name in key} | {"ids": [wrap(ids)], "shard": batch["shard"]})
+        ids[ids == _UNKNOWN] = np.where(known, rare_ids, _UNKNOWN)
+        return drafts.select([*kept, "shard"]).append_column("ids", to_lists(ids, _token_bounds(drafts)))
 
-    # Each batch waits in a shard of its own for the answers to its questions.
     home = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards.count)).cast("int")
-    drafts = store(map_chunks(texts, draft, f"{schema}, others binary", 2 * CHUNK_BYTES).withColumn("shard", home))
-    answers = _ask(drafts, "others", np.sort, vocabulary.rare, shards, fields=2)
-    return _with_answers(drafts, answers, settle, f"{schema}, shard int", shards, fields=2)
+    drafts = map_chunks(texts.withColumn("shard", home), draft, f"{schema}, others array<bigint>", 2 * CHUNK_BYTES)
+    with stored_for_now(drafts) as stored:
+        return _consult(stored, "others", other_words, vocabulary.rare, settle, schema, shards)
 
 
 @stored_result
-def _count_grams(target: DataFrame, background: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
-    """Per shard: a parcel of (gram, target count, background count), and the sums of the two counts."""
-
-    def partial_counts(texts: DataFrame, in_target: bool) -> DataFrame:
-        def count(encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for row in range(encoded.num_rows):
-                [ids] = unwrap(encoded["ids"][row : row + 1], fields=1)
-                grams, counts = np.unique(_words_and_bigrams(ids), return_counts=True)
-                yield shards.scatter(grams, grams, counts * in_target, counts * (not in_target))
+def _count_grams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
+    """Parcels of each gram's counts in the texts that are flagged ``is_target``, and in the others."""
 
-        return map_chunks(_encode(texts, vocabulary, shards), count, PARCELS_SCHEMA, sized_by="ids")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_target, encoded in _runs(batches, "is_target"):
+            grams, counts = np.unique(_words_and_bigrams(*gather(encoded, "ids")), return_counts=True)
+            yield shards.scatter(grams, key=grams, in_target=counts * is_target, in_background=counts * (not is_target))
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        _, in_target, in_background = totals = _sum_by_gram(gather(shard["parcel"], fields=3))
-        sums = {"target_grams": [in_target.sum()], "background_grams": [in_background.sum()]}
-        return pa.table({"shard": shard["shard"][:1], "parcel": [wrap(totals)]} | sums)
+    def add_up(parcels: pa.Table) -> pa.Table:
+        totals = _sum_by_gram(np.stack(gather(parcels, *_COUNTS)))
+        return for_storage(parcels["shard"][0].as_py(), **dict(zip(_COUNTS, totals, strict=True)))
 
-    parcels = partial_counts(target, True).union(partial_counts(background, False))
-    schema = f"{PARCELS_SCHEMA}, target_grams bigint, background_grams bigint"
-    return shards.deliver(parcels, fields=3).applyInArrow(add_up, schema)
+    partial_counts = _encode(texts, vocabulary, shards).mapInArrow(count, _COUNTS_SCHEMA)
+    return shards.group(partial_counts).applyInArrow(add_up, _COUNTS_SCHEMA)
 
 
-def _ask(
-    batches: DataFrame,
+def _consult(
+    docs: DataFrame,
     column: str,
-    keys_of: Callable[[np.ndarray], np.ndarray],
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
     table: DataFrame,
-    shards: Shards,
-    fields: int,
-) -> DataFrame:
-    """The parcels that bring each batch the records of a sharded table for the keys that its ``column`` calls for."""
-
-    def ask(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, home in enumerate(chunk["shard"].to_pylist()):
-            keys = keys_of(unwrap(chunk[column][row : row + 1], fields=1)[0])
-            yield shards.scatter(keys, keys, np.full(len(keys), home))
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, homes = gather(questions["parcel"], fields=2)
-        known, values = _Lookup(unwrap(shard["parcel"], fields)).look_up(keys)
-        return pa.table(shards.send(homes[known], keys[known], *values[:, known]))
-
-    asked = shards.deliver(map_chunks(batches.select("shard", column), ask, PARCELS_SCHEMA, sized_by=column), fields=2)
-    return asked.cogroup(shards.group(table)).applyInArrow(answer, PARCELS_SCHEMA)
-
-
-def _with_answers(
-    batches: DataFrame,
-    answers: DataFrame,
     work: Callable[[pa.Table, _Lookup], pa.Table],
     schema: str,
     shards: Shards,
-    fields: int,
 ) -> DataFrame:
-    """Call ``work`` on each batch, with the records that :func:`_ask` found for it."""
+    """Call ``work`` on stored documents, with the records of a sharded table that their ``column`` calls for.
 
-    def run(waiting: pa.Table, arrived: pa.Table) -> pa.Table:
-        records = gather(arrived["parcel"], fields)
+    Each batch of documents waits in its ``shard`` for the answers to its questions.
+    """
+    fields = table.drop("shard").columns
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, batch in _runs(batches, "shard"):
+            keys = keys_of(batch)
+            questions = shards.scatter(keys, key=keys)
+            yield questions.append_column("home", pa.array(np.full(questions.num_rows, home, np.int32)))
+
+    def answer(questions: pa.Table, parcels: pa.Table) -> pa.Table:
+        [keys] = gather(questions, "key")
+        homes = np.repeat(questions["home"].to_numpy(), pc.list_value_length(questions["key"]).to_numpy())
+        known, values = _Lookup(np.stack(gather(parcels, *fields))).look_up(keys)
+        return pa.table(shards.send(homes[known], **dict(zip(fields, [keys[known], *values[:, known]], strict=True))))
+
+    def finish(waiting: pa.Table, answers: pa.Table) -> pa.Table:
+        records = np.stack(gather(answers, *fields))
         found = _Lookup(records[:, ~pd.Index(records[0]).duplicated()])
-        return pa.concat_tables(work(waiting[row : row + 1], found) for row in range(len(waiting)))
+        chunks = run_bounds(_token_bounds(waiting)[:-1] // _TOKENS_AT_ONCE).tolist()
+        return pa.concat_tables(work(waiting[start:end], found) for start, end in pairwise(chunks))
 
-    return shards.group(batches).cogroup(shards.deliver(answers, fields)).applyInArrow(run, schema)
+    def take_turn(turn: int) -> DataFrame:
+        own = docs.where(F.col("shard") % TURNS == turn)
+        questions = own.select("shard", column).mapInArrow(ask, "shard int, key array<bigint>, home int")
+        answers = shards.group(questions).cogroup(shards.group(table)).applyInArrow(answer, table.schema)
+        return store(shards.group(own).cogroup(shards.group(answers)).applyInArrow(finish, schema))
+
+    return reduce(DataFrame.union, map(take_turn, range(TURNS)))
 
 
 def _collect_head(counts: DataFrame, frequent_words: int, least: int) -> np.ndarray:
     """The counts of the vocabulary's frequent words, and of the grams that the background has ``least`` times."""
+    grams = counts.select(F.inline(F.arrays_zip(*_COUNTS)))
+    chosen = F.col("key").between(0, _FIRST_WORD + frequent_words - 1) | (F.col("in_background") >= least)
+    return np.stack([column.to_numpy() for column in grams.where(chosen).toArrow().columns])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The stretches of rows in which a column keeps its value, each with that value."""
+    for batch in batches:
+        for start, end in pairwise(run_bounds(batch[column].to_numpy(zero_copy_only=False)).tolist()):
+            yield batch[column][start].as_py(), batch[start:end]
+
+
+def _token_bounds(docs: pa.Table) -> np.ndarray:
+    return bounds_of(pc.list_value_length(docs["ids"]).to_numpy())
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                grams, _, in_background = records = unwrap(batch["parcel"][row : row + 1], fields=3)
-                chosen = ((grams >= 0) & (grams < _FIRST_WORD + frequent_words)) | (in_background >= least)
-                yield pa.record_batch({"parcel": [wrap(records[:, chosen])]})
 
-    return unwrap(counts.select("parcel").mapInArrow(pick, "parcel binary").toArrow()["parcel"], fields=3)
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_bounds(keys)[:-1]]
 
 
 def _words_and_bigrams(ids: np.ndarray) -> np.ndarray:

@@ -1,102 +1,65 @@
 """Shuffling one small record per word of the corpus.
 
 As Spark rows, such records take several times the size of the text, and a microsecond each. Here, a batch's records
-for one shard travel as one compressed binary value, and Spark groups these parcels as it would group any rows.
-*Records* are an array of 64-bit integers with one row per field and one column per record.
+for one shard are one row, a *parcel*, with a typed array column for each field. Spark compresses, moves and groups
+parcels as it would any rows.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from faultline.llm.batches import CHUNK_BYTES, map_chunks, run_bounds
+from faultline.llm.batches import run_bounds, to_lists
 from faultline.llm.words import scramble
 
-PARCELS_SCHEMA = "shard int, parcel binary"
 RECORDS_PER_SHARD = 1_000_000
-FAN_OUT = 4096
+# Parquet is read some thousand rows at a time, so stored rows must be short.
+RECORDS_PER_STORED_ROW = 256
 
 
 @dataclass(frozen=True)
 class Shards:
-    """A division of keys into ``count`` shards, each small enough for the memory of a task.
-
-    A batch makes ``fan_out`` parcels at most, so that they stay well filled however many shards there are. With more
-    shards than that, a parcel first goes to a range of shards and is repacked there: two hops reach 16 million.
-    """
+    """A division of keys into ``count`` shards, each small enough for the memory of a task."""
 
     count: int
-    fan_out: int
 
     @classmethod
     def for_records(cls, spark: SparkSession, records: float) -> "Shards":
         """Enough shards for so many records, and at least one for each core."""
-        return cls(max(math.ceil(records / RECORDS_PER_SHARD), spark.sparkContext.defaultParallelism), FAN_OUT)
-
-    def scatter(self, keys: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
-        """In a task: the parcels that take each record towards the shard of its key."""
-        return self.send((scramble(keys).view(np.uint64) % self.count).view(np.int64), *fields)
+        return cls(max(math.ceil(records / RECORDS_PER_SHARD), spark.sparkContext.defaultParallelism))
 
-    def send(self, shards: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
-        """In a task: the parcels that take each record towards the shard with the given number."""
-        return _repack([shards, *fields], self._range_sizes()[0])
+    def scatter(self, keys: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        """In a task: the parcels that take each record to the shard of its key."""
+        return self.send((scramble(keys).view(np.uint64) % self.count).view(np.int64), **fields)
 
-    def deliver(self, parcels: DataFrame, fields: int) -> GroupedData:
-        """The parcels of :meth:`scatter`, grouped by the ``shard`` in which their records belong."""
-        for range_size in self._range_sizes()[1:]:
-            parcels = _forward(parcels, fields, range_size)
-        return self.group(parcels)
+    def send(self, shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        """In a task: the parcels that take each record to the shard with the given number, in their order."""
+        order = np.argsort(shards.astype(np.min_scalar_type(self.count)), kind="stable")
+        runs = run_bounds(shards[order])
+        return _parcels(shards[order[runs[:-1]]], runs, {name: field[order] for name, field in fields.items()})
 
     def group(self, parcels: DataFrame) -> GroupedData:
-        """Group parcels that have reached their shards. Every task gets equally many shards."""
+        """Group rows by their ``shard``. Every task gets equally many shards."""
         tasks = min(self.count, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         return parcels.repartitionById(tasks, "shard").groupBy("shard")
 
-    def _range_sizes(self) -> list[int]:
-        sizes = [1]
-        while sizes[0] * self.fan_out < self.count:
-            sizes.insert(0, sizes[0] * self.fan_out)
-        return sizes
-
-
-def gather(parcels: pa.Array | pa.ChunkedArray, fields: int) -> np.ndarray:
-    """In a task: the records that were delivered to a shard."""
-    return unwrap(parcels, 1 + fields)[1:]
-
-
-def wrap(records: np.ndarray) -> bytes:
-    """Records as one binary value. Bytes of like significance are put next to each other, where they compress best."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unwrap(values: pa.Array | pa.ChunkedArray, fields: int) -> np.ndarray:
-    """The records in any number of values from :func:`wrap`."""
-    parts = [np.empty((fields, 0), np.int64)]
-    for value in values:
-        planes = np.frombuffer(zstandard.decompress(value.as_py()), np.uint8).reshape(8, -1)
-        parts.append(np.stack(planes, axis=1).view("<i8").reshape(fields, -1))
-    return np.concatenate(parts, axis=1)
 
+def gather(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """In a task: the values of each named array column, row after row."""
+    return [pc.list_flatten(parcels[name]).to_numpy(zero_copy_only=False) for name in names]
 
-def _repack(fields: list[np.ndarray], range_size: int) -> pa.RecordBatch:
-    """One parcel for each range of shards that the first field names. Records keep their order."""
-    targets = fields[0] // range_size
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    records, runs = np.stack([field[order] for field in fields]), run_bounds(targets[order])
-    parcels = pa.array([wrap(records[:, start:end]) for start, end in pairwise(runs.tolist())], pa.binary())
-    return pa.record_batch({"shard": targets[order[runs[:-1]]].astype(np.int32), "parcel": parcels})
 
+def for_storage(shard: int, **fields: np.ndarray) -> pa.Table:
+    """In a task: the records of one shard as short parcels."""
+    size = len(next(iter(fields.values())))
+    starts = np.arange(0, size, RECORDS_PER_STORED_ROW)
+    return pa.table(_parcels(np.full(len(starts), shard), np.append(starts, size), fields))
 
-def _forward(parcels: DataFrame, fields: int, range_size: int) -> DataFrame:
-    def repack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield _repack(list(unwrap(batch["parcel"], 1 + fields)), range_size)
 
-    by_range = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return map_chunks(by_range, repack, PARCELS_SCHEMA, 2 * CHUNK_BYTES, sized_by="parcel")
+def _parcels(shards: np.ndarray, bounds: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
+    lists = {name: to_lists(field, bounds) for name, field in fields.items()}
+    return pa.record_batch({"shard": shards.astype(np.int32)} | lists)

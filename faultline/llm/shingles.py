@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from faultline.llm.batches import CHUNK_BYTES, keep_values, map_chunks, row_numbers, run_bounds, sorted_sets, to_lists
 from faultline.llm.documents import KEY, KEY_SCHEMA
-from faultline.llm.parcels import PARCELS_SCHEMA, Shards, gather
+from faultline.llm.parcels import Shards, gather
 from faultline.llm.words import Words
 
 
@@ -42,28 +42,30 @@ def shared_shingles(texts: DataFrame, key: list[str], shingle_words: int, total_
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
         shingles, bounds = _shingle_sets(batch["text"], shingle_words)
-        holder = [batch[name].to_numpy()[row_numbers(bounds)] for name in key]
+        holder = {name: batch[name].to_numpy()[row_numbers(bounds)] for name in key}
         codes, _ = pd.factorize(shingles)
         vouched = np.bincount(codes)[codes] > 1
         first_holder = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        yield shards.scatter(np.where(first_holder, shingles, sum(holder)), shingles, vouched, *holder)
+        route = np.where(first_holder, shingles, sum(holder.values()))
+        yield shards.scatter(route, shingle=shingles, **holder, vouched=vouched)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
-        records = gather(shard["parcel"], fields=2 + len(key))
-        shingles, _, *holder = records[:, (records[1] == 1) | pd.Index(records[0]).duplicated(keep=False)]
-        return pa.table(shards.scatter(sum(holder), shingles, *holder))
+        shingles, vouched, *holder = gather(shard, "shingle", "vouched", *key)
+        shared = vouched | pd.Index(shingles).duplicated(keep=False)
+        holder = {name: column[shared] for name, column in zip(key, holder, strict=True)}
+        return pa.table(shards.scatter(sum(holder.values()), shingle=shingles[shared], **holder))
 
     def list_by_document(shard: pa.Table) -> pa.Table:
-        records = gather(shard["parcel"], fields=1 + len(key))
+        records = np.stack(gather(shard, "shingle", *key))
         shingles, *holder = records.take(np.lexsort(records[1:]), axis=1)
         runs = run_bounds(*holder)
         lists = to_lists(*sorted_sets(shingles, runs))
         return pa.table([*(column[runs[:-1]] for column in holder), lists], [*key, "shingles"])
 
+    parcel = ", ".join(["shard int", *(f"{name} array<bigint>" for name in ["shingle", *key])])
     # A record's route depends on its batch. Sorted, a task that is run again forms the same batches.
-    dealt = map_chunks(texts.sortWithinPartitions(key), deal, PARCELS_SCHEMA, 2 * CHUNK_BYTES)
-    by_shingle = shards.deliver(dealt, fields=2 + len(key))
-    by_document = shards.deliver(by_shingle.applyInArrow(keep_shared, PARCELS_SCHEMA), fields=1 + len(key))
+    dealt = map_chunks(texts.sortWithinPartitions(key), deal, f"{parcel}, vouched array<boolean>", 2 * CHUNK_BYTES)
+    by_document = shards.group(shards.group(dealt).applyInArrow(keep_shared, parcel))
     schema = ", ".join([*(f"{name} bigint" for name in key), "shingles array<bigint>"])
     return by_document.applyInArrow(list_by_document, schema)
 

@@ -6,7 +6,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.sources.scratch import materialize, scratch_folder, scratch_scope
+from faultline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from faultline.sources.storage import Storage
 
 # In force while a table is being written, and restored afterwards.
 STEP_SETTINGS = {
@@ -23,6 +24,17 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`store`, but the table goes once the block has succeeded. What the block itself stores stays."""
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/faultline"
+    with Storage(spark, parent).staging_folder(parent) as folder:
+        with _step_settings(spark):
+            rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator run at once, keep its result as a table, and drop the tables that it stored on the way."""
 

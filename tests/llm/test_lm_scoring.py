@@ -16,6 +16,8 @@ from faultline.llm.lm_scoring import HEAD_RARITY, PRIOR_WEIGHT, fit_models, scor
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows
 
+SHARD_SIZE = parcels.RECORDS_PER_SHARD
+
 
 def terms(text):
     return re.findall(rb"[^\s" + re.escape(string.punctuation.encode()) + b"]+", (text or "").encode().lower())
@@ -43,9 +45,9 @@ def brute_force(rows, target, background):
         yield doc_id, len(bigrams(text)), in_target(text), in_background(text), in_target(text) - in_background(text)
 
 
-@pytest.mark.parametrize(("head_rarity", "fan_out"), [(1, 2), (300, parcels.FAN_OUT), (HEAD_RARITY, parcels.FAN_OUT)])
-def test_scores_equal_brute_force_however_the_models_are_reached(spark, monkeypatch, head_rarity, fan_out):
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("head_rarity", "shard_size"), [(1, 1000), (300, SHARD_SIZE), (HEAD_RARITY, SHARD_SIZE)])
+def test_scores_equal_brute_force_however_the_models_are_reached(spark, monkeypatch, head_rarity, shard_size):
+    monkeypatch.setattr(parcels, "RECORDS_PER_SHARD", shard_size)
     rng, vocabulary = random.Random(1), [f"w{no}" for no in range(60)]
     target = [" ".join(rng.choices(vocabulary[:40], k=rng.randint(0, 30))) for _ in range(20)]
     background = [*target, *ODD_TEXTS, *(", ".join(rng.choices(vocabulary, k=size)) for size in [*range(99), 50_000])]
@@ -56,9 +58,9 @@ def test_scores_equal_brute_force_however_the_models_are_reached(spark, monkeypa
     assert_rows(scores, brute_force(rows, target, background), tolerance=1e-6)
 
 
-@pytest.mark.parametrize(("rarity", "fan_out"), [(1, 2), (100, parcels.FAN_OUT)])
-def test_words_too_rare_to_broadcast_stay_in_the_vocabulary(spark, monkeypatch, rarity, fan_out):
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+@pytest.mark.parametrize(("rarity", "shard_size"), [(1, 50), (100, SHARD_SIZE)])
+def test_words_too_rare_to_broadcast_stay_in_the_vocabulary(spark, monkeypatch, rarity, shard_size):
+    monkeypatch.setattr(parcels, "RECORDS_PER_SHARD", shard_size)
     rng, words, weights = random.Random(2), [f"w{no}" for no in range(600)], [1 / (no + 1) for no in range(600)]
     texts = [" ".join(rng.choices(words, weights, k=rng.randint(0, 80))) for _ in range(120)]
     target, background = [*texts[:40], "once twice twice"], [*texts[20:100], *ODD_TEXTS]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import sorted_sets, to_binary, to_lists
-from faultline.llm.parcels import Shards, gather
+from faultline.llm.parcels import Shards
 from faultline.llm.words import Words
 from tests.llm.corpus import split_words
 
@@ -41,13 +41,14 @@ def test_sets_are_taken_row_by_row():
     assert to_lists(values, bounds).to_pylist() == [[], [1, 3], [3], []]
 
 
-@pytest.mark.parametrize("fan_out", [3, 100])
-def test_parcels_bring_equal_keys_together_in_one_hop_or_several(spark, fan_out):
-    shards, keys = Shards(20, fan_out), np.tile(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 500), 4)
-    batches = [shards.scatter(keys[part], keys[part], part) for part in np.array_split(np.arange(len(keys)), 5)]
-    assert max(batch.num_rows for batch in batches) <= fan_out
+@pytest.mark.parametrize("count", [3, 20])
+def test_parcels_bring_equal_keys_together_as_arrays_that_spark_can_read(spark, count):
+    shards, keys = Shards(count), np.tile(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 500), 4)
+    parts = np.array_split(np.arange(len(keys)), 5)
+    batches = [shards.scatter(keys[part], key=keys[part], number=part) for part in parts]
+    assert max(batch.num_rows for batch in batches) <= count
 
-    delivered = shards.deliver(spark.createDataFrame(pa.Table.from_batches(batches)), fields=2)
-    contents = [gather(pa.array(parcels), fields=2) for _, parcels in delivered.agg(F.collect_list("parcel")).collect()]
-    assert len(contents) == 20 and sum(len(set(own_keys)) for own_keys, _ in contents) == 500
-    assert sorted((number, key) for records in contents for key, number in records.T) == list(enumerate(keys))
+    delivered = shards.group(spark.createDataFrame(pa.Table.from_batches(batches)))
+    contents = dict(delivered.agg(F.flatten(F.collect_list(F.arrays_zip("number", "key")))).collect()).values()
+    assert len(contents) == count and sum(len({key for _, key in records}) for records in contents) == 500
+    assert sorted(tuple(record) for records in contents for record in records) == list(enumerate(keys))

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from faultline.llm.workspace import STEP_SETTINGS, store, stored_result
+from faultline.llm.workspace import STEP_SETTINGS, store, stored_for_now, stored_result
 from tests.support import assert_rows
 
 
@@ -26,6 +26,13 @@ def test_intermediate_tables_go_and_the_result_stays_in_the_shared_folder(spark)
     assert not folder_of(steps[0]).exists()
 
 
+def test_a_table_stored_for_a_block_goes_and_what_was_made_from_it_stays(spark):
+    with stored_for_now(spark.range(2)) as rows:
+        folder, result = folder_of(rows), store(rows.selectExpr("2 * id AS id"))
+    assert not folder.exists()
+    assert_rows(result, [(0,), (2,)])
+
+
 def test_the_session_gets_its_settings_back_even_from_a_step_that_fails(spark):
     before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     with pytest.raises(Exception, match="on purpose"):
