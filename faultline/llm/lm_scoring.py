@@ -5,15 +5,18 @@ A document's score is its mean loss per token under the target model minus that
 lower it is, the more the document resembles the target.
 
 The vocabulary and the models are never pruned, so they grow with the data and stay in sharded tables. Their *head*,
-the most frequent words and bigrams, has a fixed bound and is broadcast. Each batch of documents asks the shards for
-its other words and bigrams, once for each, so none of them can make a shard hot.
+the most frequent words and bigrams, has a fixed bound and is broadcast. Texts are dealt into *lots* of a few megabytes,
+and each lot asks the shards for its other words and bigrams, once for each, so none of them can make a shard hot.
+
+Splitting a text again costs far less than storing or shuffling a number for each of its words. So only the bigrams
+with a word outside the head wait to be counted, and documents wait to be scored as the texts that they are.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -22,23 +25,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.batches import CHUNK_BYTES, bounds_of, keep_values, map_chunks, per_worker, run_bounds, to_lists
+from faultline.llm.batches import CHUNK_BYTES, bounds_of, map_chunks, per_worker, run_bounds, to_lists
 from faultline.llm.documents import KEY, KEY_SCHEMA, keyed_texts, whole_text
 from faultline.llm.parcels import Shards, for_storage, gather
 from faultline.llm.words import count_terms, scramble, terms_of
 from faultline.llm.workspace import store, stored_for_now, stored_result
 
-# A word or a bigram of the head must make up one in so many tokens. That many at most can do so.
+# The head has at most so many words, among them all that make up one in so many tokens of the target.
 VOCABULARY_RARITY = 1_000_000
+# A bigram of the head must make up one in so many tokens. That many at most can do so.
 HEAD_RARITY = 1_000_000
 PRIOR_WEIGHT = 500.0
 # Shards are sized before the tokens have been counted.
 TYPICAL_TOKEN_BYTES = 6
 # Documents consult the shards in so many turns, each of which frees its shuffle files before the next.
-TURNS = 3
+TURNS = 2
 
+# A frequent word's id is its rank; any other word's id is its hash, made negative.
 # A gram is one integer: the id of the word before in the upper half, and the word's own id in the lower half.
-# Ids too large for that are hashed together into a negative integer.
+# Ids that do not fit are hashed together into a negative integer.
 _NO_CONTEXT, _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(4)
 _WORD_BITS = 32
 _SIGN_BIT = -(1 << 63)
@@ -47,12 +52,13 @@ _UNITS_PER_BIT = 1 << 24
 _TOKENS_AT_ONCE = 250_000
 _COUNTS = ["key", "in_target", "in_background"]
 _COUNTS_SCHEMA = "shard int, key array<bigint>, in_target array<bigint>, in_background array<bigint>"
+_PARTIAL_COUNTS_SCHEMA = "shard int, key array<bigint>, count array<int>, is_target boolean"
 _SCORES_SCHEMA = f"{KEY_SCHEMA}, n_tokens bigint, target_bits double, background_bits double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``frequent`` has the hashes of the broadcast words, ``rare`` all others as parcels of ``key`` and ``id``."""
+    """``frequent`` has the hashes of the broadcast words, ``rare`` all others as parcels of ``key`` and ``count``."""
 
     frequent: np.ndarray
     rare: DataFrame
@@ -83,12 +89,11 @@ def fit_models(
     unknown word in both models. The two rarities say what is broadcast: they change the plan, never a score.
     """
     target, background = (rows.select(whole_text().alias("text")) for rows in (target, background))
-    target = store(target)
-    text_bytes = target.union(background).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = Shards.for_records(background.sparkSession, text_bytes / TYPICAL_TOKEN_BYTES)
-    vocabulary = _build_vocabulary(target, vocabulary_rarity, shards)
-    texts = target.withColumn("is_target", F.lit(True)).union(background.withColumn("is_target", F.lit(False)))
-    counts = _count_grams(texts, vocabulary, shards)
+    with stored_for_now(target) as target:
+        texts = target.withColumn("is_target", F.lit(True)).union(background.withColumn("is_target", F.lit(False)))
+        shards = Shards.for_records(texts.sparkSession, _estimate_tokens(texts))
+        vocabulary = _build_vocabulary(target, vocabulary_rarity, shards)
+        counts = _count_grams(texts, vocabulary, shards)
     sums = (F.sum(F.aggregate(name, F.lit(0).cast("bigint"), lambda total, n: total + n)) for name in _COUNTS[1:])
     # Each token was counted twice, as a word and as the end of a bigram.
     tokens = tuple((total or 0) // 2 for total in counts.agg(*sums).first())
@@ -106,30 +111,50 @@ def score_documents(docs: DataFrame, models: MatchedModels, prior_weight: float
     id and text are one document. Rows without an id are left out, other columns are ignored, and an empty table
     gives an empty result.
     """
-    shards, tokens = models.shards, np.array(models.tokens)[:, None]
+    tokens = np.array(models.tokens)[:, None]
     outcomes = _FIRST_WORD + models.vocabulary.size - _BOUNDARY
-    head = per_worker(docs.sparkSession, _Lookup, models.head)
+    spark, is_word = docs.sparkSession, models.head[0] >> _WORD_BITS == _NO_CONTEXT
+    frequent = per_worker(spark, pd.Index, models.vocabulary.frequent)
+    word_counts = per_worker(spark, _by_id, models.head[:, is_word])
+    head = per_worker(spark, _Lookup, models.head[:, ~is_word])
 
-    def rare_grams(encoded: pa.RecordBatch) -> np.ndarray:
-        grams = _distinct(_words_and_bigrams(*gather(encoded, "ids")))
-        return grams[~head().look_up(grams)[0]]
+    def read(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate([_token_ids(texts, frequent()) for texts in lot["text"].chunks])
+        grams = _possible_grams(ids)
+        return ids, grams[~head().has(grams)]
 
-    def score(encoded: pa.Table, rare: _Lookup) -> pa.Table:
-        [ids] = gather(encoded, "ids")
-        grams = _words_and_bigrams(ids)
+    def counts_of(grams: np.ndarray, rare: _Lookup) -> np.ndarray:
         in_head, counts = head().look_up(grams)
-        counts[:, ~in_head] = rare.look_up(grams[~in_head])[1]
-        words, bigrams = np.hsplit(counts, 2)
+        others = np.flatnonzero(~in_head)
+        counts[0, others], counts[1, others] = rare.look_up(grams[others])[1]
+        return counts
+
+    def mean_losses(ids: np.ndarray, rare: _Lookup) -> np.ndarray:
+        # The target model has counted every word of the vocabulary, and no other.
+        of_others = counts_of(_grams(_NO_CONTEXT, ids[ids < 0]), rare)
+        ids = _with_unknown_words(ids, known := of_others[0] > 0)
+        words, bigrams = word_counts().take(ids, axis=1, mode="clip"), counts_of(_grams(np.roll(ids, 1), ids), rare)
+        words[:, np.flatnonzero(ids < 0)] = of_others[:, known]
         weights = bigrams + prior_weight * (words + 1) / (tokens + outcomes)
         losses = np.log2((np.roll(words, 1, axis=1) + prior_weight) / weights)
-        units = np.rint(losses * _UNITS_PER_BIT).astype(np.int64)
-        bounds = np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
-        bits = np.add.reduceat(units, bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
-        key = {name: encoded[name] for name in KEY}
+        units, bounds = np.rint(losses * _UNITS_PER_BIT).astype(np.int64), _token_bounds(ids)
+        return np.add.reduceat(units, bounds[:-1], axis=1) / np.diff(bounds) / _UNITS_PER_BIT
+
+    def score(lot: pa.Table, ids: np.ndarray, rare: _Lookup) -> pa.Table:
+        bounds = _token_bounds(ids)
+        chunks = bounds[run_bounds(bounds[:-1] // _TOKENS_AT_ONCE)]
+        bits = np.hstack([mean_losses(ids[start:end], rare) for start, end in pairwise(chunks)])
+        key = {name: lot[name] for name in KEY}
         return pa.table(key | {"n_tokens": np.diff(bounds), "target_bits": bits[0], "background_bits": bits[1]})
 
-    encoded = _encode(keyed_texts(docs), models.vocabulary, shards)
-    scores = _consult(encoded, "ids", rare_grams, models.counts, score, _SCORES_SCHEMA, shards).distinct()
+    texts = keyed_texts(docs)
+    lots = Shards.for_records(spark, _estimate_tokens(texts) / TURNS)
+
+    def take_turn(turn: int) -> DataFrame:
+        own = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(TURNS)) == turn)
+        return store(_consult(own, lots, read, models.counts, models.shards, score, _SCORES_SCHEMA))
+
+    scores = reduce(DataFrame.union, map(take_turn, range(TURNS))).distinct()
     return scores.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -139,125 +164,125 @@ class _Lookup:
     def __init__(self, records: np.ndarray):
         self._keys, self._values = pd.Index(records[0]), np.pad(records[1:], ((0, 0), (0, 1)))
 
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys are listed."""
+        return self._keys.get_indexer(keys) >= 0
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are listed, and their other fields, which are 0 for the rest."""
         places = self._keys.get_indexer(keys)
         return places >= 0, self._values.take(places, axis=1)
 
 
+def _estimate_tokens(texts: DataFrame) -> float:
+    return texts.agg(F.sum(F.octet_length("text") / TYPICAL_TOKEN_BYTES + 1)).first()[0] or 0
+
+
 def _build_vocabulary(target: DataFrame, rarity: int, shards: Shards) -> Vocabulary:
-    """Number the words, the most frequent first, so that most ids are small and compress well."""
-    counts, repeated = store(count_terms(target)), F.col("count") >= 2
-    total, size = counts.agg(F.sum("count"), F.count_if(repeated)).first()
-    in_head = F.col("count") >= math.ceil((total or 0) / rarity)
-    chosen = counts.where(repeated & in_head).toArrow()
+    """Rank up to ``rarity`` words, the most frequent first, so that most ids are small. Deal out the others."""
+    counts = store(count_terms(target).where(F.col("count") >= 2))
+    # Counts that add up to N take fewer than sqrt(2N) different values.
+    levels = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    ranked = bounds_of([words for _, words in levels])
+    too_rare = next((count for (count, _), rank in zip(levels, ranked[1:], strict=True) if rank > rarity), 0)
+    in_head = F.col("count") > too_rare
+    chosen = counts.where(in_head).toArrow()
     frequent = chosen.sort_by([("count", "descending"), ("term", "ascending")])["term"].to_numpy()
-    first_rare = _FIRST_WORD + len(frequent)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = batch["term"].to_numpy()
-            yield shards.scatter(terms, key=terms)
-
-    def number(parcels: pa.Table) -> pa.Table:
-        shard, terms = parcels["shard"][0].as_py(), np.sort(*gather(parcels, "key"))
-        return for_storage(shard, key=terms, id=first_rare + shard + shards.count * np.arange(len(terms)))
-
-    dealt = counts.where(repeated & ~in_head).select("term").mapInArrow(deal, "shard int, key array<bigint>")
-    rare = shards.group(dealt).applyInArrow(number, "shard int, key array<bigint>, id array<bigint>")
-    return Vocabulary(frequent, store(rare), size)
-
-
-def _encode(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
-    """Replace each ``text`` by the ``ids`` of its tokens, closed by a boundary, and add the ``shard`` of its batch."""
-    index = per_worker(texts.sparkSession, pd.Index, vocabulary.frequent)
-    kept = dict(texts.drop("text").dtypes)
-    schema = ", ".join([*(f"{name} {data_type}" for name, data_type in kept.items()), "shard int, ids array<bigint>"])
-
-    def draft(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        terms, bounds = terms_of(batch["text"])
-        places = index().get_indexer(terms)
-        # The words outside the head count as unknown until the shards have answered.
-        ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
-        tokens = {
-            "shard": pa.repeat(batch["shard"][0], batch.num_rows),
-            "ids": to_lists(ids, bounds + np.arange(len(bounds))),
-            "others": to_lists(*keep_values(terms, bounds, places < 0)),
-        }
-        yield pa.record_batch({name: batch[name] for name in kept} | tokens)
-
-    def other_words(drafts: pa.RecordBatch) -> np.ndarray:
-        return _distinct(*gather(drafts, "others"))
-
-    def settle(drafts: pa.Table, rare: _Lookup) -> pa.Table:
-        ids, others = map(np.array, gather(drafts, "ids", "others"))
-        known, [rare_ids] = rare.look_up(others)
-        ids[ids == _UNKNOWN] = np.where(known, rare_ids, _UNKNOWN)
-        return drafts.select([*kept, "shard"]).append_column("ids", to_lists(ids, _token_bounds(drafts)))
-
-    home = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards.count)).cast("int")
-    drafts = map_chunks(texts.withColumn("shard", home), draft, f"{schema}, others array<bigint>", 2 * CHUNK_BYTES)
-    with stored_for_now(drafts) as stored:
-        return _consult(stored, "others", other_words, vocabulary.rare, settle, schema, shards)
+            ids = batch["id"].to_numpy()
+            yield shards.scatter(ids, key=ids, count=batch["count"].to_numpy())
+
+    by_id = counts.where(~in_head).groupBy(F.col("term").bitwiseOR(_SIGN_BIT).alias("id"))
+    schema = "shard int, key array<bigint>, count array<bigint>"
+    return Vocabulary(frequent, by_id.agg(F.sum("count").alias("count")).mapInArrow(deal, schema), int(ranked[-1]))
 
 
 @stored_result
 def _count_grams(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
     """Parcels of each gram's counts in the texts that are flagged ``is_target``, and in the others."""
+    frequent = per_worker(texts.sparkSession, pd.Index, vocabulary.frequent)
+
+    def count(grams: np.ndarray, of_target: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for is_target in (True, False):
+            keys, counts = np.unique(grams[of_target == is_target], return_counts=True)
+            parcels = shards.scatter(keys, key=keys, count=counts.astype(np.int32))
+            yield parcels.append_column("is_target", pa.repeat(is_target, parcels.num_rows))
+
+    def count_certain(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = _token_ids(batch["text"], frequent())
+        of_target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), np.diff(_token_bounds(ids)))
+        grams = _words_and_bigrams(ids)
+        return count(grams[grams >= 0], np.tile(of_target, 2)[grams >= 0])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for is_target, encoded in _runs(batches, "is_target"):
-            grams, counts = np.unique(_words_and_bigrams(*gather(encoded, "ids")), return_counts=True)
-            yield shards.scatter(grams, key=grams, in_target=counts * is_target, in_background=counts * (not is_target))
+    def set_aside(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = _token_ids(batch["text"], frequent())
+        places = _in_doubt(ids)
+        pairs, bounds = np.column_stack([ids[places - 1], ids[places]]), np.searchsorted(places, _token_bounds(ids))
+        yield pa.record_batch({"is_target": batch["is_target"], "pairs": to_lists(pairs.ravel(), 2 * bounds)})
+
+    def read(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        [pairs] = gather(lot, "pairs")
+        return pairs, _distinct(pairs[pairs < 0])
+
+    def count_doubtful(lot: pa.Table, pairs: np.ndarray, rare: _Lookup) -> pa.Table:
+        _, [in_target] = rare.look_up(pairs[pairs < 0])
+        before, words = _with_unknown_words(pairs, in_target > 0).reshape(-1, 2).T
+        of_target, uncounted = np.repeat(lot["is_target"].to_numpy(), _sizes(lot["pairs"]) // 2), pairs[1::2] < 0
+        grams = np.append(_grams(before, words), _grams(_NO_CONTEXT, words[uncounted]))
+        return pa.Table.from_batches(count(grams, np.append(of_target, of_target[uncounted])))
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        totals = _sum_by_gram(np.stack(gather(parcels, *_COUNTS)))
+        grams, counts = gather(parcels, "key", "count")
+        of_target = np.repeat(parcels["is_target"].to_numpy(), _sizes(parcels["key"]))
+        totals = _sum_by_gram(np.stack([grams, counts * of_target, counts * ~of_target]))
         return for_storage(parcels["shard"][0].as_py(), **dict(zip(_COUNTS, totals, strict=True)))
 
-    partial_counts = _encode(texts, vocabulary, shards).mapInArrow(count, _COUNTS_SCHEMA)
-    return shards.group(partial_counts).applyInArrow(add_up, _COUNTS_SCHEMA)
+    certain = map_chunks(texts, count_certain, _PARTIAL_COUNTS_SCHEMA, 4 * CHUNK_BYTES)
+    waiting = map_chunks(texts, set_aside, "is_target boolean, pairs array<bigint>")
+    doubtful = _consult(waiting, shards, read, vocabulary.rare, shards, count_doubtful, _PARTIAL_COUNTS_SCHEMA)
+    return shards.group(certain.union(doubtful)).applyInArrow(add_up, _COUNTS_SCHEMA)
 
 
 def _consult(
-    docs: DataFrame,
-    column: str,
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
+    rows: DataFrame,
+    lots: Shards,
+    read: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     table: DataFrame,
-    work: Callable[[pa.Table, _Lookup], pa.Table],
-    schema: str,
     shards: Shards,
+    work: Callable[[pa.Table, np.ndarray, _Lookup], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Call ``work`` on stored documents, with the records of a sharded table that their ``column`` calls for.
+    """Deal rows into even lots, copies too, and call ``work`` on each with the records it needs of a sharded table.
 
-    Each batch of documents waits in its ``shard`` for the answers to its questions.
+    ``read`` gives a lot's token ids, which ``work`` gets as well, and the distinct keys to ask for, in ascending
+    order. Answers keep the order of the questions, so they need not repeat the keys. A missing key gets zeros.
     """
-    fields = table.drop("shard").columns
+    fields = table.drop("shard", "key").columns
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for home, batch in _runs(batches, "shard"):
-            keys = keys_of(batch)
-            questions = shards.scatter(keys, key=keys)
-            yield questions.append_column("home", pa.array(np.full(questions.num_rows, home, np.int32)))
+    def ask(lot: pa.Table) -> pa.Table:
+        _, keys = read(lot)
+        questions = pa.table(shards.scatter(keys, key=keys))
+        return questions.append_column("sender", pa.repeat(lot["shard"][0], questions.num_rows))
 
     def answer(questions: pa.Table, parcels: pa.Table) -> pa.Table:
-        [keys] = gather(questions, "key")
-        homes = np.repeat(questions["home"].to_numpy(), pc.list_value_length(questions["key"]).to_numpy())
-        known, values = _Lookup(np.stack(gather(parcels, *fields))).look_up(keys)
-        return pa.table(shards.send(homes[known], **dict(zip(fields, [keys[known], *values[:, known]], strict=True))))
-
-    def finish(waiting: pa.Table, answers: pa.Table) -> pa.Table:
-        records = np.stack(gather(answers, *fields))
-        found = _Lookup(records[:, ~pd.Index(records[0]).duplicated()])
-        chunks = run_bounds(_token_bounds(waiting)[:-1] // _TOKENS_AT_ONCE).tolist()
-        return pa.concat_tables(work(waiting[start:end], found) for start, end in pairwise(chunks))
+        _, values = _Lookup(np.stack(gather(parcels, "key", *fields))).look_up(*gather(questions, "key"))
+        lists = (to_lists(field, bounds_of(_sizes(questions["key"]))) for field in values)
+        return pa.table([questions["sender"], questions["shard"], *lists], ["shard", "sender", *fields])
 
-    def take_turn(turn: int) -> DataFrame:
-        own = docs.where(F.col("shard") % TURNS == turn)
-        questions = own.select("shard", column).mapInArrow(ask, "shard int, key array<bigint>, home int")
-        answers = shards.group(questions).cogroup(shards.group(table)).applyInArrow(answer, table.schema)
-        return store(shards.group(own).cogroup(shards.group(answers)).applyInArrow(finish, schema))
+    def finish(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, keys = read(lot)
+        records = [*gather(shards.scatter(keys, key=keys), "key"), *gather(answers.sort_by("sender"), *fields)]
+        return work(lot, ids, _Lookup(np.stack(records)))
 
-    return reduce(DataFrame.union, map(take_turn, range(TURNS)))
+    lot_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lots.count)).cast("int")
+    # Sorted, a task that is run again deals its rows in the same way.
+    waiting = lots.group(rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("shard", lot_no))
+    questions = waiting.applyInArrow(ask, "shard int, key array<bigint>, sender int")
+    answer_schema = ", ".join(["shard int, sender int", *(f"{name} array<bigint>" for name in fields)])
+    answers = shards.group(questions).cogroup(shards.group(table)).applyInArrow(answer, answer_schema)
+    return waiting.cogroup(lots.group(answers)).applyInArrow(finish, schema)
 
 
 def _collect_head(counts: DataFrame, frequent_words: int, least: int) -> np.ndarray:
@@ -267,15 +292,46 @@ def _collect_head(counts: DataFrame, frequent_words: int, least: int) -> np.ndar
     return np.stack([column.to_numpy() for column in grams.where(chosen).toArrow().columns])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The stretches of rows in which a column keeps its value, each with that value."""
-    for batch in batches:
-        for start, end in pairwise(run_bounds(batch[column].to_numpy(zero_copy_only=False)).tolist()):
-            yield batch[column][start].as_py(), batch[start:end]
+def _token_ids(texts: pa.Array, frequent: pd.Index) -> np.ndarray:
+    """The ids of the texts' words, whether the vocabulary has them or not, with a boundary after each text."""
+    terms, bounds = terms_of(texts)
+    places = frequent.get_indexer(terms)
+    return np.insert(np.where(places < 0, terms | _SIGN_BIT, places + _FIRST_WORD), bounds[1:], _BOUNDARY)
+
+
+def _by_id(words: np.ndarray) -> np.ndarray:
+    """The counts of frequent words, each in the column that its id names."""
+    counts = np.zeros((2, words[0].max(initial=_UNKNOWN) + 1), np.int64)
+    counts[:, words[0]] = words[1:]
+    return counts
+
+
+def _with_unknown_words(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """``known`` has a flag for each negative id. Where it is false, the word becomes the unknown word."""
+    ids = ids.copy()
+    ids[np.flatnonzero(ids < 0)[~known]] = _UNKNOWN
+    return ids
+
 
+def _in_doubt(ids: np.ndarray) -> np.ndarray:
+    """Where the bigrams end that have a word outside the head, which the vocabulary may or may not hold."""
+    return np.flatnonzero((ids < 0) | np.roll(ids < 0, 1))
 
-def _token_bounds(docs: pa.Table) -> np.ndarray:
-    return bounds_of(pc.list_value_length(docs["ids"]).to_numpy())
+
+def _possible_grams(ids: np.ndarray) -> np.ndarray:
+    """The distinct words outside the head, and the bigrams for every way in which these can turn out unknown."""
+    places = _in_doubt(ids)
+    readings = ((side, np.where(side < 0, _UNKNOWN, side)) for side in (ids[places - 1], ids[places]))
+    pairs = [(_NO_CONTEXT, ids[ids < 0]), (np.roll(ids, 1), ids), *product(*readings)]
+    return _distinct(np.concatenate([_grams(*pair) for pair in pairs]))
+
+
+def _token_bounds(ids: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(ids == _BOUNDARY) + 1)
+
+
+def _sizes(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -285,7 +341,11 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
 
 def _words_and_bigrams(ids: np.ndarray) -> np.ndarray:
     """The gram of each token alone, followed by the gram of each token with the one before it."""
-    before, words = np.append(np.full(len(ids), _NO_CONTEXT), np.roll(ids, 1)), np.tile(ids, 2)
+    return np.concatenate([_grams(_NO_CONTEXT, ids), _grams(np.roll(ids, 1), ids)])
+
+
+def _grams(before: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+    before = np.broadcast_to(before, words.shape)
     grams = before << _WORD_BITS | words
     wide = np.flatnonzero((before | words) >> (_WORD_BITS - 1))
     grams[wide] = scramble(scramble(before[wide]) + words[wide]) | _SIGN_BIT

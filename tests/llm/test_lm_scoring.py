@@ -6,9 +6,11 @@ import re
 import string
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from faultline.llm import lm_scoring, parcels
 from faultline.llm.documents import having_ids, read_documents
@@ -73,6 +75,21 @@ def test_words_too_rare_to_broadcast_stay_in_the_vocabulary(spark, monkeypatch,
     assert models.head.shape[1] < models.vocabulary.size
 
 
+def test_fitting_and_scoring_store_no_number_for_each_word(spark, monkeypatch):
+    write, stored_bytes = DataFrameWriter.parquet, []
+
+    def write_and_measure(writer, folder):
+        write(writer, folder)
+        stored_bytes.append(sum(part.stat().st_size for part in Path(folder).glob("*.parquet")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(string.ascii_lowercase, k=5000)) for _ in range(400)]
+    target, docs = documents(spark, enumerate(texts[:2])), documents(spark, enumerate(texts))
+    assert score_documents(docs, fit_models(target, docs)).count() == len(texts)
+    assert 0 < sum(stored_bytes) < sum(map(len, texts)) / 10
+
+
 def test_grams_stay_apart_when_ids_outgrow_half_an_integer():
     ids = random.Random(3).choices([1, 3, 2**31 - 1, 2**31, 2**32 + 1, 2**32 + 3, 2**40], k=1000)
     spelled_out = [*ids, *pairwise([ids[-1], *ids])]
