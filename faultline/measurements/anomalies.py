@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import DAY, WEEK, log_micros, period_of
 from faultline.functions.readings import from_thousandths, is_placed, thousandths
 from faultline.operators.joins import look_up
+from faultline.operators.percentiles import SMALL_GROUP, split_by_size
+from faultline.operators.sizing import tasks_for
 from faultline.operators.timeline import with_trailing_sums
 from faultline.sources.scratch import materialize
 
@@ -18,6 +20,8 @@ SPIKE_DEGREES = 40
 SPIKE_MIN_READINGS = 3
 
 STUCK_MIN_READINGS = 5
+# A busy sensor has so many stretches where the others have one.
+BUSY_STRETCHES = 7
 
 
 def temperature_spikes(logs: DataFrame) -> DataFrame:
@@ -45,17 +49,20 @@ def temperature_spikes(logs: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(logs: DataFrame, stretch: int = WEEK) -> DataFrame:
+def stuck_runs(logs: DataFrame, stretch: int = WEEK, small_group: int = SMALL_GROUP) -> DataFrame:
     """Runs of five or more consecutive readings of one temperature, the sign of a frozen probe.
 
     Readings are ordered by time, then temperature. Runs are found within each stretch of a sensor's
     timeline; only those at the ends of a stretch can go on, so only those meet to be joined up.
+    The number of tasks grows with the logs, so the rows that each of them holds do not.
     """
+    tasks = tasks_for(logs)
     at_an_end = F.col("opens_stretch") | F.col("closes_stretch")
     pieces = (
-        _runs_within_stretches(logs, stretch)
+        _runs_within_stretches(_in_stretches(logs, stretch, small_group), tasks)
         .where(at_an_end | (F.col("readings") >= STUCK_MIN_READINGS))
         .withColumn("inside_stretch", F.when(~at_an_end, F.col("stretch")))
+        .repartition(tasks, "sensor_code", "inside_stretch")
     )
     in_order = Window.partitionBy("sensor_code", "inside_stretch").orderBy("stretch", "piece_no")
     goes_on = F.col("opens_stretch") & F.lag("temperature").over(in_order).eqNullSafe(F.col("temperature"))
@@ -73,15 +80,29 @@ def stuck_runs(logs: DataFrame, stretch: int = WEEK) -> DataFrame:
     )
 
 
-def _runs_within_stretches(logs: DataFrame, stretch: int) -> DataFrame:
-    # Of the readings of one moment, only the lowest can continue a run and only the highest can begin one.
-    outer_readings = (
-        _temperatures(logs)
-        .groupBy("sensor_code", "log_datetime")
+def _in_stretches(logs: DataFrame, stretch: int, small_group: int) -> DataFrame:
+    """The temperatures with the number of their ``stretch``. Busy sensors keep two rows of each moment at most."""
+    sizes = logs.dropna(subset="sensor_code").groupBy("sensor_code").count()
+    ordinary, busy = split_by_size(_temperatures(logs), sizes, small_group)
+    values = ordinary.withColumn("stretch", period_of(log_micros(), stretch))
+    if busy is None:
+        return values
+    shorter = period_of(log_micros(), max(1, stretch // BUSY_STRETCHES))
+    return values.unionByName(_outer_readings(busy).withColumn("stretch", shorter))
+
+
+def _outer_readings(values: DataFrame) -> DataFrame:
+    """Of the readings of one moment, only the lowest can continue a run and only the highest can begin one."""
+    moment = values.drop("temperature").columns
+    return (
+        values.groupBy(moment)
         .agg(F.array_distinct(F.array(F.min("temperature"), F.max("temperature"))).alias("outer"))
-        .select("sensor_code", "log_datetime", F.explode("outer").alias("temperature"))
-        .withColumn("stretch", period_of(log_micros(), stretch))
+        .select(*moment, F.explode("outer").alias("temperature"))
     )
+
+
+def _runs_within_stretches(values: DataFrame, tasks: int) -> DataFrame:
+    outer_readings = _outer_readings(values.repartition(tasks, "sensor_code", "stretch"))
     in_order = Window.partitionBy("sensor_code", "stretch").orderBy("log_datetime", "temperature")
     neighbours = {"before": F.lag("temperature").over(in_order), "after": F.lead("temperature").over(in_order)}
     return (
