@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.readings import from_thousandths, is_placed, thousandths
 from faultline.operators.joins import look_up
 from faultline.operators.percentiles import SMALL_GROUP, percentiles_by_blocks, split_by_size
+from faultline.operators.sizing import tasks_for
 from faultline.sources.scratch import materialize
 
 MAX_DEVIATIONS = 6
@@ -25,7 +26,7 @@ def vibration_outliers(logs: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     """
     values = logs.where(is_placed()).select(*_SENSOR, "log_datetime", thousandths("vibration").alias("value")).dropna()
     ordinary, busy = split_by_size(values, logs.dropna(subset=_SENSOR).groupBy(_SENSOR).count(), small_group)
-    readings = _with_medians_by_window(ordinary)
+    readings = _with_medians_by_window(ordinary, tasks_for(logs))
     if busy is not None:
         readings = readings.unionByName(_with_medians_by_blocks(busy))
 
@@ -40,11 +41,11 @@ def vibration_outliers(logs: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     )
 
 
-def _with_medians_by_window(values: DataFrame) -> DataFrame:
+def _with_medians_by_window(values: DataFrame, tasks: int) -> DataFrame:
     """The readings with their sensor's ``n``, ``median`` and ``deviation``. All steps share one shuffle."""
     sensor = Window.partitionBy(_SENSOR)
     return (
-        values.repartition(*_SENSOR)
+        values.repartition(tasks, *_SENSOR)
         .distinct()
         .withColumns({"n": F.count("*").over(sensor), "median": F.percentile("value", 0.5).over(sensor)})
         .withColumn("deviation", F.percentile(F.abs(F.col("value") - F.col("median")), 0.5).over(sensor))

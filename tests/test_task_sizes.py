@@ -6,7 +6,7 @@ import re
 import pytest
 
 from faultline.functions.clock import HOUR
-from faultline.measurements import anomalies, expected_sql
+from faultline.measurements import anomalies, expected_sql, outliers
 from faultline.operators import sizing
 from faultline.sources.dataset import Dataset
 from tests.support import assert_matches_sql, at, plan_of, write_dataset
@@ -43,3 +43,10 @@ def test_stuck_runs_are_found_in_tasks_of_bounded_size(spark, fleet):
 def test_busy_sensors_have_the_same_stuck_runs(spark, awkward_data, small_group):
     runs = anomalies.stuck_runs(Dataset(spark, awkward_data).logs, HOUR, small_group)
     assert assert_matches_sql(runs, awkward_data, expected_sql.STUCK_SENSORS)
+
+
+def test_vibration_outliers_are_found_in_tasks_of_bounded_size(spark, fleet):
+    logs = Dataset(spark, fleet).logs
+    found = outliers.vibration_outliers(logs)
+    assert logs.count() / fewest_tasks(found) <= ROWS_PER_TASK
+    assert assert_matches_sql(found, fleet, expected_sql.SENSOR_VIBRATION_OUTLIERS)
