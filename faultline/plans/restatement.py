fact_relation_restatement: join the changed sensors' logs once

Symptom: Restating a tenth of the sensors read the silver logs seven times and the stored fact four times.
Evidence: The event log at 0.07 GB shows the join running twice, for the days and for the write, each time on the skew path, because Spark sized the filtered relation like the whole one; the fact was also searched in full for days already known.
Fix: Store the changed listings and the restated facts once, and search the fact only on days that gain no rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1260 -> 883 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.94 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 6118 -> 4036 s, shuffle 46.24 -> 34.84 GB, spill 1.39 -> 0.00 GB, read 42.57 -> 23.63 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1170 -> 1085 s, shuffle 4.31 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -12,7 +12,7 @@ from faultline.operators.joins import look_up, only_listed
 from faultline.plans import retention, silver
 from faultline.plans.gold import build_fact
 from faultline.sources.scratch import materialize
-from faultline.sources.warehouse import Change, Warehouse, partitions_of
+from faultline.sources.warehouse import Change, Partition, Warehouse, is_among, partitions_of
 from faultline.tables import GOLD_FACT, SILVER_LOGS, SILVER_RELATION
 
 _PAIR = ["asset_id", "sensor_id"]
@@ -36,9 +36,10 @@ def restate_fact(warehouse: Warehouse) -> DataFrame:
     before = materialize(_tally(stored, "before"))
     changed = materialize(_changed_sensors(before, logs, relation))
 
-    restated = build_fact(logs, only_listed(relation, changed, "sensor_id"))
-    touched = only_listed(stored, changed, "sensor_id").union(restated).select("log_date").distinct()
-    days = partitions_of(touched, GOLD_FACT)
+    # Spark takes a filtered relation to be as large as the whole one. Stored, it is joined according to its true size.
+    listings = materialize(only_listed(relation, changed, "sensor_id"))
+    restated = materialize(build_fact(logs, listings))
+    days = _touched_days(stored, restated, changed)
     retention.recall_days(warehouse, warehouse.read(SILVER_LOGS, days))
 
     def new_days() -> Change:
@@ -62,6 +63,13 @@ def _changed_sensors(before: DataFrame, logs: DataFrame, relation: DataFrame) ->
     return unbalanced.select("sensor_id").distinct()
 
 
+def _touched_days(stored: DataFrame, restated: DataFrame, changed: DataFrame) -> list[Partition]:
+    """The days that gain or lose facts. Those that gain some are rewritten anyway, so only the others are searched."""
+    gaining = partitions_of(restated, GOLD_FACT)
+    other_days = stored.where(~F.coalesce(is_among(F.col("log_date"), gaining), F.lit(False)))
+    return gaining + partitions_of(only_listed(other_days, changed, "sensor_id"), GOLD_FACT)
+
+
 def _asset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     counts = ["facts_before", "facts_after", "failures_before", "failures_after"]
     totals = [F.sum(name).alias(name) for name in counts]

@@ -12,7 +12,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -149,6 +151,16 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the meter whenever it is read."""
+
+    def passes() -> bool:
+        meter.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean").asNondeterministic()())
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

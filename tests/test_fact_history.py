@@ -16,6 +16,7 @@ from tests.support import (
     at,
     data_files,
     failure,
+    metered,
     relation_of,
     rows_of,
     silver_logs,
@@ -119,3 +120,30 @@ def test_a_restatement_reaches_archived_days_and_recalls_no_others(loaded, tmp_p
     report = restatement.apply_relation(loaded, export(tmp_path / "new", "20,1", "20,2", ",3"))
     assert_rows(report, [(10, 4, 0, 4, 0, 4, 0), (20, 1, 4, 0, 5, 0, 4), (None, 1, 0, 0, 1, 1, 1)])
     assert_whole(loaded, [(None, 3, 1)])
+
+
+def test_a_restatement_reads_the_logs_once_to_find_the_changed_sensors_and_once_to_join_them(spark, loaded, tmp_path):
+    meter, read = spark.sparkContext.accumulator(0), loaded.read
+
+    def metered_read(table, days=None):
+        return metered(read(table, days), meter) if table is SILVER_LOGS else read(table, days)
+
+    loaded.read = metered_read
+    restatement.apply_relation(loaded, export(tmp_path / "new", "20,1", "30,4")).collect()
+    assert meter.value == 2 * len(LOGS)
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [[], ["30,2", ",3"], ["10,1", "10,1", "20,", ",2", "30,3"]],
+    ids=["empty", "undated facts only go", "repeats and nulls"],
+)
+def test_a_restatement_reaches_the_days_that_only_lose_facts(loaded, tmp_path, lines):
+    restatement.apply_relation(loaded, export(tmp_path / "new", *lines))
+    assert_rows(loaded.read(GOLD_FACT), fact_from_silver(loaded))
+
+
+def test_a_restated_sensor_loses_its_facts_on_days_that_silver_no_longer_has(spark, loaded, tmp_path):
+    loaded.replace(SILVER_LOGS, silver_logs(spark, [*LOGS[:4], failure(None)]))
+    restatement.apply_relation(loaded, export(tmp_path / "new", "20,1", "20,2", ",3"))
+    assert_rows(loaded.read(GOLD_FACT), fact_from_silver(loaded))
