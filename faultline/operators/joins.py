@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 10_000
@@ -29,26 +30,36 @@ def split_join(rows: DataFrame, other: DataFrame, key: str, history: DataFrame |
     """An inner join that spreads the heavy keys of ``rows`` over all tasks, however well their rows compress.
 
     Adaptive execution finds skew by bytes, and so overlooks a flood of identical rows. Here the keys are counted
-    first, unless Spark is going to broadcast ``other`` anyway. Rows of heavy keys are dealt out evenly and meet their
-    slice of ``other`` by broadcast; if even that slice is too large, the plain join remains. A stream cannot be
-    counted ahead, so its heavy keys are those of ``history``.
+    first, unless Spark is going to broadcast ``other`` anyway. A stream cannot be counted ahead, so its heavy keys are
+    those of ``history``.
+
+    A stored table is then joined in one scan. Other rows take a second one, in which those of heavy keys are dealt out
+    evenly and meet their slice of ``other`` by broadcast; if even that slice is too large, the plain join remains.
     """
     counted = history if rows.isStreaming else rows
     if counted is None or _fits_broadcast(other):
         return rows.join(other, key)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = counted.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > MIN_HEAVY_ROWS)
-    largest = counts.orderBy(F.desc("count")).take(min(tasks, MAX_LISTED_KEYS))
-    fair_share = counted.count() / tasks if largest else 0
-    heavy = [value for value, count in largest if count > fair_share]
+    heavy, tasks = heavy_keys(counted, key), _shuffle_tasks(rows)
     is_heavy = F.col(key).isin(heavy)
+    if heavy and _is_stored(rows) and rows.schema[key].dataType == other.schema[key].dataType:
+        return _join_in_one_scan(rows, other, key, is_heavy, tasks)
     if not heavy or other.where(is_heavy).count() > MAX_BROADCAST_ROWS:
         return rows.join(other, key)
     spread = rows.where(is_heavy).repartition(tasks).join(F.broadcast(other.where(is_heavy)), key)
     return rows.where(~is_heavy).join(other, key).union(spread)
 
 
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The non-null keys with too many rows for one task. A single pass counts both the keys and all rows."""
+    tasks, overall = _shuffle_tasks(rows), Observation()
+    counts = rows.groupBy(key).count().observe(overall, F.sum("count").alias("rows"))
+    large = counts.where(F.isnotnull(key) & (F.col("count") > MIN_HEAVY_ROWS))
+    largest = large.orderBy(F.desc("count")).take(min(tasks, MAX_LISTED_KEYS))
+    fair_share = overall.get["rows"] / tasks if largest else 0
+    return [value for value, count in largest if count > fair_share]
+
+
 def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose keys occur in a stored batch. For a small batch the others go before any shuffle."""
     if batch.count() > MAX_BROADCAST_ROWS:
@@ -77,6 +88,34 @@ def unseen_rows(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     return both.groupBy(candidates.columns).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).drop("seen")
 
 
+def _join_in_one_scan(rows: DataFrame, other: DataFrame, key: str, is_heavy: Column, tasks: int) -> DataFrame:
+    """Ordinary keys go to one set of tasks by their hash, which depends on their type, and heavy keys share another.
+
+    Their rows are dealt out by their places in the files. Unlike a random salt, that gives a repeated task the same
+    outcome and lets later filters reach the scan. Each task of the second set gets the heavy slice of ``other``.
+    """
+    by_key = F.pmod(F.hash(key), tasks)
+    by_place = tasks + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), tasks)
+    heavy_tasks = F.sequence(F.lit(tasks), F.lit(2 * tasks - 1))
+    dealt = rows.withColumn("join_task", F.when(is_heavy, by_place).otherwise(by_key))
+    copied = other.withColumn("join_task", F.explode(F.when(is_heavy, heavy_tasks).otherwise(F.array(by_key))))
+    dealt, copied = (side.repartitionById(2 * tasks, "join_task") for side in (dealt, copied))
+    return dealt.join(copied, [key, "join_task"]).drop("join_task")
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are a batch from one Parquet table, so that each knows its place in a file."""
+    try:
+        metadata = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType
+    except AnalysisException:
+        return False
+    return not rows.isStreaming and "row_index" in metadata.names
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """The test that Spark's planner applies: the estimated size against the session's threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import HOUR
 from faultline.measurements import anomalies, expected_sql, outliers, summaries
-from faultline.operators import timeline
+from faultline.operators import joins, timeline
 from faultline.operators.components import connected_components
 from faultline.operators.joins import look_up, only_listed, split_join
 from faultline.operators.ordering import with_overall_position, with_position
 from faultline.operators.percentiles import BLOCK_WIDTH, percentiles_by_blocks
 from faultline.sources.dataset import Dataset
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of
+from faultline.sources.scratch import materialize
+from tests.support import assert_matches_sql, assert_rows, frame, metered, plan_of
 
 
 @pytest.fixture
@@ -139,3 +140,43 @@ def test_a_flood_of_identical_rows_is_joined_by_all_tasks(spark):
     totals = sum((Counter({(key, tag): count}) for key, tag, _, count in tasks), Counter())
     assert totals == {(-7, "a"): 2_000_000, (-7, None): 1_000_000, (3, "b"): 1}
     assert max(count for *_, count in tasks) <= 250_000
+
+
+@pytest.fixture
+def flooded(spark, monkeypatch):
+    """Stored rows in a session without broadcasts: 8,000 copies of one, 2,000 without a key and 1,000 others."""
+    monkeypatch.setattr(joins, "MIN_HEAVY_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(-7, 0)] * 8000 + [(None, 0)] * 2000 + [(n % 5, n) for n in range(1000)]
+    return materialize(frame(session, "key bigint, value bigint", rows).coalesce(1))
+
+
+def tags_for(rows, key_type="bigint"):
+    tags = [(-7, "a"), (-7, "a"), (-7, None), (3, "b"), (3, "b"), (4, None), (None, "c"), (9, "d")]
+    return frame(rows.sparkSession, f"key {key_type}, tag string", tags)
+
+
+def test_heavy_keys_are_found_in_one_pass(spark, flooded):
+    meter = spark.sparkContext.accumulator(0)
+    split_join(metered(flooded, meter), tags_for(flooded), "key")
+    assert meter.value == flooded.count()
+    assert joins.heavy_keys(flooded, "key") == [-7]
+    assert joins.heavy_keys(flooded.where("key IS DISTINCT FROM -7"), "key") == []
+
+
+def test_a_stored_flood_is_scanned_once_and_joined_by_all_tasks(flooded):
+    joined = split_join(flooded, tags_for(flooded), "key")
+    plan = plan_of(joined.where("value = 3"))
+    assert plan.count("ReadSchema") == 1 and "EqualTo(value,3)" in plan
+    tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 6
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_split_join_of_stored_rows_equals_the_plain_join(flooded, key_type):
+    tags = tags_for(flooded, key_type)
+    for rows, other in [(flooded, tags), (flooded.where("value < 0"), tags), (flooded, tags.limit(0))]:
+        joined, plain = split_join(rows, other, "key"), rows.join(other, "key")
+        assert joined.dtypes == plain.dtypes
+        assert_rows(joined, plain)
