@@ -11,6 +11,10 @@ MAX_BROADCAST_ROWS = 200_000
 # A key is heavy if it has more rows than this, and more than the average shuffle partition.
 MIN_HEAVY_ROWS = 100_000
 
+JOIN_TASK = "join_task"
+# A task that joins and groups holds its rows three times: sorted, and in the hash tables of both aggregation steps.
+_GROUPING_TASKS_PER_PARTITION = 3
+
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can split a hot key of ``rows``.
@@ -26,7 +30,9 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*rows.columns, *(name for name in summary.columns if name not in keys))
 
 
-def split_join(rows: DataFrame, other: DataFrame, key: str, history: DataFrame | None = None) -> DataFrame:
+def split_join(
+    rows: DataFrame, other: DataFrame, key: str, history: DataFrame | None = None, grouped: bool = False
+) -> DataFrame:
     """An inner join that spreads the heavy keys of ``rows`` over all tasks, however well their rows compress.
 
     Adaptive execution finds skew by bytes, and so overlooks a flood of identical rows. Here the keys are counted
@@ -35,24 +41,31 @@ def split_join(rows: DataFrame, other: DataFrame, key: str, history: DataFrame |
 
     A stored table is then joined in one scan. Other rows take a second one, in which those of heavy keys are dealt out
     evenly and meet their slice of ``other`` by broadcast; if even that slice is too large, the plain join remains.
+
+    With ``grouped``, the result has the column :data:`JOIN_TASK`. Grouping by that too needs no shuffle after a join in
+    one scan, and leaves a heavy key's groups in one part per task. After the other joins the column is constant.
     """
+    if grouped:
+        rows = rows.withColumn(JOIN_TASK, F.lit(0))
     counted = history if rows.isStreaming else rows
     if counted is None or _fits_broadcast(other):
         return rows.join(other, key)
 
-    heavy, tasks = heavy_keys(counted, key), _shuffle_tasks(rows)
+    tasks = _shuffle_tasks(rows) * (_GROUPING_TASKS_PER_PARTITION if grouped else 1)
+    heavy = heavy_keys(counted, key, tasks)
     is_heavy = F.col(key).isin(heavy)
     if heavy and _is_stored(rows) and rows.schema[key].dataType == other.schema[key].dataType:
-        return _join_in_one_scan(rows, other, key, is_heavy, tasks)
+        joined = _join_in_one_scan(rows, other, key, is_heavy, tasks)
+        return joined if grouped else joined.drop(JOIN_TASK)
     if not heavy or other.where(is_heavy).count() > MAX_BROADCAST_ROWS:
         return rows.join(other, key)
     spread = rows.where(is_heavy).repartition(tasks).join(F.broadcast(other.where(is_heavy)), key)
     return rows.where(~is_heavy).join(other, key).union(spread)
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list:
+def heavy_keys(rows: DataFrame, key: str, tasks: int | None = None) -> list:
     """The non-null keys with too many rows for one task. A single pass counts both the keys and all rows."""
-    tasks, overall = _shuffle_tasks(rows), Observation()
+    tasks, overall = tasks or _shuffle_tasks(rows), Observation()
     counts = rows.groupBy(key).count().observe(overall, F.sum("count").alias("rows"))
     large = counts.where(F.isnotnull(key) & (F.col("count") > MIN_HEAVY_ROWS))
     largest = large.orderBy(F.desc("count")).take(min(tasks, MAX_LISTED_KEYS))
@@ -97,10 +110,10 @@ def _join_in_one_scan(rows: DataFrame, other: DataFrame, key: str, is_heavy: Col
     by_key = F.pmod(F.hash(key), tasks)
     by_place = tasks + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), tasks)
     heavy_tasks = F.sequence(F.lit(tasks), F.lit(2 * tasks - 1))
-    dealt = rows.withColumn("join_task", F.when(is_heavy, by_place).otherwise(by_key))
-    copied = other.withColumn("join_task", F.explode(F.when(is_heavy, heavy_tasks).otherwise(F.array(by_key))))
-    dealt, copied = (side.repartitionById(2 * tasks, "join_task") for side in (dealt, copied))
-    return dealt.join(copied, [key, "join_task"]).drop("join_task")
+    dealt = rows.withColumn(JOIN_TASK, F.when(is_heavy, by_place).otherwise(by_key))
+    copied = other.withColumn(JOIN_TASK, F.explode(F.when(is_heavy, heavy_tasks).otherwise(F.array(by_key))))
+    dealt, copied = (side.repartitionById(2 * tasks, JOIN_TASK) for side in (dealt, copied))
+    return dealt.join(copied, [key, JOIN_TASK])
 
 
 def _is_stored(rows: DataFrame) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.readings import gold_measures, log_date
-from faultline.operators.joins import look_up, split_join
+from faultline.operators.joins import JOIN_TASK, look_up, split_join
 from faultline.plans.retention import recall_days
 from faultline.sources.warehouse import Warehouse
 from faultline.tables import GOLD_ASSETS, GOLD_FACT, SILVER_EQUIPMENTS, SILVER_LOGS, SILVER_RELATION
@@ -20,10 +20,11 @@ def build_fact(logs: DataFrame, relation: DataFrame, *carried: str, history: Dat
 
     The relation grows with the fleet. Spark broadcasts it while it is below the session's threshold; beyond that,
     hot sensors are split off. For a stream of logs, stored logs as ``history`` tell which sensors those are.
+    Carry ``JOIN_TASK`` to group the facts within the join's tasks; see :func:`split_join`.
     """
     assets = relation.select(F.col("sensor_id").alias("sensor_code"), F.col("equipment_id").alias("asset_id"))
     return (
-        split_join(logs, assets, "sensor_code", history)
+        split_join(logs, assets, "sensor_code", history, grouped=JOIN_TASK in carried)
         .withColumns({"sensor_id": F.col("sensor_code"), **gold_measures(), "log_date": log_date()})
         .select(*GOLD_FACT.columns, *carried)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import HOUR, MINUTE, SECOND, from_micros, log_micros, period_of
 from faultline.functions.readings import is_failure, is_placed, is_warning, measure
+from faultline.operators.joins import JOIN_TASK
 from faultline.operators.timeline import with_run_start
 from faultline.plans.gold import attach_assets, build_fact
 from faultline.sources.scratch import materialize
@@ -75,14 +76,16 @@ def pre_incident_conditions(logs: DataFrame, relation: DataFrame) -> DataFrame:
 
     The range join is an equi-join on the clock hour. A lead-up touches two clock hours, and at most two
     incidents start in one, so no fact meets more than four candidates. A sensor's facts of one moment are merged
-    first, so that a flood of them does not fill one hour's task.
+    first, so that a flood of them does not fill one hour's task. Where the logs are shuffled to meet the relation,
+    the tasks of that join do the merging, which saves a shuffle of all facts.
     """
-    incidents = chain_spans(failure_spans(logs, relation)).select("asset_id", "first_at")
+    incidents = materialize(chain_spans(failure_spans(logs, relation)).select("asset_id", "first_at"))
     start, start_hour = F.col("first_at"), period_of(F.col("first_at"), LEAD_UP)
     lead_ups = incidents.withColumn("hour", F.explode(F.array(start_hour - 1, start_hour)))
+    same_hour = (F.col("asset_id") == F.col("failed_asset")) & (period_of(F.col("at"), LEAD_UP) == F.col("hour"))
     moments = (
-        build_fact(logs, relation)
-        .groupBy("asset_id", "sensor_id", log_micros().alias("at"))
+        build_fact(logs, relation, JOIN_TASK)
+        .groupBy(JOIN_TASK, "asset_id", "sensor_id", log_micros().alias("at"))
         .agg(
             F.count("*").alias("logs"),
             F.count_if(is_warning()).alias("warnings"),
@@ -92,8 +95,7 @@ def pre_incident_conditions(logs: DataFrame, relation: DataFrame) -> DataFrame:
         )
     )
     conditions = (
-        moments.withColumn("hour", period_of(F.col("at"), LEAD_UP))
-        .join(lead_ups, ["asset_id", "hour"])
+        moments.join(lead_ups.withColumnRenamed("asset_id", "failed_asset"), same_hour)
         .where((F.col("at") >= start - LEAD_UP) & (F.col("at") < start))
         .groupBy("asset_id", "first_at")
         .agg(

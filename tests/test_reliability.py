@@ -1,12 +1,14 @@
 """The iterative analyses against brute force, and the ways that crowded slots take."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.operators import joins
 from faultline.reliability import cofailure, expected_sql, origins, queries, track_record
 from faultline.sources.dataset import Dataset
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     rows_of,
     run_duckdb,
     silver_logs,
+    write_dataset,
 )
 
 
@@ -152,3 +155,39 @@ def test_the_years_since_a_reset_clock_are_unobserved_and_change_no_trend_or_ava
     [before], [after] = (track_record.incident_trend(logs, relation).collect() for logs in (sound, reset))
     assert (before.trend, before.observed_days, before.unobserved_days) == ("steady", 60, 0)
     assert after.asDict() == before.asDict() | {"unobserved_days": (at() - CLOCK_RESET).days}
+
+
+def lead_up_data(folder, copies, listings):
+    """Overlapping and empty lead-ups, logs on their edges, nulls, and copies of one sensor's warning and listing."""
+    before_1970 = at(days=-20_000)
+    logs = [
+        *(failure(1, at(minutes=minute)) for minute in (60, 60, 91, 300)),
+        *((2, "INFO", float(minute), -2.0 * minute, at(minutes=minute)) for minute in range(-5, 100)),
+        *[(3, "WARNING", 2.5, 1.0, at(minutes=45))] * copies,
+        (1, None, None, None, at(minutes=45)),
+        (1, "WARNING", math.nan, math.inf, at(seconds=1)),
+        (None, "WARNING", 1.0, 1.0, at(minutes=45)),
+        (4, "INFO", None, 3.0, before_1970),
+        failure(4, before_1970.replace(hour=1)),
+        failure(2, None),
+        failure(5),
+    ]
+    relation = [(10, 1), (10, 2), (10, 2), *[(10, 3)] * listings, (20, 1), (30, 4), (None, 5), (40, None)]
+    return write_dataset(folder, sensor_logs=logs, equipment_sensors=relation)
+
+
+@pytest.mark.parametrize(("copies", "listings"), [(2, 3), (500, 3), (2, 500)])
+def test_lead_ups_merge_facts_in_the_tasks_of_the_sensor_join(spark, tmp_path, monkeypatch, copies, listings):
+    monkeypatch.setattr(joins, "MIN_HEAVY_ROWS", 100)
+    session, folder = spark.newSession(), lead_up_data(tmp_path, copies, listings)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    conditions = queries.pre_incident_conditions(session, folder)
+    assert not re.search(r"hashpartitioning\(.*asset_id#\w+, sensor_id#", plan_of(conditions))
+    assert assert_matches_sql(conditions, folder, expected_sql.PRE_INCIDENT_CONDITIONS) == 7
+
+
+def test_lead_ups_do_not_chain_the_incidents_again(spark, tmp_path):
+    folder = lead_up_data(tmp_path, copies=2, listings=3)
+    conditions = queries.pre_incident_conditions(spark, folder)
+    assert "Window" not in plan_of(conditions)
+    assert assert_matches_sql(conditions, folder, expected_sql.PRE_INCIDENT_CONDITIONS) == 7
