fact_relation_restatement: write the restated days once

Symptom: Every fact of a touched day was written to a staging folder, read back, sorted and written again.
Evidence: At 0.07 GB that copy read and wrote 5,118,412 rows and took 20 of the 136 task CPU seconds, more than any other stage.
Fix: Overwrite the days directly, since Spark already writes them aside before it swaps them in; a failed write still leaves the old rows, and after a stop inside the swap the next restatement rebuilds the unarchived days from silver.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1260 -> 883 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.94 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 6118 -> 4036 s, shuffle 46.24 -> 34.84 GB, spill 1.39 -> 0.00 GB, read 42.57 -> 23.63 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1170 -> 1085 s, shuffle 4.31 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -12,7 +12,7 @@ from faultline.operators.joins import look_up, only_listed
 from faultline.plans import retention, silver
 from faultline.plans.gold import build_fact
 from faultline.sources.scratch import materialize
-from faultline.sources.warehouse import Change, Partition, Warehouse, is_among, partitions_of
+from faultline.sources.warehouse import Partition, Warehouse, is_among, partitions_of
 from faultline.tables import GOLD_FACT, SILVER_LOGS, SILVER_RELATION
 
 _PAIR = ["asset_id", "sensor_id"]
@@ -28,10 +28,13 @@ def restate_fact(warehouse: Warehouse) -> DataFrame:
     """Rebuild the facts of the sensors whose listings changed, on all dates. Returns each asset's change.
 
     Only the logs of those sensors are joined again, and only the days on which they have facts are rewritten.
+    After a stop in the middle of swapping those days in, the days that are not archived are first built from silver.
     """
-    retention.finish_move(warehouse)
     warehouse.recover(GOLD_FACT)
     logs, relation = warehouse.read(SILVER_LOGS), warehouse.read(SILVER_RELATION)
+    if warehouse.is_half_swapped(GOLD_FACT):
+        warehouse.replace(GOLD_FACT, _on_other_days(build_fact(logs, relation), retention.archived_days(warehouse)))
+    retention.finish_move(warehouse)
     stored = retention.fact_with_archive(warehouse, logs)
     before = materialize(_tally(stored, "before"))
     changed = materialize(_changed_sensors(before, logs, relation))
@@ -42,11 +45,8 @@ def restate_fact(warehouse: Warehouse) -> DataFrame:
     days = _touched_days(stored, restated, changed)
     retention.recall_days(warehouse, warehouse.read(SILVER_LOGS, days))
 
-    def new_days() -> Change:
-        unchanged = look_up(warehouse.read(GOLD_FACT, days), changed, ["sensor_id"], "left_anti")
-        return Change(unchanged.union(restated), days)
-
-    warehouse.change(GOLD_FACT, new_days)
+    unchanged = look_up(warehouse.read(GOLD_FACT, days), changed, ["sensor_id"], "left_anti")
+    warehouse.rewrite_partitions(GOLD_FACT, unchanged.union(restated), days)
     return _asset_changes(before, _tally(retention.fact_with_archive(warehouse, logs), "after"))
 
 
@@ -66,8 +66,11 @@ def _changed_sensors(before: DataFrame, logs: DataFrame, relation: DataFrame) ->
 def _touched_days(stored: DataFrame, restated: DataFrame, changed: DataFrame) -> list[Partition]:
     """The days that gain or lose facts. Those that gain some are rewritten anyway, so only the others are searched."""
     gaining = partitions_of(restated, GOLD_FACT)
-    other_days = stored.where(~F.coalesce(is_among(F.col("log_date"), gaining), F.lit(False)))
-    return gaining + partitions_of(only_listed(other_days, changed, "sensor_id"), GOLD_FACT)
+    return gaining + partitions_of(only_listed(_on_other_days(stored, gaining), changed, "sensor_id"), GOLD_FACT)
+
+
+def _on_other_days(facts: DataFrame, days: list[Partition]) -> DataFrame:
+    return facts.where(~F.coalesce(is_among(F.col("log_date"), days), F.lit(False)))
 
 
 def _asset_changes(before: DataFrame, after: DataFrame) -> DataFrame:

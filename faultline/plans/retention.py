@@ -71,6 +71,11 @@ def fact_with_archive(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     return fact.union(_archived_on_days_of(warehouse, logs)) if _has_archive(warehouse) else fact
 
 
+def archived_days(warehouse: Warehouse) -> list[datetime.date]:
+    """The days of which the archive holds facts."""
+    return partitions_of(warehouse.read(ARCHIVED_FACT), ARCHIVED_FACT) if _has_archive(warehouse) else []
+
+
 def retention_report(warehouse: Warehouse) -> DataFrame:
     """Per asset and sensor: the rows and failures that the fact keeps, its archived rows, and the summary's count."""
     kept = warehouse.read(GOLD_FACT).select(

@@ -150,6 +150,28 @@ class Warehouse:
         self._open_for_update(table)
         _overwrite_partitions(_writer(table, rows, arranged=False), self.path(table))
 
+    def rewrite_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Give the listed partitions new rows, which may come from the table itself, and write them only once.
+
+        If writing fails, the old rows stay readable. Unlike :meth:`change`, this keeps no copy with which to complete
+        a stopped swap, so it suits only tables that can be built again; see :meth:`is_half_swapped`.
+        """
+        self._open_for_update(table)
+        if not partitions:
+            return
+        old_files = self._first_files(table)
+        self.storage.write_note(self._replacing(table), old_files)
+        _overwrite_partitions(_writer(table, rows, arranged=False), self.path(table))
+        left_over = dict(old_files.items() & self._first_files(table).items())
+        emptied = [value for value in partitions if _partition_folder(table, value) in left_over]
+        self._stage_and_apply(table, Change(rows.limit(0), emptied), change_id=None, appends=False)
+        self._close_replacement(table)
+
+    def is_half_swapped(self, table: Table) -> bool:
+        """Whether a job stopped while it swapped new partitions in. The table is unreadable until it is replaced."""
+        old_files = self.storage.read_note(self._replacing(table))
+        return old_files is not None and old_files != self._first_files(table)
+
     def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds every row of a stream to the table exactly once, across restarts."""
         if self.storage.exists(self.path(table)) and not self._is_stream_sink(table):

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline import cli, commands
 from faultline.plans import gold, incremental, restatement, retention
@@ -147,3 +148,34 @@ def test_a_restated_sensor_loses_its_facts_on_days_that_silver_no_longer_has(spa
     loaded.replace(SILVER_LOGS, silver_logs(spark, [*LOGS[:4], failure(None)]))
     restatement.apply_relation(loaded, export(tmp_path / "new", "20,1", "20,2", ",3"))
     assert_rows(loaded.read(GOLD_FACT), fact_from_silver(loaded))
+
+
+def test_a_restatement_stages_no_second_copy_of_the_rewritten_days(loaded, tmp_path):
+    with stopped_at(Storage, "rename", lambda _, target: f"{GOLD_FACT.name}/applied/" in target):
+        restatement.apply_relation(loaded, export(tmp_path / "new", "20,1", "20,1", "20,2", ",3", "30,"))
+    assert not list(Path(loaded.root, "_changes", GOLD_FACT.name).rglob("log_date=*"))
+
+
+def test_a_rewrite_that_fails_while_writing_leaves_the_old_facts_readable(loaded):
+    failing = loaded.read(GOLD_FACT, [TUESDAY]).withColumn("asset_id", F.raise_error("planned failure"))
+    with pytest.raises(Exception, match="planned failure"):
+        loaded.rewrite_partitions(GOLD_FACT, failing, [TUESDAY])
+    assert not loaded.is_half_swapped(GOLD_FACT)
+    assert_rows(loaded.read(GOLD_FACT), fact_from_silver(loaded))
+
+
+@pytest.mark.parametrize("recalled", [False, True], ids=["archive stays", "recall begun meanwhile"])
+def test_a_restatement_that_lost_a_day_in_its_swap_is_put_right(loaded, tmp_path, recalled):
+    retention.archive_days(loaded, TUESDAY)
+    relation = export(tmp_path / "new", "10,1", "30,2", ",3")
+    with stopped_at(Storage, "rename", lambda _, target: f"{GOLD_FACT.name}/pending.json" in target):
+        restatement.apply_relation(loaded, relation)
+    # Made up for the test: the old files of a day are gone, and its new ones have not arrived.
+    loaded._empty_partitions(GOLD_FACT, [f"log_date={TUESDAY}"])
+    with pytest.raises(UnfinishedTable):
+        loaded.read(GOLD_FACT)
+    if recalled:
+        with pytest.raises(UnfinishedTable):
+            retention.recall_days(loaded, loaded.read(SILVER_LOGS))
+    restatement.apply_relation(loaded, relation)
+    assert_whole(loaded, [] if recalled else [(10, 1, 2)])
