pre_incident_conditions: drop facts far from incidents before shuffling them

Symptom: All logs were shuffled twice, by sensor and then by asset and hour, though few of them precede an incident.
Evidence: At 0.07 GB those two shuffles wrote 128 and 123 of 347 MB, and the second carried 4,942,130 rows.
Fix: Where the sensor join shuffles, each listing carries the half hours in which its asset's incidents start, and facts that cannot be in a lead-up go there; an asset with over 256 incidents keeps all its facts, and a broadcast relation gets no lists.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 652 -> 644 s, shuffle 4.12 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.14 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 593 -> 627 MB; at 6 GB of input CPU 3176 -> 2338 s, shuffle 33.69 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 11.82 -> 7.68 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 706 -> 612 MB; with hot keys, at 1 GB of input CPU 654 -> 561 s, shuffle 3.71 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.11 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 593 -> 627 MB.

@@ -63,6 +63,11 @@ def split_join(
     return rows.where(~is_heavy).join(other, key).union(spread)
 
 
+def joins_by_shuffle(other: DataFrame) -> bool:
+    """Whether :func:`split_join` has to shuffle rows to meet ``other``, which is too large to broadcast."""
+    return not _fits_broadcast(other)
+
+
 def heavy_keys(rows: DataFrame, key: str, tasks: int | None = None) -> list:
     """The non-null keys with too many rows for one task. A single pass counts both the keys and all rows."""
     tasks, overall = tasks or _shuffle_tasks(rows), Observation()

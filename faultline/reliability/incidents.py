@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import HOUR, MINUTE, SECOND, from_micros, log_micros, period_of
 from faultline.functions.readings import is_failure, is_placed, is_warning, measure
-from faultline.operators.joins import JOIN_TASK
+from faultline.operators.joins import JOIN_TASK, joins_by_shuffle, look_up
 from faultline.operators.timeline import with_run_start
 from faultline.plans.gold import attach_assets, build_fact
 from faultline.sources.scratch import materialize
 
 INCIDENT_GAP = 30 * MINUTE
 LEAD_UP = HOUR
+# Each sensor gets a copy of its asset's incident starts, which each fact searches. This keeps a copy to 2 KB.
+MAX_LISTED_STARTS = 256
 
 
 def failure_spans(logs: DataFrame, relation: DataFrame) -> DataFrame:
@@ -77,15 +79,15 @@ def pre_incident_conditions(logs: DataFrame, relation: DataFrame) -> DataFrame:
     The range join is an equi-join on the clock hour. A lead-up touches two clock hours, and at most two
     incidents start in one, so no fact meets more than four candidates. A sensor's facts of one moment are merged
     first, so that a flood of them does not fill one hour's task. Where the logs are shuffled to meet the relation,
-    the tasks of that join do the merging, which saves a shuffle of all facts.
+    the tasks of that join do the merging, which saves a shuffle of all facts, and drop those far from any incident.
     """
     incidents = materialize(chain_spans(failure_spans(logs, relation)).select("asset_id", "first_at"))
     start, start_hour = F.col("first_at"), period_of(F.col("first_at"), LEAD_UP)
     lead_ups = incidents.withColumn("hour", F.explode(F.array(start_hour - 1, start_hour)))
     same_hour = (F.col("asset_id") == F.col("failed_asset")) & (period_of(F.col("at"), LEAD_UP) == F.col("hour"))
     moments = (
-        build_fact(logs, relation, JOIN_TASK)
-        .groupBy(JOIN_TASK, "asset_id", "sensor_id", log_micros().alias("at"))
+        _lead_up_candidates(logs, relation, incidents)
+        .groupBy(JOIN_TASK, "asset_id", "sensor_id", "at")
         .agg(
             F.count("*").alias("logs"),
             F.count_if(is_warning()).alias("warnings"),
@@ -114,6 +116,35 @@ def pre_incident_conditions(logs: DataFrame, relation: DataFrame) -> DataFrame:
     )
 
 
+def _lead_up_candidates(logs: DataFrame, relation: DataFrame, incidents: DataFrame) -> DataFrame:
+    """At least the facts that lie in a lead-up, with their time ``at`` and their ``JOIN_TASK``.
+
+    An asset takes the half hours in which its incidents start along into the join with the logs. Its facts stay if
+    one of those is their own or among the next two. For a failure its own does not count, since it is part of that
+    incident. An asset with too many starts to list keeps all its facts. So do all assets of a relation that is
+    broadcast: their facts are shuffled only once anyway, and the lists would swell the broadcast.
+    """
+    logs = logs.withColumn("at", log_micros())
+    if not joins_by_shuffle(relation):
+        return build_fact(logs, relation, JOIN_TASK, "at")
+
+    starts = F.collect_list(period_of(F.col("first_at"), INCIDENT_GAP))
+    assets = incidents.groupBy(F.col("asset_id").alias("equipment_id")).agg(
+        F.when(F.count("*") <= MAX_LISTED_STARTS, starts).alias("starts")
+    )
+    listings = look_up(relation, assets, ["equipment_id"])
+    with_starts = listings.withColumn("equipment_id", F.struct("equipment_id", "starts"))
+    facts = build_fact(logs, with_starts, JOIN_TASK, "at")
+
+    listed, half_hour = F.col("asset_id.starts"), period_of(F.col("at"), INCIDENT_GAP)
+    return facts.where(
+        listed.isNull()
+        | (~is_failure() & F.array_contains(listed, half_hour))
+        | F.array_contains(listed, half_hour + 1)
+        | F.array_contains(listed, half_hour + 2)
+    ).withColumn("asset_id", F.col("asset_id.equipment_id"))
+
+
 def _sensor_spans(logs: DataFrame, relation: DataFrame) -> DataFrame:
     per_sensor = (
         logs.where(is_failure() & is_placed())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import joins
-from faultline.reliability import cofailure, expected_sql, origins, queries, track_record
+from faultline.reliability import cofailure, expected_sql, incidents, origins, queries, track_record
 from faultline.sources.dataset import Dataset
 from tests.support import (
     CLOCK_RESET,
@@ -191,3 +191,22 @@ def test_lead_ups_do_not_chain_the_incidents_again(spark, tmp_path):
     conditions = queries.pre_incident_conditions(spark, folder)
     assert "Window" not in plan_of(conditions)
     assert assert_matches_sql(conditions, folder, expected_sql.PRE_INCIDENT_CONDITIONS) == 7
+
+
+def test_facts_far_from_a_lead_up_go_in_the_sensor_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    quiet = [(sensor, None, 1.0, 1.0, at(minutes=minute)) for sensor in (1, 2) for minute in (0, 75, 100, 125, 150)]
+    logs = silver_logs(session, [*quiet, failure(1, at(minutes=130)), failure(1, at(minutes=131))])
+    relation = relation_of(session, [(10, 1), (20, 2), (None, 1)])
+    candidates = incidents._lead_up_candidates(logs, relation, incidents.incident_timeline(logs, relation))
+    assert_rows(candidates.select("asset_id", "log_datetime"), [(10, at(minutes=minute)) for minute in (75, 100, 125)])
+
+
+@pytest.mark.parametrize("most", [0, 2])
+def test_assets_with_too_many_starts_to_list_keep_their_lead_ups(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(incidents, "MAX_LISTED_STARTS", most)
+    session, folder = spark.newSession(), lead_up_data(tmp_path, copies=2, listings=3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    conditions = queries.pre_incident_conditions(session, folder)
+    assert assert_matches_sql(conditions, folder, expected_sql.PRE_INCIDENT_CONDITIONS) == 7
